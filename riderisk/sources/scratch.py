@@ -1,0 +1,58 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Writing an intermediate result cuts its lineage, keeps it when executors are lost, and lets later
+steps measure it before deciding whether to broadcast it.
+"""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riderisk.sources.tables import Table
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_own_folders: list[str] = []
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A fresh path that every executor can reach."""
+    folder = f"{_shared_root(spark).rstrip('/')}/riderisk-{label}-{uuid.uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
+
+
+def stage(frame: DataFrame, label: str) -> Table:
+    """Compute ``frame`` once, now, into a fresh scratch table."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, label)
+    frame.write.parquet(folder)
+    return Table(spark.read.schema(frame.schema).parquet(folder))
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the folders that this process made with ``new_folder``.
+
+    Call it when a job is over: DataFrames returned earlier may still read from them.
+    """
+    hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+    while _own_folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_own_folders.pop())
+        path.getFileSystem(hadoop_settings).delete(path, True)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    # In local mode the one machine is the whole cluster, so its temporary folder is shared.
+    own_root = tempfile.mkdtemp(prefix="riderisk-")
+    atexit.register(shutil.rmtree, own_root, ignore_errors=True)
+    context.setCheckpointDir(own_root)
+    return context.getCheckpointDir()

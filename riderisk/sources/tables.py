@@ -1,0 +1,122 @@
+"""Parquet tables in a folder, and CSV reports."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import BinaryType, StringType, StructType
+
+from riderisk.functions.origin import CITY_REGION
+from riderisk.schemas import TABLES
+
+
+@dataclass(frozen=True)
+class Table:
+    """A DataFrame that reads straight from files, so it is cheap to use twice and to measure."""
+
+    frame: DataFrame
+
+    @property
+    def rows(self) -> int:
+        return self._size.row_count
+
+    @property
+    def bytes(self) -> int:
+        """The uncompressed size of the rows: eight bytes for each value, plus all text."""
+        return self.rows * 8 * (len(self.frame.columns) + 1) + self._size.text_bytes
+
+    @cached_property
+    def _size(self) -> Row:
+        text_sizes = [
+            f"coalesce(sum(octet_length(`{field.name}`)), 0)"
+            for field in self.frame.schema
+            if isinstance(field.dataType, StringType | BinaryType)
+        ]
+        text_bytes = " + ".join(text_sizes) or "0"
+        sizes = self.frame.selectExpr("count(*) AS row_count", f"{text_bytes} AS text_bytes")
+        return sizes.collect()[0]
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where the table ``name`` lies in ``folder``."""
+    return f"{folder}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a known table with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+
+
+def read_trips(spark: SparkSession, folder: str, region: str = CITY_REGION) -> DataFrame:
+    """Read one region's trip master."""
+    trips = read_table(spark, folder, "trips")
+    return trips.where(trips["region"] == region)
+
+
+def read_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the crash reports that have a position."""
+    return with_position(read_table(spark, folder, "collisions_all"))
+
+
+def with_position(collisions: DataFrame) -> DataFrame:
+    """The crash reports with both coordinates; (0, 0) counts as a position."""
+    return collisions.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """Read a table, or return None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table, which has no rows if nothing was written there yet."""
+    stored = read_if_present(spark, path, schema)
+    return empty_frame(spark, schema) if stored is None else stored
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+
+
+def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Table:
+    """Create or replace a table and return it as written."""
+    frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    return _written(frame, path, partition_by)
+
+
+def reuse_or_create_table(frame: DataFrame, path: str) -> Table:
+    """Return the stored table if there is one; only otherwise compute and write ``frame``."""
+    stored = read_if_present(frame.sparkSession, path, frame.schema)
+    if stored is None or not stored.inputFiles():
+        return replace_table(frame, path)
+    return Table(stored)
+
+
+def append_rows(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a table, creating it if needed. Stored files are not touched."""
+    frame.write.parquet(path, mode="append", partitionBy=list(partition_by))
+
+
+def export_ranking(ranking: DataFrame, path: str) -> None:
+    """Write a top-k report as one CSV file with a header, in ``position`` order, unrounded."""
+    ranking.coalesce(1).sortWithinPartitions("position").write.csv(
+        path,
+        mode="overwrite",
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+
+
+def _written(frame: DataFrame, path: str, partition_by: Sequence[str]) -> Table:
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return Table(stored.select(*frame.columns) if partition_by else stored)
