@@ -13,7 +13,7 @@ def month_start(time: str) -> Column:
 
 def weekday_name(weekday: str) -> Column:
     """The English name of a weekday number as Spark's ``weekday`` gives it, 0 for Monday."""
-    return F.expr(f"array{WEEKDAYS}[{weekday}]")
+    return F.expr(f"get(array{WEEKDAYS}, {weekday})")
 
 
 def is_weekend(weekday: str) -> Column:
