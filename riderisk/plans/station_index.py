@@ -1,11 +1,13 @@
-"""The stored station index, which the tiers, the classifier and the watchlist are built on."""
+"""The stored station index, and the watchlist of its costliest stations."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
 from riderisk.analyses.stations import safety_index
-from riderisk.sources.tables import Table, replace_table, table_path
+from riderisk.models.tiers import liability_watchlist
+from riderisk.sources.scratch import stage
+from riderisk.sources.tables import Table, export_ranking, replace_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -16,3 +18,10 @@ def store_station_index(trips: DataFrame, crashes: DataFrame, output_dir: str) -
     index = replace_table(safety_index(trips, crashes), path)
     log.info("Station index: %d stations in %s", index.rows, path)
     return index
+
+
+def export_watchlist(tiered: DataFrame, output_dir: str) -> DataFrame:
+    """Write the stations with the highest liability as CSV, and return them."""
+    watchlist = stage(liability_watchlist(tiered), "watchlist").frame
+    export_ranking(watchlist, f"{output_dir}/liability_watchlist.csv")
+    return watchlist
