@@ -141,6 +141,7 @@ def risk_map_lines(network: DataFrame, cap_quantile: float = 0.95) -> DataFrame:
         .selectExpr(
             "source",
             "target",
+            "volume",
             *ROUTE_ENDS,
             "risk_ratio",
             f"percentile(risk_ratio, {cap_quantile}) OVER () AS risk_cap",

@@ -39,3 +39,8 @@ def whole_seconds_between(start: str, end: str) -> Column:
     """End minus start after cutting each down to the whole second."""
     origin = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
     return F.expr(f"CAST({end} - {origin} AS BIGINT) - CAST({start} - {origin} AS BIGINT)")
+
+
+def utc_now() -> Column:
+    """The current time in UTC, for stamping loads."""
+    return F.expr("convert_timezone('UTC', localtimestamp())")

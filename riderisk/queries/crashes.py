@@ -6,7 +6,7 @@ from riderisk.analyses import crashes
 from riderisk.functions.categories import VEHICLE_GROUPS
 from riderisk.functions.wallclock import WEEKDAYS
 from riderisk.queries.shared_sql import CRASHES
-from riderisk.sources.tables import read_crashes, read_table
+from riderisk.sources.tables import read_crashes, read_neighborhoods
 
 _SPELLINGS = ", ".join(
     str((spelling, group)) for group, spellings in VEHICLE_GROUPS.items() for spelling in spellings
@@ -148,8 +148,7 @@ ORDER BY injuries DESC NULLS LAST, factor_1 LIMIT 8
 
 def zip_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen ZIP codes with the most crashes, and their neighbourhoods."""
-    neighborhoods = read_table(spark, data_dir, "neighborhoods")
-    return crashes.zip_hotspots(read_crashes(spark, data_dir), neighborhoods)
+    return crashes.zip_hotspots(read_crashes(spark, data_dir), read_neighborhoods(spark, data_dir))
 
 
 ZIP_HOTSPOTS_SQL = f"""

@@ -111,7 +111,7 @@ FROM ({ROUTE_RISK_GRAPH_SQL}) HAVING edge_count > 0
 
 def route_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the route risk map, with risk capped at its 95th percentile."""
-    return routes.risk_map_lines(_network(spark, data_dir))
+    return routes.risk_map_lines(_network(spark, data_dir)).drop("volume")
 
 
 ROUTE_RISK_MAP_SQL = f"""

@@ -28,7 +28,7 @@ QUARANTINE = """
     expected_fields int, found_fields int, line_bytes binary
 """
 
-FAILURES = "source_file string, csv_path string, error string, failed_at timestamp_ntz"
+FAILURES = "source_file string, csv_path string, error string, failed_at timestamp_ntz, feed string"
 
 CRASH_FIELDS = """
     crash_date date, crash_second int, borough string, zip_code string,

@@ -1,0 +1,76 @@
+"""Listing and opening delivered files from executors.
+
+Spark's ``binaryFile`` source hides empty files and holds a whole file in one row, which rules out
+archives above 2 GB. So only paths go through Spark, and tasks open the files with random access.
+"""
+
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+_LISTING = "path string, source_file string, length long, is_folder boolean"
+
+# Hadoop's names for file systems that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file in a folder and below it: ``path, source_file, length``.
+
+    One task lists the top level; its subfolders are then walked in parallel.
+    """
+    root = spark.sql("SELECT :folder AS path", args={"folder": str(folder)})
+    return (
+        root.mapInArrow(_list_top_level, _LISTING)
+        .repartition(spark.sparkContext.defaultParallelism, "path")
+        .mapInArrow(_walk_subfolders, _LISTING)
+        .where("NOT is_folder")
+        .drop("is_folder")
+    )
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and inner path for a local path or a URI as Hadoop writes it, unescaped."""
+    scheme, is_uri, rest = path.partition("://")
+    if not is_uri or scheme == "file":
+        return fs.LocalFileSystem(), rest if is_uri else path.removeprefix("file:")
+    authority, _, inner = rest.partition("/")
+    return fs.FileSystem.from_uri(
+        f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/{quote(inner)}"
+    )
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading at any position."""
+    filesystem, inner = locate(path)
+    return filesystem.open_input_file(inner)
+
+
+def _list_top_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for folder in batch["path"].to_pylist():
+            yield _listing(folder, recursive=False)
+
+
+def _walk_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch
+        for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
+            yield _listing(folder, recursive=True)
+
+
+def _listing(folder: str, recursive: bool) -> pa.RecordBatch:
+    folder = folder.rstrip("/")
+    filesystem, inner = locate(folder)
+    found = filesystem.get_file_info(fs.FileSelector(inner, recursive=recursive))
+    return pa.record_batch(
+        {
+            "path": pa.array([folder + item.path.removeprefix(inner) for item in found], "string"),
+            "source_file": pa.array([item.base_name for item in found], "string"),
+            "length": pa.array([item.size for item in found], "int64"),
+            "is_folder": pa.array([item.type == fs.FileType.Directory for item in found], "bool"),
+        }
+    )

@@ -8,6 +8,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +18,13 @@ from riderisk.sources.tables import Table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: list[str] = []
+_scope_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh path that every executor can reach."""
     folder = f"{_shared_root(spark).rstrip('/')}/riderisk-{label}-{uuid.uuid4().hex}"
-    _own_folders.append(folder)
+    _scope_folders.get([]).append(folder)
     return folder
 
 
@@ -33,15 +36,23 @@ def stage(frame: DataFrame, label: str) -> Table:
     return Table(spark.read.schema(frame.schema).parquet(folder))
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the folders that this process made with ``new_folder``.
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``new_folder`` made inside it, and no others.
 
-    Call it when a job is over: DataFrames returned earlier may still read from them.
+    Results may read from those folders, so write or collect them before the block ends. Outside
+    any scope, scratch tables stay until the checkpoint folder is cleared.
     """
-    hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
-    while _own_folders:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_own_folders.pop())
-        path.getFileSystem(hadoop_settings).delete(path, True)
+    own_folders: list[str] = []
+    token = _scope_folders.set(own_folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for folder in own_folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(hadoop_settings).delete(path, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

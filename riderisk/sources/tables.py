@@ -6,11 +6,14 @@ from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
 from riderisk.functions.origin import CITY_REGION
 from riderisk.schemas import TABLES
 
+MONTH_PARTITIONS = ["region", "yyyymm"]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -60,11 +63,21 @@ def read_crashes(spark: SparkSession, folder: str) -> DataFrame:
     return with_position(read_table(spark, folder, "collisions_all"))
 
 
+def read_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the optional lookup of ZIP codes' neighbourhoods."""
+    return read_or_empty(spark, table_path(folder, "neighborhoods"), TABLES["neighborhoods"])
+
+
 def with_position(collisions: DataFrame) -> DataFrame:
     """The crash reports with both coordinates; (0, 0) counts as a position."""
     return collisions.where("latitude IS NOT NULL AND longitude IS NOT NULL")
 
 
+def in_months(table: DataFrame, table_names: Sequence[str]) -> DataFrame:
+    """Prune a table with ``MONTH_PARTITIONS`` to months named like 'NYC_202106'."""
+    return table.where(F.expr("region || '_' || yyyymm").isin(list(table_names)))
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
     """Read a table, or return None if nothing was written there yet."""
     try:
