@@ -24,7 +24,10 @@ def split_fields(record: str) -> Column:
     fields = f"""IF(contains({record}, '"'),
                     regexp_extract_all(',' || {record}, r',((?:{QUOTED_FIELD})?+[^,]*+)'),
                     split({record}, ','))"""
-    unquoted = f"""replace(regexp_replace(field, r'^"({_QUOTED_TEXT})"?', '$1'), r'""', '"')"""
+    unquoted = f"""IF(locate('"', field, 2) = length(field),
+                      btrim(field, '"'),
+                      replace(regexp_extract(field, r'^"({_QUOTED_TEXT})'), r'""', '"')
+                          || regexp_replace(field, r'^{QUOTED_FIELD}', ''))"""
     return F.expr(f"""
         transform(
             transform({fields}, field -> IF(startswith(field, '"'), {unquoted}, field)),

@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 
 from riderisk.session import build_session
-from riderisk.settings import Limit
 
 
 @pytest.fixture(scope="session")
@@ -24,19 +23,29 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> str:
+    """The folder of the sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture
-def set_limit(spark):
-    """Lower a size limit for one test, so that small data takes the path meant for large data."""
-    changed = []
+def set_conf(spark):
+    """Change session settings for one test."""
+    originals = {}
+
+    def change(key: str, value: str) -> None:
+        originals.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in originals.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
-    def lower(limit: Limit, value: int) -> None:
-        spark.conf.set(limit.key, str(value))
-        changed.append(limit.key)
 
-    yield lower
-    for key in changed:
-        spark.conf.unset(key)
+@pytest.fixture
+def set_limit(set_conf):
+    """Lower a size limit for one test, so that small data takes the path meant for large data."""
+    return lambda limit, value: set_conf(limit.key, str(value))

@@ -62,8 +62,7 @@ def make_crashes(
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
-    table = (result.select(*columns) if columns else result).toArrow()
-    return _in_order(zip(*(column.to_pylist() for column in table.columns)))
+    return _in_order(_tuples((result.select(*columns) if columns else result).toArrow()))
 
 
 def assert_rows(result: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
@@ -75,6 +74,13 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence], tolerance: floa
         assert all(_same(a, b, tolerance) for a, b in pairs), f"{found_row} != {wanted_row}"
 
 
+def files_under(folder: Path) -> set[tuple[Path, int]]:
+    """The data files below a folder, with the times at which they were written."""
+    files = {(path, path.stat().st_mtime_ns) for path in folder.rglob("part-*.parquet")}
+    assert files
+    return files
+
+
 def sql_result(statement: str, data_dir: Path | str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a folder as views."""
     with duckdb.connect() as connection:
@@ -84,13 +90,22 @@ def sql_result(statement: str, data_dir: Path | str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(statement: str, data_dir: Path | str) -> list[tuple]:
+    """The rows of ``sql_result`` as tuples, in the statement's order."""
+    return _tuples(sql_result(statement, data_dir))
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path | str) -> None:
     """Check a result's column names, column types and rows against a DuckDB statement."""
     expected = sql_result(statement, data_dir)
     found_columns = [(field.name, _kind(field.type)) for field in to_arrow_schema(result.schema)]
     wanted_columns = [(field.name, _kind(field.type)) for field in expected.schema]
     assert found_columns == wanted_columns, f"{found_columns} != {wanted_columns}"
-    assert_rows(result, zip(*(column.to_pylist() for column in expected.columns)), 1e-6)
+    assert_rows(result, _tuples(expected), 1e-6)
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _kind(column_type: pa.DataType) -> str:
