@@ -71,8 +71,10 @@ def busiest_routes(trips: DataFrame, count: int = NETWORK_SIZE) -> DataFrame:
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(route, {_TRACKED_ROUTES}) AS sketch"))
     )
+    # Combining no sketches is an error; under a key, an empty partition combines nothing.
     estimates = (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {_TRACKED_ROUTES}) AS sketch")
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ROUTES}) AS sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {count})) AS (route, est_volume)")
         .selectExpr("split(route, ':', 2) AS parts", "est_volume")
         .selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riderisk.functions.geo import settled_degrees
 from riderisk.operators.box_counts import count_in_boxes
 from riderisk.operators.ranking import ranked_top_rows, top_rows
-from riderisk.operators.spatial import points_in_boxes
+from riderisk.operators.spatial import points_in_boxes, weighted_sites
 from riderisk.sources.scratch import stage
 
 NETWORK_SIZE = 500
@@ -55,15 +55,15 @@ def route_network(
 ) -> DataFrame:
     """The busiest routes with ``path_accidents``, ``dist_deg`` and ``risk_ratio``.
 
-    So few boxes go to the crashes, which are counted where they lie and never shuffled.
+    Crashes pile up on street corners, so each position looks the few boxes up only once.
     """
     busiest = ranked_top_rows(route_stats(trips, min_volume), count, "volume", "source", "target")
     routes = stage(busiest, "top-routes").frame
     boxes = _with_box(routes).drop("source", "target")
     accidents = (
-        points_in_boxes(crashes.select("latitude", "longitude"), boxes, box_limit=count)
+        points_in_boxes(weighted_sites(crashes), boxes, box_limit=count)
         .groupBy("position")
-        .agg(F.expr("count(*) AS path_accidents"))
+        .agg(F.expr("sum(weight) AS path_accidents"))
     )
     return _with_risk(routes.join(accidents, "position", "left").drop("position"))
 

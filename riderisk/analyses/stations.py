@@ -65,11 +65,14 @@ def station_collisions(
     """
     return (
         points_near(crashes, stations, half_width)
+        # With the texts as keys the large aggregation hashes; as values they would make it sort.
+        .groupBy("name", "borough", "zip_code")
+        .agg(F.expr("min(collision_id) AS first_id"), *casualty_totals())
         .groupBy("name")
         .agg(
-            F.expr("min_by(borough, nvl2(borough, collision_id, NULL)) AS borough"),
-            F.expr("min_by(zip_code, nvl2(zip_code, collision_id, NULL)) AS zip_code"),
-            *casualty_totals(),
+            F.expr("min_by(borough, nvl2(borough, first_id, NULL)) AS borough"),
+            F.expr("min_by(zip_code, nvl2(zip_code, first_id, NULL)) AS zip_code"),
+            *_summed_totals(),
         )
     )
 
@@ -134,11 +137,7 @@ def nearest_station_liability(
     """Liability per station when each crash is charged only to its nearest station in reach."""
     stations = stage(station_stats(trips), "stations")
     sites = crashes.groupBy("latitude", "longitude").agg(*casualty_totals())
-    charged = (
-        nearest_place(sites, stations, "name", metres)
-        .groupBy("name")
-        .agg(*[F.expr(f"sum({total}) AS {total}") for total in _TOTALS])
-    )
+    charged = nearest_place(sites, stations, "name", metres).groupBy("name").agg(*_summed_totals())
     return (
         stations.frame.select("name")
         .join(charged, "name", "left")
@@ -175,5 +174,9 @@ def segment_liability(trips: DataFrame, crashes: DataFrame) -> DataFrame:
     )
 
 
+def _summed_totals() -> list[Column]:
+    return [F.expr(f"sum({total}) AS {total}") for total in _TOTALS]
+
+
 def _liability_per_trip() -> Column:
     return F.try_divide(liability(), "trip_count")

@@ -4,38 +4,48 @@ A double quote is special only at the start of a field. Inside quotes, ``""`` is
 commas and line breaks are text. An unclosed quote ends with the record.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 QUOTED_FIELD = rf'"{_QUOTED_TEXT}"?'
+_FIELD = rf"(?:{QUOTED_FIELD})?+[^,]*+"
 
 
 def field_count(record: str) -> Column:
     """The number of fields in a record, without building them."""
-    bare = f"""IF(contains({record}, '"'),
-                  regexp_replace(',' || {record}, r',{QUOTED_FIELD}', ','),
-                  ',' || {record})"""
-    return F.expr(f"octet_length({bare}) - octet_length(replace({bare}, ','))")
+    return F.expr(f"""IF(contains({record}, '"'),
+                         octet_length(regexp_replace(',' || {record}, r',{_FIELD}', ',')),
+                         octet_length({record}) - octet_length(replace({record}, ',')) + 1)""")
 
 
 def split_fields(record: str) -> Column:
     """The unquoted fields of a record as an array, with null for an empty field."""
     fields = f"""IF(contains({record}, '"'),
-                    regexp_extract_all(',' || {record}, r',((?:{QUOTED_FIELD})?+[^,]*+)'),
+                    regexp_extract_all(',' || {record}, r',({_FIELD})'),
                     split({record}, ','))"""
-    unquoted = f"""IF(locate('"', field, 2) = length(field),
-                      btrim(field, '"'),
-                      replace(regexp_extract(field, r'^"({_QUOTED_TEXT})'), r'""', '"')
-                          || regexp_replace(field, r'^{QUOTED_FIELD}', ''))"""
-    return F.expr(f"""
-        transform(
-            transform({fields}, field -> IF(startswith(field, '"'), {unquoted}, field)),
-            field -> IF(field = '', NULL, field))
-    """)
-
-
-def cell_under(*headers: str) -> Column:
-    """The item of ``cell_values`` under the first of ``headers`` that is in ``header_names``."""
-    positions = ", ".join(f"nullif(array_position(header_names, '{name}'), 0)" for name in headers)
-    return F.expr(f"try_element_at(cell_values, CAST(coalesce({positions}) AS INT))")
+    return F.expr(f"""transform({fields}, field -> CASE
+        WHEN field IN ('', '"', r'""') THEN NULL
+        WHEN NOT startswith(field, '"') THEN field
+        WHEN locate('"', field, 2) = length(field) THEN substr(field, 2, length(field) - 2)
+        ELSE replace(regexp_extract(field, r'^"({_QUOTED_TEXT})'), r'""', '"')
+             || regexp_replace(field, r'^{QUOTED_FIELD}', '')
+    END)""")
+
+
+def cells_under(headers: Mapping[str, Sequence[str]]) -> dict[str, Column]:
+    """For each name, the item of ``cell_values`` under the first of its headers in ``header_names``.
+
+    Fused with the parsing that follows, these lookups make one generated method that is too long
+    for the JVM to compile, and that runs six times slower. The last one therefore goes through a
+    lambda, which has Spark compile their projection by itself, in small methods.
+    """
+    cells = {}
+    for name, choices in headers.items():
+        found = ", ".join(f"nullif(array_position(header_names, '{each}'), 0)" for each in choices)
+        cells[name] = f"try_element_at(cell_values, CAST(coalesce({found}) AS INT))"
+    last = next(reversed(cells))
+    cells[last] = f"IF(exists(array(true), kept -> kept), {cells[last]}, NULL)"
+    return {name: F.expr(cell) for name, cell in cells.items()}

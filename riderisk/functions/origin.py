@@ -10,6 +10,8 @@ REGIONS = (CITY_REGION, NEIGHBOUR_REGION)
 
 UNKNOWN_MONTH = "unknown"
 
+_MONTH = r"20\d{4}"
+
 
 def region_of(source_file: str) -> Column:
     """The region of a delivered file, which its name starts with unless it is the city's."""
@@ -20,13 +22,13 @@ def region_of(source_file: str) -> Column:
 
 
 def month_in(path: str) -> Column:
-    """The first '20' followed by four digits in a path, or null."""
-    return F.expr(rf"regexp_substr({path}, r'20\d{{4}}')")
+    """The first '20' followed by four digits in a path, or 'unknown'."""
+    return F.expr(f"coalesce(regexp_substr({path}, r'{_MONTH}'), '{UNKNOWN_MONTH}')")
 
 
 def member_month(csv_path: str) -> Column:
-    """The month in a member's path, ignoring the paths of the nested archives around it."""
-    return month_in(rf"regexp_replace({csv_path}, r'(?is)^.*\.zip/', '')")
+    """The month in a member's path after those of the nested archives around it, or ''."""
+    return F.regexp_extract(csv_path, rf"(?is)^(?:.*\.zip/)?+.*?({_MONTH})", 1)
 
 
 def ride_id() -> Column:

@@ -11,23 +11,21 @@ from pyspark.sql import functions as F
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d{1,2}:\d{1,2}(?::\d{1,2})?"
 ISO_TIME = rf"{_YEAR}-\d{{1,2}}-\d{{1,2}}(?:[ T]\d{{1,2}}:\d{{1,2}}(?::\d{{1,2}}(?:\.\d+)?)?)?"
-US_TIME = rf"(\d{{1,2}})/(\d{{1,2}})/(\d{{4}})( {_CLOCK})"
+US_TIME = rf"(\d{{1,2}})/(\d{{1,2}})/({_YEAR})(?= {_CLOCK}\z)"
 ISO_DATE = rf"{_YEAR}-\d{{2}}-\d{{2}}"
-US_DATE = r"(\d{2})/(\d{2})/(\d{4})"
+US_DATE = rf"(\d{{2}})/(\d{{2}})/({_YEAR})\z"
 DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 INTEGER = r"[+-]?\d+"
 
 
 def parse_time(text: str) -> Column:
     """A wall-clock time from year-month-day with an optional time, or month/day/year with one."""
-    iso = rf"regexp_replace({text}, r'^{US_TIME}\z', '$3-$1-$2$4')"
-    return F.expr(f"try_cast({_if_shaped(iso, ISO_TIME)} AS TIMESTAMP_NTZ)")
+    return F.expr(f"try_cast({_year_first(text, ISO_TIME, US_TIME)} AS TIMESTAMP_NTZ)")
 
 
 def parse_date(text: str) -> Column:
     """A date from MM/DD/YYYY or YYYY-MM-DD."""
-    iso = rf"regexp_replace({text}, r'^{US_DATE}\z', '$3-$1-$2')"
-    return F.expr(f"try_cast({_if_shaped(iso, ISO_DATE)} AS DATE)")
+    return F.expr(f"try_cast({_year_first(text, ISO_DATE, US_DATE)} AS DATE)")
 
 
 def parse_second_of_day(text: str) -> Column:
@@ -39,7 +37,8 @@ def parse_second_of_day(text: str) -> Column:
 def parse_decimal(text: str) -> Column:
     """A finite double."""
     number = f"try_cast({_if_shaped(text, DECIMAL)} AS DOUBLE)"
-    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
+    # Zero times infinity is NaN, so an overflow ends up as null.
+    return F.expr(f"nanvl({number} + 0 * {number}, NULL)")
 
 
 def parse_integer(text: str, sql_type: str = "INT") -> Column:
@@ -49,8 +48,13 @@ def parse_integer(text: str, sql_type: str = "INT") -> Column:
 
 def clean_station_id(text: str) -> Column:
     """A station id without the '.0' that it gains in files exported through a float column."""
-    return F.expr(rf"regexp_replace({text}, r'\.0\z', '')")
+    return F.expr(f"IF(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})")
 
 
-def _if_shaped(text: str, pattern: str) -> str:
-    return rf"regexp_substr({text}, r'^{pattern}\z')"
+def _if_shaped(text: str, pattern: str, otherwise: str = "NULL") -> str:
+    return rf"IF({text} RLIKE r'^{pattern}\z', {text}, {otherwise})"
+
+
+def _year_first(text: str, iso: str, us: str) -> str:
+    reordered = f"IF({text} RLIKE r'^{us}', regexp_replace({text}, r'^{us}', '$3-$1-$2'), NULL)"
+    return _if_shaped(text, iso, otherwise=reordered)

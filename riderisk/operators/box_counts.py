@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from riderisk.operators.joins import lookup_join
+from riderisk.operators.spatial import weighted_sites
 from riderisk.settings import ROWS_PER_TASK
 from riderisk.sources.scratch import stage
 from riderisk.sources.tables import Table
@@ -39,10 +40,7 @@ def count_in_boxes(boxes: Table, points: DataFrame, name: str) -> DataFrame:
     null bound holds nothing. Points have ``latitude`` and ``longitude``.
     """
     per_task = max(1, ROWS_PER_TASK.get(points.sparkSession) // _STRIP_SHARE)
-    located = points.dropna(subset=["latitude", "longitude"])
-    sites = stage(
-        located.groupBy("latitude", "longitude").agg(F.expr("count(*) AS weight")), "sites"
-    )
+    sites = stage(weighted_sites(points), "sites")
     if sites.rows <= per_task:
         counted = _count_as_one_strip(boxes, sites, per_task)
     else:

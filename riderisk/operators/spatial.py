@@ -22,6 +22,12 @@ _INSIDE_BOX = "latitude BETWEEN min_lat AND max_lat AND longitude BETWEEN min_ln
 _AXES = ("x", "y", "z")
 
 
+def weighted_sites(points: DataFrame) -> DataFrame:
+    """The distinct positions of the points, each with its number of points as ``weight``."""
+    located = points.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    return located.groupBy("latitude", "longitude").agg(F.expr("count(*) AS weight"))
+
+
 def points_near(points: DataFrame, places: Table, half_width: float) -> DataFrame:
     """Pair each point with every place within ``half_width`` degrees on both axes, inclusive.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riderisk.queries.shared_sql import CRASHES
 from riderisk.sources import archives, collision_store, harmonize, trip_master
 from riderisk.sources.harmonize import FIELD_HEADERS, RECORD_KEY
-from riderisk.sources.scratch import new_folder
+from riderisk.sources.scratch import new_folder, stage
 from riderisk.sources.tables import MONTH_PARTITIONS, read_table
 
 _MEMBER_COLUMNS = [*archives.MEMBER_KEY, *MONTH_PARTITIONS, "table_name", "size_bytes"]
@@ -158,7 +158,7 @@ def append_landed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_folder(spark, "warehouse")
     stored = read_table(spark, data_dir, "trips")
     trip_master.replace_master(trip_master.gather_months(stored), warehouse)
-    delivery = harmonize.harmonize_once(read_table(spark, data_dir, "trips_raw"))
+    delivery = stage(harmonize.harmonize_once(read_table(spark, data_dir, "trips_raw")), "delivery")
     trip_master.merge_trips(delivery, warehouse)
     trip_master.merge_trips(delivery, warehouse)
     return (

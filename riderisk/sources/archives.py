@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riderisk.functions.origin import UNKNOWN_MONTH, month_in, region_of
+from riderisk.functions.origin import month_in, region_of
 from riderisk.sources.files import open_file
 
 MEMBER_KEY = ["source_file", "csv_path"]
@@ -74,7 +74,7 @@ def list_members(files: DataFrame) -> DataFrame:
             {
                 "csv_path": F.expr("IF(size(entries) = 0, source_file, array_join(entries, '/'))"),
                 "region": region_of("source_file"),
-                "yyyymm": F.coalesce(month_in(own_path), F.lit(UNKNOWN_MONTH)),
+                "yyyymm": month_in(own_path),
             }
         )
         .withColumn("table_name", F.expr("region || '_' || yyyymm"))

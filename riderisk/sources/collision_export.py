@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.functions import parsing
-from riderisk.functions.csv_fields import cell_under, split_fields
+from riderisk.functions.csv_fields import cells_under, split_fields
 from riderisk.operators.joins import lookup_join
-from riderisk.settings import BYTES_PER_TASK
-from riderisk.sources.csv_pieces import read_pieces, split_into_pieces, spread, with_quote_state
+from riderisk.sources.csv_pieces import Workload, read_pieces, with_quote_state
 from riderisk.sources.failures import report_failures
 from riderisk.sources.scratch import stage
 from riderisk.sources.tables import Table, replace_table, table_path, with_position
@@ -98,7 +97,7 @@ def read_export(files: DataFrame) -> DataFrame:
         .withColumn("cell_values", split_fields("string(record)"))
     )
     text = cells.withColumns(
-        {f"{column}_text": cell_under(header) for column, header in COLUMN_HEADERS.items()}
+        cells_under({f"{column}_text": [header] for column, header in COLUMN_HEADERS.items()})
     )
     typed = text.withColumns(
         {column: _PARSERS.get(column, F.col)(f"{column}_text") for column in COLUMN_HEADERS}
@@ -114,10 +113,11 @@ def _pieces(files: DataFrame) -> DataFrame:
     members = listed.selectExpr(
         "path", "source_file", "length AS size_bytes", "CAST(array() AS ARRAY<STRING>) AS entries"
     )
-    pieces = spread(split_into_pieces(members), total_bytes, "path", "start")
-    if largest <= BYTES_PER_TASK.get(files.sparkSession):
+    workload = Workload.of(files.sparkSession, total_bytes)
+    pieces = workload.spread(workload.split(members), "path")
+    if largest <= workload.task_bytes:
         return pieces
-    return spread(with_quote_state(pieces), total_bytes, "path", "start")
+    return workload.spread(with_quote_state(pieces), "path")
 
 
 def _first_fault() -> Column:

@@ -8,10 +8,11 @@ Spark as raw bytes, and all decoding and splitting into fields happens there.
 import math
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,7 @@ from riderisk.settings import BYTES_PER_TASK
 from riderisk.sources.archives import READ_ERRORS, describe_error, open_member
 
 _BLOCK_BYTES = 1 << 20
+_MIN_TASK_BYTES = 8 << 20
 
 # A piece of a zipped member must unzip all that comes before it. Unzipping is some twenty times
 # faster than loading, so more pieces than this would gain nothing.
@@ -40,23 +42,38 @@ _BLOCKS = pa.schema(
 )
 
 
-def split_into_pieces(members: DataFrame) -> DataFrame:
-    """One row per piece, with ``start`` and ``stop``, from ``path, entries, size_bytes``."""
-    wanted = f"greatest(1, ceil(size_bytes / {BYTES_PER_TASK.get(members.sparkSession)}))"
-    count = f"IF(size(entries) = 0, {wanted}, least({wanted}, {_MAX_ZIPPED_PIECES}))"
-    length = f"ceil(size_bytes / {count})"
-    return (
-        members.withColumn("piece", F.expr(f"explode(sequence(0L, {count} - 1))"))
-        .selectExpr("*", f"piece * {length} AS start", f"(piece + 1) * {length} AS stop")
-        .drop("piece")
-    )
-
-
-def spread(pieces: DataFrame, total_bytes: int, *together: Column | str) -> DataFrame:
-    """Deal the pieces out to as many tasks as their bytes call for, by the given columns."""
-    spark = pieces.sparkSession
-    tasks = math.ceil(total_bytes / BYTES_PER_TASK.get(spark))
-    return pieces.repartition(max(tasks, spark.sparkContext.defaultParallelism), *together)
+@dataclass(frozen=True)
+class Workload:
+    """How some CSV text is shared out: the bytes that a task reads, and the number of tasks."""
+
+    task_bytes: int
+    tasks: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, total_bytes: int) -> "Workload":
+        """Tasks are made smaller than the limit if that is what it takes to use every core."""
+        cores = spark.sparkContext.defaultParallelism
+        task_bytes = min(BYTES_PER_TASK.get(spark), max(total_bytes // (3 * cores), _MIN_TASK_BYTES))
+        return cls(task_bytes, max(cores, math.ceil(total_bytes / task_bytes)))
+
+    def split(self, members: DataFrame) -> DataFrame:
+        """One row per piece, with ``start`` and ``stop``, from ``path, entries, size_bytes``."""
+        wanted = f"greatest(1, ceil(size_bytes / {self.task_bytes}))"
+        count = f"IF(size(entries) = 0, {wanted}, least({wanted}, {_MAX_ZIPPED_PIECES}))"
+        length = f"ceil(size_bytes / {count})"
+        return (
+            members.withColumn("piece", F.expr(f"explode(sequence(0L, {count} - 1))"))
+            .selectExpr("*", f"piece * {length} AS start", f"(piece + 1) * {length} AS stop")
+            .drop("piece")
+        )
+
+    def spread(self, pieces: DataFrame, *together: str) -> DataFrame:
+        """Deal out the pieces. Those equal in ``together`` fill one task after the other."""
+        group = ", ".join(together)
+        so_far = f"sum(stop - start) OVER (PARTITION BY {group} ORDER BY path, entries, start)"
+        turn = f"({so_far} - (stop - start) DIV 2) DIV {self.task_bytes}"
+        task = F.expr(f"int(pmod(hash({group}) + {turn}, {self.tasks}))")
+        return pieces.withColumn("task", task).repartitionById(self.tasks, "task").drop("task")
 
 
 def with_quote_state(pieces: DataFrame) -> DataFrame:

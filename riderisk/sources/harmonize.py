@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riderisk.functions.csv_fields import cell_under
+from riderisk.functions.csv_fields import cells_under
 from riderisk.functions.origin import member_month, region_of, ride_id
 from riderisk.functions.parsing import clean_station_id, parse_decimal, parse_time
 from riderisk.functions.wallclock import elapsed_seconds
@@ -41,9 +41,9 @@ def harmonize(records: DataFrame) -> DataFrame:
         ride_id().alias("ride_id"),
         region_of("source_file").alias("region"),
         member_month("csv_path").alias("yyyymm"),
-        *[cell_under(*headers).alias(field) for field, headers in FIELD_HEADERS.items()],
+        *[cell.alias(field) for field, cell in cells_under(FIELD_HEADERS).items()],
     )
-    typed = text.where("yyyymm IS NOT NULL").withColumns(
+    typed = text.where("yyyymm <> ''").withColumns(
         {
             **{field: parse_time(f"trim({field})") for field in _TIMES},
             **{field: clean_station_id(field) for field in _STATION_IDS},

@@ -19,9 +19,8 @@ from riderisk import schemas
 from riderisk.functions.csv_fields import field_count, split_fields
 from riderisk.functions.wallclock import utc_now
 from riderisk.operators.joins import lookup_join
-from riderisk.settings import BYTES_PER_TASK
 from riderisk.sources.archives import MEMBER_KEY, pending_members
-from riderisk.sources.csv_pieces import read_pieces, split_into_pieces, spread
+from riderisk.sources.csv_pieces import Workload, read_pieces
 from riderisk.sources.failures import report_failures
 from riderisk.sources.scratch import stage
 from riderisk.sources.tables import (
@@ -45,25 +44,24 @@ class TripLoad:
     rejected: DataFrame
     failures: DataFrame
     table_names: list[str]
-    total_bytes: int
+    workload: Workload
 
     def records(self) -> DataFrame:
         """The well-formed records, with each month in as few tasks as its size allows."""
-        task_bytes = BYTES_PER_TASK.get(self.pieces.sparkSession)
-        in_month = "OVER (PARTITION BY table_name ORDER BY source_file, csv_path, start)"
-        packed = self.pieces.withColumn(
-            "bundle", F.expr(f"(sum(stop - start) {in_month} - 1) DIV {task_bytes}")
+        by_month = self.workload.spread(self.pieces, "table_name")
+        blocks = read_pieces(by_month, multiline=False, report_errors=False)
+        # Filtering inside the generator splits each line once; a ``where`` would split it again.
+        cells_if_sound = F.filter(
+            F.array(split_fields("line")), lambda cells: F.size(cells) == F.size("header_names")
         )
-        bundles = spread(packed, self.total_bytes, "table_name", "bundle")
-        blocks = read_pieces(bundles, multiline=False, report_errors=False)
         return (
-            _checked_lines(blocks.withColumn("header_names", split_fields("header")))
-            .where("octet_length(line_bytes) > 0 AND found_fields = expected_fields")
+            _lines(blocks.withColumn("header_names", split_fields("header")))
+            .where("line <> '' AND is_valid_utf8(line)")
             .select(
                 *MEMBER_KEY,
                 F.expr("lines_before + line_in_piece AS record_no"),
                 "header_names",
-                split_fields("string(line_bytes)").alias("cell_values"),
+                F.explode(cells_if_sound).alias("cell_values"),
                 *MONTH_PARTITIONS,
             )
         )
@@ -87,7 +85,8 @@ def prepare_load(files: DataFrame, manifest: DataFrame) -> TripLoad:
         "collect_set(table_name)", "coalesce(sum(size_bytes), 0)"
     ).collect()[0]
 
-    unchecked = spread(split_into_pieces(members), total_bytes, *MEMBER_KEY, "start")
+    workload = Workload.of(files.sparkSession, total_bytes)
+    unchecked = workload.spread(workload.split(members), *MEMBER_KEY)
     findings = stage(_findings(unchecked), "findings").frame
     checked = stage(_piece_totals(findings), "pieces").frame
     pieces = checked.where("error IS NULL").drop("error")
@@ -98,7 +97,7 @@ def prepare_load(files: DataFrame, manifest: DataFrame) -> TripLoad:
         .select(*MEMBER_KEY, "line_no", "reason", "expected_fields", "found_fields", "line_bytes")
     )
     failures = listed.unionByName(checked.where("start = 0"), allowMissingColumns=True)
-    return TripLoad(pieces, rejected, failures.where("error IS NOT NULL"), table_names, total_bytes)
+    return TripLoad(pieces, rejected, failures.where("error IS NOT NULL"), table_names, workload)
 
 
 def land_records(load: TripLoad, warehouse: str) -> None:
@@ -143,31 +142,31 @@ def append_once(
     append_rows(rows, path, partition_by)
 
 
-def _checked_lines(blocks: DataFrame) -> DataFrame:
-    """One row per line, or one without a line for an empty block. Bad UTF-8 has no field count."""
-    lines = blocks.withColumn("expected_fields", field_count("header")).selectExpr(
-        "*", "posexplode_outer(records) AS (place, line_bytes)"
-    )
-    is_text = F.expr("is_valid_utf8(string(line_bytes))")
-    return lines.drop("records").withColumns(
-        {
-            "line_in_piece": F.expr("records_before + place + 1"),
-            "found_fields": F.when(is_text, field_count("string(line_bytes)")),
-        }
+def _lines(blocks: DataFrame) -> DataFrame:
+    """One row per ``line``, not yet known to be UTF-8; an empty block gives one row without any."""
+    return (
+        blocks.selectExpr("*", "posexplode_outer(records) AS (place, line_bytes)")
+        .drop("records")
+        .selectExpr("*", "string(line_bytes) AS line", "records_before + place + 1 AS line_in_piece")
     )
 
 
 def _findings(pieces: DataFrame) -> DataFrame:
     """The malformed lines, and the first row of every block, which carries the block's counts."""
-    blocks = read_pieces(pieces, multiline=False, report_errors=True)
-    reason = """CASE WHEN nvl(octet_length(line_bytes), 0) = 0 THEN NULL
-                     WHEN found_fields IS NULL THEN 'encoding'
-                     WHEN found_fields <> expected_fields THEN 'field_count' END"""
+    blocks = read_pieces(pieces, multiline=False, report_errors=True).withColumns(
+        {"block_lines": F.size("records"), "expected_fields": field_count("header")}
+    )
+    is_malformed = "line <> '' AND NOT found_fields <=> expected_fields"
     return (
-        _checked_lines(blocks.withColumn("block_lines", F.expr("size(records)")))
-        .selectExpr("*", f"{reason} AS reason", "nvl(place, 0) = 0 AS opens_block")
-        .where("opens_block OR reason IS NOT NULL")
-        .drop("header")
+        _lines(blocks)
+        .withColumn("found_fields", F.when(F.is_valid_utf8("line"), field_count("line")))
+        .withColumn("opens_block", F.expr("nvl(place, 0) = 0"))
+        .where(f"opens_block OR {is_malformed}")
+        .withColumn(
+            "reason",
+            F.expr(f"IF({is_malformed}, nvl2(found_fields, 'field_count', 'encoding'), NULL)"),
+        )
+        .drop("header", "line")
     )
 
 

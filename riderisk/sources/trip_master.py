@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riderisk import schemas
-from riderisk.sources.scratch import stage
 from riderisk.sources.tables import (
     MONTH_PARTITIONS,
+    Table,
     append_rows,
     in_months,
     read_or_empty,
@@ -36,14 +36,14 @@ def replace_master(trips: DataFrame, warehouse: str) -> None:
     trips.write.parquet(master_path(warehouse), mode="overwrite", partitionBy=MONTH_PARTITIONS)
 
 
-def merge_trips(trips: DataFrame, warehouse: str) -> None:
+def merge_trips(trips: Table, warehouse: str) -> None:
     """Add the trips whose ``ride_id`` the master lacks, so that repeating a merge adds nothing.
 
     Only the ids of the months that the new trips fall in are read, and no stored file is rewritten.
     """
-    delivery = stage(trips, "delivery").frame
+    delivery = trips.frame
     months = delivery.agg(F.expr("collect_set(region || '_' || yyyymm)")).collect()[0][0]
-    stored = in_months(read_master(trips.sparkSession, warehouse), months)
+    stored = in_months(read_master(delivery.sparkSession, warehouse), months)
     unseen = delivery.join(stored.select("ride_id"), "ride_id", "anti").select(*delivery.columns)
     append_rows(gather_months(unseen), master_path(warehouse), MONTH_PARTITIONS)
 

@@ -8,9 +8,12 @@ import re
 import zipfile
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Iterator
+from datetime import date, datetime
 
 import numpy as np
 
+from riderisk.sources.collision_export import COLUMN_HEADERS
+
 
 def metres_between(lat1: float, lng1: float, lat2: float, lng2: float) -> float:
     north = math.sin(math.radians(lat2 - lat1) / 2) ** 2
@@ -140,3 +143,23 @@ def sort_lines(text: bytes) -> tuple[list[tuple], list[tuple]]:
         elif line:
             rejected.append((number + 1, "field_count", len(header), len(cells)))
     return landed, rejected
+
+
+def read_strictly(text: str) -> list[tuple]:
+    """The typed records of a collision export page, or none if it has any fault."""
+
+    def day(value: str) -> date:
+        return datetime.strptime(value, "%m/%d/%Y" if "/" in value else "%Y-%m-%d").date()
+
+    def second(value: str) -> int:
+        time = datetime.strptime(value, "%H:%M:%S" if value.count(":") == 2 else "%H:%M")
+        return 3600 * time.hour + 60 * time.minute + time.second
+
+    types = [int, day, second, str, str, float, float, str, int, int, str, str]
+    try:
+        header, *lines = csv.reader(io.StringIO(text, newline=""))
+        records = [dict(zip(header, line, strict=True)) for line in lines]
+        cells = [[record[name] for name in COLUMN_HEADERS.values()] for record in records]
+        return [tuple(to(cell) if cell else None for to, cell in zip(types, row)) for row in cells]
+    except (KeyError, ValueError):
+        return []

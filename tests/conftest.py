@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from riderisk.schemas import TABLES
 from riderisk.session import build_session
+from riderisk.sources.tables import empty_frame, table_path
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,15 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A folder in which every table has no rows."""
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name, schema in TABLES.items():
+        empty_frame(spark, schema).write.parquet(table_path(folder, name))
+    return folder
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

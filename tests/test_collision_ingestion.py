@@ -1,15 +1,11 @@
-import csv
-import io
 from datetime import date, datetime
 
-import pytest
-
 from riderisk import schemas
 from riderisk.plans.ingestion import ingest_collisions
 from riderisk.settings import BYTES_PER_TASK
 from riderisk.sources import collision_store
-from riderisk.sources.collision_export import COLUMN_HEADERS
 from riderisk.sources.tables import read_table
+from tests import brute_force
 from tests.deliveries import CRASH, collision_csv, deliver
 from tests.support import assert_rows, files_under, make_crashes, rows_of, sql_rows
 
@@ -55,29 +51,11 @@ def test_a_large_export_is_split_despite_line_breaks_in_fields(spark, tmp_path,
     assert rows_of(tables.clean.frame, "collision_id", "on_street") == list(streets.items())
 
 
-def read_strictly(text: str) -> list[tuple]:
-    def day(value: str) -> date:
-        return datetime.strptime(value, "%m/%d/%Y" if "/" in value else "%Y-%m-%d").date()
-
-    def second(value: str) -> int:
-        time = datetime.strptime(value, "%H:%M:%S" if value.count(":") == 2 else "%H:%M")
-        return 3600 * time.hour + 60 * time.minute + time.second
-
-    types = [int, day, second, str, str, float, float, str, int, int, str, str]
-    try:
-        header, *lines = csv.reader(io.StringIO(text, newline=""))
-        records = [dict(zip(header, line, strict=True)) for line in lines]
-        cells = [[record[name] for name in COLUMN_HEADERS.values()] for record in records]
-        return [tuple(to(cell) if cell else None for to, cell in zip(types, row)) for row in cells]
-    except (KeyError, ValueError):
-        return []
-
-
 def test_the_sample_export_loads_record_for_record(spark, tmp_path, data_dir):
     pages = dict(sql_rows("SELECT file_name, csv_text FROM collision_files", data_dir))
     source = deliver(tmp_path / "in", {name: text.encode() for name, text in pages.items()})
     tables = ingest_collisions(spark, source, str(tmp_path))
-    records = [record for text in pages.values() for record in read_strictly(text)]
+    records = [record for text in pages.values() for record in brute_force.read_strictly(text)]
     assert_rows(read_table(spark, str(tmp_path), "collisions_all"), records)
     assert_rows(tables.clean.frame, [record for record in records if None not in record[5:7]])
 

@@ -167,7 +167,8 @@ def routes_numbered(spark, trips: int, route: str):
     )
 
 
-def test_busiest_routes_stand_out_of_more_routes_than_the_sketch_holds(spark):
+def test_busiest_routes_stand_out_of_more_routes_than_the_sketch_holds(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     trips = routes_numbered(spark, 400_000, "IF(id % 4 = 0, floor(sqrt(id / 4)), -id)")
     volumes = Counter(f"1:é{math.isqrt(number)}" for number in range(100_000))
     error, found = 400_000 / 20_000, rows_of(estimates.busiest_routes(trips, count=50))

@@ -24,14 +24,15 @@ def shuffle_keys(plan: str) -> set[str]:
 
 
 @pytest.mark.parametrize(
-    ("score", "key"), [(stations.safety_index, "name"), (routes.route_network, "position")]
+    ("score", "keys"),
+    [(stations.safety_index, {"name"}), (routes.route_network, {"latitude", "position"})],
 )
-def test_crashes_meet_their_boxes_in_a_hash_join_and_are_not_shuffled(
-    spark, data_dir, plan_of, score, key
+def test_crashes_meet_their_boxes_in_a_hash_join_and_only_totals_are_shuffled(
+    spark, data_dir, plan_of, score, keys
 ):
     plan = plan_of(score(read_trips(spark, data_dir), read_crashes(spark, data_dir)))
     assert "BroadcastHashJoin" in plan and not re.search("NestedLoop|Cartesian|Python|Arrow", plan)
-    assert shuffle_keys(plan) == {key}
+    assert shuffle_keys(plan) == keys
 
 
 def test_stations_over_the_limit_are_not_broadcast_to_the_trips(spark, data_dir, plan_of, set_limit):

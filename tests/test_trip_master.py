@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 from riderisk import schemas
 from riderisk.sources import trip_master
 from riderisk.sources.harmonize import FIELD_HEADERS, harmonize, harmonize_once, header_drift
+from riderisk.sources.scratch import stage
 from tests.support import assert_rows, files_under, frame, make_trips, rows_of
 
 CELLS = [" 1/2/2016 0:01 ", "2016-01-02 00:00:59.5", " Elm ", "72.0", "", "JC013"]
@@ -59,7 +60,7 @@ def test_a_merge_adds_each_record_once_and_rewrites_no_file(spark, tmp_path):
     stored_files = files_under(tmp_path)
     for numbers in ([1, 1, 2], [1, 2], [2, 3]):
         delivery = landed(spark, *[(number, list(FIELD_HEADERS), CELLS) for number in numbers])
-        trip_master.merge_trips(harmonize_once(delivery), warehouse)
+        trip_master.merge_trips(stage(harmonize_once(delivery), "delivery"), warehouse)
 
     assert rows_of(trip_master.read_master(spark, warehouse), "yyyymm", "record_no") == [
         *[("201601", number) for number in (None, 1, 2, 3)],
