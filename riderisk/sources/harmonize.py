@@ -1,6 +1,6 @@
 """Turning landed records of three header dialects into typed trips."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.functions.csv_fields import cells_under
@@ -67,26 +67,24 @@ def header_drift(records: DataFrame) -> DataFrame:
     Distinct records are counted in bitmaps of 64 consecutive record numbers, so the shuffle carries
     one row for 64 records.
     """
-    members = (
+    return (
         records.groupBy("header_names", "source_file", "csv_path", F.shiftright("record_no", 6))
         .agg(F.expr("bit_or(shiftleft(1L, int(record_no & 63))) AS seen"))
-        .groupBy("header_names", "source_file", "csv_path")
-        .agg(F.expr("sum(bit_count(seen)) AS records"))
-    )
-    layouts = members.groupBy("header_names").agg(
-        F.expr("count(*) AS members"), F.expr("sum(records) AS records")
-    )
-    return layouts.groupBy(F.expr("array_join(header_names, ',') AS header")).agg(
-        F.expr("sum(members) AS members"),
-        F.expr("sum(records) AS records"),
-        F.expr(f"min({_fields_with_headers('= 0')}) AS missing_fields"),
-        F.expr(f"min({_fields_with_headers('> 1')}) AS ambiguous_fields"),
+        .groupBy(F.expr("array_join(header_names, ',') AS header"), "source_file", "csv_path")
+        .agg(F.expr("sum(bit_count(seen)) AS records"), F.expr("min(header_names) AS names"))
+        .groupBy("header")
+        .agg(
+            F.expr("count(*) AS members"),
+            F.expr("sum(records) AS records"),
+            _fields_with_headers("min(names)", "= 0").alias("missing_fields"),
+            _fields_with_headers("min(names)", "> 1").alias("ambiguous_fields"),
+        )
     )
 
 
-def _fields_with_headers(how_many: str) -> str:
+def _fields_with_headers(names: str, how_many: str) -> Column:
     flagged = [
-        f"IF(size(array_intersect(header_names, array{headers})) {how_many}, '{field}', NULL)"
+        f"IF(size(array_intersect({names}, array{headers})) {how_many}, '{field}', NULL)"
         for field, headers in sorted(FIELD_HEADERS.items())
     ]
-    return f"concat_ws(',', {', '.join(flagged)})"
+    return F.expr(f"concat_ws(',', {', '.join(flagged)})")
