@@ -1,6 +1,6 @@
 """How long and how far people ride, and where they set off."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.functions.categories import rider_segment
@@ -24,7 +24,7 @@ _MAPPABLE = f"abs(start_lat) < {MERCATOR_MAX_LATITUDE} AND start_lng IS NOT NULL
 def with_minutes(trips: DataFrame) -> DataFrame:
     """The trips of ordinary duration, with their whole ``seconds`` and their ``minutes``."""
     return (
-        trips.withColumn("seconds", whole_seconds_between("started_at", "ended_at"))
+        _with_computed_once(trips, "seconds", whole_seconds_between("started_at", "ended_at"))
         .where(f"seconds BETWEEN {60 * MIN_MINUTES + 1} AND {60 * MAX_MINUTES - 1}")
         .withColumn("minutes", F.expr("seconds / 60"))
     )
@@ -33,7 +33,7 @@ def with_minutes(trips: DataFrame) -> DataFrame:
 def with_distance(trips: DataFrame) -> DataFrame:
     """The trips of ordinary length, with the great-circle ``distance_km`` between their ends."""
     distance = great_circle_km("start_lat", "start_lng", "end_lat", "end_lng")
-    return trips.withColumn("distance_km", distance).where(
+    return _with_computed_once(trips, "distance_km", distance).where(
         f"distance_km > {MIN_KM}D AND distance_km < {MAX_KM}D"
     )
 
@@ -116,3 +116,8 @@ def pickup_sample(trips: DataFrame, size: int = 100_000, seed: int = DEFAULT_SEE
     """The ``pickup_points`` of a repeatable sample of ``size`` trips."""
     starts = trips.select("ride_id", "start_lat", "start_lng")
     return pickup_points(sample_rows(starts, "ride_id", size, seed))
+
+
+def _with_computed_once(trips: DataFrame, name: str, costly: Column) -> DataFrame:
+    """A generated column is not inlined, so the filters on it do not each compute it again."""
+    return trips.withColumn(name, F.explode(F.array(costly)))

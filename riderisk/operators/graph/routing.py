@@ -144,12 +144,12 @@ def _walk_back_by_joins(journeys: DataFrame, edges: Table) -> DataFrame:
         .agg(F.expr("min(edge_id) AS edge_id"), F.expr("min_by(src, edge_id) AS previous")),
         "last-edges",
     ).frame
-    crossings = new_folder(journeys.sparkSession, "crossings")
+    folder = new_folder(journeys.sparkSession, "crossings")
     walkers = journeys.selectExpr("source_node AS search", "target_node AS node", "volume AS load")
     while True:
         gathered = walkers.groupBy("search", "node").agg(F.expr("sum(load) AS load"))
         step = stage(gathered.join(last_edges, ["search", "node"]), "walk").frame
         if step.isEmpty():
-            return read_or_empty(journeys.sparkSession, crossings, _LOADS)
-        append_rows(step.groupBy("edge_id").agg(F.expr("sum(load) AS load")), crossings)
+            return read_or_empty(journeys.sparkSession, folder, "loads", _LOADS)
+        append_rows(step.groupBy("edge_id").agg(F.expr("sum(load) AS load")), folder, "loads")
         walkers = step.selectExpr("search", "previous AS node", "load")

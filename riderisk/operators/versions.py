@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 
 def latest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """The row with the highest ``version`` for each key; a null version is the oldest.
+    """The row with the highest value of the expression ``version`` for each key.
 
-    Rows with the same key and version must be copies. Unlike a window, the aggregate reduces each
-    task's rows before the shuffle, so a key with very many versions is no burden.
+    The version is never null, and rows with the same key and version are copies. Unlike a window,
+    the aggregate reduces each task's rows before the shuffle, so a hot key is no burden.
     """
-    values = ", ".join(column for column in rows.columns if column not in key)
-    return (
-        rows.groupBy(*key)
-        .agg(F.expr(f"max_by(struct({values}), struct({version})) AS latest"))
-        .select(*(column if column in key else f"latest.{column}" for column in rows.columns))
-    )
+    values = [column for column in rows.columns if column not in key]
+    latest = [F.expr(f"max_by({column}, {version}) AS {column}") for column in values]
+    return rows.groupBy(*key).agg(*latest).select(*rows.columns)

@@ -14,7 +14,7 @@ from riderisk.analyses import crashes as crash_analyses
 from riderisk.analyses import demand, exposure, quality, rides, stations
 from riderisk.plans.concurrency import run_together
 from riderisk.sources.scratch import stage
-from riderisk.sources.tables import replace_table, table_path, with_position
+from riderisk.sources.tables import replace_table, with_position
 
 Section = dict[str, Callable[[], DataFrame]]
 
@@ -41,7 +41,7 @@ def write_exploration_report(
     }
 
     def write(section: str, name: str) -> dict:
-        table = replace_table(sections[section][name](), table_path(f"{output_dir}/{section}", name))
+        table = replace_table(sections[section][name](), f"{output_dir}/{section}", name)
         return {"output_name": name, "section": section, "row_count": table.rows}
 
     steps = [partial(write, section, name) for section in sections for name in sections[section]]

@@ -6,10 +6,11 @@ A warehouse is a folder with these tables:
 * ``trips_rejected``: the malformed trip lines
 * ``trips``: the typed trip master, by region and month
 * ``collisions_all`` and ``collisions``: all crash reports, and those with a position
-* ``ingest_manifest`` and ``ingest_failures``: what was loaded, and what could not be
+* ``ingest_manifest``: the members that were loaded
+* ``trip_failures`` and ``collision_failures``: the files that could not be, and why
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,20 +20,32 @@ from riderisk.sources import trip_landing
 from riderisk.sources.collision_export import CollisionTables, load_collisions
 from riderisk.sources.files import list_files
 from riderisk.sources.harmonize import harmonize
-from riderisk.sources.trip_master import read_master, replace_master
+from riderisk.sources.tables import MONTH_PARTITIONS
+from riderisk.sources.trip_master import MASTER, read_master, replace_master
 
 
 def ingest_trips(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
     """Land the trip members under ``source_dir`` that the manifest lacks; return the manifest."""
-    files = list_files(spark, source_dir)
+    load_trip_files(list_files(spark, source_dir), warehouse)
+    return trip_landing.read_manifest(spark, warehouse)
+
+
+def load_trip_files(files: DataFrame, warehouse: str, extend_master: bool = False) -> None:
+    """Land the pending members of ``path, source_file`` rows, exactly once.
+
+    With ``extend_master`` their trips are also appended to the master, which saves a rebuild.
+    """
+    spark = files.sparkSession
     load = trip_landing.prepare_load(files, trip_landing.read_manifest(spark, warehouse))
-    run_together(
-        spark,
-        lambda: trip_landing.land_records(load, warehouse),
-        lambda: trip_landing.quarantine_rejected(load, warehouse),
-    )
+    writes = [
+        trip_landing.land_records,
+        trip_landing.quarantine_rejected,
+        trip_landing.report_unreadable,
+    ]
+    if extend_master:
+        writes.append(_extend_master)
+    run_together(spark, *[partial(write, load, warehouse) for write in writes])
     trip_landing.record_load(load, warehouse)
-    return trip_landing.read_manifest(spark, warehouse)
 
 
 def rebuild_masters(spark: SparkSession, warehouse: str) -> None:
@@ -75,6 +88,11 @@ def ingest_all_sources(spark: SparkSession, source_dir: str, warehouse: str) ->
     return reduce(DataFrame.union, descriptions)
 
 
+def _extend_master(load: trip_landing.TripLoad, warehouse: str) -> None:
+    trips = harmonize(load.records())
+    trip_landing.append_once(load, trips, warehouse, MASTER, "record_no", MONTH_PARTITIONS)
+
+
 def _describe(name: str, table: DataFrame, dated_by: str = "NULL") -> DataFrame:
     return table.selectExpr(
         f"'{name}' AS table_name",

@@ -12,7 +12,7 @@ from riderisk.models.tiers import insurance_tiers
 from riderisk.plans.concurrency import run_together
 from riderisk.plans.route_network import export_riskiest_routes, store_route_network
 from riderisk.plans.station_index import export_watchlist, store_station_index
-from riderisk.sources.tables import Table, replace_table, table_path
+from riderisk.sources.tables import Table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ def _route_outputs(
 
 
 def _write(result: DataFrame, output_dir: str, name: str) -> DataFrame:
-    return replace_table(result, table_path(output_dir, name)).frame
+    return replace_table(result, output_dir, name).frame
 
 
 def _report(summary: DataFrame, output_dir: str, name: str) -> None:

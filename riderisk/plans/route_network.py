@@ -46,15 +46,15 @@ def store_route_network(
     """
     if reuse and (stored := _read_network(trips.sparkSession, output_dir)):
         return stored
-    edges = replace_table(routes.route_network(trips, crashes), table_path(output_dir, EDGES)).frame
-    vertices = replace_table(routes.route_vertices(edges), table_path(output_dir, VERTICES)).frame
+    edges = replace_table(routes.route_network(trips, crashes), output_dir, EDGES).frame
+    vertices = replace_table(routes.route_vertices(edges), output_dir, VERTICES).frame
     return RouteNetwork(edges, vertices)
 
 
 def export_riskiest_routes(edges: DataFrame, output_dir: str, count: int = 25) -> DataFrame:
     """Write the riskiest routes of a stored network as CSV, and return them."""
     ranking = routes.riskiest_routes(edges, count)
-    export_ranking(ranking, f"{output_dir}/riskiest_routes.csv")
+    export_ranking(ranking, output_dir, "riskiest_routes")
     return ranking
 
 

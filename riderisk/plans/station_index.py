@@ -7,21 +7,20 @@ from pyspark.sql import DataFrame
 from riderisk.analyses.stations import safety_index
 from riderisk.models.tiers import liability_watchlist
 from riderisk.sources.scratch import stage
-from riderisk.sources.tables import Table, export_ranking, replace_table, table_path
+from riderisk.sources.tables import Table, export_ranking, replace_table
 
 log = logging.getLogger(__name__)
 
 
 def store_station_index(trips: DataFrame, crashes: DataFrame, output_dir: str) -> Table:
     """Create or replace the ``station_safety_index`` table in ``output_dir``."""
-    path = table_path(output_dir, "station_safety_index")
-    index = replace_table(safety_index(trips, crashes), path)
-    log.info("Station index: %d stations in %s", index.rows, path)
+    index = replace_table(safety_index(trips, crashes), output_dir, "station_safety_index")
+    log.info("Station index: %d stations", index.rows)
     return index
 
 
 def export_watchlist(tiered: DataFrame, output_dir: str) -> DataFrame:
     """Write the stations with the highest liability as CSV, and return them."""
     watchlist = stage(liability_watchlist(tiered), "watchlist").frame
-    export_ranking(watchlist, f"{output_dir}/liability_watchlist.csv")
+    export_ranking(watchlist, output_dir, "liability_watchlist")
     return watchlist

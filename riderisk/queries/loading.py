@@ -186,10 +186,10 @@ GROUP BY region, yyyymm
 
 def upsert_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean collision table after the later exports' inserts, replacements and removals."""
-    path = new_folder(spark, "collision-store")
-    collision_store.create_store(read_table(spark, data_dir, "collisions_all"), path)
-    collision_store.merge_updates(read_table(spark, data_dir, "collision_updates"), path)
-    return collision_store.read_store(spark, path)
+    warehouse = new_folder(spark, "warehouse")
+    collision_store.create_store(read_table(spark, data_dir, "collisions_all"), warehouse)
+    collision_store.merge_updates(read_table(spark, data_dir, "collision_updates"), warehouse)
+    return collision_store.read_store(spark, warehouse)
 
 
 UPSERT_COLLISIONS_SQL = f"""

@@ -28,7 +28,7 @@ QUARANTINE = """
     expected_fields int, found_fields int, line_bytes binary
 """
 
-FAILURES = "source_file string, csv_path string, error string, failed_at timestamp_ntz, feed string"
+FAILURES = "source_file string, csv_path string, error string, failed_at timestamp_ntz"
 
 CRASH_FIELDS = """
     crash_date date, crash_second int, borough string, zip_code string,
@@ -46,7 +46,8 @@ TABLES = {
     "trip_archives": "source_file string, published_at timestamp_ntz, file_bytes binary",
     "loaded_members": "source_file string, csv_path string, ingested_at timestamp_ntz",
     "ingest_manifest": MANIFEST,
-    "ingest_failures": FAILURES,
+    "trip_failures": FAILURES,
+    "collision_failures": FAILURES,
     "trips_rejected": QUARANTINE,
     "collisions_all": COLLISIONS,
     "collisions": COLLISIONS,

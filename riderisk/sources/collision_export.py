@@ -17,7 +17,7 @@ from riderisk.operators.joins import lookup_join
 from riderisk.sources.csv_pieces import Workload, read_pieces, with_quote_state
 from riderisk.sources.failures import report_failures
 from riderisk.sources.scratch import stage
-from riderisk.sources.tables import Table, replace_table, table_path, with_position
+from riderisk.sources.tables import Table, replace_table, with_position
 
 log = logging.getLogger(__name__)
 
@@ -67,14 +67,14 @@ def load_collisions(files: DataFrame, warehouse: str) -> CollisionTables:
     faults = records.where("error IS NOT NULL").groupBy("source_file")
     refused = stage(faults.agg(F.expr("min(error) AS error")), "refused-files")
     failures = refused.frame.withColumn("csv_path", F.col("source_file"))
-    report_failures(failures, warehouse, "collisions")
+    report_failures(failures, warehouse, "collision_failures")
 
     accepted = lookup_join(
         records.drop("error"), refused.frame, ["source_file"], "anti", lookup_bytes=refused.bytes
     )
-    raw = replace_table(accepted, table_path(warehouse, "collisions_all"))
+    raw = replace_table(accepted, warehouse, "collisions_all")
     clean = replace_table(
-        with_position(raw.frame).select(*COLUMN_HEADERS), table_path(warehouse, "collisions")
+        with_position(raw.frame).select(*COLUMN_HEADERS), warehouse, "collisions"
     )
     log.info("Collisions: %d crashes with a position", clean.rows)
     return CollisionTables(raw, clean)

@@ -12,39 +12,40 @@ from riderisk import schemas
 from riderisk.operators.joins import lookup_join
 from riderisk.operators.versions import latest_versions
 from riderisk.sources.scratch import stage
-from riderisk.sources.tables import with_position
+from riderisk.sources.tables import read_or_empty, replace_partitions, with_position
 
 IDS_PER_RANGE = 1 << 22
 
 # The ranges wrap around, so that scattered ids cannot make a partition each.
 MAX_RANGES = 4096
 
+_TABLE = "collision_store"
 _ID_RANGE = f"int(pmod(collision_id DIV {IDS_PER_RANGE}, {MAX_RANGES})) AS id_range"
 _STORED = f"{schemas.COLLISIONS}, exported_at timestamp_ntz, change string, id_range int"
 
 
-def create_store(collisions: DataFrame, path: str) -> None:
+def create_store(collisions: DataFrame, warehouse: str) -> None:
     """Create or replace the table with the crashes that have a position, each once."""
-    (
+    crashes = (
         with_position(collisions)
         .distinct()
-        .selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS exported_at", "'kept' AS change", _ID_RANGE)
+        .selectExpr("*", "to_timestamp_ntz(NULL) AS exported_at", "'kept' AS change", _ID_RANGE)
         .hint("rebalance", "id_range")
-        .write.parquet(path, mode="overwrite", partitionBy="id_range")
     )
+    replace_partitions(crashes, warehouse, _TABLE, ["id_range"], keep_others=False)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
+def read_store(spark: SparkSession, warehouse: str) -> DataFrame:
     """The current crashes. ``change`` says whether each was 'kept', 'updated' or 'inserted'."""
-    return with_position(spark.read.schema(_STORED).parquet(path)).drop("id_range")
+    return with_position(read_or_empty(spark, warehouse, _TABLE, _STORED)).drop("id_range")
 
 
-def merge_updates(updates: DataFrame, path: str) -> None:
+def merge_updates(updates: DataFrame, warehouse: str) -> None:
     """Apply the latest version of each crash, unless the table already has it or a later one."""
     latest = latest_versions(updates, ["collision_id"], "exported_at")
     offered = stage(latest.selectExpr("*", _ID_RANGE), "latest-updates")
     ranges = offered.frame.agg(F.collect_set("id_range")).collect()[0][0]
-    stored = updates.sparkSession.read.schema(_STORED).parquet(path)
+    stored = read_or_empty(updates.sparkSession, warehouse, _TABLE, _STORED)
     touched = stored.where(F.col("id_range").isin(ranges))
     offered_ids = offered.frame.select("collision_id")
     contested, unaffected = (
@@ -57,9 +58,7 @@ def merge_updates(updates: DataFrame, path: str) -> None:
         "left",
     ).withColumn("change", F.expr("IF(was_there, 'updated', 'inserted')"))
     versions = contested.unionByName(revisions.drop("was_there"))
-    winners = latest_versions(versions, ["collision_id"], "exported_at")
-    (
-        unaffected.unionByName(winners.hint("rebalance", "id_range"))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy="id_range")
-    )
+    # Inside a struct, the null of a crash that was never updated counts as the oldest version.
+    winners = latest_versions(versions, ["collision_id"], "struct(exported_at)")
+    merged = unaffected.unionByName(winners.hint("rebalance", "id_range"))
+    replace_partitions(merged, warehouse, _TABLE, ["id_range"], keep_others=True)

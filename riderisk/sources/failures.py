@@ -5,24 +5,17 @@ import logging
 from pyspark.sql import DataFrame
 
 from riderisk.functions.wallclock import utc_now
-from riderisk.sources.tables import append_rows, table_path
+from riderisk.sources.tables import append_rows
 
 log = logging.getLogger(__name__)
 
 _LOGGED = 20
 
 
-def report_failures(failures: DataFrame, warehouse: str, feed: str) -> None:
-    """Add ``source_file, csv_path, error`` rows to ``ingest_failures``, and log the first few.
-
-    Each feed writes to a partition of its own, so that the feeds can load at the same time.
-    """
-    examples = failures.select("source_file", "csv_path", "error").take(_LOGGED)
-    if not examples:
-        return
-    path = f"{table_path(warehouse, 'ingest_failures')}/feed={feed}"
-    append_rows(
-        failures.select("source_file", "csv_path", "error", utc_now().alias("failed_at")), path
-    )
-    listing = "".join(f"\n  {row.source_file} [{row.csv_path}]: {row.error}" for row in examples)
-    log.warning("Some files were not loaded; %s lists them all:%s", path, listing)
+def report_failures(failures: DataFrame, warehouse: str, table: str) -> None:
+    """Append all ``source_file, csv_path, error`` rows to a table, and log the first few."""
+    described = failures.select("source_file", "csv_path", "error")
+    if examples := described.take(_LOGGED):
+        append_rows(described.withColumn("failed_at", utc_now()), warehouse, table)
+        listing = "".join(f"\n  {file} [{member}]: {error}" for file, member, error in examples)
+        log.warning("Some files were not loaded; the table %s lists them all:%s", table, listing)

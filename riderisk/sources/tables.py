@@ -1,4 +1,7 @@
-"""Parquet tables in a folder, and CSV reports."""
+"""Named Parquet tables and CSV reports in a folder.
+
+A write only ever replaces the table that it names, never the folder or anything else in it.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -65,7 +68,7 @@ def read_crashes(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:
     """Read the optional lookup of ZIP codes' neighbourhoods."""
-    return read_or_empty(spark, table_path(folder, "neighborhoods"), TABLES["neighborhoods"])
+    return read_or_empty(spark, folder, "neighborhoods", TABLES["neighborhoods"])
 
 
 def with_position(collisions: DataFrame) -> DataFrame:
@@ -78,19 +81,21 @@ def in_months(table: DataFrame, table_names: Sequence[str]) -> DataFrame:
     return table.where(F.expr("region || '_' || yyyymm").isin(list(table_names)))
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
-    """Read a table, or return None if nothing was written there yet."""
+def read_if_present(
+    spark: SparkSession, folder: str, name: str, schema: str | StructType
+) -> DataFrame | None:
+    """Read a table, or return None if it has not been written yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(table_path(folder, name))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table, which has no rows if nothing was written there yet."""
-    stored = read_if_present(spark, path, schema)
+def read_or_empty(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """Read a table, which has no rows if it has not been written yet."""
+    stored = read_if_present(spark, folder, name, schema)
     return empty_frame(spark, schema) if stored is None else stored
 
 
@@ -99,37 +104,41 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
-def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Table:
+def replace_table(frame: DataFrame, folder: str, name: str) -> Table:
     """Create or replace a table and return it as written."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return _written(frame, path, partition_by)
+    path = table_path(folder, name)
+    frame.write.parquet(path, mode="overwrite")
+    return Table(frame.sparkSession.read.schema(frame.schema).parquet(path))
 
 
-def reuse_or_create_table(frame: DataFrame, path: str) -> Table:
+def reuse_or_create_table(frame: DataFrame, folder: str, name: str) -> Table:
     """Return the stored table if there is one; only otherwise compute and write ``frame``."""
-    stored = read_if_present(frame.sparkSession, path, frame.schema)
+    stored = read_if_present(frame.sparkSession, folder, name, frame.schema)
     if stored is None or not stored.inputFiles():
-        return replace_table(frame, path)
+        return replace_table(frame, folder, name)
     return Table(stored)
 
 
-def append_rows(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def append_rows(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a table, creating it if needed. Stored files are not touched."""
-    frame.write.parquet(path, mode="append", partitionBy=list(partition_by))
+    frame.write.parquet(table_path(folder, name), mode="append", partitionBy=list(partition_by))
+
+
+def replace_partitions(
+    frame: DataFrame, folder: str, name: str, partition_by: Sequence[str], *, keep_others: bool
+) -> None:
+    """Replace a partitioned table, or with ``keep_others`` only the partitions in ``frame``."""
+    writer = frame.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.parquet(table_path(folder, name), mode="overwrite", partitionBy=list(partition_by))
 
 
-def export_ranking(ranking: DataFrame, path: str) -> None:
+def export_ranking(ranking: DataFrame, folder: str, name: str) -> None:
     """Write a top-k report as one CSV file with a header, in ``position`` order, unrounded."""
     ranking.coalesce(1).sortWithinPartitions("position").write.csv(
-        path,
+        f"{folder}/{name}.csv",
         mode="overwrite",
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-
-
-def _written(frame: DataFrame, path: str, partition_by: Sequence[str]) -> Table:
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    return Table(stored.select(*frame.columns) if partition_by else stored)

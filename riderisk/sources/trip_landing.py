@@ -30,7 +30,6 @@ from riderisk.sources.tables import (
     in_months,
     read_if_present,
     read_or_empty,
-    table_path,
 )
 
 _PIECE = [*MEMBER_KEY, *MONTH_PARTITIONS, "table_name", "path", "entries", "start", "stop"]
@@ -38,8 +37,9 @@ _PIECE = [*MEMBER_KEY, *MONTH_PARTITIONS, "table_name", "path", "entries", "star
 
 @dataclass(frozen=True)
 class TripLoad:
-    """Members that have been checked and are ready to be written."""
+    """Members that have been ``checked``, and the ``pieces`` of those that are sound."""
 
+    checked: Table
     pieces: DataFrame
     rejected: DataFrame
     failures: DataFrame
@@ -69,12 +69,12 @@ class TripLoad:
 
 def read_manifest(spark: SparkSession, warehouse: str) -> DataFrame:
     """The members loaded so far."""
-    return read_or_empty(spark, table_path(warehouse, "ingest_manifest"), schemas.MANIFEST)
+    return read_or_empty(spark, warehouse, "ingest_manifest", schemas.MANIFEST)
 
 
 def read_landed(spark: SparkSession, warehouse: str) -> DataFrame:
     """The records of all month tables."""
-    return read_or_empty(spark, table_path(warehouse, "trips_raw"), schemas.LANDED_RECORDS)
+    return read_or_empty(spark, warehouse, "trips_raw", schemas.LANDED_RECORDS)
 
 
 def prepare_load(files: DataFrame, manifest: DataFrame) -> TripLoad:
@@ -88,40 +88,49 @@ def prepare_load(files: DataFrame, manifest: DataFrame) -> TripLoad:
     workload = Workload.of(files.sparkSession, total_bytes)
     unchecked = workload.spread(workload.split(members), *MEMBER_KEY)
     findings = stage(_findings(unchecked), "findings").frame
-    checked = stage(_piece_totals(findings), "pieces").frame
-    pieces = checked.where("error IS NULL").drop("error")
+    checked = stage(_piece_totals(findings), "pieces")
+    pieces = checked.frame.where("error IS NULL").drop("error")
     rejected = (
         findings.where("reason IS NOT NULL")
         .join(pieces.select(*MEMBER_KEY, "start", "lines_before"), [*MEMBER_KEY, "start"])
         .withColumn("line_no", F.expr("1 + lines_before + line_in_piece"))
         .select(*MEMBER_KEY, "line_no", "reason", "expected_fields", "found_fields", "line_bytes")
     )
-    failures = listed.unionByName(checked.where("start = 0"), allowMissingColumns=True)
-    return TripLoad(pieces, rejected, failures.where("error IS NOT NULL"), table_names, workload)
+    outcomes = listed.unionByName(checked.frame.where("start = 0"), allowMissingColumns=True)
+    failures = outcomes.where("error IS NOT NULL")
+    return TripLoad(checked, pieces, rejected, failures, table_names, workload)
 
 
 def land_records(load: TripLoad, warehouse: str) -> None:
     """Append the load's records to their month tables."""
-    path = table_path(warehouse, "trips_raw")
-    append_once(load, load.records(), path, "record_no", MONTH_PARTITIONS)
+    append_once(load, load.records(), warehouse, "trips_raw", "record_no", MONTH_PARTITIONS)
 
 
 def quarantine_rejected(load: TripLoad, warehouse: str) -> None:
     """Append the load's malformed lines, with their original bytes, to ``trips_rejected``."""
-    append_once(load, load.rejected, table_path(warehouse, "trips_rejected"), "line_no")
+    append_once(load, load.rejected, warehouse, "trips_rejected", "line_no")
+
+
+def report_unreadable(load: TripLoad, warehouse: str) -> None:
+    """Append the archives and members that could not be read to ``trip_failures``."""
+    report_failures(load.failures, warehouse, "trip_failures")
 
 
 def record_load(load: TripLoad, warehouse: str) -> None:
-    """Report what failed and enter the rest in the manifest. Failed members stay pending."""
-    report_failures(load.failures, warehouse, "trips")
+    """Enter the load's members in the manifest. Failed members stay pending."""
     entries = load.pieces.groupBy(*MEMBER_KEY, "table_name").agg(
         F.expr("sum(row_count) AS row_count"), utc_now().alias("ingested_at")
     )
-    append_rows(entries, table_path(warehouse, "ingest_manifest"))
+    append_rows(entries, warehouse, "ingest_manifest")
 
 
 def append_once(
-    load: TripLoad, rows: DataFrame, path: str, position: str, partition_by: Sequence[str] = ()
+    load: TripLoad,
+    rows: DataFrame,
+    warehouse: str,
+    table: str,
+    position: str,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Append rows of a load, except those that an interrupted run has already written.
 
@@ -129,17 +138,17 @@ def append_once(
     months are scanned, and unless a run did stop midway nothing is found and nothing is joined.
     """
     key = [*MEMBER_KEY, position]
-    stored = read_if_present(rows.sparkSession, path, rows.schema)
+    stored = read_if_present(rows.sparkSession, warehouse, table, rows.schema)
     if stored is not None:
         if partition_by:
             stored = in_months(stored, load.table_names)
-        members = Table(load.pieces.select(*MEMBER_KEY))
+        members = load.pieces.select(*MEMBER_KEY)
         left_behind = lookup_join(
-            stored.select(*key), members.frame, MEMBER_KEY, "semi", lookup_bytes=members.bytes
+            stored.select(*key), members, MEMBER_KEY, "semi", lookup_bytes=load.checked.bytes
         )
         if left_behind.count():
             rows = rows.join(left_behind, key, "anti")
-    append_rows(rows, path, partition_by)
+    append_rows(rows, warehouse, table, partition_by)
 
 
 def _lines(blocks: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The stored trip master: the ``trips`` table, partitioned by region and month."""
+"""The stored trip masters: one table partitioned by region, and within each region by month."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +11,15 @@ from riderisk.sources.tables import (
     append_rows,
     in_months,
     read_or_empty,
-    table_path,
+    replace_partitions,
 )
 
-
-def master_path(warehouse: str) -> str:
-    """Where the master lies. Each region's trips are a partition of it."""
-    return table_path(warehouse, "trips")
+MASTER = "trips"
 
 
 def read_master(spark: SparkSession, warehouse: str) -> DataFrame:
     """The trips of all regions, with the record that each came from."""
-    stored = read_or_empty(spark, master_path(warehouse), schemas.TRIP_MASTER)
+    stored = read_or_empty(spark, warehouse, MASTER, schemas.TRIP_MASTER)
     # A partition's folder name cannot tell an empty text from null, and these are never null.
     return stored.fillna("", MONTH_PARTITIONS).select(*StructType.fromDDL(schemas.TRIP_MASTER).names)
 
@@ -34,7 +31,7 @@ def gather_months(trips: DataFrame) -> DataFrame:
 
 def replace_master(trips: DataFrame, warehouse: str) -> None:
     """Replace the masters of all regions. Trips in no order should pass ``gather_months`` first."""
-    trips.write.parquet(master_path(warehouse), mode="overwrite", partitionBy=MONTH_PARTITIONS)
+    replace_partitions(trips, warehouse, MASTER, MONTH_PARTITIONS, keep_others=False)
 
 
 def merge_trips(trips: Table, warehouse: str) -> None:
@@ -46,7 +43,7 @@ def merge_trips(trips: Table, warehouse: str) -> None:
     months = delivery.agg(F.expr("collect_set(region || '_' || yyyymm)")).collect()[0][0]
     stored = in_months(read_master(delivery.sparkSession, warehouse), months)
     unseen = delivery.join(stored.select("ride_id"), "ride_id", "anti").select(*delivery.columns)
-    append_rows(gather_months(unseen), master_path(warehouse), MONTH_PARTITIONS)
+    append_rows(gather_months(unseen), warehouse, MASTER, MONTH_PARTITIONS)
 
 
 def month_summary(master: DataFrame) -> DataFrame:

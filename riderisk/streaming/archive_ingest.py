@@ -7,13 +7,10 @@ trips to the master, so the warehouse ends up as a batch ingestion would have le
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riderisk.plans.concurrency import run_together
-from riderisk.sources import trip_landing
-from riderisk.sources.harmonize import harmonize
+from riderisk.plans.ingestion import load_trip_files
 from riderisk.sources.scratch import scratch_scope
-from riderisk.sources.tables import MONTH_PARTITIONS
-from riderisk.sources.trip_master import master_path, month_summary, read_master
-from riderisk.streaming.live_table import start_stream
+from riderisk.sources.trip_master import month_summary, read_master
+from riderisk.streaming.running import start_stream
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
@@ -39,26 +36,11 @@ def start(
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            load_files(batch, warehouse)
+            load_trip_files(batch, warehouse, extend_master=True)
 
     return start_stream(files, handle, warehouse, "archive_ingest", every)
 
 
-def load_files(files: DataFrame, warehouse: str) -> None:
-    """Land the files' pending members and append their trips to the master, exactly once."""
-    spark = files.sparkSession
-    load = trip_landing.prepare_load(files, trip_landing.read_manifest(spark, warehouse))
-    run_together(
-        spark,
-        lambda: trip_landing.land_records(load, warehouse),
-        lambda: trip_landing.quarantine_rejected(load, warehouse),
-        lambda: trip_landing.append_once(
-            load, harmonize(load.records()), master_path(warehouse), "record_no", MONTH_PARTITIONS
-        ),
-    )
-    trip_landing.record_load(load, warehouse)
-
-
 def read(spark: SparkSession, warehouse: str) -> DataFrame:
     """The master so far, summarized per region and month."""
     return month_summary(read_master(spark, warehouse))

@@ -14,7 +14,8 @@ from riderisk.functions.wallclock import month_start
 from riderisk.operators.joins import lookup_join
 from riderisk.operators.versions import latest_versions
 from riderisk.sources.scratch import scratch_scope, stage
-from riderisk.streaming.live_table import LiveTable, start_stream
+from riderisk.streaming.live_table import LiveTable
+from riderisk.streaming.running import start_stream
 
 _MEASURES = ("crash_count", "injuries", "deaths")
 _SHARE = "month date, borough string, crash_count bigint, injuries bigint, deaths bigint"

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riderisk.functions.origin import CITY_REGION
 from riderisk.sources.tables import with_position
-from riderisk.streaming.live_table import LiveTable, keep_current
+from riderisk.streaming.live_table import LiveTable
+from riderisk.streaming.running import keep_current
 
 RATES = LiveTable(
     "daily_risk_rate",
@@ -38,7 +39,7 @@ def start(
         )
         .withColumn("risk_index", F.expr("try_divide(1e5 * crash_count, trip_count)"))
     )
-    return keep_current(RATES, rates, output_dir, every)
+    return keep_current(RATES, rates, output_dir, every, cores_per_store=4)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -4,16 +4,22 @@ Each micro-batch appends the new values of the keys it changed, stamped with its
 a reader takes the latest row of each key. A batch therefore costs only as much as it changes, and
 nothing is ever overwritten. If a batch runs again after a stop, it appends the same rows again,
 which a reader cannot tell from the first ones.
+
+So that reads do not grow with the age of the stream, the batches form generations, one partition
+each. A generation's first batch also copies all other keys into it. Only the last two generations
+are read, and older ones can be expired.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from riderisk.operators.versions import latest_versions
-from riderisk.sources.tables import append_rows, read_or_empty, table_path
+from riderisk.sources.tables import append_rows, read_or_empty
+
+_GENERATION_IN_PATH = re.compile(r"/generation=(\d+)/[^/]+$")
 
 
 @dataclass(frozen=True)
@@ -23,16 +29,25 @@ class LiveTable:
     name: str
     schema: str
     key: Sequence[str]
+    generation_batches: int = 50
 
     def write(self, changes: DataFrame, output_dir: str, batch_id: int) -> None:
-        """Store the new values of the keys that a batch changed."""
-        stamped = changes.selectExpr("*", f"{batch_id:d}L AS batch_id")
-        append_rows(stamped, table_path(output_dir, self.name))
+        """Store the new values of the keys that a batch changed; batch -1 holds starting values."""
+        generation, place = divmod(max(batch_id, 0), self.generation_batches)
+        rows = changes.selectExpr("*", f"{batch_id:d}L AS batch_id")
+        if generation and not place:
+            earlier = self.history(changes.sparkSession, output_dir).where(f"batch_id < {batch_id}")
+            rows = rows.unionByName(latest_versions(earlier, self.key, "batch_id"))
+        stamped = rows.selectExpr("*", f"{generation} AS generation")
+        append_rows(stamped, output_dir, self.name, ["generation"])
 
     def history(self, spark: SparkSession, output_dir: str) -> DataFrame:
-        """Every value that each key has had, with its ``batch_id``."""
-        path = table_path(output_dir, self.name)
-        return read_or_empty(spark, path, f"{self.schema}, batch_id bigint")
+        """The recent values of every key, each with its ``batch_id``."""
+        schema = f"{self.schema}, batch_id bigint, generation int"
+        stored = read_or_empty(spark, output_dir, self.name, schema)
+        generations = [int(_GENERATION_IN_PATH.search(path)[1]) for path in stored.inputFiles()]
+        # A stop may have cut the newest generation's first batch short; the one before is whole.
+        return stored.where(f"generation >= {max(generations, default=0) - 1}").drop("generation")
 
     def latest(self, history: DataFrame) -> DataFrame:
         """The last value of each key in some part of the ``history``."""
@@ -41,46 +56,3 @@ class LiveTable:
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The current result."""
         return self.latest(self.history(spark, output_dir))
-
-
-def read_arrivals(
-    spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder or below it, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
-
-
-def start_stream(
-    stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
-    output_dir: str,
-    name: str,
-    every: str | None,
-) -> StreamingQuery:
-    """Start or resume a stream whose progress is kept beside its output.
-
-    With an interval such as '1 minute' it keeps running. Without one it works through what has
-    arrived and stops.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(handle_batch)
-        .option("checkpointLocation", f"{output_dir}/_checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def keep_current(
-    table: LiveTable, totals: DataFrame, output_dir: str, every: str | None
-) -> StreamingQuery:
-    """Write the rows of a streaming aggregate to a live table as they change."""
-
-    def write(changes: DataFrame, batch_id: int) -> None:
-        table.write(changes, output_dir, batch_id)
-
-    return start_stream(totals, write, output_dir, table.name, every)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riderisk.functions.categories import rider_segment
-from riderisk.streaming.live_table import LiveTable, keep_current
+from riderisk.streaming.live_table import LiveTable
+from riderisk.streaming.running import keep_current
 
 DEMAND = LiveTable(
     "station_demand",
@@ -28,7 +29,7 @@ def start(trips: DataFrame, output_dir: str, every: str | None = None) -> Stream
             F.count_if(rider_segment() == "Member").alias("member_rides"),
         )
     )
-    return keep_current(DEMAND, counts, output_dir, every)
+    return keep_current(DEMAND, counts, output_dir, every, cores_per_store=1)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

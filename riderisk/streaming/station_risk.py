@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from riderisk.analyses.stations import CATCHMENT_DEGREES, station_stats
 from riderisk.functions.risk import casualty_totals, liability, risk_index
 from riderisk.operators.spatial import points_near
-from riderisk.sources.tables import reuse_or_create_table, table_path
-from riderisk.streaming.live_table import LiveTable, start_stream
+from riderisk.sources.tables import reuse_or_create_table
+from riderisk.streaming.live_table import LiveTable
+from riderisk.streaming.running import keep_current
 
 RISK = LiveTable(
     "station_risk",
@@ -25,23 +26,19 @@ def start(
     The stations are fixed when the stream first starts, so that a restart matches new crashes
     against the same positions as the earlier ones.
     """
-    stations = reuse_or_create_table(station_stats(trips), table_path(output_dir, "stations"))
+    stations = reuse_or_create_table(station_stats(trips), output_dir, "stations")
     totals = (
         points_near(crashes, stations, CATCHMENT_DEGREES)
         .groupBy("name", "trip_count")
         .agg(*casualty_totals())
     )
-    unharmed = stations.frame.selectExpr(
-        "name", "trip_count", "0L AS crash_count", "0L AS injuries", "0L AS deaths"
-    )
-
-    def write(changes: DataFrame, batch_id: int) -> None:
-        RISK.write(_scored(changes), output_dir, batch_id)
-
-    # The starting values come before every batch, so writing them again does no harm.
-    if not RISK.history(trips.sparkSession, output_dir).inputFiles():
-        write(unharmed, batch_id=-1)
-    return start_stream(totals, write, output_dir, RISK.name, every)
+    # Until a batch has run, an earlier start may have stopped while writing the starting values.
+    if RISK.history(trips.sparkSession, output_dir).where("batch_id >= 0").isEmpty():
+        unharmed = stations.frame.selectExpr(
+            "name", "trip_count", "0L AS crash_count", "0L AS injuries", "0L AS deaths"
+        )
+        RISK.write(_scored(unharmed), output_dir, batch_id=-1)
+    return keep_current(RISK, _scored(totals), output_dir, every, cores_per_store=4)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

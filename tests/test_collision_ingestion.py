@@ -32,7 +32,7 @@ def test_each_file_is_read_by_its_own_header_and_refused_whole(spark, tmp_path):
     crash = (1, date(2021, 9, 21), 34500, *place, 1, 0, "Unspecified", None)
     assert_rows(tables.clean.frame, [crash, crash])
     assert rows_of(tables.raw.frame, "source_file") == [("a.csv",), ("a.csv",), ("b.csv",)]
-    reported = read_table(spark, str(tmp_path), "ingest_failures")
+    reported = read_table(spark, str(tmp_path), "collision_failures")
     assert dict(rows_of(reported, "source_file", "error")) == {
         "empty.csv": "EOFError: the file is empty",
         "no-id.csv": "no column COLLISION_ID",
@@ -73,7 +73,7 @@ def test_updates_insert_replace_and_remove_in_any_order_and_only_once(spark, tmp
     first = [{"collision_id": number, "borough": "first"} for number in (1, 1, 2, far, farther)]
     unplaced = {"collision_id": 3, "latitude": None}
     collision_store.create_store(make_crashes(spark, [*first, unplaced]), path)
-    untouched_files = files_under(tmp_path / "id_range=2")
+    untouched_files = files_under(tmp_path / "collision_store.parquet/id_range=2")
 
     versions = [(2, 9, {}), (2, 9, {}), (2, 5, {"borough": "stale"}), (3, 5, {"borough": "placed"})]
     versions += [(far, 5, {"longitude": None}), (-4, 5, {"latitude": None})]
@@ -82,4 +82,4 @@ def test_updates_insert_replace_and_remove_in_any_order_and_only_once(spark, tmp
     assert merge(*versions) == expected
     assert merge(*versions) == expected
     assert merge((far, 1, {"borough": "older than its removal"}), (2, 1, {"borough": "x"})) == expected
-    assert files_under(tmp_path / "id_range=2") == untouched_files
+    assert files_under(tmp_path / "collision_store.parquet/id_range=2") == untouched_files

@@ -32,6 +32,8 @@ def test_a_table_is_measured_uncompressed(spark):
 
 
 def test_a_table_is_replaced_by_default_and_reused_on_request(spark, tmp_path):
-    assert reuse_or_create_table(spark.range(1), str(tmp_path)).rows == 1
-    assert reuse_or_create_table(spark.range(2), str(tmp_path)).rows == 1
-    assert replace_table(spark.range(3), str(tmp_path)).rows == 3
+    neighbour = replace_table(spark.range(5), str(tmp_path), "other")
+    assert reuse_or_create_table(spark.range(1), str(tmp_path), "ids").rows == 1
+    assert reuse_or_create_table(spark.range(2), str(tmp_path), "ids").rows == 1
+    assert replace_table(spark.range(3), str(tmp_path), "ids").rows == 3
+    assert neighbour.rows == 5

@@ -12,9 +12,10 @@ from riderisk.streaming import (
     station_demand,
     station_risk,
 )
-from riderisk.streaming.live_table import read_arrivals
+from riderisk.streaming.live_table import LiveTable
+from riderisk.streaming.running import read_arrivals
 from tests.deliveries import deliver, trip_csv, zipped
-from tests.support import NOON, assert_rows, make_crashes, make_trips
+from tests.support import NOON, assert_rows, frame, make_crashes, make_trips, rows_of
 
 LONG_AGO = datetime(2016, 1, 1)
 
@@ -26,6 +27,15 @@ def forget_last_commit(output_dir: Path) -> None:
         commit_file.unlink()
 
 
+def test_a_live_table_carries_quiet_keys_into_each_generation(spark, tmp_path):
+    table = LiveTable("counts", "name string, n long", ["name"], generation_batches=2)
+    batches = {0: [(None, 1), ("busy", 0)], 1: [("busy", 1)], 2: [], 3: [], 4: [("busy", None)]}
+    for batch_id in [*batches, 4]:
+        table.write(frame(spark, table.schema, batches[batch_id]), str(tmp_path), batch_id)
+    assert_rows(table.read(spark, str(tmp_path)), [(None, 1), ("busy", None)])
+    assert ("busy", 0, 0) not in rows_of(table.history(spark, str(tmp_path)))
+
+
 def test_station_demand(spark, tmp_path):
     inbox, output = str(tmp_path / "inbox"), tmp_path / "output"
 

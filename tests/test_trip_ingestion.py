@@ -88,7 +88,7 @@ def test_sound_members_load_once_and_failed_ones_stay_pending(spark, tmp_path, s
     set_limit(BYTES_PER_TASK, 900)
     source, warehouse = deliver(tmp_path / "in", DELIVERY), str(tmp_path / "warehouse")
     assert_rows(ingest_trips(spark, source, warehouse).drop("ingested_at"), MANIFEST)
-    assert rows_of(read_table(spark, warehouse, "ingest_failures"), "source_file", "csv_path") == [
+    assert rows_of(read_table(spark, warehouse, "trip_failures"), "source_file", "csv_path") == [
         ("2020-trips.zip", "202005-empty.csv"),
         ("2020-trips.zip", "broken.zip"),
         ("_cut.zip", "_cut.zip"),
