@@ -31,7 +31,7 @@ def vehicle_groups(crashes: DataFrame) -> DataFrame:
 
 
 def vehicle_lethality(crashes: DataFrame, more_crashes_than: int = 100) -> DataFrame:
-    """Cyclist deaths per 10,000 crashes for each vehicle group with enough crashes to judge."""
+    """Cyclist deaths per 10,000 crashes for each vehicle group that has enough crashes."""
     return (
         crashes.where("vehicle_1 IS NOT NULL")
         .groupBy(vehicle_group().alias("vehicle_group"))
@@ -57,17 +57,17 @@ def crash_heatmap(crashes: DataFrame) -> DataFrame:
 
 def casualty_matrix(crashes: DataFrame) -> DataFrame:
     """Crashes with casualties by cyclists killed and injured, one row per cell, empty ones as 0."""
-    cells = (
+    # A struct keeps a null count as a column of the matrix, which a plain set or map would not.
+    matrix_rows = (
         crashes.where("cyclist_injured > 0 OR cyclist_killed > 0")
-        .groupBy("cyclist_killed", F.expr("cyclist_injured AS injured"))
+        .groupBy("cyclist_killed", F.expr("struct(cyclist_injured) AS heading"))
         .agg(F.expr("count(*) AS crashes"))
+        .selectExpr("*", "collect_set(heading) OVER () AS headings")
+        .groupBy("cyclist_killed", "headings")
+        .agg(F.expr("map_from_entries(collect_list(struct(heading, crashes))) AS filled"))
     )
-    # The struct keeps a null count as a column of the matrix, which a plain set would drop.
-    return (
-        cells.selectExpr("*", "collect_set(struct(injured AS cyclist_injured)) OVER () AS columns")
-        .selectExpr("*", "inline(columns)")
-        .groupBy("cyclist_killed", "cyclist_injured")
-        .agg(F.expr("sum(IF(injured <=> cyclist_injured, crashes, 0)) AS incident_count"))
+    return matrix_rows.selectExpr("*", "explode(headings) AS heading").selectExpr(
+        "cyclist_killed", "heading.cyclist_injured", "nvl(filled[heading], 0) AS incident_count"
     )
 
 

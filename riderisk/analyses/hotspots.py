@@ -25,7 +25,7 @@ def casualty_hotspots(crashes: DataFrame, cell_degrees: float = CELL_DEGREES) ->
         "vertex", F.struct("cell_row", "cell_col")
     )
     around = ", ".join(
-        f"struct(cell_row + {up} AS cell_row, cell_col + {right} AS cell_col)"
+        f"struct(try_add(cell_row, {up}) AS cell_row, try_add(cell_col, {right}) AS cell_col)"
         for up, right in _STEPS
     )
     touching = hot.selectExpr("vertex AS source", f"explode(array({around})) AS target").join(

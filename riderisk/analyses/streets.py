@@ -22,7 +22,7 @@ def snap_stations(stations: DataFrame, nodes: DataFrame, metres: float = SNAP_ME
 
 
 def street_routes(trips: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The routes between two snapped stations, with ``volume``, ``source_node``, ``target_node``."""
+    """The routes between snapped stations, with ``volume``, ``source_node``, ``target_node``."""
     pairs, stations = station_slices(
         trips.where("start_station_name <> ''"), F.expr("end_station_name AS target")
     )
@@ -35,7 +35,7 @@ def street_routes(trips: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def street_route_lengths(trips: DataFrame, nodes: DataFrame, segments: DataFrame) -> DataFrame:
-    """``street_routes`` with ``street_m``, the metres of the shortest way; null if there is none."""
+    """``street_routes`` with ``street_m``, the metres of the shortest way, if there is one."""
     lengths = path_costs(street_routes(trips, nodes), _both_directions(segments))
     return lengths.withColumnRenamed("cost", "street_m")
 

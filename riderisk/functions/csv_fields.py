@@ -36,7 +36,7 @@ def split_fields(record: str) -> Column:
 
 
 def cells_under(headers: Mapping[str, Sequence[str]]) -> dict[str, Column]:
-    """For each name, the item of ``cell_values`` under the first of its headers in ``header_names``.
+    """For each name, the ``cell_values`` item under the first of its headers in ``header_names``.
 
     Fused with the parsing that follows, these lookups make one generated method that is too long
     for the JVM to compile, and that runs six times slower. The last one therefore goes through a

@@ -29,5 +29,9 @@ def mercator_y(lat: str) -> Column:
 
 
 def settled_degrees(mean: str) -> Column:
-    """A mean coordinate cut to nine places, so that summation noise cannot move a position."""
-    return F.expr(f"round(({mean}) * 1e9) / 1e9")
+    """A mean coordinate to nine places, so that summation noise cannot move a position.
+
+    Halves go away from zero. The built-in does the same through decimals, at many times the cost.
+    """
+    nine_places = f"signum({mean}) * floor(abs({mean}) * 1e9 + 0.5) / 1e9"
+    return F.expr(f"IF(abs({mean}) < 1e6, {nine_places}, {mean})")

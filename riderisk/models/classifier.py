@@ -18,6 +18,8 @@ from riderisk.sources.tables import Table
 FEATURES = ["trip_count", "b_code"]
 TEST_SHARE = Fraction(1, 5)
 
+_STATIONS_PER_PARTITION = 20_000
+
 # Declaring both classes lets the forest train even if the split leaves it only one of them.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -74,7 +76,10 @@ def train_risk_classifier(
         seed=seed,
     )
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest])
-    training = examples.where("split = 'train'").sortWithinPartitions("name")
+    # The forest's random draws follow the layout of its input, so the layout is made a fixed one.
+    partitions = math.ceil(index.rows / _STATIONS_PER_PARTITION)
+    training = examples.where("split = 'train'").repartition(partitions, "name")
+    training = training.sortWithinPartitions("name")
     model = pipeline.fit(training.withMetadata("is_high_risk", _TWO_CLASSES))
     predictions = model.transform(examples)
     return RiskClassifier(

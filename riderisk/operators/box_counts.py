@@ -52,7 +52,7 @@ def _count_as_one_strip(boxes: Table, sites: Table, per_task: int) -> DataFrame:
     shards = max(1, math.ceil(boxes.rows * _STRIP_SHARE / per_task))
     layout = ["*", "0 AS strip", "1 AS site_shards", f"{shards} AS box_shards"]
     return _count_per_shard(
-        boxes.frame.selectExpr(*layout), sites.frame.selectExpr(*layout), tasks=shards
+        boxes.frame.selectExpr(*layout), sites.frame.selectExpr(*layout), groups=shards
     )
 
 
@@ -82,7 +82,7 @@ def _count_on_grid(boxes: Table, sites: Table, per_task: int) -> DataFrame:
     counted = _count_per_shard(
         lookup_join(parts.frame, layout.frame, ["strip"], "inner", lookup_bytes=layout.bytes),
         lookup_join(members, layout.frame, ["strip"], "inner", lookup_bytes=layout.bytes),
-        tasks=2 * lines + math.ceil(parts.rows / per_task),
+        groups=2 * lines + math.ceil(parts.rows / per_task),
     )
     totals = counted.groupBy("box").agg(F.expr("sum(_points) AS _points"))
     return (
@@ -132,7 +132,7 @@ def _shard_counts(frame: DataFrame, per_task: int, name: str) -> DataFrame:
     return frame.groupBy("strip").agg(F.expr(f"int(ceil(count(*) / {per_task})) AS {name}"))
 
 
-def _count_per_shard(boxes: DataFrame, sites: DataFrame, tasks: int) -> DataFrame:
+def _count_per_shard(boxes: DataFrame, sites: DataFrame, groups: int) -> DataFrame:
     """A crowded strip is sharded on both sides; each box shard meets each site shard once."""
     sharded_boxes = boxes.selectExpr(
         "*",
@@ -145,6 +145,8 @@ def _count_per_shard(boxes: DataFrame, sites: DataFrame, tasks: int) -> DataFram
         "explode(sequence(0, box_shards - 1)) AS box_shard",
     ).drop("site_shards", "box_shards")
     kept = [field for field in sharded_boxes.schema if field.name not in _BOUNDS + _TASK_KEYS]
+    # With spare partitions, two groups seldom hash to the same task.
+    tasks = 3 * groups - 2
     box_groups = sharded_boxes.repartition(tasks, *_TASK_KEYS).groupBy(*_TASK_KEYS)
     site_groups = sharded_sites.repartition(tasks, *_TASK_KEYS).groupBy(*_TASK_KEYS)
     return box_groups.cogroup(site_groups).applyInArrow(
@@ -153,7 +155,7 @@ def _count_per_shard(boxes: DataFrame, sites: DataFrame, tasks: int) -> DataFram
 
 
 def _count_shard(boxes: pa.Table, sites: pa.Table) -> pa.Table:
-    sites = sites.sort_by("latitude")
+    sites = sites.take(np.argsort(sites["latitude"].to_numpy()))
     latitudes, weights = sites["latitude"].to_numpy(), sites["weight"].to_numpy()
     longitudes, ranks = np.unique(sites["longitude"].to_numpy(), return_inverse=True)
     south, north, west, east = (boxes[bound].to_numpy() for bound in _BOUNDS)
@@ -176,17 +178,15 @@ def _weight_below_rank(
     This walks a wavelet matrix: from the highest bit down, the items are stably split by that bit
     of their rank, and each range follows the half that its limit lies in.
     """
-    below = np.zeros(limit.shape, np.int64)
+    below, edges = np.zeros(limit.shape, np.int64), np.stack([start, stop])[:, None]
+    lows_before, low_weight_before = np.zeros((2, len(ranks) + 1), np.int64)
     for bit in reversed(range(int(ranks.max(initial=0) + 1).bit_length())):
-        is_low = ranks >> bit & 1 == 0
-        lows_before = np.concatenate([[0], np.cumsum(is_low)])
-        low_weight_before = np.concatenate([[0], np.cumsum(weights * is_low)])
-        goes_high = limit >> bit & 1 == 1
-        below += goes_high * (low_weight_before[stop] - low_weight_before[start])
-        start, stop = (
-            np.where(goes_high, lows_before[-1] + edge - lows_before[edge], lows_before[edge])
-            for edge in (start, stop)
-        )
-        order = np.argsort(~is_low, kind="stable")
+        is_low, goes_high = (ranks & 1 << bit) == 0, (limit & 1 << bit) != 0
+        np.cumsum(is_low, out=lows_before[1:])
+        np.cumsum(weights * is_low, out=low_weight_before[1:])
+        below += goes_high * (low_weight_before[edges[1]] - low_weight_before[edges[0]])
+        among_lows = lows_before[edges]
+        edges = np.where(goes_high, lows_before[-1] + edges - among_lows, among_lows)
+        order = np.concatenate([np.flatnonzero(is_low), np.flatnonzero(~is_low)])
         ranks, weights = ranks[order], weights[order]
     return below

@@ -11,6 +11,8 @@ from riderisk.operators.graph.structure import Graph, block_count
 from riderisk.operators.joins import lookup_join
 from riderisk.sources.scratch import stage
 
+_SETTLED = "node long, visits double, moved double"
+
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Each vertex's long-run share of a random walk along edges by ``weight``: ``vertex, rank``.
@@ -40,7 +42,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-12) -> D
             _with_inflow(nodes, flows.where("src_block <> block"), node_bytes)
             .groupBy("block")
             .cogroup(inner.groupBy("block"))
-            .applyInArrow(partial(_settle_block, tolerance), "node long, visits double, moved double")
+            .applyInArrow(partial(_settle_block, tolerance), _SETTLED)
         )
         visits = stage(settled, "visits").frame
         total, moved = visits.selectExpr("sum(visits)", "max(moved)").collect()[0]

@@ -37,7 +37,7 @@ class EdgeBlock:
         return np.full(shape, UNREACHED), np.zeros(shape, np.int64)
 
     def relax(self, cost: np.ndarray, hops: np.ndarray) -> None:
-        """Lower the tables in place until no edge offers a cheaper or equally cheap, shorter way."""
+        """Lower the tables in place until no edge saves any cost, or any hops at equal cost."""
         by_tail = np.argsort(self.tails)
         first_edge = self.tails[by_tail].searchsorted(np.arange(len(self.nodes) + 1))
         cost, hops = cost.reshape(-1), hops.reshape(-1)
@@ -71,8 +71,8 @@ def least_costs(edges: Table, seeds: DataFrame, searches: int = 1) -> DataFrame:
     batches = max(1, math.ceil(searches * min(edges.rows, limit) / limit))
     best = seeds.selectExpr("search", "node", "cost", "0L AS hops", "true AS improved")
     if block_count(edges) == 1:
-        only_block = ("*", "0 AS block")
-        return _superstep(best.selectExpr(*only_block), edges.frame.selectExpr(*only_block), batches)
+        starts, block = (rows.selectExpr("*", "0 AS block") for rows in (best, edges.frame))
+        return _superstep(starts, block, batches)
 
     # Ranges keep neighbouring numbers together, and split the edges of a hub over several blocks.
     ranged = edges.frame.repartitionByRange(block_count(edges), "src", "dst")

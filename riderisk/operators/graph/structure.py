@@ -14,7 +14,7 @@ from riderisk.sources.tables import Table
 
 @dataclass(frozen=True)
 class Graph:
-    """``vertices`` maps each ``vertex`` to its ``node`` number; ``edges`` join ``src`` to ``dst``."""
+    """``vertices`` gives each ``vertex`` a ``node`` number; ``edges`` join ``src`` to ``dst``."""
 
     vertices: Table
     edges: Table

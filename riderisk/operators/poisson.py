@@ -4,13 +4,14 @@ Unlike Spark ML's solver, it tells redundant features, which change nothing, fro
 single out zero counts, for which no finite fit exists.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_STEPS = 100
+_MAX_STEPS = 200
 _CONVERGED = 1e-6
 _NEGLIGIBLE = 1e-11
 
@@ -18,27 +19,34 @@ _NEGLIGIBLE = 1e-11
 def fit_poisson(rows: DataFrame, count: str, features: Sequence[str]) -> list[float] | None:
     """The intercept and the coefficients of a log-link model, or None if no finite fit exists."""
     terms = ["1D", *(f"double({feature})" for feature in features)]
-    gram, totals = _normal_equations(rows, terms, weight="1D", response=count)
-    if not totals[0] > 0:
+    # The starting point is a least-squares fit to the logarithm of the counts.
+    gram, observed, logarithms = _weighted_products(
+        rows, terms, "1D", count, f"ln(greatest({count}, 0) + 0.5)"
+    )
+    if not observed[0, 0] > 0:
         return None
     basis = _orthonormal_basis(gram)
-    # The first step is a weighted fit to the logarithm of the counts, drawn towards their mean.
-    start = f"((greatest({count}, 0) + {float(totals[0] / gram[0, 0])!r}D) / 2)"
-    mean, response = start, f"{start} * (ln({start}) - 1) + {count}"
-    coefficients = np.zeros(len(terms))
+    accepted, best = np.zeros(len(terms)), -math.inf
+    step = basis.T @ logarithms[0]
     for _ in range(_MAX_STEPS):
-        information, score = _normal_equations(rows, terms, mean, response)
-        information = basis.T @ information @ basis
-        # In this basis the eigenvalues average the fitted means: one near 0 is running away.
-        if not np.isfinite(information).all() or np.linalg.cond(information) > 1 / _NEGLIGIBLE:
+        tried = accepted + basis @ step
+        [fitted] = _weighted_products(rows, terms, _fitted_mean(tried.tolist(), features))
+        # The best intercept needs no step: it makes the fitted total equal the observed one.
+        excess = fitted[0, 0] / observed[0, 0]
+        tried[0] -= math.log(excess) if excess else math.inf
+        likelihood = observed[0] @ tried / observed[0, 0]
+        if likelihood < best - _NEGLIGIBLE:
+            step /= 4
+            continue
+        accepted, best, fitted = tried, likelihood, fitted / excess
+        information = basis.T @ fitted @ basis
+        # In this basis the eigenvalues are averages of fitted means; one near 0 is running away.
+        if np.linalg.cond(information) > 1 / _NEGLIGIBLE:
             return None
-        step = np.linalg.solve(information, basis.T @ score)
-        coefficients += basis @ step
+        step = np.linalg.solve(information, basis.T @ (observed[0] - fitted[0]))
         if np.linalg.norm(step) < _CONVERGED:
-            return coefficients.tolist()
-        mean = _fitted_mean(coefficients.tolist(), features)
-        response = f"{count} - {mean}"
-    return None
+            return (accepted + basis @ step).tolist()
+    raise ArithmeticError(f"The Poisson fit did not settle in {_MAX_STEPS} steps.")
 
 
 def fitted_mean(coefficients: Sequence[float] | None, features: Sequence[str]) -> Column:
@@ -51,17 +59,13 @@ def _fitted_mean(coefficients: Sequence[float], features: Sequence[str]) -> str:
     return f"exp({' + '.join(f'{value!r}D * ({term})' for value, term in pairs)})"
 
 
-def _normal_equations(
-    rows: DataFrame, terms: Sequence[str], weight: str, response: str
-) -> tuple[np.ndarray, np.ndarray]:
-    products = ", ".join(f"sum(_weight * {left} * {right})" for left in terms for right in terms)
-    moments = ", ".join(f"sum(_response * {term})" for term in terms)
-    matrix, vector = (
-        rows.selectExpr("*", f"{weight} AS _weight", f"{response} AS _response")
-        .selectExpr(f"array({products})", f"array({moments})")
-        .collect()[0]
-    )
-    return np.array(matrix, float).reshape(len(terms), -1), np.array(vector, float)
+def _weighted_products(rows: DataFrame, terms: Sequence[str], *weights: str) -> np.ndarray:
+    """For each weight, the matrix of the weighted sums of all products of two terms."""
+    products = [f"{left} * {right}" for left in terms for right in terms]
+    weighted = rows.selectExpr("*", *(f"{weight} AS _w{n}" for n, weight in enumerate(weights)))
+    sums = [f"sum(_w{n} * {product})" for n in range(len(weights)) for product in products]
+    [totals] = weighted.selectExpr(f"array({', '.join(sums)})").collect()[0]
+    return np.array(totals, float).reshape(len(weights), len(terms), len(terms))
 
 
 def _orthonormal_basis(gram: np.ndarray) -> np.ndarray:

@@ -5,8 +5,6 @@ grid cells it can match in, each point looks up its own cell, and the exact test
 candidates only. A point lies in one cell of a grid, so no pair is found twice.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

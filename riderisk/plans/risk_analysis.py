@@ -1,4 +1,4 @@
-"""The full risk analysis: station index, tiers, classifier, watchlist, route network and reports."""
+"""The risk analysis: station index, tiers, classifier, watchlist, route network and reports."""
 
 import logging
 from collections.abc import Mapping

@@ -22,7 +22,7 @@ def station_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def safest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chain of routes from the busiest station to every other that passes the fewest crashes."""
+    """The chains of routes from the busiest station to all others that pass the fewest crashes."""
     return station_graph.safest_paths(read_trips(spark, data_dir), read_crashes(spark, data_dir))
 
 

@@ -75,7 +75,8 @@ def _time(field: str) -> str:
 
 
 def _coordinate(field: str) -> str:
-    return f"if(isfinite(try_cast({field} AS DOUBLE)), try_cast({field} AS DOUBLE), NULL) AS {field}"
+    number = f"try_cast({field} AS DOUBLE)"
+    return f"if(isfinite({number}), {number}, NULL) AS {field}"
 
 
 def _station_id(field: str) -> str:

@@ -51,7 +51,7 @@ def tier_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tierings with two to eight clusters, to judge how many tiers the stations support."""
+    """Tierings with two to eight clusters, to see how many tiers the stations support."""
     return tiers.tier_count_selection(stored_index(spark, data_dir))
 
 

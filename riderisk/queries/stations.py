@@ -10,9 +10,9 @@ from riderisk.sources.tables import Table, read_crashes, read_trips
 
 
 def stored_index(spark: SparkSession, data_dir: str) -> Table:
-    """The station index of the tables in ``data_dir``, written to a fresh folder."""
-    trips, crashes = read_trips(spark, data_dir), read_crashes(spark, data_dir)
-    return store_station_index(trips, crashes, new_folder(spark, "station-index"))
+    """The station index of the tables in ``data_dir``, as a scratch table."""
+    index = stations.safety_index(read_trips(spark, data_dir), read_crashes(spark, data_dir))
+    return stage(index, "station-index")
 
 
 def station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ FROM {_STATION_CRASH_PAIRS} GROUP BY name
 
 def station_safety_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every start station, scored by nearby cyclist casualties per 10,000 trips."""
-    return stored_index(spark, data_dir).frame
+    trips, crashes = read_trips(spark, data_dir), read_crashes(spark, data_dir)
+    return store_station_index(trips, crashes, new_folder(spark, "station-report")).frame
 
 
 STATION_SAFETY_INDEX_SQL = f"""

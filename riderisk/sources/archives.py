@@ -5,8 +5,9 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import lru_cache, partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -60,25 +61,30 @@ def list_members(files: DataFrame) -> DataFrame:
     from the file through any nested ZIPs to the member. An unreadable ZIP gives a row with an
     ``error`` instead, and does not affect the others. No member's text is read.
     """
-    tasks = files.sparkSession.sparkContext.defaultParallelism
+    schema = from_arrow_schema(_MEMBERS)
     if "file_bytes" in files.columns:
-        chosen = trip_files(files).select("source_file", "file_bytes")
+        members = trip_files(files).mapInArrow(_list_contents, schema)
     else:
-        # The name identifies a delivery, so a second copy in another subfolder is not taken.
-        named = trip_files(files).repartition(tasks, "source_file").groupBy("source_file")
-        chosen = named.agg(F.expr("min(path) AS path"))
-    own_path = "coalesce(try_element_at(entries, -1), source_file)"
-    return (
-        chosen.mapInArrow(_list_batches, from_arrow_schema(_MEMBERS))
-        .withColumns(
-            {
-                "csv_path": F.expr("IF(size(entries) = 0, source_file, array_join(entries, '/'))"),
-                "region": region_of("source_file"),
-                "yyyymm": month_in(own_path),
-            }
+        tasks = files.sparkSession.sparkContext.defaultParallelism
+        members = (
+            # The name identifies a delivery, so a second copy in another subfolder is not taken.
+            trip_files(files)
+            .repartition(tasks, "source_file")
+            .groupBy("source_file")
+            .agg(F.expr("min(path) AS path"))
+            .mapInArrow(_list_outer_entries, schema)
+            # Nested ZIPs must be unzipped to be listed, so those of one archive are shared out.
+            .repartition(tasks, "path", "entries")
+            .sortWithinPartitions("path")
+            .mapInArrow(_expand_nested_archives, schema)
         )
-        .withColumn("table_name", F.expr("region || '_' || yyyymm"))
-    )
+    return members.withColumns(
+        {
+            "csv_path": F.expr("IF(size(entries) = 0, source_file, array_join(entries, '/'))"),
+            "region": region_of("source_file"),
+            "yyyymm": month_in("coalesce(try_element_at(entries, -1), source_file)"),
+        }
+    ).withColumn("table_name", F.expr("region || '_' || yyyymm"))
 
 
 def pending_members(files: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -87,14 +93,25 @@ def pending_members(files: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def open_member(path: str, entries: Sequence[str]) -> Iterator[BinaryIO]:
-    """Open a member as a stream of uncompressed bytes; without ``entries``, the file itself."""
-    with ExitStack() as opened:
-        stream = opened.enter_context(io.BufferedReader(open_file(path), _READ_AHEAD_BYTES))
-        for name in entries:
-            archive = opened.enter_context(zipfile.ZipFile(stream))
-            stream = opened.enter_context(_open_entry(archive, name))
-        yield stream
+def member_opener() -> Iterator[Callable[..., BinaryIO]]:
+    """A function that opens ``(path, *entries)`` as a stream of uncompressed bytes.
+
+    It keeps the last few archives open, so that their members do not each read their directory.
+    """
+
+    def open_member(path: str, *entries: str) -> BinaryIO:
+        if not entries:
+            return io.BufferedReader(open_file(path), _READ_AHEAD_BYTES)
+        return _open_entry(open_archive(path, *entries[:-1]), entries[-1])
+
+    @lru_cache(maxsize=3)
+    def open_archive(*location: str) -> zipfile.ZipFile:
+        return zipfile.ZipFile(open_member(*location))
+
+    try:
+        yield open_member
+    finally:
+        open_archive.cache_clear()
 
 
 def describe_error(error: Exception) -> str:
@@ -102,46 +119,68 @@ def describe_error(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
+def _is_archive(name: str) -> bool:
+    return name.lower().endswith(".zip")
+
+
 def _open_entry(archive: zipfile.ZipFile, name: str) -> BinaryIO:
     """A nested ZIP is read out of order, which is quick in memory. A large one is left in place."""
-    if name.lower().endswith(".zip") and archive.getinfo(name).file_size <= _IN_MEMORY_BYTES:
+    if _is_archive(name) and archive.getinfo(name).file_size <= _IN_MEMORY_BYTES:
         return io.BytesIO(archive.read(name))
     return archive.open(name)
 
 
-def _list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        members = [
-            {"path": file.get("path"), "source_file": file["source_file"], **member}
-            for file in batch.to_pylist()
-            for member in _list_file(file)
-        ]
+        members = []
+        for name, content in zip(batch["source_file"].to_pylist(), batch["file_bytes"]):
+            file = {"source_file": name, "entries": []}
+            members += _members_of(file, partial(io.BytesIO, content.as_py()), nested=True)
         yield pa.RecordBatch.from_pylist(members, _MEMBERS)
 
 
-def _list_file(file: dict) -> Iterator[dict]:
+def _list_outer_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with member_opener() as open_member:
+        for batch in batches:
+            members = []
+            for file in batch.to_pylist():
+                open_it = partial(open_member, file["path"])
+                members += _members_of({**file, "entries": []}, open_it, nested=False)
+            yield pa.RecordBatch.from_pylist(members, _MEMBERS)
+
+
+def _expand_nested_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with member_opener() as open_member:
+        for batch in batches:
+            members = []
+            for entry in batch.to_pylist():
+                if entry["entries"] and _is_archive(entry["entries"][-1]):
+                    open_it = partial(open_member, entry["path"], *entry["entries"])
+                    members += _members_of(entry, open_it, nested=True)
+                else:
+                    members.append(entry)
+            yield pa.RecordBatch.from_pylist(members, _MEMBERS)
+
+
+def _members_of(file: dict, open_it: Callable[[], BinaryIO], nested: bool) -> Iterator[dict]:
+    """The members of a loose CSV or a ZIP. Without ``nested``, inner ZIPs are listed unopened."""
     try:
-        source = open_member(file["path"], []) if "path" in file else io.BytesIO(file["file_bytes"])
-        with source as stream:
-            if file["source_file"].endswith(".zip"):
-                yield from _list_archive(stream, [])
-            else:
-                yield {"entries": [], "size_bytes": stream.seek(0, io.SEEK_END)}
+        with open_it() as stream:
+            if not _is_archive(file["source_file"]):
+                yield {**file, "size_bytes": stream.seek(0, io.SEEK_END)}
+                return
+            archive = zipfile.ZipFile(stream)
+            for name in filter(_holds_trips, dict.fromkeys(archive.namelist())):
+                size = archive.getinfo(name).file_size
+                entry = {**file, "entries": [*file["entries"], name], "size_bytes": size}
+                if nested and _is_archive(name):
+                    yield from _members_of(entry, partial(_open_entry, archive, name), nested)
+                else:
+                    yield entry
     except READ_ERRORS as error:
-        yield {"entries": [], "error": describe_error(error)}
-
-
-def _list_archive(stream: BinaryIO, around: list[str]) -> Iterator[dict]:
-    with zipfile.ZipFile(stream) as archive:
-        for name in dict.fromkeys(archive.namelist()):
-            entries = [*around, name]
-            if any(marker in name for marker in JUNK_MARKERS):
-                continue
-            if name.lower().endswith(".csv"):
-                yield {"entries": entries, "size_bytes": archive.getinfo(name).file_size}
-            elif name.lower().endswith(".zip"):
-                try:
-                    with _open_entry(archive, name) as nested:
-                        yield from _list_archive(nested, entries)
-                except READ_ERRORS as error:
-                    yield {"entries": entries, "error": describe_error(error)}
+        yield {**file, "error": describe_error(error)}
+
+
+def _holds_trips(entry: str) -> bool:
+    is_junk = any(marker in entry for marker in JUNK_MARKERS)
+    return entry.lower().endswith((".csv", ".zip")) and not is_junk

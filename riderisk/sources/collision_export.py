@@ -92,7 +92,7 @@ def read_export(files: DataFrame) -> DataFrame:
         )
     )
     cells = (
-        blocks.selectExpr("source_file", "header_names", "error", "explode_outer(records) AS record")
+        blocks.selectExpr("*", "explode_outer(records) AS record")
         .where("error IS NOT NULL OR octet_length(record) > 0")
         .withColumn("cell_values", split_fields("string(record)"))
     )
@@ -130,5 +130,5 @@ def _first_fault() -> Column:
         WHEN error IS NOT NULL THEN error
         WHEN NOT is_valid_utf8(string(record)) THEN 'a record is not UTF-8'
         WHEN size(cell_values) <> size(header_names)
-            THEN format_string('a record has %d of %d fields', size(cell_values), size(header_names))
+            THEN printf('a record has %d of %d fields', size(cell_values), size(header_names))
         {mistyped} END""")

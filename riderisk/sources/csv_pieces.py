@@ -5,6 +5,7 @@ record has exactly one owner. Python only unzips and finds the ends of records;
 Spark as raw bytes, and all decoding and splitting into fields happens there.
 """
 
+import codecs
 import math
 import re
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from riderisk.functions.csv_fields import QUOTED_FIELD
 from riderisk.settings import BYTES_PER_TASK
-from riderisk.sources.archives import READ_ERRORS, describe_error, open_member
+from riderisk.sources.archives import READ_ERRORS, describe_error, member_opener
 
 _BLOCK_BYTES = 1 << 20
 _MIN_TASK_BYTES = 8 << 20
@@ -53,7 +54,8 @@ class Workload:
     def of(cls, spark: SparkSession, total_bytes: int) -> "Workload":
         """Tasks are made smaller than the limit if that is what it takes to use every core."""
         cores = spark.sparkContext.defaultParallelism
-        task_bytes = min(BYTES_PER_TASK.get(spark), max(total_bytes // (3 * cores), _MIN_TASK_BYTES))
+        three_per_core = max(total_bytes // (3 * cores), _MIN_TASK_BYTES)
+        task_bytes = min(BYTES_PER_TASK.get(spark), three_per_core)
         return cls(task_bytes, max(cores, math.ceil(total_bytes / task_bytes)))
 
     def split(self, members: DataFrame) -> DataFrame:
@@ -100,19 +102,18 @@ def read_pieces(pieces: DataFrame, *, multiline: bool, report_errors: bool) -> D
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, blocks, held = [], [], 0
-            for owner, piece in enumerate(batch.to_pylist()):
-                for block in _read_piece(piece, multiline, report_errors):
-                    owners.append(owner)
-                    blocks.append(block)
-                    held += block["bytes"]
-                    if held >= _BLOCK_BYTES:
-                        yield _with_blocks(batch.take(owners), blocks)
-                        owners, blocks, held = [], [], 0
+            for owner, block in _read_batch(batch, multiline, report_errors):
+                owners.append(owner)
+                blocks.append(block)
+                held += block["bytes"]
+                if held >= _BLOCK_BYTES:
+                    yield _with_blocks(batch.take(owners), blocks)
+                    owners, blocks, held = [], [], 0
             if blocks:
                 yield _with_blocks(batch.take(owners), blocks)
 
     schema = StructType([*pieces.schema, *from_arrow_schema(_BLOCKS)])
-    return pieces.mapInArrow(read_batches, schema)
+    return pieces.sortWithinPartitions("path", "entries").mapInArrow(read_batches, schema)
 
 
 def _with_blocks(pieces: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
@@ -120,28 +121,36 @@ def _with_blocks(pieces: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
     return pa.record_batch(columns, names=pieces.schema.names + _BLOCKS.names)
 
 
-def _read_piece(piece: dict, multiline: bool, report_errors: bool) -> Iterator[dict]:
-    try:
-        with open_member(piece["path"], piece["entries"]) as stream:
-            first_record = _rest_of_record(stream, False, multiline)
-            if not first_record:
-                raise EOFError("the file is empty")
-            header = _records(first_record.removeprefix(b"\xef\xbb\xbf"), multiline)[0]
-            records_before = 0
-            for text in _owned_text(stream, piece, multiline):
-                records = _records(text, multiline) if text else []
-                yield {
-                    "header": header.decode(errors="replace"),
-                    "records": records,
-                    "records_before": records_before,
-                    "filled_records": len(records) - records.count(b""),
-                    "bytes": len(text),
-                }
-                records_before += len(records)
-    except READ_ERRORS as error:
-        if not report_errors:
-            raise
-        yield {"records": [], "error": describe_error(error), "bytes": 0}
+def _read_batch(
+    pieces: pa.RecordBatch, multiline: bool, report_errors: bool
+) -> Iterator[tuple[int, dict]]:
+    with member_opener() as open_member:
+        for number, piece in enumerate(pieces.to_pylist()):
+            try:
+                with open_member(piece["path"], *piece["entries"]) as stream:
+                    yield from ((number, block) for block in _read_piece(stream, piece, multiline))
+            except READ_ERRORS as error:
+                if not report_errors:
+                    raise
+                yield number, {"records": [], "error": describe_error(error), "bytes": 0}
+
+
+def _read_piece(stream: BinaryIO, piece: dict, multiline: bool) -> Iterator[dict]:
+    first_record = _rest_of_record(stream, False, multiline)
+    if not first_record:
+        raise EOFError("the file is empty")
+    header = _records(first_record.removeprefix(codecs.BOM_UTF8), multiline)[0]
+    records_before = 0
+    for text in _owned_text(stream, piece, multiline):
+        records = _records(text, multiline) if text else []
+        yield {
+            "header": header.decode(errors="replace"),
+            "records": records,
+            "records_before": records_before,
+            "filled_records": len(records) - records.count(b""),
+            "bytes": len(text),
+        }
+        records_before += len(records)
 
 
 def _owned_text(stream: BinaryIO, piece: dict, multiline: bool) -> Iterator[bytes]:
@@ -185,7 +194,7 @@ def _quotes_in(piece: dict) -> int:
     start, stop = piece["start"], piece["stop"]
     if stop >= piece["size_bytes"]:
         return 0
-    with open_member(piece["path"], piece["entries"]) as stream:
+    with member_opener() as open_member, open_member(piece["path"], *piece["entries"]) as stream:
         stream.seek(start)
         sizes = (min(_BLOCK_BYTES, stop - at) for at in range(start, stop, _BLOCK_BYTES))
         return sum(stream.read(size).count(b'"') for size in sizes)

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     One task lists the top level; its subfolders are then walked in parallel.
     """
-    root = spark.sql("SELECT :folder AS path", args={"folder": str(folder)})
+    filesystem, path = hadoop_path(spark, folder)
+    root = spark.sql("SELECT ? AS path", args=[filesystem.makeQualified(path).toString()])
     return (
         root.mapInArrow(_list_top_level, _LISTING)
         .repartition(spark.sparkContext.defaultParallelism, "path")
@@ -32,6 +34,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path that Spark itself would take a location to mean."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and inner path for a local path or a URI as Hadoop writes it, unescaped."""
     scheme, is_uri, rest = path.partition("://")

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riderisk.sources.files import hadoop_path
 from riderisk.sources.tables import Table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -49,10 +50,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folders.reset(token)
-        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         for folder in own_folders:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(hadoop_settings).delete(path, True)
+            filesystem, path = hadoop_path(spark, folder)
+            filesystem.delete(path, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

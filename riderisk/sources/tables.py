@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import NumericType, StructType
 
 from riderisk.functions.origin import CITY_REGION
 from riderisk.schemas import TABLES
@@ -30,15 +30,15 @@ class Table:
 
     @property
     def bytes(self) -> int:
-        """The uncompressed size of the rows: eight bytes for each value, plus all text."""
+        """The uncompressed size: eight bytes per value, plus the text of all but the numbers."""
         return self.rows * 8 * (len(self.frame.columns) + 1) + self._size.text_bytes
 
     @cached_property
     def _size(self) -> Row:
         text_sizes = [
-            f"coalesce(sum(octet_length(`{field.name}`)), 0)"
+            f"coalesce(sum(octet_length(string(`{field.name}`))), 0)"
             for field in self.frame.schema
-            if isinstance(field.dataType, StringType | BinaryType)
+            if not isinstance(field.dataType, NumericType)
         ]
         text_bytes = " + ".join(text_sizes) or "0"
         sizes = self.frame.selectExpr("count(*) AS row_count", f"{text_bytes} AS text_bytes")

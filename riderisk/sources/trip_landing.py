@@ -155,8 +155,9 @@ def _lines(blocks: DataFrame) -> DataFrame:
     """One row per ``line``, not yet known to be UTF-8; an empty block gives one row without any."""
     return (
         blocks.selectExpr("*", "posexplode_outer(records) AS (place, line_bytes)")
+        .withColumn("line", F.expr("string(line_bytes)"))
+        .withColumn("line_in_piece", F.expr("records_before + place + 1"))
         .drop("records")
-        .selectExpr("*", "string(line_bytes) AS line", "records_before + place + 1 AS line_in_piece")
     )
 
 

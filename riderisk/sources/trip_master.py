@@ -20,8 +20,9 @@ MASTER = "trips"
 def read_master(spark: SparkSession, warehouse: str) -> DataFrame:
     """The trips of all regions, with the record that each came from."""
     stored = read_or_empty(spark, warehouse, MASTER, schemas.TRIP_MASTER)
+    in_declared_order = stored.select(*StructType.fromDDL(schemas.TRIP_MASTER).names)
     # A partition's folder name cannot tell an empty text from null, and these are never null.
-    return stored.fillna("", MONTH_PARTITIONS).select(*StructType.fromDDL(schemas.TRIP_MASTER).names)
+    return in_declared_order.fillna("", MONTH_PARTITIONS)
 
 
 def gather_months(trips: DataFrame) -> DataFrame:

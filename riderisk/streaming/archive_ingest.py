@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riderisk.plans.ingestion import load_trip_files
 from riderisk.sources.scratch import scratch_scope
 from riderisk.sources.trip_master import month_summary, read_master
-from riderisk.streaming.running import start_stream
+from riderisk.streaming.running import read_arrivals, start_stream
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
@@ -25,14 +25,11 @@ def start(
     """Load the trip files that appear in ``inbox`` or below it.
 
     As with any Spark file stream, a file must appear whole, for instance by being renamed into
-    place. A file that fails stays out of the manifest, where the next batch ingestion finds it.
+    place, and is not seen while it is empty or its name starts with '.' or '_'. A file that fails
+    stays out of the manifest, so the next batch ingestion tries it again.
     """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(inbox, recursiveFileLookup=True).selectExpr(
-        "path", "substring_index(path, '/', -1) AS source_file"
-    )
+    arrivals = read_arrivals(spark, inbox, _FILE_COLUMNS, "binaryFile", files_per_batch)
+    files = arrivals.selectExpr("path", "substring_index(path, '/', -1) AS source_file")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):

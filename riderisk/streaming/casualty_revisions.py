@@ -90,7 +90,10 @@ def _revised_totals(totals: DataFrame, newer: DataFrame) -> DataFrame:
         added.union(taken_back)
         .union(totals.selectExpr("*", "false"))
         .groupBy(*TOTALS.key)
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in _MEASURES], F.expr("any(changed) AS due"))
-        .where("due")
-        .drop("due")
+        .agg(
+            *[F.expr(f"sum({name}) AS {name}") for name in _MEASURES],
+            F.expr("any(changed) AS changed"),
+        )
+        .where("changed")
+        .drop("changed")
     )

@@ -11,13 +11,20 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_arrivals(
-    spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    schema: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder or below it, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """The rows of the files that appear in a folder or below it, as a stream.
+
+    By default Spark ignores a file dated a week before the newest one; here no file is too old.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return reader.load(inbox, file_format, schema)
 
 
 def start_stream(

@@ -28,30 +28,36 @@ def nearest(lat: float, lng: float, places: Iterable[tuple], metres: float) -> H
     return key if distance <= metres else None
 
 
-def cheapest_paths(edges: Iterable[tuple], origin: Hashable) -> dict:
-    """``(cost, hops)`` per node reachable over ``(tail, head, cost)`` edges."""
+def by_tail(edges: Iterable[tuple]) -> dict:
+    """The ``(head, cost)`` of the ``(tail, head, cost)`` edges that leave each node."""
     leaving = defaultdict(list)
     for tail, head, cost in edges:
         leaving[tail].append((head, cost))
+    return leaving
+
+
+def cheapest_paths(leaving: dict, origin: Hashable) -> dict:
+    """``(cost, hops)`` per node that can be reached."""
     best, queue = {}, [(0, 0, origin)]
     while queue:
         cost, hops, node = heapq.heappop(queue)
         if node not in best:
             best[node] = (cost, hops)
             for head, step in leaving[node]:
-                heapq.heappush(queue, (cost + step, hops + 1, head))
+                if head not in best:
+                    heapq.heappush(queue, (cost + step, hops + 1, head))
     return best
 
 
 def route_journeys(edges: list[tuple], journeys: Iterable[tuple]) -> tuple[dict, Counter]:
-    """Cost per ``(source, target, volume)`` journey, and load per ``(id, tail, head, cost)`` edge."""
-    entering = defaultdict(list)
+    """Cost per ``(source, target, volume)`` journey; load per ``(id, tail, head, cost)`` edge."""
+    leaving, entering = by_tail(edge[1:] for edge in edges), defaultdict(list)
     for edge in sorted(edges):
         entering[edge[2]].append(edge)
     searches, costs, loads = {}, {}, Counter()
     for source, target, volume in journeys:
         if source not in searches:
-            found = cheapest_paths((edge[1:] for edge in edges), source)
+            found = cheapest_paths(leaving, source)
             searches[source] = {node: cost for node, (cost, _) in found.items()}
         cost, at = searches[source], target
         costs[source, target] = cost.get(target)
@@ -64,7 +70,8 @@ def route_journeys(edges: list[tuple], journeys: Iterable[tuple]) -> tuple[dict,
 def mutual_groups(links: Iterable[tuple]) -> set[frozenset]:
     """The groups of nodes that can all reach one another over directed links."""
     edges = [(tail, head, 0) for tail, head in set(links)]
-    reach = {node: cheapest_paths(edges, node) for node in {end for e in edges for end in e[:2]}}
+    leaving = by_tail(edges)
+    reach = {node: cheapest_paths(leaving, node) for node in {end for e in edges for end in e[:2]}}
     return {frozenset(other for other in reach[node] if node in reach[other]) for node in reach}
 
 

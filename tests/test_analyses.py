@@ -70,8 +70,8 @@ def test_route_risk_with_round_trips_and_unknown_ends(spark, score):
 
 def test_a_route_on_the_edge_of_the_map_is_off_it(spark):
     ends = [(lat, -74.0, 40.7, -74.0) for lat in (40.6, 40.600001, 40.9, None)]
-    mapped = routes.within_map(frame(spark, "s_lat double, s_lng double, e_lat double, e_lng double", ends))
-    assert rows_of(mapped, "s_lat") == [(40.600001,)]
+    candidates = frame(spark, "s_lat double, s_lng double, e_lat double, e_lng double", ends)
+    assert rows_of(routes.within_map(candidates), "s_lat") == [(40.600001,)]
 
 
 def test_baselines_count_a_month_in_which_a_segment_did_not_ride(spark):
@@ -90,7 +90,8 @@ def test_a_value_in_another_column_is_no_repeated_trip(spark):
     trips = [{"start_station_id": "7"}, {"end_station_id": "7"}, {"end_station_id": "7"}]
     trips += [{"start_lat": 0.0}, {"start_lat": -0.0}, {"started_at": datetime(2022, 1, 1)}]
     trips += [{"ended_at": None, "end_station_name": ""}]
-    assert_rows(quality.trip_quality(make_trips(spark, trips)), [("NYC", "202106", 7, 1, 1, 1, 2, 1, 2)])
+    audit = quality.trip_quality(make_trips(spark, trips))
+    assert_rows(audit, [("NYC", "202106", 7, 1, 1, 1, 2, 1, 2)])
 
 
 def test_groups_and_days_need_more_crashes_than_the_floor(spark):
@@ -102,8 +103,8 @@ def test_groups_and_days_need_more_crashes_than_the_floor(spark):
 
 
 def test_a_cause_is_a_share_of_all_injuries(spark):
-    injuries = {"Speeding": 2, "Unspecified": 5, None: 3, "": None}
-    reports = make_crashes(spark, [{"factor_1": f, "cyclist_injured": n} for f, n in injuries.items()])
+    hurt = {"Speeding": 2, "Unspecified": 5, None: 3, "": None}
+    reports = make_crashes(spark, [{"factor_1": f, "cyclist_injured": n} for f, n in hurt.items()])
     assert_rows(crashes.contributing_factors(reports), [("Speeding", 2, 20.0), ("", None, None)])
     assert_rows(crashes.contributing_factors(reports, count=1), [("Speeding", 2, 20.0)])
 

@@ -81,5 +81,5 @@ def test_updates_insert_replace_and_remove_in_any_order_and_only_once(spark, tmp
     expected += [(farther, "first", "kept")]
     assert merge(*versions) == expected
     assert merge(*versions) == expected
-    assert merge((far, 1, {"borough": "older than its removal"}), (2, 1, {"borough": "x"})) == expected
+    assert merge((far, 1, {"borough": "before removal"}), (2, 1, {"borough": "stale"})) == expected
     assert files_under(tmp_path / "collision_store.parquet/id_range=2") == untouched_files

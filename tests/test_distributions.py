@@ -17,7 +17,15 @@ from riderisk.queries import rides as ride_queries
 from riderisk.queries.rides import TRIP_DISTANCE_SQL, TRIP_MINUTES_SQL, WEB_MERCATOR_SQL
 from riderisk.settings import ROWS_PER_TASK
 from riderisk.sources.tables import Table
-from tests.support import NOON, assert_matches_sql, assert_rows, frame, make_trips, rows_of, sql_rows
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    make_trips,
+    rows_of,
+    sql_rows,
+)
 
 
 def trips_lasting(spark, *seconds):

@@ -25,8 +25,9 @@ def test_times_are_parsed_from_every_delivered_format_and_no_other(spark):
         "2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30),
     }
     impossible = ["2/30/2015 0:01", "13/1/2015 0:01", "2021-05-02 24:00", "0000-01-01"]
-    misshapen = ["2019", "2019-01", "1/2/2015", "2021-05-02 08", "2021-05-02 08:00Z", "2021-05-02\n"]
-    invalid = dict.fromkeys([*impossible, *misshapen, "1/2/2015 0:01:05.5", "now", "", None])
+    too_short = ["2019", "2019-01", "1/2/2015", "2021-05-02 08", ""]
+    too_long = ["2021-05-02 08:00Z", "2021-05-02\n", "1/2/2015 0:01:05.5"]
+    invalid = dict.fromkeys([*impossible, *too_short, *too_long, "now", None])
     assert_maps(spark, parsing.parse_time("text"), valid | invalid)
 
 

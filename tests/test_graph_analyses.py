@@ -39,7 +39,8 @@ def test_components_of_the_sample_stations(spark, data_dir, rides):
 def test_identities_of_the_sample_stations(spark, data_dir):
     seen = sql_rows(
         """SELECT * FROM (SELECT region, start_station_name AS name, start_station_id FROM trips
-           UNION ALL SELECT region, end_station_name, end_station_id FROM trips) WHERE name <> ''""",
+                          UNION ALL SELECT region, end_station_name, end_station_id FROM trips)
+           WHERE name <> ''""",
         data_dir,
     )
     sightings = Counter((region, name) for region, name, _ in seen)
@@ -61,7 +62,7 @@ def test_safest_paths_over_the_sample_routes(spark, data_dir):
     for source, _, _, volume in routes:
         departures[source] += volume
     origin = min(departures, key=lambda name: (-departures[name], name))
-    paths = brute_force.cheapest_paths([route[:3] for route in routes], origin)
+    paths = brute_force.cheapest_paths(brute_force.by_tail(route[:3] for route in routes), origin)
     expected = [(name, origin, *best) for name, best in paths.items()]
     assert_rows(graphs.safest_paths(spark, data_dir), expected)
 
@@ -70,7 +71,8 @@ def test_hotspots_of_the_sample_crashes(spark, data_dir):
     cells = sql_rows(
         f"""SELECT floor(latitude / 0.0015)::BIGINT, floor(longitude / 0.0015)::BIGINT, count(*),
                    sum(points)::BIGINT
-            FROM (SELECT *, 3 * ifnull(cyclist_injured, 0) + 10 * ifnull(cyclist_killed, 0) AS points
+            FROM (SELECT *, 3 * ifnull(cyclist_injured::BIGINT, 0)
+                            + 10 * ifnull(cyclist_killed::BIGINT, 0) AS points
                   FROM {CRASHES} WHERE points > 0 AND (latitude, longitude) <> (0, 0))
             GROUP BY 1, 2 QUALIFY sum(points) > avg(sum(points)) OVER ()""",
         data_dir,

@@ -70,7 +70,7 @@ def test_least_costs_prefer_fewer_hops_among_equal_costs(spark, set_limit, rows_
     expected = [
         (origin, node, *best)
         for origin in origins
-        for node, best in brute_force.cheapest_paths(edges, origin).items()
+        for node, best in brute_force.cheapest_paths(brute_force.by_tail(edges), origin).items()
     ]
     assert_rows(found, expected)
 
@@ -101,6 +101,7 @@ def test_routing_on_a_grid_full_of_ties(spark, set_limit, broadcast_bytes):
 def test_pagerank_with_dead_ends_and_islands(spark, set_limit, rows_per_task, damping, tolerance):
     set_limit(ROWS_PER_TASK, rows_per_task)
     weights = Counter(random_links(range(15), 80, 8) + [(3, 20), (30, 31), (31, 30), (40, 40)])
-    links = frame(spark, "source int, target int, weight long", [(*e, n) for e, n in weights.items()])
-    found = pagerank(build_graph(links), damping, tolerance)
-    assert_rows(found, brute_force.pagerank(weights, damping).items(), 2 * tolerance / (1 - damping))
+    links = [(*ends, weight) for ends, weight in weights.items()]
+    graph = build_graph(frame(spark, "source int, target int, weight long", links))
+    expected = brute_force.pagerank(weights, damping).items()
+    assert_rows(pagerank(graph, damping, tolerance), expected, 2 * tolerance / (1 - damping))

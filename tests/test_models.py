@@ -24,7 +24,8 @@ def sample_index(spark, data_dir) -> Table:
 def index_of(spark, stations) -> Table:
     """An index from ``(trip_count, risk_index)`` pairs, all in one borough."""
     rows = [(f"s{n:03}", "QUEENS", trips, float(risk)) for n, (trips, risk) in enumerate(stations)]
-    return Table(frame(spark, "name string, borough string, trip_count long, risk_index double", rows))
+    schema = "name string, borough string, trip_count long, risk_index double"
+    return Table(frame(spark, schema, rows))
 
 
 def test_tiers_of_the_sample_stations_are_a_good_clustering_in_order_of_risk(sample_index):
@@ -162,6 +163,14 @@ def test_expected_crashes_of_the_sample_stations_maximize_the_likelihood(spark,
     assert design.T @ stations.expected_crashes == pytest.approx(design.T @ stations.crash_count)
 
 
+def test_one_enormous_count_does_not_derail_the_fit(spark):
+    counts = [(0, 1), (1, 0), (2, 2), (3, 2_000_000), (40, 1)]
+    intercept, slope = fit_poisson(frame(spark, "x int, y long", counts), "y", ["x"])
+    x, y = np.array(counts).T
+    means = np.exp(intercept + slope * x)
+    assert (means.sum(), x @ means) == pytest.approx((y.sum(), x @ y), rel=1e-10)
+
+
 def test_redundant_features_change_no_fitted_mean(spark):
     rows = frame(spark, "x int, y long", [(0, 0), (0, 1), (1, 30_000), (1, 50_000)])
     features = ["x", "2 * x + 1", "4", "0"]

@@ -12,8 +12,8 @@ from riderisk.sources.tables import read_crashes, read_trips
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(result) -> str:
-        result.explain()
+    def explain(result, mode: str = "simple") -> str:
+        result.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -35,7 +35,7 @@ def test_crashes_meet_their_boxes_in_a_hash_join_and_only_totals_are_shuffled(
     assert shuffle_keys(plan) == keys
 
 
-def test_stations_over_the_limit_are_not_broadcast_to_the_trips(spark, data_dir, plan_of, set_limit):
+def test_stations_over_the_limit_are_not_broadcast(spark, data_dir, plan_of, set_limit):
     query = named_queries()["trip_risk_scores"]
     assert not shuffle_keys(plan_of(query.run(spark, data_dir)))
     set_limit(BROADCAST_BYTES, 1000)
@@ -54,6 +54,11 @@ def test_harmonizing_needs_neither_a_shuffle_nor_python(spark, data_dir, plan_of
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_harmonizing_generates_no_method_too_long_to_compile(spark, data_dir, plan_of):
+    code = plan_of(named_queries()["harmonize_trips"].run(spark, data_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 @pytest.mark.parametrize(
     "name", ["contributing_factors", "collision_quality", "duration_density", "trip_quality"]
 )

@@ -12,7 +12,14 @@ from riderisk.plans.risk_analysis import run_risk_analysis
 from riderisk.plans.route_network import store_route_network
 from riderisk.sources.tables import read_crashes, read_neighborhoods, read_table, read_trips
 from tests.deliveries import collision_csv, deliver, trip_csv, zipped
-from tests.support import assert_matches_sql, assert_rows, make_crashes, make_trips, rows_of, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    make_crashes,
+    make_trips,
+    rows_of,
+    sql_rows,
+)
 
 SOURCE = {
     "trips/2021.zip": zipped({"202106_1.csv": trip_csv(2), "202106_2.csv": trip_csv(2)}),
@@ -27,7 +34,7 @@ def read_report(folder: Path) -> list[dict]:
         return list(csv.DictReader(lines))
 
 
-def test_ingestion_builds_a_warehouse_that_queries_read_and_can_be_repeated(spark, tmp_path, capsys):
+def test_ingestion_can_be_repeated_and_queries_read_its_warehouse(spark, tmp_path, capsys):
     source, warehouse = deliver(tmp_path / "source", SOURCE), str(tmp_path / "warehouse")
     cli.main(["ingest", source, warehouse])
     assert_rows(
@@ -57,7 +64,8 @@ def test_the_command_line_lists_every_query_with_its_purpose(capsys):
 def test_the_risk_analysis_describes_the_outputs_it_wrote(spark, tmp_path, data_dir):
     def size(name: str, trips_column: str) -> tuple:
         statement = named_queries()[name].statement
-        return sql_rows(f"SELECT count(*), sum({trips_column})::INT FROM ({statement})", data_dir)[0]
+        totals = f"SELECT count(*), sum({trips_column})::BIGINT FROM ({statement})"
+        return sql_rows(totals, data_dir)[0]
 
     trips, crashes = read_trips(spark, data_dir), read_crashes(spark, data_dir)
     summary = run_risk_analysis(trips, crashes, str(tmp_path))
@@ -111,7 +119,8 @@ def test_every_table_of_the_exploration_report_equals_its_own_query(spark, tmp_p
         read_neighborhoods(spark, data_dir),
         str(tmp_path),
     )
-    assert_rows(written.groupBy("section").count(), [("trips", 12), ("collisions", 15), ("risk", 5)])
+    sections = written.groupBy("section").count()
+    assert_rows(sections, [("trips", 12), ("collisions", 15), ("risk", 5)])
     for name, section, row_count in rows_of(written):
         table = spark.read.parquet(str(tmp_path / section / f"{name}.parquet"))
         assert_matches_sql(table, named_queries()[name].statement, data_dir)

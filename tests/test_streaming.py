@@ -1,5 +1,6 @@
 """Every stream survives late data, restarts, and a batch that is run a second time."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -109,7 +110,8 @@ def test_revisions_take_back_what_earlier_versions_added(spark, tmp_path):
     june, hurt = date(2021, 6, 1), {"borough": "BRONX", "cyclist_injured": 2}
     arrive((1, 5, hurt), (1, 5, hurt), (2, 5, {}), (3, 5, {"latitude": None}), (4, 5, {}))
     assert_rows(
-        casualty_revisions.read(spark, str(output)), [(june, "BRONX", 1, 2, 0), (june, None, 2, 0, 0)]
+        casualty_revisions.read(spark, str(output)),
+        [(june, "BRONX", 1, 2, 0), (june, None, 2, 0, 0)],
     )
     arrive((1, 6, {"crash_date": None, "cyclist_killed": 1}), (2, 6, {"longitude": None}))
     forget_last_commit(output)
@@ -125,14 +127,18 @@ def test_archives_reach_the_master_once_despite_a_stop_before_the_manifest(
     inbox, warehouse = tmp_path / "inbox", tmp_path / "warehouse"
 
     def arrive(files: dict[str, bytes]) -> None:
-        archive_ingest.start(spark, deliver(inbox, files), str(warehouse)).awaitTermination()
+        deliver(inbox, files)
+        for late_file in inbox.glob("late/*"):
+            os.utime(late_file, (LONG_AGO.timestamp(),) * 2)
+        archive_ingest.start(spark, str(inbox), str(warehouse)).awaitTermination()
 
     with monkeypatch.context() as stopped:
         stopped.setattr("riderisk.sources.trip_landing.record_load", lambda *_: None)
         arrive({"a b%20.zip": zipped({"202106.csv": trip_csv(2), "undated.csv": trip_csv(1)})})
     forget_last_commit(warehouse)
     # Made up for the test: a download that failed.
-    arrive({"late/202106.csv": trip_csv(1) + b",,\n", "JC-201601.csv": trip_csv(1), "x.zip": b"404"})
+    failed = {"202107.zip": b"404"}
+    arrive({"late/202106.csv": trip_csv(1) + b",,\n", "JC-201601.csv": trip_csv(1), **failed})
 
     assert_rows(
         archive_ingest.read(spark, str(warehouse)),

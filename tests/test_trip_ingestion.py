@@ -10,7 +10,7 @@ from riderisk.sources.files import list_files
 from riderisk.sources.tables import read_table
 from tests import brute_force
 from tests.deliveries import TRIP_HEADER, deliver, trip_csv, zipped
-from tests.support import assert_rows, rows_of, sql_rows
+from tests.support import assert_rows, frame, rows_of, sql_rows
 
 # Made up for the tests: a member with every kind of odd or malformed line.
 MESSY = b"\r\n".join(
@@ -130,8 +130,8 @@ def test_every_record_has_one_owner_wherever_the_pieces_are_cut(spark, tmp_path,
         for length in range(1, len(text) + 1)
         for start in range(0, len(text), length)
     ]
-    columns = "length int, path string, entries array<string>, start int, stop int, in_quotes boolean"
-    pieces = spark.createDataFrame(cuts, columns)
+    location = "path string, entries array<string>, start int, stop int"
+    pieces = frame(spark, f"length int, {location}, in_quotes boolean", cuts)
     blocks = csv_pieces.read_pieces(pieces, multiline=multiline, report_errors=False)
     found = {length: [] for length in range(1, len(text) + 1)}
     for length, _, records in rows_of(blocks, "length", "start", "records"):

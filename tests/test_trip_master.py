@@ -56,7 +56,8 @@ def test_header_drift_counts_copies_once_and_names_the_gaps(spark):
 
 def test_a_merge_adds_each_record_once_and_rewrites_no_file(spark, tmp_path):
     warehouse = str(tmp_path)
-    trip_master.replace_master(make_trips(spark, [{}, {"region": "JC", "yyyymm": "201601"}]), warehouse)
+    stored = make_trips(spark, [{}, {"region": "JC", "yyyymm": "201601"}])
+    trip_master.replace_master(stored, warehouse)
     stored_files = files_under(tmp_path)
     for numbers in ([1, 1, 2], [1, 2], [2, 3]):
         delivery = landed(spark, *[(number, list(FIELD_HEADERS), CELLS) for number in numbers])
