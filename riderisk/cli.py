@@ -1,4 +1,4 @@
-"""The command line: ingest deliveries, run the analyses, or ask a single question."""
+"""The command line: ingest deliveries, run the analyses, ask a question, or follow a stream."""
 
 import argparse
 import logging
@@ -12,16 +12,28 @@ from riderisk.plans.adhoc import run_sql
 from riderisk.plans.exploration import write_exploration_report
 from riderisk.plans.ingestion import ingest_all_sources
 from riderisk.plans.risk_analysis import run_risk_analysis
+from riderisk.schemas import TABLES
 from riderisk.session import build_session
 from riderisk.sources.scratch import scratch_scope
 from riderisk.sources.tables import read_crashes, read_neighborhoods, read_table, read_trips
-from riderisk.streaming import archive_ingest
+from riderisk.streaming import (
+    archive_ingest,
+    casualty_revisions,
+    daily_risk_rate,
+    station_demand,
+    station_risk,
+)
+from riderisk.streaming.running import read_arrivals
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _FOLDERS = {
     "source": "folder with a 'trips' and a 'collisions' folder of delivered files",
-    "inbox": "folder in which trip files appear",
+    "archives": "folder in which trip ZIPs and CSVs appear",
+    "trips": "folder in which Parquet files of trips appear",
+    "crashes": "folder in which Parquet files of crash reports appear",
+    "updates": "folder in which Parquet files of revised crash reports appear",
+    "live": "folder for the stream's result and progress",
     "warehouse": "folder of the stored tables",
     "output": "folder for the results; earlier results in it are replaced",
 }
@@ -47,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riderisk", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
     def add(name: str, job: Job, *folders: str) -> argparse.ArgumentParser:
@@ -61,14 +73,20 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("ingest", _ingest, "source", "warehouse")
-    watch = add("watch", _watch, "inbox", "warehouse")
-    watch.add_argument("--every", help="keep running at an interval such as '10 minutes'")
     analyze = add("analyze", _analyze, "warehouse", "output")
     analyze.add_argument("--reuse-network", action="store_true", help="keep a stored route network")
-    for command in (analyze, add("explore", _explore, "warehouse", "output")):
-        command.add_argument("--region", choices=REGIONS, default=CITY_REGION)
+    for report in (analyze, add("explore", _explore, "warehouse", "output")):
+        report.add_argument("--region", choices=REGIONS, default=CITY_REGION)
     add("query", _query, "warehouse").add_argument("name", choices=named_queries(), metavar="name")
     add("sql", _sql, "warehouse").add_argument("statement")
+    for stream in (
+        add("watch-archives", _watch_archives, "archives", "warehouse"),
+        add("watch-demand", _watch_demand, "trips", "live"),
+        add("watch-station-risk", _watch_station_risk, "warehouse", "crashes", "live"),
+        add("watch-daily-risk", _watch_daily_risk, "trips", "crashes", "live"),
+        add("watch-revisions", _watch_revisions, "updates", "live"),
+    ):
+        stream.add_argument("--every", help="keep running at an interval such as '10 minutes'")
     return parser
 
 
@@ -77,12 +95,6 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return ingest_all_sources(spark, options.source, options.warehouse)
 
 
-def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Add newly arrived trip archives to the masters without rebuilding them."""
-    archive_ingest.start(spark, options.inbox, options.warehouse, options.every).awaitTermination()
-    return archive_ingest.read(spark, options.warehouse)
-
-
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the station index, tiers, classifier, watchlist and route reports."""
     trips = read_trips(spark, options.warehouse, options.region)
@@ -108,3 +120,40 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over NYC_MASTER, JC_MASTER and collisions."""
     return run_sql(spark, options.warehouse, options.statement)
+
+
+def _watch_archives(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add newly arrived trip archives to the masters without rebuilding them."""
+    stream = archive_ingest.start(spark, options.archives, options.warehouse, options.every)
+    stream.awaitTermination()
+    return archive_ingest.read(spark, options.warehouse)
+
+
+def _watch_demand(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep daily trip counts per station current."""
+    trips = read_arrivals(spark, options.trips, TABLES["trips"])
+    station_demand.start(trips, options.live, options.every).awaitTermination()
+    return station_demand.read(spark, options.live)
+
+
+def _watch_station_risk(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep every station's risk index and liability current."""
+    trips = read_trips(spark, options.warehouse)
+    crashes = read_arrivals(spark, options.crashes, TABLES["collisions_all"])
+    station_risk.start(trips, crashes, options.live, options.every).awaitTermination()
+    return station_risk.read(spark, options.live)
+
+
+def _watch_daily_risk(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep the daily rate of crashes per 100,000 trips current."""
+    trips = read_arrivals(spark, options.trips, TABLES["trips"])
+    crashes = read_arrivals(spark, options.crashes, TABLES["collisions_all"])
+    daily_risk_rate.start(trips, crashes, options.live, options.every).awaitTermination()
+    return daily_risk_rate.read(spark, options.live)
+
+
+def _watch_revisions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep monthly borough casualty totals right as reports are revised."""
+    updates = read_arrivals(spark, options.updates, TABLES["collision_updates"])
+    casualty_revisions.start(updates, options.live, options.every).awaitTermination()
+    return casualty_revisions.read(spark, options.live)

@@ -31,6 +31,11 @@ def member_month(csv_path: str) -> Column:
     return F.regexp_extract(csv_path, rf"(?is)^(?:.*\.zip/)?+.*?({_MONTH})", 1)
 
 
+def month_table_name() -> Column:
+    """A name like 'NYC_202106' for the ``region`` and ``yyyymm`` columns."""
+    return F.expr("region || '_' || yyyymm")
+
+
 def ride_id() -> Column:
     """A 128-bit id hashed from a record's origin, so that every rebuild gives the same one."""
     return F.expr("md5(concat_ws(':', record_no, length(source_file), source_file, csv_path))")

@@ -34,6 +34,8 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-12) -> D
         f"pmod(hash(src), {blocks}) AS src_block",
         f"pmod(hash(dst), {blocks}) AS block",
     )
+    if blocks > 1:
+        flows = stage(flows, "flows").frame
     inner = flows.where("src_block = block").drop("src_block")
     visits = graph.vertices.frame.selectExpr("node", f"{1 / (1 - damping)!r}D AS visits")
     while True:

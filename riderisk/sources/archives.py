@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riderisk.functions.origin import month_in, region_of
+from riderisk.functions.origin import month_in, month_table_name, region_of
 from riderisk.sources.files import open_file
 
 MEMBER_KEY = ["source_file", "csv_path"]
@@ -84,7 +84,7 @@ def list_members(files: DataFrame) -> DataFrame:
             "region": region_of("source_file"),
             "yyyymm": month_in("coalesce(try_element_at(entries, -1), source_file)"),
         }
-    ).withColumn("table_name", F.expr("region || '_' || yyyymm"))
+    ).withColumn("table_name", month_table_name())
 
 
 def pending_members(files: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 The table is partitioned by ranges of ``collision_id``. Ids grow with time and revisions concern
 recent crashes, so a merge rewrites few partitions. A crash that loses its position stays stored
 without one: readers do not see it, and an older version that arrives later cannot bring it back.
+
+A merge that fails while writing leaves the table as it was. Spark then swaps the partitions one by
+one, which is not atomic: after a stop in that last step, create the table anew and merge again.
 """
 
 from pyspark.sql import DataFrame, SparkSession

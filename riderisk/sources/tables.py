@@ -9,10 +9,9 @@ from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from riderisk.functions.origin import CITY_REGION
+from riderisk.functions.origin import CITY_REGION, month_table_name
 from riderisk.schemas import TABLES
 
 MONTH_PARTITIONS = ["region", "yyyymm"]
@@ -78,7 +77,7 @@ def with_position(collisions: DataFrame) -> DataFrame:
 
 def in_months(table: DataFrame, table_names: Sequence[str]) -> DataFrame:
     """Prune a table with ``MONTH_PARTITIONS`` to months named like 'NYC_202106'."""
-    return table.where(F.expr("region || '_' || yyyymm").isin(list(table_names)))
+    return table.where(month_table_name().isin(list(table_names)))
 
 
 def read_if_present(

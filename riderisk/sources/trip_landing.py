@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riderisk import schemas
 from riderisk.functions.csv_fields import field_count, split_fields
+from riderisk.functions.origin import month_table_name
 from riderisk.functions.wallclock import utc_now
 from riderisk.operators.joins import lookup_join
 from riderisk.sources.archives import MEMBER_KEY, pending_members
@@ -77,6 +78,25 @@ def read_landed(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_or_empty(spark, warehouse, "trips_raw", schemas.LANDED_RECORDS)
 
 
+def month_table_sizes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per month table: its ``members`` in the manifest, and the ``row_count`` really stored.
+
+    Manifest entries taken over from another loader name no table and are left out.
+    """
+    recorded = (
+        read_manifest(spark, warehouse)
+        .where("table_name IS NOT NULL")
+        .groupBy("table_name")
+        .agg(F.expr("count(*) AS members"))
+    )
+    stored = (
+        read_landed(spark, warehouse)
+        .groupBy(month_table_name().alias("table_name"))
+        .agg(F.expr("count(*) AS row_count"))
+    )
+    return recorded.join(stored, "table_name", "left").fillna(0, ["row_count"])
+
+
 def prepare_load(files: DataFrame, manifest: DataFrame) -> TripLoad:
     """Check the members of ``files`` (``path, source_file``) that the manifest lacks."""
     listed = stage(pending_members(files, manifest), "members").frame

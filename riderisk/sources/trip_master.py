@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riderisk import schemas
+from riderisk.functions.origin import month_table_name
 from riderisk.sources.tables import (
     MONTH_PARTITIONS,
     Table,
@@ -41,7 +42,7 @@ def merge_trips(trips: Table, warehouse: str) -> None:
     Only the ids of the months that the new trips fall in are read, and no stored file is rewritten.
     """
     delivery = trips.frame
-    months = delivery.agg(F.expr("collect_set(region || '_' || yyyymm)")).collect()[0][0]
+    months = delivery.agg(F.collect_set(month_table_name())).collect()[0][0]
     stored = in_months(read_master(delivery.sparkSession, warehouse), months)
     unseen = delivery.join(stored.select("ride_id"), "ride_id", "anti").select(*delivery.columns)
     append_rows(gather_months(unseen), warehouse, MASTER, MONTH_PARTITIONS)

@@ -46,22 +46,14 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
 def apply_batch(updates: DataFrame, output_dir: str, batch_id: int) -> None:
     """Count the versions in ``updates`` that are newer than the counted ones, in their place."""
     spark, earlier = updates.sparkSession, f"batch_id < {batch_id}"
-    offered = stage(latest_versions(_shares(updates), VERSIONS.key, "exported_at"), "versions")
-    counted = VERSIONS.latest(
-        lookup_join(
-            VERSIONS.history(spark, output_dir).where(earlier),
-            offered.frame.select(*VERSIONS.key),
-            VERSIONS.key,
-            "semi",
-            lookup_bytes=16 * offered.rows,
-        )
+    latest = latest_versions(_shares(updates), VERSIONS.key, "exported_at")
+    offered = stage(latest, "versions").frame
+    counted = _counted_versions(VERSIONS.history(spark, output_dir).where(earlier), offered)
+    compared = offered.join(
+        counted.selectExpr("collision_id", "struct(*) AS replaced"), "collision_id", "left"
     )
-    newer = stage(
-        offered.frame.join(
-            counted.selectExpr("collision_id", "struct(*) AS replaced"), "collision_id", "left"
-        ).where("replaced IS NULL OR exported_at > replaced.exported_at"),
-        "revisions",
-    ).frame
+    is_newer = "replaced IS NULL OR exported_at > replaced.exported_at"
+    newer = stage(compared.where(is_newer), "revisions").frame
     VERSIONS.write(newer.drop("replaced"), output_dir, batch_id)
     totals = TOTALS.latest(TOTALS.history(spark, output_dir).where(earlier))
     TOTALS.write(_revised_totals(totals, newer), output_dir, batch_id)
@@ -80,6 +72,14 @@ def _shares(updates: DataFrame) -> DataFrame:
     )
 
 
+def _counted_versions(history: DataFrame, offered: DataFrame) -> DataFrame:
+    """Ids grow with time and revisions concern recent crashes, so their range skips most files."""
+    ids = offered.select("collision_id")
+    count, low, high = ids.selectExpr("count(*)", "min(collision_id)", "max(collision_id)").first()
+    in_range = history.where(F.col("collision_id").between(low, high))
+    return VERSIONS.latest(lookup_join(in_range, ids, ids.columns, "semi", lookup_bytes=16 * count))
+
+
 def _revised_totals(totals: DataFrame, newer: DataFrame) -> DataFrame:
     """The new totals of the months and boroughs that the newer versions enter or leave."""
     added = newer.selectExpr(*TOTALS.key, *_MEASURES, "true AS changed")

@@ -4,7 +4,8 @@ import os
 from datetime import date, datetime
 from pathlib import Path
 
-from riderisk import schemas
+from riderisk import cli, schemas
+from riderisk.sources.tables import replace_table
 from riderisk.sources.trip_landing import read_landed, read_manifest
 from riderisk.streaming import (
     archive_ingest,
@@ -42,8 +43,7 @@ def test_station_demand(spark, tmp_path):
 
     def arrive(*trips: dict) -> None:
         make_trips(spark, trips).write.parquet(inbox, mode="append")
-        stream = read_arrivals(spark, inbox, schemas.TRIPS)
-        station_demand.start(stream, str(output)).awaitTermination()
+        cli.main(["watch-demand", inbox, str(output)])
 
     arrive({}, {"member_casual": None}, {"started_at": None}, {"start_station_name": None})
     assert_rows(station_demand.read(spark, str(output)), [("NYC", "A", NOON.date(), 2, 1)])
@@ -55,14 +55,26 @@ def test_station_demand(spark, tmp_path):
     )
 
 
+def test_a_running_stream_updates_its_table_after_each_batch(spark, tmp_path):
+    inbox, output = deliver(tmp_path / "inbox", {}), str(tmp_path / "output")
+    stream = station_demand.start(read_arrivals(spark, inbox, schemas.TRIPS), output, "0 seconds")
+    try:
+        for rides in (1, 2):
+            make_trips(spark, [{}]).write.parquet(inbox, mode="append")
+            stream.processAllAvailable()
+            assert rows_of(station_demand.read(spark, output), "rides") == [(rides,)]
+    finally:
+        stream.stop()
+
+
 def test_station_risk(spark, tmp_path):
     inbox, output = str(tmp_path / "inbox"), tmp_path / "output"
     trips = make_trips(spark, [{}, {}, {"start_station_name": "Quiet", "start_lat": None}])
+    replace_table(trips, str(tmp_path), "trips")
 
     def arrive(*crashes: dict) -> None:
         make_crashes(spark, crashes).write.parquet(inbox, mode="append")
-        stream = read_arrivals(spark, inbox, schemas.COLLISIONS)
-        station_risk.start(trips, stream, str(output)).awaitTermination()
+        cli.main(["watch-station-risk", str(tmp_path), inbox, str(output)])
 
     arrive({"cyclist_injured": 1}, {"latitude": None, "cyclist_killed": 5})
     forget_last_commit(output)
@@ -79,11 +91,7 @@ def test_daily_risk_rate_when_either_side_runs_ahead(spark, tmp_path):
     def arrive(trips: list[dict], crashes: list[dict]) -> None:
         make_trips(spark, trips).write.parquet(trip_inbox, mode="append")
         make_crashes(spark, crashes).write.parquet(crash_inbox, mode="append")
-        daily_risk_rate.start(
-            read_arrivals(spark, trip_inbox, schemas.TRIPS),
-            read_arrivals(spark, crash_inbox, schemas.COLLISIONS),
-            str(output),
-        ).awaitTermination()
+        cli.main(["watch-daily-risk", trip_inbox, crash_inbox, str(output)])
 
     arrive([{}, {}, {"region": "JC"}], [{"crash_date": LONG_AGO.date(), "cyclist_injured": None}])
     assert daily_risk_rate.read(spark, str(output)).isEmpty()
@@ -104,8 +112,7 @@ def test_revisions_take_back_what_earlier_versions_added(spark, tmp_path):
             for number, day, values in versions
         ]
         make_crashes(spark, rows, schemas.COLLISION_UPDATES).write.parquet(inbox, mode="append")
-        stream = read_arrivals(spark, inbox, schemas.COLLISION_UPDATES)
-        casualty_revisions.start(stream, str(output)).awaitTermination()
+        cli.main(["watch-revisions", inbox, str(output)])
 
     june, hurt = date(2021, 6, 1), {"borough": "BRONX", "cyclist_injured": 2}
     arrive((1, 5, hurt), (1, 5, hurt), (2, 5, {}), (3, 5, {"latitude": None}), (4, 5, {}))
@@ -130,7 +137,7 @@ def test_archives_reach_the_master_once_despite_a_stop_before_the_manifest(
         deliver(inbox, files)
         for late_file in inbox.glob("late/*"):
             os.utime(late_file, (LONG_AGO.timestamp(),) * 2)
-        archive_ingest.start(spark, str(inbox), str(warehouse)).awaitTermination()
+        cli.main(["watch-archives", str(inbox), str(warehouse)])
 
     with monkeypatch.context() as stopped:
         stopped.setattr("riderisk.sources.trip_landing.record_load", lambda *_: None)
