@@ -32,6 +32,9 @@ _TASK_KEYS = ["strip", "site_shard", "box_shard"]
 # A task passes over its points once per bit of their ranks, so it is given fewer than usual.
 _STRIP_SHARE = 8
 
+# The grid has at most this many rows and columns; strips that are then too full get sharded.
+_MAX_LINES = 4096
+
 
 def count_in_boxes(boxes: Table, points: DataFrame, name: str) -> DataFrame:
     """Replace the bounds of each box by ``name``, the number of points in it, edges included.
@@ -49,6 +52,7 @@ def count_in_boxes(boxes: Table, points: DataFrame, name: str) -> DataFrame:
 
 
 def _count_as_one_strip(boxes: Table, sites: Table, per_task: int) -> DataFrame:
+    """So few sites need no grid: only the boxes are shared out, and each stays in one part."""
     shards = max(1, math.ceil(boxes.rows * _STRIP_SHARE / per_task))
     layout = ["*", "0 AS strip", "1 AS site_shards", f"{shards} AS box_shards"]
     return _count_per_shard(
@@ -57,7 +61,7 @@ def _count_as_one_strip(boxes: Table, sites: Table, per_task: int) -> DataFrame:
 
 
 def _count_on_grid(boxes: Table, sites: Table, per_task: int) -> DataFrame:
-    lines = math.ceil(2 * sites.rows / per_task)
+    lines = min(math.ceil(2 * sites.rows / per_task), _MAX_LINES)
     cuts = sites.frame.approxQuantile(
         ["latitude", "longitude"], [line / lines for line in range(1, lines)], 0.1 / lines
     )
@@ -181,7 +185,7 @@ def _weight_below_rank(
     below, edges = np.zeros(limit.shape, np.int64), np.stack([start, stop])[:, None]
     lows_before, low_weight_before = np.zeros((2, len(ranks) + 1), np.int64)
     for bit in reversed(range(int(ranks.max(initial=0) + 1).bit_length())):
-        is_low, goes_high = (ranks & 1 << bit) == 0, (limit & 1 << bit) != 0
+        is_low, goes_high = (ranks & (1 << bit)) == 0, (limit & (1 << bit)) != 0
         np.cumsum(is_low, out=lows_before[1:])
         np.cumsum(weights * is_low, out=low_weight_before[1:])
         below += goes_high * (low_weight_before[edges[1]] - low_weight_before[edges[0]])

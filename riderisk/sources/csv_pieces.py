@@ -25,8 +25,8 @@ from riderisk.sources.archives import READ_ERRORS, describe_error, member_opener
 _BLOCK_BYTES = 1 << 20
 _MIN_TASK_BYTES = 8 << 20
 
-# A piece of a zipped member must unzip all that comes before it. Unzipping is some twenty times
-# faster than loading, so more pieces than this would gain nothing.
+# A piece of a zipped member must unzip all that comes before it. That is much quicker than
+# loading, but with more pieces than this it would take most of the time.
 _MAX_ZIPPED_PIECES = 16
 
 _FIELD = rf"(?:{QUOTED_FIELD})?+[^,\n]*+"
@@ -156,7 +156,7 @@ def _read_piece(stream: BinaryIO, piece: dict, multiline: bool) -> Iterator[dict
 def _owned_text(stream: BinaryIO, piece: dict, multiline: bool) -> Iterator[bytes]:
     """Runs of whole records, from a stream that stands just behind the header."""
     if piece["start"] >= stream.tell():
-        stream.seek(piece["start"])
+        _skip_to_start(stream, piece)
         _rest_of_record(stream, piece.get("in_quotes", False), multiline)
     if stream.tell() > piece["stop"]:
         yield b""
@@ -168,6 +168,14 @@ def _owned_text(stream: BinaryIO, piece: dict, multiline: bool) -> Iterator[byte
             break
 
 
+def _skip_to_start(stream: BinaryIO, piece: dict) -> None:
+    """A ZIP entry is read through, because seeking in one can switch off its checksum."""
+    if not piece["entries"]:
+        stream.seek(piece["start"])
+    while stream.read(min(piece["start"] - stream.tell(), _BLOCK_BYTES)):
+        pass
+
+
 def _rest_of_record(stream: BinaryIO, in_quotes: bool, multiline: bool) -> bytes:
     lines = []
     while line := stream.readline():

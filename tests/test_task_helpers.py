@@ -3,9 +3,11 @@
 import csv
 import io
 import math
+import zipfile
 from collections import defaultdict
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,6 +16,7 @@ from riderisk.operators.graph.components import _connect_block, _finish_part
 from riderisk.operators.graph.paths import _relax_block
 from riderisk.sources.csv_pieces import _read_piece
 from tests import brute_force
+from tests.deliveries import trip_csv, zipped
 
 repeatable = settings(max_examples=200, derandomize=True, database=None, deadline=None)
 
@@ -90,7 +93,18 @@ def test_pieces_of_any_size_hand_back_each_written_record_once(rows, pieces):
     text, records = written.getvalue().encode(), []
     length = math.ceil(len(text) / pieces)
     for start in range(0, length * pieces, length):
-        piece = {"start": start, "stop": start + length, "in_quotes": text[:start].count(b'"') % 2}
+        in_quotes = text[:start].count(b'"') % 2 == 1
+        piece = {"entries": [], "start": start, "stop": start + length, "in_quotes": in_quotes}
         for block in _read_piece(io.BytesIO(text), piece, multiline=True):
             records += [record.decode() for record in block["records"] if record]
     assert [tuple(fields) for fields in csv.reader(records)] == rows[1:]
+
+
+def test_the_last_piece_of_an_uncompressed_entry_still_verifies_its_checksum():
+    text = trip_csv(1, "first") + trip_csv(5000)
+    # Made up for the test: an archive damaged near its start.
+    damaged = zipped({"202106.csv": text}, zipfile.ZIP_STORED).replace(b"first", b"worst")
+    last_piece = {"entries": ["202106.csv"], "start": len(text) // 2, "stop": len(text)}
+    stream = zipfile.ZipFile(io.BytesIO(damaged)).open("202106.csv")
+    with pytest.raises(zipfile.BadZipFile, match="CRC"):
+        list(_read_piece(stream, last_piece, multiline=False))
