@@ -9,7 +9,7 @@ from riderisk.analyses.rides import with_distance, with_minutes
 from riderisk.analyses.routes import NETWORK_SIZE, located_route_trips, top_routes
 from riderisk.functions.categories import rider_segment
 from riderisk.functions.wallclock import month_start
-from riderisk.sources.scratch import stage
+from riderisk.storage.scratch import stage
 
 # A frequent-items sketch that tracks this many routes has 2^17 slots, so a count is off by at
 # most 3.5 / 2^17 of all trips: less than one in 37,000.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riderisk.functions.risk import severity
 from riderisk.operators.graph.components import connected_components
 from riderisk.operators.graph.structure import build_graph
-from riderisk.sources.scratch import stage
+from riderisk.storage.scratch import stage
 
 CELL_DEGREES = 0.0015
 

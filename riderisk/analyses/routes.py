@@ -10,7 +10,7 @@ from riderisk.functions.geo import settled_degrees
 from riderisk.operators.box_counts import count_in_boxes
 from riderisk.operators.ranking import ranked_top_rows, top_rows
 from riderisk.operators.spatial import points_in_boxes, weighted_sites
-from riderisk.sources.scratch import stage
+from riderisk.storage.scratch import stage
 
 NETWORK_SIZE = 500
 

@@ -10,7 +10,7 @@ from riderisk.operators.graph.pagerank import pagerank
 from riderisk.operators.graph.paths import least_costs
 from riderisk.operators.graph.structure import build_graph
 from riderisk.operators.ranking import top_rows
-from riderisk.sources.scratch import stage
+from riderisk.storage.scratch import stage
 
 _BETWEEN_NAMED_STATIONS = "start_station_name <> '' AND end_station_name <> ''"
 

@@ -12,8 +12,8 @@ from riderisk.functions.geo import settled_degrees
 from riderisk.functions.risk import casualty_totals, liability, risk_index
 from riderisk.operators.joins import lookup_join
 from riderisk.operators.spatial import nearest_place, points_near
-from riderisk.sources.scratch import stage
-from riderisk.sources.tables import Table
+from riderisk.storage.scratch import stage
+from riderisk.storage.tables import Table
 
 # How far from a station a crash still counts: degrees on each axis, or metres in any direction.
 CATCHMENT_DEGREES = 0.0015

@@ -8,8 +8,8 @@ from riderisk.operators.box_counts import count_in_boxes
 from riderisk.operators.graph.routing import edge_loads, path_costs
 from riderisk.operators.joins import lookup_join
 from riderisk.operators.spatial import nearest_place
-from riderisk.sources.scratch import stage
-from riderisk.sources.tables import Table
+from riderisk.storage.scratch import stage
+from riderisk.storage.tables import Table
 
 # A station farther than this from every intersection is not on the street graph.
 SNAP_METRES = 500

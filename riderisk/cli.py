@@ -14,8 +14,8 @@ from riderisk.plans.ingestion import ingest_all_sources
 from riderisk.plans.risk_analysis import run_risk_analysis
 from riderisk.schemas import TABLES
 from riderisk.session import build_session
-from riderisk.sources.scratch import scratch_scope
-from riderisk.sources.tables import read_crashes, read_neighborhoods, read_table, read_trips
+from riderisk.sources.warehouse import read_crashes, read_neighborhoods, read_table, read_trips
+from riderisk.storage.scratch import scratch_scope
 from riderisk.streaming import (
     archive_ingest,
     casualty_revisions,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riderisk.functions.categories import borough_code
 from riderisk.operators.quantiles import table_quantile
 from riderisk.operators.sampling import DEFAULT_SEED, uniform_draw
-from riderisk.sources.tables import Table
+from riderisk.storage.tables import Table
 
 FEATURES = ["trip_count", "b_code"]
 TEST_SHARE = Fraction(1, 5)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from riderisk.analyses.streets import snap_stations, street_features
 from riderisk.operators.poisson import fit_poisson, fitted_mean
-from riderisk.sources.scratch import stage
+from riderisk.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 

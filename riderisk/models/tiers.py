@@ -9,7 +9,7 @@ from riderisk.functions.risk import DEATH_COST, INJURY_COST, liability
 from riderisk.operators.kmeans import cluster_profiles, fit_kmeans, nearest_centre
 from riderisk.operators.ranking import ranked_top_rows
 from riderisk.operators.sampling import DEFAULT_SEED
-from riderisk.sources.tables import Table, empty_frame
+from riderisk.storage.tables import Table, empty_frame
 
 TIER_COUNT = 4
 FEATURES = ("trip_count", "risk_index")

@@ -23,8 +23,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from riderisk.operators.joins import lookup_join
 from riderisk.operators.spatial import weighted_sites
 from riderisk.settings import ROWS_PER_TASK
-from riderisk.sources.scratch import stage
-from riderisk.sources.tables import Table
+from riderisk.storage.scratch import stage
+from riderisk.storage.tables import Table
 
 _BOUNDS = ["min_lat", "max_lat", "min_lng", "max_lng"]
 _TASK_KEYS = ["strip", "site_shard", "box_shard"]

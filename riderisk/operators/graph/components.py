@@ -13,8 +13,8 @@ from riderisk.operators.graph.paths import least_costs
 from riderisk.operators.graph.structure import Graph, block_count, with_end_values
 from riderisk.operators.joins import lookup_join
 from riderisk.settings import ROWS_PER_TASK
-from riderisk.sources.scratch import stage
-from riderisk.sources.tables import Table
+from riderisk.storage.scratch import stage
+from riderisk.storage.tables import Table
 
 _LABELS = "node long, component long"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riderisk.operators.graph.structure import Graph, block_count
 from riderisk.operators.joins import lookup_join
-from riderisk.sources.scratch import stage
+from riderisk.storage.scratch import stage
 
 _SETTLED = "node long, visits double, moved double"
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from riderisk.operators.graph.structure import block_count
 from riderisk.settings import ROWS_PER_TASK
-from riderisk.sources.scratch import stage
-from riderisk.sources.tables import Table
+from riderisk.storage.scratch import stage
+from riderisk.storage.tables import Table
 
 UNREACHED = 1 << 62
 

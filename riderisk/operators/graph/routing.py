@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from riderisk.operators.graph.paths import UNREACHED, EdgeBlock, least_costs
 from riderisk.settings import BROADCAST_BYTES
-from riderisk.sources.scratch import new_folder, stage
-from riderisk.sources.tables import Table, append_rows, read_or_empty
+from riderisk.storage.scratch import new_folder, stage
+from riderisk.storage.tables import Table, append_rows, read_or_empty
 
 _LOADS = "edge_id long, load long"
 

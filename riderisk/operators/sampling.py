@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riderisk.sources.scratch import stage
+from riderisk.storage.scratch import stage
 
 DEFAULT_SEED = 42
 

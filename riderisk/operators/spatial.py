@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riderisk.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from riderisk.operators.joins import lookup_join
-from riderisk.sources.tables import Table
+from riderisk.storage.tables import Table
 
 # Cell sizes in degrees for boxes of any size. The last grid is one cell that holds everything.
 NESTED_CELL_SIZES = ("0.005D", "0.04D", "0.32D", "double('inf')")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riderisk.functions.origin import REGIONS
-from riderisk.sources.tables import read_crashes, read_trips
+from riderisk.sources.warehouse import read_crashes, read_trips
 
 
 def register_masters(spark: SparkSession, data_dir: str) -> None:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from riderisk.analyses import crashes as crash_analyses
 from riderisk.analyses import demand, exposure, quality, rides, stations
 from riderisk.plans.concurrency import run_together
-from riderisk.sources.scratch import stage
-from riderisk.sources.tables import replace_table, with_position
+from riderisk.sources.warehouse import with_position
+from riderisk.storage.scratch import stage
+from riderisk.storage.tables import replace_table
 
 Section = dict[str, Callable[[], DataFrame]]
 

@@ -18,10 +18,10 @@ from riderisk.functions.origin import REGIONS
 from riderisk.plans.concurrency import run_together
 from riderisk.sources import trip_landing
 from riderisk.sources.collision_export import CollisionTables, load_collisions
-from riderisk.sources.files import list_files
 from riderisk.sources.harmonize import harmonize
-from riderisk.sources.tables import MONTH_PARTITIONS
 from riderisk.sources.trip_master import MASTER, read_master, replace_master
+from riderisk.sources.warehouse import MONTH_PARTITIONS
+from riderisk.storage.files import list_files
 
 
 def ingest_trips(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:

@@ -12,7 +12,7 @@ from riderisk.models.tiers import insurance_tiers
 from riderisk.plans.concurrency import run_together
 from riderisk.plans.route_network import export_riskiest_routes, store_route_network
 from riderisk.plans.station_index import export_watchlist, store_station_index
-from riderisk.sources.tables import Table, replace_table
+from riderisk.storage.tables import Table, replace_table
 
 log = logging.getLogger(__name__)
 

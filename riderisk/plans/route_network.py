@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from riderisk.analyses import routes
-from riderisk.sources.tables import export_ranking, replace_table, table_path
+from riderisk.storage.tables import export_ranking, replace_table, table_path
 
 log = logging.getLogger(__name__)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from riderisk.analyses.stations import safety_index
 from riderisk.models.tiers import liability_watchlist
-from riderisk.sources.scratch import stage
-from riderisk.sources.tables import Table, export_ranking, replace_table
+from riderisk.storage.scratch import stage
+from riderisk.storage.tables import Table, export_ranking, replace_table
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from riderisk.analyses import crashes
 from riderisk.functions.categories import VEHICLE_GROUPS
 from riderisk.functions.wallclock import WEEKDAYS
 from riderisk.queries.shared_sql import CRASHES
-from riderisk.sources.tables import read_crashes, read_neighborhoods
+from riderisk.sources.warehouse import read_crashes, read_neighborhoods
 
 _SPELLINGS = ", ".join(
     str((spelling, group)) for group, spellings in VEHICLE_GROUPS.items() for spelling in spellings

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riderisk.analyses import demand
 from riderisk.queries.shared_sql import CITY_TRIPS, USER_TYPE
-from riderisk.sources.tables import read_trips
+from riderisk.sources.warehouse import read_trips
 
 _MONTH = "date_trunc('month', started_at)::DATE"
 

@@ -7,7 +7,7 @@ from riderisk.plans.adhoc import run_sql
 from riderisk.queries.crashes import GROUPED_CRASHES, HOURLY_CRASHES_SQL
 from riderisk.queries.demand import HOURLY_DEMAND_SQL, MONTHLY_VOLUME_SQL
 from riderisk.queries.shared_sql import CITY_TRIPS, CRASHES, USER_TYPE
-from riderisk.sources.tables import read_crashes, read_trips
+from riderisk.sources.warehouse import read_crashes, read_trips
 
 
 def hourly_risk_rate(spark: SparkSession, data_dir: str) -> DataFrame:

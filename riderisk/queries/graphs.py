@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riderisk.analyses import hotspots, station_graph, streets
-from riderisk.sources.tables import read_crashes, read_table, read_trips
+from riderisk.sources.warehouse import read_crashes, read_table, read_trips
 
 
 def station_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

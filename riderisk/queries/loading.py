@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from riderisk.queries.shared_sql import CRASHES
 from riderisk.sources import archives, collision_store, harmonize, trip_master
 from riderisk.sources.harmonize import FIELD_HEADERS, RECORD_KEY
-from riderisk.sources.scratch import new_folder, stage
-from riderisk.sources.tables import MONTH_PARTITIONS, read_table
+from riderisk.sources.warehouse import MONTH_PARTITIONS, read_table
+from riderisk.storage.scratch import new_folder, stage
 
 _MEMBER_COLUMNS = [*archives.MEMBER_KEY, *MONTH_PARTITIONS, "table_name", "size_bytes"]
 

@@ -7,8 +7,8 @@ from riderisk.models import classifier, tiers
 from riderisk.models.crash_counts import fit_crash_counts
 from riderisk.plans.station_index import export_watchlist
 from riderisk.queries.stations import STATION_SAFETY_INDEX_SQL, stored_index
-from riderisk.sources.scratch import new_folder
-from riderisk.sources.tables import read_crashes, read_table, read_trips
+from riderisk.sources.warehouse import read_crashes, read_table, read_trips
+from riderisk.storage.scratch import new_folder
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:

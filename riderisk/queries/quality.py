@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riderisk.analyses import quality
 from riderisk.queries.shared_sql import CRASHES
-from riderisk.sources.tables import read_table
+from riderisk.sources.warehouse import read_table
 
 
 def trip_quality(spark: SparkSession, data_dir: str) -> DataFrame:

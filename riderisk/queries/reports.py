@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riderisk.plans import exploration, risk_analysis
-from riderisk.sources.scratch import new_folder
-from riderisk.sources.tables import read_crashes, read_neighborhoods, read_table, read_trips
+from riderisk.sources.warehouse import read_crashes, read_neighborhoods, read_table, read_trips
+from riderisk.storage.scratch import new_folder
 
 
 def run_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

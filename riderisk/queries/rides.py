@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riderisk.analyses import estimates, rides
 from riderisk.functions.categories import rider_segment
 from riderisk.queries.shared_sql import CITY_TRIPS, USER_TYPE, haversine_km
-from riderisk.sources.tables import read_table, read_trips
+from riderisk.sources.warehouse import read_table, read_trips
 
 
 def trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riderisk.analyses import routes
 from riderisk.plans.route_network import export_riskiest_routes, store_route_network
 from riderisk.queries.shared_sql import CITY_TRIPS
-from riderisk.sources.scratch import new_folder, stage
-from riderisk.sources.tables import read_crashes, read_trips
+from riderisk.sources.warehouse import read_crashes, read_trips
+from riderisk.storage.scratch import new_folder, stage
 
 _ROUTES = f"""
 SELECT start_station_name AS source, end_station_name AS target,

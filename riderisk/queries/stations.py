@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riderisk.analyses import stations
 from riderisk.plans.station_index import store_station_index
 from riderisk.queries.shared_sql import CITY_TRIPS, CRASHES, USER_TYPE, haversine_km
-from riderisk.sources.scratch import new_folder, stage
-from riderisk.sources.tables import Table, read_crashes, read_trips
+from riderisk.sources.warehouse import read_crashes, read_trips
+from riderisk.storage.scratch import new_folder, stage
+from riderisk.storage.tables import Table
 
 
 def stored_index(spark: SparkSession, data_dir: str) -> Table:

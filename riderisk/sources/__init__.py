@@ -1 +1 @@
-"""Reading delivered files, and reading and writing the stored tables."""
+"""Trips and collisions on their way from delivered files to the warehouse, and back out."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riderisk.functions.origin import month_in, month_table_name, region_of
-from riderisk.sources.files import open_file
+from riderisk.storage.files import open_file
 
 MEMBER_KEY = ["source_file", "csv_path"]
 

@@ -16,8 +16,9 @@ from riderisk.functions.csv_fields import cells_under, split_fields
 from riderisk.operators.joins import lookup_join
 from riderisk.sources.csv_pieces import Workload, read_pieces, with_quote_state
 from riderisk.sources.failures import report_failures
-from riderisk.sources.scratch import stage
-from riderisk.sources.tables import Table, replace_table, with_position
+from riderisk.sources.warehouse import with_position
+from riderisk.storage.scratch import stage
+from riderisk.storage.tables import Table, replace_table
 
 log = logging.getLogger(__name__)
 

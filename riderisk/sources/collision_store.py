@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from riderisk import schemas
 from riderisk.operators.joins import lookup_join
 from riderisk.operators.versions import latest_versions
-from riderisk.sources.scratch import stage
-from riderisk.sources.tables import read_or_empty, replace_partitions, with_position
+from riderisk.sources.warehouse import with_position
+from riderisk.storage.scratch import stage
+from riderisk.storage.tables import read_or_empty, replace_partitions
 
 IDS_PER_RANGE = 1 << 22
 

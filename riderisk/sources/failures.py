@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from riderisk.functions.wallclock import utc_now
-from riderisk.sources.tables import append_rows
+from riderisk.storage.tables import append_rows
 
 log = logging.getLogger(__name__)
 

@@ -23,15 +23,9 @@ from riderisk.operators.joins import lookup_join
 from riderisk.sources.archives import MEMBER_KEY, pending_members
 from riderisk.sources.csv_pieces import Workload, read_pieces
 from riderisk.sources.failures import report_failures
-from riderisk.sources.scratch import stage
-from riderisk.sources.tables import (
-    MONTH_PARTITIONS,
-    Table,
-    append_rows,
-    in_months,
-    read_if_present,
-    read_or_empty,
-)
+from riderisk.sources.warehouse import MONTH_PARTITIONS, in_months
+from riderisk.storage.scratch import stage
+from riderisk.storage.tables import Table, append_rows, read_if_present, read_or_empty
 
 _PIECE = [*MEMBER_KEY, *MONTH_PARTITIONS, "table_name", "path", "entries", "start", "stop"]
 

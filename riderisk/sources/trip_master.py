@@ -6,14 +6,8 @@ from pyspark.sql.types import StructType
 
 from riderisk import schemas
 from riderisk.functions.origin import month_table_name
-from riderisk.sources.tables import (
-    MONTH_PARTITIONS,
-    Table,
-    append_rows,
-    in_months,
-    read_or_empty,
-    replace_partitions,
-)
+from riderisk.sources.warehouse import MONTH_PARTITIONS, in_months
+from riderisk.storage.tables import Table, append_rows, read_or_empty, replace_partitions
 
 MASTER = "trips"
 

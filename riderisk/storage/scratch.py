@@ -14,8 +14,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riderisk.sources.files import hadoop_path
-from riderisk.sources.tables import Table
+from riderisk.storage.files import hadoop_path
+from riderisk.storage.tables import Table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -11,11 +11,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import NumericType, StructType
 
-from riderisk.functions.origin import CITY_REGION, month_table_name
-from riderisk.schemas import TABLES
-
-MONTH_PARTITIONS = ["region", "yyyymm"]
-
 
 @dataclass(frozen=True)
 class Table:
@@ -49,37 +44,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a known table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
-
-
-def read_trips(spark: SparkSession, folder: str, region: str = CITY_REGION) -> DataFrame:
-    """Read one region's trip master."""
-    trips = read_table(spark, folder, "trips")
-    return trips.where(trips["region"] == region)
-
-
-def read_crashes(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the crash reports that have a position."""
-    return with_position(read_table(spark, folder, "collisions_all"))
-
-
-def read_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the optional lookup of ZIP codes' neighbourhoods."""
-    return read_or_empty(spark, folder, "neighborhoods", TABLES["neighborhoods"])
-
-
-def with_position(collisions: DataFrame) -> DataFrame:
-    """The crash reports with both coordinates; (0, 0) counts as a position."""
-    return collisions.where("latitude IS NOT NULL AND longitude IS NOT NULL")
-
-
-def in_months(table: DataFrame, table_names: Sequence[str]) -> DataFrame:
-    """Prune a table with ``MONTH_PARTITIONS`` to months named like 'NYC_202106'."""
-    return table.where(month_table_name().isin(list(table_names)))
-
-
 def read_if_present(
     spark: SparkSession, folder: str, name: str, schema: str | StructType
 ) -> DataFrame | None:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riderisk.plans.ingestion import load_trip_files
-from riderisk.sources.scratch import scratch_scope
 from riderisk.sources.trip_master import month_summary, read_master
+from riderisk.storage.scratch import scratch_scope
 from riderisk.streaming.running import read_arrivals, start_stream
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"

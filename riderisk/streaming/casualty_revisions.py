@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riderisk.functions.wallclock import month_start
 from riderisk.operators.joins import lookup_join
 from riderisk.operators.versions import latest_versions
-from riderisk.sources.scratch import scratch_scope, stage
+from riderisk.storage.scratch import scratch_scope, stage
 from riderisk.streaming.live_table import LiveTable
 from riderisk.streaming.running import start_stream
 

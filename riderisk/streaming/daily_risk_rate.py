@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riderisk.functions.origin import CITY_REGION
-from riderisk.sources.tables import with_position
+from riderisk.sources.warehouse import with_position
 from riderisk.streaming.live_table import LiveTable
 from riderisk.streaming.running import keep_current
 

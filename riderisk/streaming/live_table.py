@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riderisk.operators.versions import latest_versions
-from riderisk.sources.tables import append_rows, read_or_empty
+from riderisk.storage.tables import append_rows, read_or_empty
 
 _GENERATION_IN_PATH = re.compile(r"/generation=(\d+)/[^/]+$")
 

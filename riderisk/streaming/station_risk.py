@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riderisk.analyses.stations import CATCHMENT_DEGREES, station_stats
 from riderisk.functions.risk import casualty_totals, liability, risk_index
 from riderisk.operators.spatial import points_near
-from riderisk.sources.tables import reuse_or_create_table
+from riderisk.storage.tables import reuse_or_create_table
 from riderisk.streaming.live_table import LiveTable
 from riderisk.streaming.running import keep_current
 

@@ -5,7 +5,7 @@ import pytest
 
 from riderisk.schemas import TABLES
 from riderisk.session import build_session
-from riderisk.sources.tables import empty_frame, table_path
+from riderisk.storage.tables import empty_frame, table_path
 
 
 @pytest.fixture(scope="session")

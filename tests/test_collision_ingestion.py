@@ -4,7 +4,7 @@ from riderisk import schemas
 from riderisk.plans.ingestion import ingest_collisions
 from riderisk.settings import BYTES_PER_TASK
 from riderisk.sources import collision_store
-from riderisk.sources.tables import read_table
+from riderisk.sources.warehouse import read_table
 from tests import brute_force
 from tests.deliveries import CRASH, collision_csv, deliver
 from tests.support import assert_rows, files_under, make_crashes, rows_of, sql_rows

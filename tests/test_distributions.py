@@ -16,7 +16,7 @@ from riderisk.operators.sampling import sample_rows
 from riderisk.queries import rides as ride_queries
 from riderisk.queries.rides import TRIP_DISTANCE_SQL, TRIP_MINUTES_SQL, WEB_MERCATOR_SQL
 from riderisk.settings import ROWS_PER_TASK
-from riderisk.sources.tables import Table
+from riderisk.storage.tables import Table
 from tests.support import (
     NOON,
     assert_matches_sql,

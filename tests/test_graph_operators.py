@@ -11,7 +11,7 @@ from riderisk.operators.graph.paths import least_costs
 from riderisk.operators.graph.routing import edge_loads, path_costs
 from riderisk.operators.graph.structure import build_graph
 from riderisk.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from riderisk.sources.tables import Table
+from riderisk.storage.tables import Table
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of
 

@@ -11,7 +11,7 @@ from riderisk.operators.poisson import fit_poisson, fitted_mean
 from riderisk.queries import models as model_queries
 from riderisk.queries.stations import STATION_SAFETY_INDEX_SQL, stored_index
 from riderisk.schemas import TABLES
-from riderisk.sources.tables import Table
+from riderisk.storage.tables import Table
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of, sql_rows
 

@@ -7,7 +7,7 @@ import pytest
 from riderisk.analyses import routes, stations
 from riderisk.catalog import named_queries
 from riderisk.settings import BROADCAST_BYTES
-from riderisk.sources.tables import read_crashes, read_trips
+from riderisk.sources.warehouse import read_crashes, read_trips
 
 
 @pytest.fixture

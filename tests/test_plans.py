@@ -10,7 +10,7 @@ from riderisk.plans.exploration import write_exploration_report
 from riderisk.plans.ingestion import ingest_all_sources
 from riderisk.plans.risk_analysis import run_risk_analysis
 from riderisk.plans.route_network import store_route_network
-from riderisk.sources.tables import read_crashes, read_neighborhoods, read_table, read_trips
+from riderisk.sources.warehouse import read_crashes, read_neighborhoods, read_table, read_trips
 from tests.deliveries import collision_csv, deliver, trip_csv, zipped
 from tests.support import (
     assert_matches_sql,

@@ -10,7 +10,7 @@ from riderisk.operators.box_counts import count_in_boxes
 from riderisk.operators.joins import lookup_join
 from riderisk.operators.spatial import nearest_place, points_in_boxes, points_near
 from riderisk.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from riderisk.sources.tables import Table
+from riderisk.storage.tables import Table
 from tests import brute_force
 from tests.support import assert_rows, frame
 

@@ -4,8 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from riderisk.plans.concurrency import run_together
-from riderisk.sources.scratch import CHECKPOINT_SETTING, new_folder, scratch_scope, stage
-from riderisk.sources.tables import replace_table, reuse_or_create_table
+from riderisk.storage.scratch import CHECKPOINT_SETTING, new_folder, scratch_scope, stage
+from riderisk.storage.tables import replace_table, reuse_or_create_table
 from tests.support import frame
 
 

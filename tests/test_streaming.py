@@ -5,8 +5,8 @@ from datetime import date, datetime
 from pathlib import Path
 
 from riderisk import cli, schemas
-from riderisk.sources.tables import replace_table
 from riderisk.sources.trip_landing import read_landed, read_manifest
+from riderisk.storage.tables import replace_table
 from riderisk.streaming import (
     archive_ingest,
     casualty_revisions,

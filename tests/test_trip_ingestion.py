@@ -6,8 +6,8 @@ from riderisk.plans.ingestion import ingest_trips
 from riderisk.queries import loading
 from riderisk.settings import BYTES_PER_TASK
 from riderisk.sources import archives, csv_pieces, trip_landing
-from riderisk.sources.files import list_files
-from riderisk.sources.tables import read_table
+from riderisk.sources.warehouse import read_table
+from riderisk.storage.files import list_files
 from tests import brute_force
 from tests.deliveries import TRIP_HEADER, deliver, trip_csv, zipped
 from tests.support import assert_rows, frame, rows_of, sql_rows

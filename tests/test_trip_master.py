@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 from riderisk import schemas
 from riderisk.sources import trip_master
 from riderisk.sources.harmonize import FIELD_HEADERS, harmonize, harmonize_once, header_drift
-from riderisk.sources.scratch import stage
+from riderisk.storage.scratch import stage
 from tests.support import assert_rows, files_under, frame, make_trips, rows_of
 
 CELLS = [" 1/2/2016 0:01 ", "2016-01-02 00:00:59.5", " Elm ", "72.0", "", "JC013"]
