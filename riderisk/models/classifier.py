@@ -110,7 +110,7 @@ def classification_report(predictions: DataFrame) -> DataFrame:
         "recall": "try_divide(correct, support)",
         "f1": "try_divide(2 * correct, predicted + support)",
     }
-    return lines.groupBy("label").agg(
+    report = lines.groupBy("label").agg(
         *[F.expr(f"sum({total}) AS {total}") for total in ("support", "predicted", "correct")],
         *[
             F.expr(f"""IF(label = 'accuracy', sum(correct) / sum(support),
@@ -118,3 +118,4 @@ def classification_report(predictions: DataFrame) -> DataFrame:
             for name, score in scores.items()
         ],
     )
+    return report.orderBy("label")

@@ -35,6 +35,7 @@ READ_ERRORS = (
     struct.error,
 )
 
+_SMALLEST_ZIP_BYTES = 22
 _IN_MEMORY_BYTES = 64 << 20
 _READ_AHEAD_BYTES = 256 << 10
 
@@ -166,9 +167,12 @@ def _members_of(file: dict, open_it: Callable[[], BinaryIO], nested: bool) -> It
     """The members of a loose CSV or a ZIP. Without ``nested``, inner ZIPs are listed unopened."""
     try:
         with open_it() as stream:
+            file_size = stream.seek(0, io.SEEK_END)
             if not _is_archive(file["source_file"]):
-                yield {**file, "size_bytes": stream.seek(0, io.SEEK_END)}
+                yield {**file, "size_bytes": file_size}
                 return
+            if file_size < _SMALLEST_ZIP_BYTES:
+                raise zipfile.BadZipFile(f"the file has only {file_size} bytes")
             archive = zipfile.ZipFile(stream)
             for name in filter(_holds_trips, dict.fromkeys(archive.namelist())):
                 size = archive.getinfo(name).file_size

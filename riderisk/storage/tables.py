@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import NumericType, StructType
 
+from riderisk.storage.files import hadoop_path
+
 
 @dataclass(frozen=True)
 class Table:
@@ -48,12 +49,9 @@ def read_if_present(
     spark: SparkSession, folder: str, name: str, schema: str | StructType
 ) -> DataFrame | None:
     """Read a table, or return None if it has not been written yet."""
-    try:
-        return spark.read.schema(schema).parquet(table_path(folder, name))
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    location = table_path(folder, name)
+    filesystem, path = hadoop_path(spark, location)
+    return spark.read.schema(schema).parquet(location) if filesystem.exists(path) else None
 
 
 def read_or_empty(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
