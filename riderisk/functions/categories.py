@@ -1,7 +1,5 @@
 """Rider segments, vehicle groups and borough codes."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,29 +22,34 @@ BOROUGH_CODES = {"MANHATTAN": 1, "BROOKLYN": 2, "QUEENS": 3, "BRONX": 4}
 
 def rider_segment(rider_type: str = "member_casual") -> Column:
     """'Member' or 'Casual'; a missing or unknown rider type is casual."""
-    return _classify(F.lower(rider_type), {"Member": MEMBER_TYPES}, "Casual")
+    return F.expr(f"IF({_is_any_case_of(rider_type, MEMBER_TYPES)}, 'Member', 'Casual')")
 
 
 def rider_class(rider_type: str = "member_casual") -> Column:
     """'Annual Member', 'Casual Rider', or 'Other' for a missing or unknown rider type."""
-    classes = {"Annual Member": MEMBER_TYPES, "Casual Rider": CASUAL_TYPES}
-    return _classify(F.lower(rider_type), classes, "Other")
+    return F.expr(f"""CASE WHEN {_is_any_case_of(rider_type, MEMBER_TYPES)} THEN 'Annual Member'
+                           WHEN {_is_any_case_of(rider_type, CASUAL_TYPES)} THEN 'Casual Rider'
+                           ELSE 'Other' END""")
 
 
 def vehicle_group(vehicle: str = "vehicle_1") -> Column:
     """The group of a vehicle type, by exact spelling; 'Other' for any other value."""
-    return _classify(F.col(vehicle), VEHICLE_GROUPS, "Other")
+    cases = [f"WHEN {vehicle} IN {types} THEN '{group}'" for group, types in VEHICLE_GROUPS.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 'Other' END")
 
 
 def borough_code(borough: str = "borough") -> Column:
     """The number of a borough, by exact spelling; 0 for any other value."""
-    return _classify(F.col(borough), {code: [name] for name, code in BOROUGH_CODES.items()}, 0)
+    cases = [f"WHEN '{name}' THEN {code}" for name, code in BOROUGH_CODES.items()]
+    return F.expr(f"CASE {borough} {' '.join(cases)} ELSE 0 END")
+
+
+def _is_any_case_of(rider_type: str, wanted: tuple[str, ...]) -> str:
+    """Nearly every trip has one of the usual spellings, which need no case folding."""
+    usual = _usual_spellings(MEMBER_TYPES + CASUAL_TYPES)
+    in_any_case = rf"{rider_type} RLIKE r'(?i)^({'|'.join(wanted)})\z'"
+    return f"IF({rider_type} IN {usual}, {rider_type} IN {_usual_spellings(wanted)}, {in_any_case})"
 
 
-def _classify(
-    value: Column, spellings: Mapping[str | int, Sequence[str]], otherwise: str | int
-) -> Column:
-    label = F.lit(otherwise)
-    for name, members in spellings.items():
-        label = F.when(value.isin(*members), name).otherwise(label)
-    return label
+def _usual_spellings(rider_types: tuple[str, ...]) -> tuple[str, ...]:
+    return rider_types + tuple(map(str.title, rider_types))

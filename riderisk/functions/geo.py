@@ -29,7 +29,7 @@ def mercator_y(lat: str) -> Column:
 
 
 def settled_degrees(mean: str) -> Column:
-    """A mean coordinate to nine places, so that summation noise cannot move a position.
+    """A mean coordinate to nine places, which hides summation noise unless it lies on a half.
 
     Halves go away from zero. The built-in does the same through decimals, at many times the cost.
     """

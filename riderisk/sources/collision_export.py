@@ -65,18 +65,15 @@ def load_collisions(files: DataFrame, warehouse: str) -> CollisionTables:
     text. Refused files are reported and do not stop the others.
     """
     records = stage(read_export(files), "collision-records").frame
-    faults = records.where("error IS NOT NULL").groupBy("source_file")
+    faults = records.where("error IS NOT NULL").groupBy("source_file", "path")
     refused = stage(faults.agg(F.expr("min(error) AS error")), "refused-files")
-    failures = refused.frame.withColumn("csv_path", F.col("source_file"))
+    failures = refused.frame.withColumnRenamed("path", "csv_path")
     report_failures(failures, warehouse, "collision_failures")
 
-    accepted = lookup_join(
-        records.drop("error"), refused.frame, ["source_file"], "anti", lookup_bytes=refused.bytes
-    )
-    raw = replace_table(accepted, warehouse, "collisions_all")
-    clean = replace_table(
-        with_position(raw.frame).select(*COLUMN_HEADERS), warehouse, "collisions"
-    )
+    accepted = lookup_join(records, refused.frame, ["path"], "anti", lookup_bytes=refused.bytes)
+    raw = replace_table(accepted.drop("path", "error"), warehouse, "collisions_all")
+    located = with_position(raw.frame).select(*COLUMN_HEADERS)
+    clean = replace_table(located, warehouse, "collisions")
     log.info("Collisions: %d crashes with a position", clean.rows)
     return CollisionTables(raw, clean)
 
@@ -84,8 +81,9 @@ def load_collisions(files: DataFrame, warehouse: str) -> CollisionTables:
 def read_export(files: DataFrame) -> DataFrame:
     """Every record of the files, typed, with an ``error`` if it or its file is at fault."""
     required = f"array{tuple(COLUMN_HEADERS.values())}"
+    # An empty file is refused, but a storage fault must not shrink the table: it fails the load.
     blocks = (
-        read_pieces(_pieces(files), multiline=True, report_errors=True)
+        read_pieces(_pieces(files), multiline=True, reported=(EOFError,))
         .withColumn("header_names", split_fields("header"))
         .withColumn(
             "error",
@@ -103,9 +101,8 @@ def read_export(files: DataFrame) -> DataFrame:
     typed = text.withColumns(
         {column: _PARSERS.get(column, F.col)(f"{column}_text") for column in COLUMN_HEADERS}
     )
-    return typed.select(
-        "source_file", *COLUMN_HEADERS, "header_names", "cell_values", _first_fault().alias("error")
-    )
+    kept = ["path", "source_file", *COLUMN_HEADERS, "header_names", "cell_values"]
+    return typed.select(*kept, _first_fault().alias("error"))
 
 
 def _pieces(files: DataFrame) -> DataFrame:

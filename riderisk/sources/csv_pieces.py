@@ -2,7 +2,7 @@
 
 A piece is a byte range. It owns the records that begin after its start and up to its stop, so every
 record has exactly one owner. Python only unzips and finds the ends of records; the records reach
-Spark as raw bytes, and all decoding and splitting into fields happens there.
+Spark as raw bytes, and are decoded and split into fields there.
 """
 
 import codecs
@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 
 from riderisk.functions.csv_fields import QUOTED_FIELD
 from riderisk.settings import BYTES_PER_TASK
-from riderisk.sources.archives import READ_ERRORS, describe_error, member_opener
+from riderisk.sources.archives import describe_error, member_opener
+
+ErrorTypes = tuple[type[Exception], ...]
 
 _BLOCK_BYTES = 1 << 20
 _MIN_TASK_BYTES = 8 << 20
@@ -89,20 +91,20 @@ def with_quote_state(pieces: DataFrame) -> DataFrame:
     )
 
 
-def read_pieces(pieces: DataFrame, *, multiline: bool, report_errors: bool) -> DataFrame:
+def read_pieces(pieces: DataFrame, *, multiline: bool, reported: ErrorTypes = ()) -> DataFrame:
     """Each piece's columns with its records, in blocks of about a megabyte.
 
     A block has the member's ``header``, its ``records`` without line ends, the number of
     ``records_before`` it in the piece and the number of its ``filled_records``, which are not
     empty. Every piece gives at least one block. With ``multiline``, a line break inside quotes
-    does not end a record. With ``report_errors``, a read error gives a block with an ``error``;
-    otherwise it fails the task.
+    does not end a record. An exception of a ``reported`` type gives a block with an ``error``; any
+    other fails the task, which Spark then retries.
     """
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, blocks, held = [], [], 0
-            for owner, block in _read_batch(batch, multiline, report_errors):
+            for owner, block in _read_batch(batch, multiline, reported):
                 owners.append(owner)
                 blocks.append(block)
                 held += block["bytes"]
@@ -122,16 +124,14 @@ def _with_blocks(pieces: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
 
 
 def _read_batch(
-    pieces: pa.RecordBatch, multiline: bool, report_errors: bool
+    pieces: pa.RecordBatch, multiline: bool, reported: ErrorTypes
 ) -> Iterator[tuple[int, dict]]:
     with member_opener() as open_member:
         for number, piece in enumerate(pieces.to_pylist()):
             try:
                 with open_member(piece["path"], *piece["entries"]) as stream:
                     yield from ((number, block) for block in _read_piece(stream, piece, multiline))
-            except READ_ERRORS as error:
-                if not report_errors:
-                    raise
+            except reported as error:
                 yield number, {"records": [], "error": describe_error(error), "bytes": 0}
 
 

@@ -20,7 +20,7 @@ from riderisk.functions.csv_fields import field_count, split_fields
 from riderisk.functions.origin import month_table_name
 from riderisk.functions.wallclock import utc_now
 from riderisk.operators.joins import lookup_join
-from riderisk.sources.archives import MEMBER_KEY, pending_members
+from riderisk.sources.archives import MEMBER_KEY, READ_ERRORS, pending_members
 from riderisk.sources.csv_pieces import Workload, read_pieces
 from riderisk.sources.failures import report_failures
 from riderisk.sources.warehouse import MONTH_PARTITIONS, in_months
@@ -44,7 +44,7 @@ class TripLoad:
     def records(self) -> DataFrame:
         """The well-formed records, with each month in as few tasks as its size allows."""
         by_month = self.workload.spread(self.pieces, "table_name")
-        blocks = read_pieces(by_month, multiline=False, report_errors=False)
+        blocks = read_pieces(by_month, multiline=False)
         # Filtering inside the generator splits each line once; a ``where`` would split it again.
         cells_if_sound = F.filter(
             F.array(split_fields("line")), lambda cells: F.size(cells) == F.size("header_names")
@@ -177,7 +177,7 @@ def _lines(blocks: DataFrame) -> DataFrame:
 
 def _findings(pieces: DataFrame) -> DataFrame:
     """The malformed lines, and the first row of every block, which carries the block's counts."""
-    blocks = read_pieces(pieces, multiline=False, report_errors=True).withColumns(
+    blocks = read_pieces(pieces, multiline=False, reported=READ_ERRORS).withColumns(
         {"block_lines": F.size("records"), "expected_fields": field_count("header")}
     )
     is_malformed = "line <> '' AND NOT found_fields <=> expected_fields"

@@ -1,20 +1,24 @@
 from datetime import date, datetime
 
+import pytest
+
 from riderisk import schemas
 from riderisk.plans.ingestion import ingest_collisions
 from riderisk.settings import BYTES_PER_TASK
 from riderisk.sources import collision_store
+from riderisk.sources.collision_export import load_collisions
 from riderisk.sources.warehouse import read_table
+from riderisk.storage.tables import replace_table
 from tests import brute_force
 from tests.deliveries import CRASH, collision_csv, deliver
-from tests.support import assert_rows, files_under, make_crashes, rows_of, sql_rows
+from tests.support import assert_rows, files_under, frame, make_crashes, rows_of, sql_rows
 
 
 def test_each_file_is_read_by_its_own_header_and_refused_whole(spark, tmp_path):
     other_forms = {"CRASH DATE": "2021-09-21", "CRASH TIME": "09:35:00"}
     # Made up for the test: one fault in each of these files.
     faulty = {
-        "empty.csv": b"",
+        "resent/a.csv": b"",
         "no-id.csv": collision_csv([], headers=list(CRASH)[:-1]),
         "bad-date.csv": collision_csv([{}, {"CRASH DATE": "02/30/2021"}]),
         "bad-count.csv": collision_csv([{}, {"NUMBER OF CYCLIST KILLED": "1.0", "LATITUDE": ""}]),
@@ -34,7 +38,7 @@ def test_each_file_is_read_by_its_own_header_and_refused_whole(spark, tmp_path):
     assert rows_of(tables.raw.frame, "source_file") == [("a.csv",), ("a.csv",), ("b.csv",)]
     reported = read_table(spark, str(tmp_path), "collision_failures")
     assert dict(rows_of(reported, "source_file", "error")) == {
-        "empty.csv": "EOFError: the file is empty",
+        "a.csv": "EOFError: the file is empty",
         "no-id.csv": "no column COLLISION_ID",
         "bad-date.csv": "bad CRASH DATE: 02/30/2021",
         "bad-count.csv": "bad NUMBER OF CYCLIST KILLED: 1.0",
@@ -43,6 +47,15 @@ def test_each_file_is_read_by_its_own_header_and_refused_whole(spark, tmp_path):
     }
 
 
+def test_a_file_that_cannot_be_opened_fails_the_load_and_keeps_the_old_tables(spark, tmp_path):
+    earlier = replace_table(make_crashes(spark, [{}]), str(tmp_path), "collisions_all")
+    listing = [(str(tmp_path / "gone.csv"), "gone.csv", 100)]
+    files = frame(spark, "path string, source_file string, length long", listing)
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        load_collisions(files, str(tmp_path))
+    assert earlier.rows == 1
+
+
 def test_a_large_export_is_split_despite_line_breaks_in_fields(spark, tmp_path, set_limit):
     set_limit(BYTES_PER_TASK, 301)
     streets = {number: 'a,"\r\n' * number + "z" for number in range(30)}

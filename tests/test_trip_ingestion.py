@@ -132,7 +132,7 @@ def test_every_record_has_one_owner_wherever_the_pieces_are_cut(spark, tmp_path,
     ]
     location = "path string, entries array<string>, start int, stop int"
     pieces = frame(spark, f"length int, {location}, in_quotes boolean", cuts)
-    blocks = csv_pieces.read_pieces(pieces, multiline=multiline, report_errors=False)
+    blocks = csv_pieces.read_pieces(pieces, multiline=multiline)
     found = {length: [] for length in range(1, len(text) + 1)}
     for length, _, records in rows_of(blocks, "length", "start", "records"):
         found[length] += filter(None, records)
