@@ -41,8 +41,10 @@ def distance_quantiles(
 
 
 def station_durations(trips: DataFrame, limit_minutes: int = 30, accuracy: int = 500) -> DataFrame:
-    """Per start station: exact counts of rides and of rides over the limit, and the median and
-    90th percentile of their minutes, within ``1 / accuracy`` of the true rank."""
+    """Each start station's rides, those over the limit, and its typical and long ride times.
+
+    The counts are exact; the two percentiles are within ``1 / accuracy`` of the true rank.
+    """
     return (
         with_minutes(trips.where("start_station_name IS NOT NULL"))
         .groupBy(F.expr("start_station_name AS name"))

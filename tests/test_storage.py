@@ -5,7 +5,7 @@ import pytest
 
 from riderisk.plans.concurrency import run_together
 from riderisk.storage.scratch import CHECKPOINT_SETTING, new_folder, scratch_scope, stage
-from riderisk.storage.tables import replace_table, reuse_or_create_table
+from riderisk.storage.tables import Table, replace_table, reuse_or_create_table
 from tests.support import frame
 
 
@@ -29,6 +29,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_table_is_measured_uncompressed(spark):
     table = stage(frame(spark, "id int, name string", [(1, "é" * 5000), (2, None)]), "names")
     assert (table.rows, table.bytes) == (2, 10_000 + 2 * 24)
+    assert Table(table.frame.selectExpr("struct(*) AS nested")).bytes > 10_000
 
 
 def test_a_table_is_replaced_by_default_and_reused_on_request(spark, tmp_path):

@@ -5,7 +5,9 @@ from datetime import date, datetime
 from pathlib import Path
 
 from riderisk import cli, schemas
+from riderisk.plans.ingestion import rebuild_masters
 from riderisk.sources.trip_landing import read_landed, read_manifest
+from riderisk.sources.trip_master import read_master
 from riderisk.storage.tables import replace_table
 from riderisk.streaming import (
     archive_ingest,
@@ -55,7 +57,8 @@ def test_station_demand(spark, tmp_path):
     )
 
 
-def test_a_running_stream_updates_its_table_after_each_batch(spark, tmp_path):
+def test_a_running_stream_updates_its_table_after_each_batch(spark, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "999")
     inbox, output = deliver(tmp_path / "inbox", {}), str(tmp_path / "output")
     stream = station_demand.start(read_arrivals(spark, inbox, schemas.TRIPS), output, "0 seconds")
     try:
@@ -65,6 +68,9 @@ def test_a_running_stream_updates_its_table_after_each_batch(spark, tmp_path):
             assert rows_of(station_demand.read(spark, output), "rides") == [(rides,)]
     finally:
         stream.stop()
+    state_stores = list(Path(output).glob("_checkpoints/*/state/0/[0-9]*"))
+    assert len(state_stores) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "999"
 
 
 def test_station_risk(spark, tmp_path):
@@ -153,3 +159,6 @@ def test_archives_reach_the_master_once_despite_a_stop_before_the_manifest(
     )
     assert read_manifest(spark, str(warehouse)).count() == 4
     assert read_landed(spark, str(warehouse)).count() == 6
+    streamed = rows_of(read_master(spark, str(warehouse)))
+    rebuild_masters(spark, str(warehouse))
+    assert rows_of(read_master(spark, str(warehouse))) == streamed
