@@ -17,6 +17,7 @@ from riderisk.queries import rides as ride_queries
 from riderisk.queries.rides import TRIP_DISTANCE_SQL, TRIP_MINUTES_SQL, WEB_MERCATOR_SQL
 from riderisk.settings import ROWS_PER_TASK
 from riderisk.storage.tables import Table
+from tests import brute_force
 from tests.support import (
     NOON,
     assert_matches_sql,
@@ -189,3 +190,31 @@ def test_busiest_routes_stand_out_of_more_routes_than_the_sketch_holds(spark, se
 def test_busiest_routes_are_all_there_when_none_stands_out(spark):
     found = rows_of(estimates.busiest_routes(routes_numbered(spark, 400_000, "id"), count=50))
     assert len(set(found)) == 50 and all(abs(estimate - 1) <= 20 for _, _, estimate in found)
+
+
+def test_estimates_of_a_few_odd_trips_are_exact(spark):
+    unnamed = {"start_station_name": "", "ended_at": NOON + timedelta(minutes=45)}
+    next_month = {"started_at": NOON + timedelta(days=30), "start_lat": None}
+    odd = [{**next_month, "start_station_name": None}, {"started_at": None, "member_casual": None}]
+    trips = make_trips(spark, [{}, {"end_station_name": None}, unnamed, *odd])
+
+    durations = estimates.station_durations(trips)
+    assert_rows(durations, [("A", 2, 0, 10.0, 10.0), ("", 1, 1, 45.0, 45.0)])
+    assert_rows(estimates.busiest_routes(trips), [("A", "B", 2), ("", "B", 1)])
+    growth = estimates.network_growth(trips).drop("region", "month")
+    assert_rows(growth, [(3, 2, 2, 2), (1, 0, 0, 2)])
+    km = brute_force.metres_between(40.75, -73.99, 40.76, -73.98) / 1000
+    medians = estimates.distance_quantiles(trips, percents=[50])
+    assert_rows(medians, [(2021, "Member", 50, 3, km), (None, "Casual", 50, 1, km)])
+
+
+def test_samples_leave_out_only_the_trips_that_cannot_be_measured(spark):
+    nowhere = {"start_lat": 0.0, "start_lng": 0.0}
+    off_the_map = [{"start_lat": 85.0}, {"start_lng": None}]
+    trips = make_trips(spark, [{"ended_at": None}, nowhere, *off_the_map])
+    assert rows_of(rides.measure_samples(trips, 1.0, 1.0), "sample_name", "ride_id") == [
+        ("distance", "ride-0"),
+        *[("duration", f"ride-{number}") for number in (1, 2, 3)],
+    ]
+    [in_the_city, at_the_origin] = rows_of(rides.pickup_sample(trips))
+    assert in_the_city[0] == "ride-0" and at_the_origin == ("ride-1", 0.0, 0.0)

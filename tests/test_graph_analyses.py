@@ -167,3 +167,14 @@ def test_segments_without_length_or_without_a_known_end(spark):
         streets.street_segment_risk(trips, make_crashes(spark, [{}]), nodes, segments),
         [(10, 0, 0, 1, None), (11, 400, 2, 0, 0.0), (12, 600, 2, 0, 0.0), (13, 2000, 0, 1, None)],
     )
+    assert_rows(
+        streets.street_route_lengths(trips, nodes, segments),
+        [("A", "B", 1, 1, 2, 1000), ("B", "A", 1, 2, 1, 1000), ("A", "A", 1, 1, 1, 0)],
+    )
+
+
+def test_centrality_counts_repeats_and_round_trips_but_no_unnamed_station(spark):
+    ends = [("A", "B"), ("A", "B"), ("A", "A"), ("a", "A"), ("B", ""), (None, "C")]
+    centrality = station_graph.station_centrality(make_trips(spark, [between(*e) for e in ends]))
+    expected = brute_force.pagerank({("A", "B"): 2, ("A", "A"): 1, ("a", "A"): 1}, 0.85)
+    assert_rows(centrality, expected.items())

@@ -7,6 +7,7 @@ import pytest
 
 from riderisk.analyses.streets import street_features
 from riderisk.models import classifier, tiers
+from riderisk.models.crash_counts import fit_crash_counts
 from riderisk.operators.poisson import fit_poisson, fitted_mean
 from riderisk.queries import models as model_queries
 from riderisk.queries.stations import STATION_SAFETY_INDEX_SQL, stored_index
@@ -190,3 +191,28 @@ def test_a_loop_is_one_street_and_an_unknown_lane_is_none(spark):
     ways = [(1, 7, 7, 5, None, True), (2, 7, 8, 0, None, None), (3, 8, 7, 5, None, False)]
     features = street_features(frame(spark, TABLES["street_segments"], ways))
     assert_rows(features, [(7, 3, 1), (8, 2, 0)])
+
+
+def test_crash_counts_are_modelled_only_for_stations_on_the_street_graph(spark):
+    corners = [(2, 40.7, -74.0), (1, 40.7, -74.0), (3, 41.0, 0.0)]
+    nodes = frame(spark, TABLES["street_nodes"], corners)
+    segments = frame(spark, TABLES["street_segments"], [(1, 1, 9, 5, None, True)])
+    near = [("A", 40.7, -74.0, 5, 1), ("", 40.701, -74.0, 5, 4), ("No street", 41.0, 0.0, 5, 7)]
+    elsewhere = [("Far", 40.71, -74.0, 5, 99), ("Lost", None, -74.0, 5, 99)]
+    columns = "name string, lat double, lng double, trip_count long, crash_count long"
+    model = fit_crash_counts(frame(spark, columns, near + elsewhere), nodes, segments)
+    expected = [("A", 5, 1, 1, 1, 2.5), ("", 5, 1, 1, 4, 2.5), ("No street", 5, 0, 0, 7, 7.0)]
+    assert_rows(model.stations, expected)
+    assert list(model.coefficients) == ["intercept", "ln(trip_count)", "streets", "lanes"]
+
+
+def test_equal_liabilities_are_listed_by_name(spark):
+    casualties = [("b", 100, 0), ("B", 0, 7), ("", 0, 0), ("a", 1, 0)]
+    tiered = frame(spark, "name string, injuries long, deaths long", casualties).selectExpr(
+        "*",
+        *[f"NULL AS {column}" for column in ("borough", "zip_code", *tiers.FEATURES)],
+        "0 AS cluster",
+        "'Tier 1' AS insurance_tier",
+    )
+    listed = rows_of(tiers.liability_watchlist(tiered, 3), "position", "name", "est_liability")
+    assert listed == [(1, "B", 3_500_000), (2, "b", 3_500_000), (3, "a", 35_000)]

@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from riderisk import schemas
 from riderisk.plans.ingestion import ingest_trips
 from riderisk.queries import loading
 from riderisk.settings import BYTES_PER_TASK
@@ -176,3 +177,13 @@ def test_the_members_of_the_sample_archives(spark, data_dir):
     months = Counter(member[2:5] for member in members)
     sizes = [(*m, n, sum(row[5] for row in members if row[2:5] == m)) for m, n in months.items()]
     assert_rows(loading.source_partitions(spark, data_dir), sizes)
+
+
+def test_only_an_exact_manifest_entry_settles_a_member(spark):
+    content = zipped({"202101.csv": b"a", "202102.csv": b"", "202103.zip": b""})
+    delivered = [("JC.zip", content), ("empty.zip", b"")]
+    files = frame(spark, "source_file string, file_bytes binary", delivered)
+    entries = [("JC.zip", "202101.csv")] * 2 + [("JC.zip", "202102.CSV"), ("old.zip", "202102.csv")]
+    pending = archives.pending_members(files, frame(spark, schemas.MANIFEST, entries))
+    members = rows_of(pending.where("error IS NULL"), "csv_path", "table_name", "size_bytes")
+    assert members == [("202102.csv", "JC_202102", 0)]
