@@ -1,6 +1,7 @@
 """The end-to-end jobs and the command line."""
 
 import csv
+import re
 from datetime import date
 from pathlib import Path
 
@@ -61,6 +62,13 @@ def test_the_command_line_lists_every_query_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_example_in_the_readme_runs(spark, data_dir, capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    [example] = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    exec(example.replace('"warehouse"', repr(data_dir)), {})
+    assert "risk_index" in capsys.readouterr().out
+
+
 def test_the_risk_analysis_describes_the_outputs_it_wrote(spark, tmp_path, data_dir):
     def size(name: str, trips_column: str) -> tuple:
         statement = named_queries()[name].statement
