@@ -1,13 +1,17 @@
-"""Joining a large table to a smaller one whose size has been measured."""
+"""Joining a large table, in which a few keys may be very common, to a smaller one."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from riderisk.settings import BROADCAST_BYTES
+from riderisk.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from riderisk.storage.scratch import stage
 
-SALTS = 32
+# Only so many keys are salted, which bounds their broadcast. Any other key holds less than this
+# share of the rows.
+_MOST_HOT_KEYS = 10_000
 
 
 def lookup_join(
@@ -16,12 +20,32 @@ def lookup_join(
     """An inner, left, semi or anti equi-join that withstands hot keys in ``facts``.
 
     ``lookup_bytes`` is an upper bound on the size of ``lookup``. A lookup within the broadcast
-    limit is broadcast, and the facts are not shuffled at all. A larger one is repeated under
-    several salts, so that the facts of one key spread over as many tasks.
+    limit is broadcast, and the facts are not shuffled at all. A larger one takes ``salted_join``.
     """
     if lookup_bytes <= BROADCAST_BYTES.get(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(on), how)
-    # The partition number, unlike a random salt, is the same when a lost task is run again.
-    salted_facts = facts.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {SALTS})"))
-    salted_lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted_facts.join(salted_lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return salted_join(facts, lookup, on, how)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join in which each hot key is spread over as many tasks as its rows need.
+
+    The keys of ``facts`` are counted first. Only the lookup rows of hot keys are repeated.
+    """
+    keys = list(on)
+    needed = F.ceil(F.count("*") / ROWS_PER_TASK.get(facts.sparkSession)).alias("_salts")
+    counted = facts.groupBy(*keys).agg(needed).where("_salts > 1")
+    hottest = counted.orderBy(F.desc("_salts")).limit(_MOST_HOT_KEYS)
+    hot = stage(hottest, "hot-keys")
+    if not hot.rows:
+        return facts.join(lookup.hint("merge"), keys, how)
+
+    salts = F.coalesce("_salts", F.lit(1))
+    # A hash, unlike a random salt, is the same when a lost task is run again.
+    content = [f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), salts)
+    salted_facts = facts.join(F.broadcast(hot.frame), keys, "left").withColumn("_salts", salt)
+    salted_lookup = lookup.join(F.broadcast(hot.frame), keys, "left").withColumn(
+        "_salts", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return salted_facts.join(salted_lookup.hint("merge"), [*keys, "_salts"], how).drop("_salts")

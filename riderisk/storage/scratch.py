@@ -8,9 +8,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
+@dataclass(frozen=True)
+class ScratchTable(Table):
+    """A table in a folder that was made for it alone."""
+
+    _folder: str
+
+    def discard(self) -> None:
+        """Free the table's files now; iterative jobs do so with each step they have passed."""
+        _remove(self.frame.sparkSession, self._folder)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh path that every executor can reach."""
     folder = f"{_shared_root(spark).rstrip('/')}/riderisk-{label}-{uuid.uuid4().hex}"
@@ -29,12 +41,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def stage(frame: DataFrame, label: str) -> Table:
+def stage(frame: DataFrame, label: str) -> ScratchTable:
     """Compute ``frame`` once, now, into a fresh scratch table."""
-    spark = frame.sparkSession
+    return _write(frame, new_folder(frame.sparkSession, label))
+
+
+def stage_result(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> ScratchTable:
+    """Stage the result of a job of many steps, and remove the tables that its steps made."""
     folder = new_folder(spark, label)
-    frame.write.parquet(folder)
-    return Table(spark.read.schema(frame.schema).parquet(folder))
+    with scratch_scope(spark):
+        return _write(job(), folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps before the next large shuffle starts.
+
+    It does so when their plans are garbage-collected, which can otherwise take half an hour.
+    """
+    spark._jvm.System.gc()
 
 
 @contextmanager
@@ -51,8 +75,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_folders.reset(token)
         for folder in own_folders:
-            filesystem, path = hadoop_path(spark, folder)
-            filesystem.delete(path, True)
+            _remove(spark, folder)
+
+
+def _write(frame: DataFrame, own_folder: str) -> ScratchTable:
+    frame.write.parquet(own_folder)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(own_folder)
+    return ScratchTable(stored, own_folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, path = hadoop_path(spark, own_folder)
+    filesystem.delete(path, True)
 
 
 def _shared_root(spark: SparkSession) -> str:
