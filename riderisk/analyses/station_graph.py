@@ -9,6 +9,7 @@ from riderisk.operators.graph.components import connected_components, strong_com
 from riderisk.operators.graph.pagerank import pagerank
 from riderisk.operators.graph.paths import least_costs
 from riderisk.operators.graph.structure import build_graph
+from riderisk.operators.joins import lookup_join
 from riderisk.operators.ranking import top_rows
 from riderisk.storage.scratch import stage
 
@@ -38,14 +39,10 @@ def station_components(trips: DataFrame) -> DataFrame:
         links.distinct().selectExpr(
             "struct(region, start_station_name AS name) AS source",
             "struct(region, end_station_name AS name) AS target",
-            "region AS part",
         )
     )
     members = strong_components(graph).selectExpr("vertex.*", "component AS number")
-    groups = members.groupBy("number").agg(
-        F.expr("min(name) AS component"), F.expr("count(*) AS component_size")
-    )
-    return members.join(groups, "number").drop("number")
+    return _with_group_values(members, "number", "min(name) component", "count(*) component_size")
 
 
 def station_identities(trips: DataFrame) -> DataFrame:
@@ -74,11 +71,8 @@ def station_identities(trips: DataFrame) -> DataFrame:
         .agg(F.expr("sum(count) AS sightings"), F.expr(f"{name_vertex} AS vertex"))
         .join(connected_components(graph), "vertex")
     )
-    groups = names.groupBy("component").agg(
-        F.expr("min(struct(-sightings, name)).name AS canonical_name"),
-        F.expr("count(*) AS group_size"),
-    )
-    return names.join(groups, "component").drop("component", "vertex")
+    most_seen = "min(struct(-sightings, name)).name AS canonical_name"
+    return _with_group_values(names.drop("vertex"), "component", most_seen, "count(*) group_size")
 
 
 def safest_paths(trips: DataFrame, crashes: DataFrame, origin: str | None = None) -> DataFrame:
@@ -99,8 +93,14 @@ def safest_paths(trips: DataFrame, crashes: DataFrame, origin: str | None = None
         origin = busiest[0]["name"] if busiest else ""
     seeds = stations.where(F.col("name") == origin).selectExpr("0L AS search", "node", "0L AS cost")
     return (
-        least_costs(graph.edges, seeds)
+        least_costs(graph.edges.frame, seeds)
         .join(stations, "node")
         .withColumn("origin", F.lit(origin))
         .selectExpr("name", "origin", "cost AS total_accidents", "int(hops) AS hops")
     )
+
+
+def _with_group_values(members: DataFrame, key: str, *aggregates: str) -> DataFrame:
+    """Replace each member's group key by aggregates of the group, which may hold most members."""
+    groups = stage(members.groupBy(key).agg(*map(F.expr, aggregates)), "groups")
+    return lookup_join(members, groups.frame, [key], "inner", lookup_bytes=groups.bytes).drop(key)

@@ -1,7 +1,5 @@
 """Graph algorithms over edge tables.
 
-They are block-centric. The edges are split into blocks of at most ``spark.riderisk.rowsPerTask``.
-In each superstep a task carries its block as far as it can alone, and Spark then reconciles the
-blocks with a join or an aggregation and stores the state. That takes far fewer supersteps than
-moving one edge at a time, and a single one if the edges happen to fit in one block.
+A step joins the partitioned edges with the nodes' state and aggregates what arrives at each node.
+After a few steps the state is stored, which cuts its lineage, and the state before it is deleted.
 """

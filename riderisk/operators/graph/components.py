@@ -1,155 +1,99 @@
 """Connected and strongly connected components."""
 
-from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.operators.graph.paths import least_costs
-from riderisk.operators.graph.structure import Graph, block_count, with_end_values
+from riderisk.operators.graph.structure import Graph, spread, with_end_values
 from riderisk.operators.joins import lookup_join
-from riderisk.settings import ROWS_PER_TASK
-from riderisk.storage.scratch import stage
-from riderisk.storage.tables import Table
-
-_LABELS = "node long, component long"
+from riderisk.storage.scratch import stage, stage_result, supersede
+from riderisk.storage.tables import Table, empty_frame
 
 
 def connected_components(graph: Graph) -> DataFrame:
-    """Label the vertices that chains of edges join, in either direction: ``vertex, component``.
+    """Label the vertices that chains of edges join, in either direction: ``vertex, component``."""
+    return _labelled(graph, smallest_linked(graph.edges.frame).frame)
+
 
-    Each superstep merges what every block can see to be connected and contracts the graph to the
-    merged nodes. Fresh random priorities shrink even a long chain by a constant factor each time.
+def smallest_linked(links: DataFrame) -> Table:
+    """``node, component``: the smallest node that ``src, dst`` links lead to, if not the node itself.
+
+    This alternates the large-star and small-star steps of Kiveris and others (2014), which turn
+    any graph, even a long chain, into stars in few rounds and never add to its edges.
     """
-    edges = graph.edges
-    labels = graph.vertices.frame.selectExpr("vertex", "node AS component")
-    for step in count():
-        blocks = block_count(edges)
-        merged = stage(_merge_within_blocks(edges.frame, blocks, step), "merged-nodes")
-        labels = _relabelled(labels, merged)
-        if blocks == 1:
-            return labels
-        labels = stage(labels, "components").frame
-        contracted = with_end_values(edges.frame, merged, "component").selectExpr(
-            "least(src_component, dst_component) AS src",
-            "greatest(src_component, dst_component) AS dst",
+    downwards = links.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
+    edges = stage(spread(downwards.where("src > dst").distinct()), "edges")
+    while not _are_stars(edges.frame):
+        large = _with_lowest(edges.frame, "dst", edges.bytes).selectExpr(
+            "src", "coalesce(lowest, dst) AS dst"
+        )
+        small = _with_lowest(large, "src", edges.bytes).selectExpr(
+            "IF(dst = lowest, src, dst) AS src", "lowest AS dst"
         )
-        edges = stage(contracted.where("src <> dst").distinct(), "edges")
+        edges = supersede(edges, spread(small.distinct()), "edges")
+    return Table(edges.frame.toDF("node", "component"))
 
 
 def strong_components(graph: Graph) -> DataFrame:
     """Label the vertices that can all reach one another: ``vertex, component``.
 
-    Edges carry a text ``part`` that no component crosses. Parts too large for a task are split by
-    colouring until they fit, and then all parts are finished side by side.
+    Each node is coloured by the lowest node that reaches it and the lowest that it reaches. Where
+    the two agree, that node names the component. Elsewhere a component still has a single colour,
+    so the edges between colours can go, and the rest is coloured again.
     """
-    limit = ROWS_PER_TASK.get(graph.edges.frame.sparkSession)
-    edges, found = graph.edges, []
-    while edges.rows > limit:
-        large = stage(edges.frame.groupBy("part").count().where(f"count > {limit}"), "large-parts")
-        fitting, crowded = (
-            lookup_join(edges.frame, large.frame, ["part"], how, lookup_bytes=large.bytes)
-            for how in ("left_anti", "left_semi")
-        )
-        settled, edges = _split_by_colour(crowded)
-        found += [settled, _finish_parts(fitting)]
-    labels = stage(reduce(DataFrame.union, found, _finish_parts(edges.frame)), "components")
-    return _relabelled(graph.vertices.frame.selectExpr("vertex", "node AS component"), labels)
-
-
-def _relabelled(labels: DataFrame, changes: Table) -> DataFrame:
-    new_names = changes.frame.selectExpr("node AS component", "component AS renamed")
-    joined = lookup_join(labels, new_names, ["component"], "left", lookup_bytes=changes.bytes)
-    return joined.selectExpr("vertex", "coalesce(renamed, component) AS component")
-
-
-def _merge_within_blocks(edges: DataFrame, blocks: int, step: int) -> DataFrame:
-    """Give each node the node of lowest priority that some block connects it to."""
-    return (
-        edges.selectExpr(
-            "src",
-            "dst",
-            f"xxhash64({step}, src) AS src_priority",
-            f"xxhash64({step}, dst) AS dst_priority",
-            f"pmod(hash(src, dst), {blocks}) AS block",
-        )
-        .groupBy("block")
-        .applyInArrow(_connect_block, _LABELS)
-        .groupBy("node")
-        .agg(F.expr(f"min_by(component, xxhash64({step}, component)) AS component"))
-    )
+    spark = graph.edges.frame.sparkSession
 
+    def settle() -> DataFrame:
+        edges = stage(graph.edges.frame.select("src", "dst").where("src <> dst"), "edges")
+        settled = [empty_frame(spark, "node long, component long")]
+        while edges.rows:
+            colours = _colours(edges.frame)
+            settled.append(colours.where("upstream = downstream").select("node", "upstream"))
+            unsettled = Table(colours.where("upstream <> downstream"))
+            alike = with_end_values(edges.frame, unsettled, "colour").where("src_colour = dst_colour")
+            edges = supersede(edges, alike.select("src", "dst"), "edges")
+        return reduce(DataFrame.union, settled)
 
-def _connect_block(edges: pa.Table) -> pa.Table:
-    ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
-    priorities = np.concatenate([edges[f"{end}_priority"].to_numpy() for end in ("src", "dst")])
-    nodes, first_seen, position = np.unique(ends, return_index=True, return_inverse=True)
-    by_priority = np.argsort(priorities[first_seen])
-    pairs = np.argsort(by_priority)[position].reshape(2, -1)
-    root = np.arange(len(nodes))
-    while np.ptp(roots := root[pairs], axis=0).any():
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table({"node": nodes[by_priority], "component": nodes[by_priority][root]})
+    return _labelled(graph, stage_result(spark, "components", settle).frame)
 
 
-def _split_by_colour(edges: DataFrame) -> tuple[DataFrame, Table]:
-    """Colour each node by the lowest node that reaches it and the lowest that it reaches.
+def _labelled(graph: Graph, labels: DataFrame) -> DataFrame:
+    vertices = graph.vertices.frame.join(labels, "node", "left")
+    return vertices.selectExpr("vertex", "coalesce(component, node) AS component")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with an edge down has no other edge."""
+    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+    tangled = ends.groupBy("node").agg(F.expr("count(*) > 1 AND bool_or(leaves) AS is_tangled"))
+    return not tangled.where("is_tangled").count()
 
-    Where the two agree, that node names the component. Elsewhere a component still has a single
-    colour, so the edges between colours can go.
-    """
-    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-    seeds = nodes.selectExpr("0L AS search", "node", "node AS cost")
-    forwards = Table(edges.selectExpr("src", "dst", "0L AS cost"))
-    backwards = Table(edges.selectExpr("dst AS src", "src AS dst", "0L AS cost"))
-    colours = stage(
-        least_costs(forwards, seeds)
-        .selectExpr("node", "cost AS upstream")
-        .join(least_costs(backwards, seeds).selectExpr("node", "cost AS downstream"), "node")
-        .withColumn("colour", F.concat_ws(":", "upstream", "downstream")),
-        "colours",
-    )
-    settled = colours.frame.where("upstream = downstream")
-    unsettled = Table(colours.frame.where("upstream <> downstream"))
-    remaining = with_end_values(edges, unsettled, "colour").where("src_colour = dst_colour")
-    return (
-        settled.selectExpr("node", "upstream AS component"),
-        stage(remaining.selectExpr("src", "dst", "src_colour AS part"), "edges"),
-    )
 
+def _with_lowest(edges: DataFrame, end: str, edge_bytes: int) -> DataFrame:
+    """Add the ``lowest`` node to which one end of each edge has an edge down."""
+    lowest = edges.groupBy(F.col("src").alias(end)).agg(F.min("dst").alias("lowest"))
+    return lookup_join(edges, lowest, [end], "left", lookup_bytes=edge_bytes)
+
+
+def _colours(edges: DataFrame) -> DataFrame:
+    """``node, upstream, downstream, colour``, searched forwards on even numbers, backwards on odd."""
+    both_ways = edges.selectExpr(
+        "stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)", "0L AS cost"
+    )
+    nodes = both_ways.selectExpr("explode(array(src, dst)) AS node").distinct()
+
+    def search() -> DataFrame:
+        return (
+            least_costs(both_ways, nodes.selectExpr("0L AS search", "node", "node div 2 AS cost"))
+            .selectExpr("node div 2 AS original", "node % 2 = 0 AS forwards", "cost")
+            .groupBy(F.expr("original AS node"))
+            .agg(
+                F.expr("min(IF(forwards, cost, NULL)) AS upstream"),
+                F.expr("min(IF(forwards, NULL, cost)) AS downstream"),
+            )
+            .withColumn("colour", F.concat_ws(":", "upstream", "downstream"))
+        )
 
-def _finish_parts(edges: DataFrame) -> DataFrame:
-    return edges.select("part", "src", "dst").groupBy("part").applyInArrow(_finish_part, _LABELS)
-
-
-def _finish_part(edges: pa.Table) -> pa.Table:
-    """Kosaraju's two searches: backwards from the last node finished, each tree is a component."""
-    ends = np.stack([edges["src"].to_numpy(), edges["dst"].to_numpy()])
-    nodes, (tails, heads) = np.unique(ends, return_inverse=True)
-    finished = [node for node, _ in _depth_first(tails, heads, len(nodes), range(len(nodes)))]
-    members, roots = np.array(list(_depth_first(heads, tails, len(nodes), reversed(finished)))).T
-    return pa.table({"node": nodes[members], "component": nodes[roots]})
-
-
-def _depth_first(
-    tails: np.ndarray, heads: np.ndarray, size: int, roots: Iterable[int]
-) -> Iterator[tuple[int, int]]:
-    """Yield each node as its search finishes, with the root that the search began at."""
-    successors = np.split(heads[np.argsort(tails)], np.bincount(tails, minlength=size).cumsum())
-    seen = [False] * size
-    for root in roots:
-        stack = [] if seen[root] else [(root, iter(successors[root].tolist()))]
-        while stack:
-            node, untried = stack[-1]
-            seen[node] = True
-            following = next((other for other in untried if not seen[other]), None)
-            if following is None:
-                yield stack.pop()[0], root
-            else:
-                stack.append((following, iter(successors[following].tolist())))
+    return stage_result(edges.sparkSession, "colours", search).frame

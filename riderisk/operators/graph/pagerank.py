@@ -1,75 +1,68 @@
 """Weighted PageRank, run to convergence."""
 
-from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riderisk.operators.graph.structure import Graph, block_count
+from riderisk.operators.graph.structure import Graph, spread
 from riderisk.operators.joins import lookup_join
-from riderisk.storage.scratch import stage
+from riderisk.storage.scratch import stage, supersede
 
-_SETTLED = "node long, visits double, moved double"
+_STEPS_PER_CHECKPOINT = 6
 
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Each vertex's long-run share of a random walk along edges by ``weight``: ``vertex, rank``.
 
-    This solves ``visits = 1 + damping * inflow`` and scales the visits to sum to 1, which equals
-    sending the walker to a random vertex from every dead end. Each superstep totals the inflow
-    between blocks of nodes, and every block then settles its own edges. It stops once no node's
-    visits change by more than ``tolerance`` of their value.
+    This iterates ``visits = 1 + damping * inflow`` and scales the visits to sum to 1, which equals
+    sending the walker to a random vertex from every dead end. It stops once a step changes no
+    node's visits by more than ``tolerance`` of their value.
     """
-    blocks = block_count(graph.edges)
-    node_bytes = graph.vertices.bytes
-    leaving = graph.edges.frame.groupBy("src").agg(F.expr("sum(weight) AS leaving"))
-    flows = lookup_join(
-        graph.edges.frame, leaving, ["src"], "inner", lookup_bytes=node_bytes
-    ).selectExpr(
-        "src",
-        "dst",
-        f"{damping!r}D * weight / leaving AS share",
-        f"pmod(hash(src), {blocks}) AS src_block",
-        f"pmod(hash(dst), {blocks}) AS block",
+    nodes, edges, node_bytes = graph.vertices.frame, graph.edges.frame, graph.vertices.bytes
+    leaving = edges.groupBy("src").agg(F.expr("sum(weight) AS leaving"))
+    shares = lookup_join(edges, leaving, ["src"], "inner", lookup_bytes=node_bytes).selectExpr(
+        "src", "dst", f"{damping!r}D * weight / leaving AS share"
     )
-    if blocks > 1:
-        flows = stage(flows, "flows").frame
-    inner = flows.where("src_block = block").drop("src_block")
-    visits = graph.vertices.frame.selectExpr("node", f"{1 / (1 - damping)!r}D AS visits")
+    # An empty edge from each node to itself carries its earlier visits through a step.
+    flows = stage(spread(shares.union(nodes.selectExpr("node", "node", "0D"))), "flows")
+    state_bytes = 8 * (_STEPS_PER_CHECKPOINT + 2) * graph.vertices.rows
+    names = [f"visits_{step}" for step in range(_STEPS_PER_CHECKPOINT + 1)]
+
+    state, stored = nodes.select("node", F.lit(1 / (1 - damping)).alias(names[0])), None
     while True:
-        nodes = visits.selectExpr("node", "visits", f"pmod(hash(node), {blocks}) AS block")
-        settled = (
-            _with_inflow(nodes, flows.where("src_block <> block"), node_bytes)
-            .groupBy("block")
-            .cogroup(inner.groupBy("block"))
-            .applyInArrow(partial(_settle_block, tolerance), _SETTLED)
-        )
-        visits = stage(settled, "visits").frame
-        total, moved = visits.selectExpr("sum(visits)", "max(moved)").collect()[0]
-        if blocks == 1 or moved <= tolerance:
-            ranks = visits.select("node", (F.col("visits") / total).alias("rank"))
-            return graph.vertices.frame.join(ranks, "node").drop("node")
+        for step, name in enumerate(names[1:]):
+            senders = state.withColumnRenamed("node", "src")
+            earlier = [f"max(IF(src = dst, {old}, NULL)) AS {old}" for old in names[: step + 1]]
+            state = (
+                lookup_join(flows.frame, senders, ["src"], "inner", lookup_bytes=state_bytes)
+                .groupBy(F.expr("dst AS node"))
+                .agg(*map(F.expr, earlier), F.expr(f"1 + sum(share * {names[step]}) AS {name}"))
+            )
+        stored = supersede(stored, state, "visits")
+        *_, before, visits = history = [F.col(name) for name in names]
+        total, moved = stored.frame.agg(F.sum(visits), F.max(F.abs(1 - before / visits))).first()
+        if total is None or moved <= tolerance:
+            flows.discard()
+            return nodes.join(stored.frame, "node").select("vertex", (visits / total).alias("rank"))
+        state = stored.frame.select("node", _extrapolated(stored.frame, history).alias(names[0]))
 
 
-def _with_inflow(nodes: DataFrame, flows: DataFrame, node_bytes: int) -> DataFrame:
-    senders = nodes.selectExpr("node AS src", "visits")
-    inflow = (
-        lookup_join(flows, senders, ["src"], "inner", lookup_bytes=node_bytes)
-        .groupBy(F.expr("dst AS node"))
-        .agg(F.expr("sum(share * visits) AS inflow"))
-    )
-    return nodes.join(inflow, "node", "left").fillna(0, ["inflow"])
+def _extrapolated(state: DataFrame, history: list[Column]) -> Column:
+    """The blend of the last steps whose changes cancel best, if it beats the last step alone.
+
+    This reduced-rank extrapolation saves most of the well over 100 steps that convergence can take.
+    """
+    changes = [after - before for before, after in pairwise(history)]
+    sums = state.agg(*(F.sum(a * b) for a, b in product(changes, repeat=2))).first()
+    gram = np.reshape(sums, (len(changes), -1))
+    scale = np.sqrt(gram.diagonal())
+    weights = np.linalg.solve(gram / np.outer(scale, scale) + 1e-13 * np.eye(len(scale)), 1 / scale)
+    weights = (weights / scale / (weights / scale).sum()).tolist()
 
+    def blend(columns: list[Column]) -> Column:
+        return sum(weight * column for weight, column in zip(weights, columns))
 
-def _settle_block(tolerance: float, nodes: pa.Table, edges: pa.Table) -> pa.Table:
-    nodes = nodes.sort_by("node")
-    numbers, before = nodes["node"].to_numpy(), nodes["visits"].to_numpy()
-    tails, heads = (numbers.searchsorted(edges[end].to_numpy()) for end in ("src", "dst"))
-    shares, from_outside = edges["share"].to_numpy(), 1 + nodes["inflow"].to_numpy()
-    previous, visits = np.zeros_like(before), before
-    while (np.abs(visits - previous) > tolerance * visits).any():
-        previous = visits
-        visits = from_outside + np.bincount(heads, shares * previous[tails], len(numbers))
-    return pa.table({"node": numbers, "visits": visits, "moved": np.abs(visits - before) / visits})
+    blended, plain = state.agg(F.sum(F.abs(blend(changes))), F.sum(F.abs(changes[-1]))).first()
+    return F.greatest(blend(history[1:]), F.lit(1.0)) if blended < plain else history[-1]

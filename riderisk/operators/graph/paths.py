@@ -1,115 +1,41 @@
 """Least-cost paths over edges with whole, non-negative costs."""
 
-import math
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riderisk.operators.graph.structure import block_count
-from riderisk.settings import ROWS_PER_TASK
-from riderisk.storage.scratch import stage
-from riderisk.storage.tables import Table
-
-UNREACHED = 1 << 62
-
-
-@dataclass(frozen=True)
-class EdgeBlock:
-    """The edges that one task holds, as arrays indexed by position in ``nodes``."""
-
-    nodes: np.ndarray
-    tails: np.ndarray
-    heads: np.ndarray
-    costs: np.ndarray
-
-    @classmethod
-    def of(cls, edges: pa.Table, *other_nodes: np.ndarray) -> "EdgeBlock":
-        src, dst, costs = (edges[column].to_numpy() for column in ("src", "dst", "cost"))
-        nodes = np.unique(np.concatenate([src, dst, *other_nodes]))
-        return cls(nodes, nodes.searchsorted(src), nodes.searchsorted(dst), costs)
+from riderisk.operators.joins import lookup_join
+from riderisk.storage.scratch import stage, supersede
 
-    def unreached(self, searches: int) -> tuple[np.ndarray, np.ndarray]:
-        """Empty cost and hop tables, with a row per search and a column per node."""
-        shape = (searches, len(self.nodes))
-        return np.full(shape, UNREACHED), np.zeros(shape, np.int64)
+_STEPS_PER_CHECKPOINT = 3
+_BYTES_PER_STATE = 40
 
-    def relax(self, cost: np.ndarray, hops: np.ndarray) -> None:
-        """Lower the tables in place until no edge saves any cost, or any hops at equal cost."""
-        by_tail = np.argsort(self.tails)
-        first_edge = self.tails[by_tail].searchsorted(np.arange(len(self.nodes) + 1))
-        cost, hops = cost.reshape(-1), hops.reshape(-1)
-        improved = cost < UNREACHED
-        while len(frontier := np.flatnonzero(improved)):
-            improved[frontier] = False
-            node = frontier % len(self.nodes)
-            degree = first_edge[node + 1] - first_edge[node]
-            left = np.repeat(frontier, degree)
-            offset = np.repeat(first_edge[node + 1] - degree.cumsum(), degree)
-            edge = by_tail[offset + np.arange(len(left))]
-            reached = left - self.tails[edge] + self.heads[edge]
-            offer, length = cost[left] + self.costs[edge], hops[left] + 1
-            better = offer < cost[reached] + (length < hops[reached])
-            reached, offer, length = reached[better], offer[better], length[better]
-            np.minimum.at(cost, reached, offer)
-            hops[reached] = UNREACHED
-            np.minimum.at(hops, reached, np.where(offer == cost[reached], length, UNREACHED))
-            improved[reached] = True
 
-
-def least_costs(edges: Table, seeds: DataFrame, searches: int = 1) -> DataFrame:
+def least_costs(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """The least cost of reaching each node: ``search, node, cost, hops``.
 
-    ``edges`` has ``src, dst, cost``. ``seeds`` has ``search, node, cost``: the nodes at which each
-    of ``searches`` independent searches starts, with their starting costs. ``hops`` is the fewest
-    edges among the cheapest paths. Nodes that a search cannot reach have no row.
+    ``edges`` is a stored table of ``src, dst, cost``. ``seeds`` has ``search, node, cost``: the
+    nodes at which each of some independent searches starts, with their starting costs. ``hops`` is
+    the fewest edges among the cheapest paths. Nodes that a search cannot reach have no row.
     """
-    limit = ROWS_PER_TASK.get(seeds.sparkSession)
-    # A search can reach as many nodes as its block has edges, so large blocks take few at a time.
-    batches = max(1, math.ceil(searches * min(edges.rows, limit) / limit))
-    best = seeds.selectExpr("search", "node", "cost", "0L AS hops", "true AS improved")
-    if block_count(edges) == 1:
-        starts, block = (rows.selectExpr("*", "0 AS block") for rows in (best, edges.frame))
-        return _superstep(starts, block, batches)
-
-    # Ranges keep neighbouring numbers together, and split the edges of a hub over several blocks.
-    ranged = edges.frame.repartitionByRange(block_count(edges), "src", "dst")
-    blocks = stage(ranged.withColumn("block", F.spark_partition_id()), "edge-blocks").frame
-    homes = stage(blocks.selectExpr("src AS node", "block").distinct(), "node-blocks").frame
-    while not (frontier := best.where("improved")).isEmpty():
-        offers = _superstep(frontier.join(homes, "node"), blocks, batches)
-        merged = (
-            best.withColumn("improved", F.lit(False))
-            .unionByName(offers.withColumn("improved", F.lit(True)))
-            .groupBy("search", "node")
-            .agg(F.expr("min(struct(cost, hops, improved)) AS best"))
-        )
-        best = stage(merged.select("search", "node", "best.*"), "least-costs").frame
-    return best.drop("improved")
-
-
-def _superstep(frontier: DataFrame, blocks: DataFrame, batches: int) -> DataFrame:
-    starts = frontier.withColumn("batch", F.expr(f"pmod(hash(search), {batches})"))
-    edges = blocks.withColumn("batch", F.expr(f"explode(sequence(0, {batches - 1}))"))
-    return (
-        starts.groupBy("block", "batch")
-        .cogroup(edges.groupBy("block", "batch"))
-        .applyInArrow(_relax_block, "search long, node long, cost long, hops long")
-    )
-
-
-def _relax_block(starts: pa.Table, edges: pa.Table) -> pa.Table:
-    start_nodes = starts["node"].to_numpy()
-    block = EdgeBlock.of(edges, start_nodes)
-    searches, row = np.unique(starts["search"].to_numpy(), return_inverse=True)
-    cost, hops = block.unreached(len(searches))
-    column = block.nodes.searchsorted(start_nodes)
-    cost[row, column], hops[row, column] = starts["cost"].to_numpy(), starts["hops"].to_numpy()
-    block.relax(cost, hops)
-    row, column = np.nonzero(cost < UNREACHED)
-    return pa.table(
-        [searches[row], block.nodes[column], cost[row, column], hops[row, column]],
-        names=["search", "node", "cost", "hops"],
-    )
+    best = stage(seeds.selectExpr("search", "node", "cost", "0L hops", "true is_new"), "costs")
+    searches = best.frame.select("search").distinct().count()
+    most_states = best.rows + searches * edges.select("dst").distinct().count()
+    leaving = edges.selectExpr("src AS node", "dst", "cost AS toll")
+    while not (frontier := best.frame.where("is_new").drop("is_new")).isEmpty():
+        offers = best.frame.withColumn("is_new", F.lit(False))
+        for steps_left in reversed(range(_STEPS_PER_CHECKPOINT)):
+            crossed = lookup_join(
+                leaving, frontier, ["node"], "inner", lookup_bytes=most_states * _BYTES_PER_STATE
+            )
+            frontier = _cheapest(
+                crossed.selectExpr("search", "dst AS node", "cost + toll AS cost", "hops + 1 hops")
+            )
+            # Only the offers of the last step have not been followed further.
+            offers = offers.unionByName(frontier.withColumn("is_new", F.lit(not steps_left)))
+        best = supersede(best, _cheapest(offers), "costs")
+    return best.frame.drop("is_new")
+
+
+def _cheapest(offers: DataFrame) -> DataFrame:
+    best = F.min(F.struct(*offers.drop("search", "node").columns)).alias("best")
+    return offers.groupBy("search", "node").agg(best).select("search", "node", "best.*")

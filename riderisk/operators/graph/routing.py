@@ -4,7 +4,7 @@ The network's ``edges`` have ``edge_id, src, dst`` and a positive ``cost``; jour
 ``source_node`` and a ``target_node``. One search serves all journeys from the same node.
 
 A network within the broadcast limit is sent to every executor, and the journeys are spread over
-the cluster by their source. A larger one stays in its table and is searched block by block.
+the cluster by their source. A larger one stays in its table and is searched by joins.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,23 +16,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riderisk.operators.graph.paths import UNREACHED, EdgeBlock, least_costs
+from riderisk.operators.graph.paths import least_costs
 from riderisk.settings import BROADCAST_BYTES
-from riderisk.storage.scratch import new_folder, stage
+from riderisk.storage.scratch import new_folder, stage, supersede
 from riderisk.storage.tables import Table, append_rows, read_or_empty
 
 _LOADS = "edge_id long, load long"
+_UNREACHED = 1 << 62
 
 # Searches run side by side in a task until their tables have about this many cells.
 _CELLS_AT_ONCE = 500_000
 
 
+@dataclass(frozen=True)
+class _Network:
+    """The edges as arrays, with their ends given by position in ``nodes``."""
+
+    nodes: np.ndarray
+    tails: np.ndarray
+    heads: np.ndarray
+    costs: np.ndarray
+
+    @classmethod
+    def of(cls, edges: pa.Table, *other_nodes: np.ndarray) -> "_Network":
+        src, dst, costs = (edges[column].to_numpy() for column in ("src", "dst", "cost"))
+        nodes = np.unique(np.concatenate([src, dst, *other_nodes]))
+        return cls(nodes, nodes.searchsorted(src), nodes.searchsorted(dst), costs)
+
+    def costs_from(self, starts: np.ndarray) -> np.ndarray:
+        """The least costs, with a row per start and a column per node."""
+        by_tail = np.argsort(self.tails)
+        first_edge = self.tails[by_tail].searchsorted(np.arange(len(self.nodes) + 1))
+        cost = np.full(len(starts) * len(self.nodes), _UNREACHED)
+        cost[np.arange(len(starts)) * len(self.nodes) + starts] = 0
+        improved = cost == 0
+        while len(frontier := np.flatnonzero(improved)):
+            improved[frontier] = False
+            node = frontier % len(self.nodes)
+            degree = first_edge[node + 1] - first_edge[node]
+            left = np.repeat(frontier, degree)
+            offset = np.repeat(first_edge[node + 1] - degree.cumsum(), degree)
+            edge = by_tail[offset + np.arange(len(left))]
+            reached = left - self.tails[edge] + self.heads[edge]
+            offer = cost[left] + self.costs[edge]
+            improved[reached[offer < cost[reached]]] = True
+            np.minimum.at(cost, reached, offer)
+        return cost.reshape(len(starts), -1)
+
+
 @dataclass(frozen=True)
 class _Searched:
     """Some journeys, with the cost table of their sources and their cell in it."""
 
     journeys: pa.RecordBatch
-    block: EdgeBlock
+    block: _Network
     edge_ids: np.ndarray
     cost: np.ndarray
     row: np.ndarray
@@ -87,14 +124,12 @@ def _search_on_executors(
 
 def _search(journeys: pa.RecordBatch, network: pa.Table) -> Iterator[_Searched]:
     sources, targets = journeys["source_node"].to_numpy(), journeys["target_node"].to_numpy()
-    block = EdgeBlock.of(network, sources, targets)
+    block = _Network.of(network, sources, targets)
     origins, search = np.unique(block.nodes.searchsorted(sources), return_inverse=True)
     at_once = max(1, _CELLS_AT_ONCE // (len(block.nodes) + len(block.tails)))
     for first in range(0, len(origins), at_once):
         starts = origins[first : first + at_once]
-        cost, hops = block.unreached(len(starts))
-        cost[np.arange(len(starts)), starts] = 0
-        block.relax(cost, hops)
+        cost = block.costs_from(starts)
         served = (search >= first) & (search < first + at_once)
         yield _Searched(
             journeys.filter(served),
@@ -108,7 +143,7 @@ def _search(journeys: pa.RecordBatch, network: pa.Table) -> Iterator[_Searched]:
 
 def _read_costs(searched: _Searched) -> pa.RecordBatch:
     cost = searched.cost[searched.row, searched.column]
-    return searched.journeys.append_column("cost", pa.array(cost, mask=cost == UNREACHED))
+    return searched.journeys.append_column("cost", pa.array(cost, mask=cost == _UNREACHED))
 
 
 def _walk_back(searched: _Searched) -> pa.RecordBatch:
@@ -130,7 +165,7 @@ def _walk_back(searched: _Searched) -> pa.RecordBatch:
 def _cost_table(journeys: DataFrame, edges: Table) -> DataFrame:
     sources = journeys.selectExpr("source_node AS search", "source_node AS node", "0L AS cost")
     seeds = stage(sources.distinct(), "sources")
-    return stage(least_costs(edges, seeds.frame, seeds.rows), "cost-table").frame
+    return least_costs(edges.frame, seeds.frame)
 
 
 def _walk_back_by_joins(journeys: DataFrame, edges: Table) -> DataFrame:
@@ -146,9 +181,11 @@ def _walk_back_by_joins(journeys: DataFrame, edges: Table) -> DataFrame:
     ).frame
     folder = new_folder(journeys.sparkSession, "crossings")
     walkers = journeys.selectExpr("source_node AS search", "target_node AS node", "volume AS load")
+    passed = None
     while True:
         gathered = walkers.groupBy("search", "node").agg(F.expr("sum(load) AS load"))
-        step = stage(gathered.join(last_edges, ["search", "node"]), "walk").frame
+        passed = supersede(passed, gathered.join(last_edges, ["search", "node"]), "walk")
+        step = passed.frame
         if step.isEmpty():
             return read_or_empty(journeys.sparkSession, folder, "loads", _LOADS)
         append_rows(step.groupBy("edge_id").agg(F.expr("sum(load) AS load")), folder, "loads")

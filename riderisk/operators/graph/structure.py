@@ -1,13 +1,11 @@
 """A stored graph whose vertices are numbered, so that algorithms move integers, not names."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.operators.joins import lookup_join
-from riderisk.settings import ROWS_PER_TASK
 from riderisk.storage.scratch import stage
 from riderisk.storage.tables import Table
 
@@ -37,12 +35,12 @@ def build_graph(links: DataFrame) -> Graph:
     for value, number in (("source", "src"), ("target", "dst")):
         numbers = vertices.frame.selectExpr(f"vertex AS {value}", f"node AS {number}")
         edges = lookup_join(edges, numbers, [value], "inner", lookup_bytes=vertices.bytes)
-    return Graph(vertices, stage(edges.drop("source", "target"), "edges"))
+    return Graph(vertices, stage(spread(edges.drop("source", "target")), "edges"))
 
 
-def block_count(table: Table) -> int:
-    """How many tasks the rows of a table must be split over."""
-    return max(1, math.ceil(table.rows / ROWS_PER_TASK.get(table.frame.sparkSession)))
+def spread(edges: DataFrame) -> DataFrame:
+    """Deal edges over all cores before storing them, splitting up those of a hub as well."""
+    return edges.repartition(edges.sparkSession.sparkContext.defaultParallelism, "src", "dst")
 
 
 def with_end_values(edges: DataFrame, values: Table, column: str) -> DataFrame:

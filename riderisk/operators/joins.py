@@ -27,13 +27,17 @@ def lookup_join(
     return salted_join(facts, lookup, on, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, rows_per_task: int = 0
+) -> DataFrame:
     """A shuffle join in which each hot key is spread over as many tasks as its rows need.
 
     The keys of ``facts`` are counted first. Only the lookup rows of hot keys are repeated.
+    ``rows_per_task`` replaces the session's limit where the joined rows are large.
     """
     keys = list(on)
-    needed = F.ceil(F.count("*") / ROWS_PER_TASK.get(facts.sparkSession)).alias("_salts")
+    limit = rows_per_task or ROWS_PER_TASK.get(facts.sparkSession)
+    needed = F.ceil(F.count("*") / limit).alias("_salts")
     counted = facts.groupBy(*keys).agg(needed).where("_salts > 1")
     hottest = counted.orderBy(F.desc("_salts")).limit(_MOST_HOT_KEYS)
     hot = stage(hottest, "hot-keys")
@@ -42,7 +46,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     salts = F.coalesce("_salts", F.lit(1))
     # A hash, unlike a random salt, is the same when a lost task is run again.
-    content = [f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    content = [f"`{item.name}`" for item in facts.schema if isinstance(item.dataType, AtomicType)]
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), salts)
     salted_facts = facts.join(F.broadcast(hot.frame), keys, "left").withColumn("_salts", salt)
     salted_lookup = lookup.join(F.broadcast(hot.frame), keys, "left").withColumn(

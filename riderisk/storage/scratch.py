@@ -30,7 +30,7 @@ class ScratchTable(Table):
     _folder: str
 
     def discard(self) -> None:
-        """Free the table's files now; iterative jobs do so with each step they have passed."""
+        """Free the table's files now, rather than at the end of the scope."""
         _remove(self.frame.sparkSession, self._folder)
 
 
@@ -46,6 +46,14 @@ def stage(frame: DataFrame, label: str) -> ScratchTable:
     return _write(frame, new_folder(frame.sparkSession, label))
 
 
+def supersede(previous: ScratchTable | None, frame: DataFrame, label: str) -> ScratchTable:
+    """Stage the next state of an iteration, and then discard the one that it was made from."""
+    following = stage(frame, label)
+    if previous is not None:
+        previous.discard()
+    return following
+
+
 def stage_result(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> ScratchTable:
     """Stage the result of a job of many steps, and remove the tables that its steps made."""
     folder = new_folder(spark, label)

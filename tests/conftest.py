@@ -1,12 +1,17 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from riderisk.schemas import TABLES
 from riderisk.session import build_session
 from riderisk.storage.tables import empty_frame, table_path
 
+# The JVM beside the tests can hold up any single example.
+hypothesis.settings.register_profile("beside-spark", deadline=None)
+hypothesis.settings.load_profile("beside-spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
