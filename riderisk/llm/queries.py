@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riderisk.llm import bpe, language, secret_scan, warc
+from riderisk.llm.decontamination import find_leaks
+from riderisk.llm.hamming_search import nearest_codes, sign_code
+from riderisk.llm.line_dedup import remove_similar_lines
 from riderisk.llm.main_text import extract_main_text
+from riderisk.llm.near_dedup import near_duplicate_classes
+from riderisk.llm.repeats import remove_repeats
 from riderisk.llm.vocabulary import load_vocabulary
 from riderisk.operators.joins import lookup_join
 from riderisk.storage.scratch import new_folder, stage
@@ -16,6 +21,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that resemble an earlier one, and which those were."""
+    cleaned = remove_similar_lines(read_corpus_table(spark, data_dir, "documents"))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return cleaned.select("doc_id", "text", "n_lines", n_removed, "removed_lines")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets, as counts by kind and as ``kind:start:end`` lists.
 
@@ -71,6 +83,43 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how much of the fullest."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, items).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("leaks.lcs_share"), F.lit(0.0)).alias("lcs_share"),
+        F.col("leaks.item_id").alias("item_ids"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten of all whose sign bits are nearest to its own."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    coded = vectors.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    codes = stage(coded, "codes").frame
+    return nearest_codes(codes, codes.where("id % 100 = 0")).withColumnRenamed("id", "vec_id")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes, with a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates; all but the first of a class are duplicates."""
+    classes = near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    return classes.withColumn("is_duplicate", F.col("doc_id") != F.col("class_id"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     docs = read_corpus_table(spark, data_dir, "documents")
