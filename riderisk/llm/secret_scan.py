@@ -47,10 +47,8 @@ _CLASSES = (" ", string.ascii_lowercase, string.ascii_uppercase, string.digits,
 _ALPHABET = "".join(_CLASSES)
 _SYMBOLS = len(_ALPHABET)
 _SYMBOL_OF = bytes(max(_ALPHABET.find(chr(byte)), 0) for byte in range(256))
-# How many observations a context needs to count as much as the shorter context behind it.
+# How many observations a context needs to count as much as the coarser model behind it.
 _BACKOFF = 20.0
-# The weight of class-to-class steps, which keeps unfamiliar words from looking random.
-_CLASS_WEIGHT = 0.5
 
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_ratio": pa.float64()}
@@ -59,18 +57,22 @@ _RESULT = "doc_id long, spans array<struct<kind string, start long, end long, lo
 
 
 class RandomnessModel(NamedTuple):
-    """For each character after two others, its log-likelihood as random less that as ordinary."""
+    """For each character after two others, its log-likelihood as random less that as ordinary.
+
+    There are two rows, as ordinary text is modelled both by its characters and by their classes
+    alone. The second keeps the words of an unfamiliar language from looking random.
+    """
 
     step_ratios: np.ndarray
 
     def log_ratios(self, tokens: Sequence[str]) -> np.ndarray:
-        """The log-likelihood ratio of each token, in nats; positive means random."""
+        """Each token's ratio against the better ordinary model, in nats; positive means random."""
         steps, offsets = _steps(tokens)
-        return np.add.reduceat(self.step_ratios[steps], offsets[:-1])
+        return np.add.reduceat(self.step_ratios[:, steps], offsets[:-1], axis=1).min(axis=0)
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
-    """Fit both second-order models on rows of ``token`` and ``is_random``.
+    """Fit the second-order models on rows of ``token`` and ``is_random``.
 
     Rows with a null are skipped. Without samples of both labels, every ratio is 0.
     """
@@ -85,8 +87,9 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     counts = count_into(samples.select("token", "is_random").dropna(), 2 * cells, increments)
     ordinary, random = counts.reshape(2, _SYMBOLS, _SYMBOLS, _SYMBOLS)
     if not (ordinary.any() and random.any()):
-        return RandomnessModel(np.zeros(cells))
-    return RandomnessModel(np.log(_transitions(random) / _transitions(ordinary)).ravel())
+        return RandomnessModel(np.zeros((2, cells)))
+    ratios = _by_character(random) / np.stack([_by_character(ordinary), _by_class(ordinary)])
+    return RandomnessModel(np.log(ratios).reshape(2, cells))
 
 
 def weakly_labelled_samples(docs: DataFrame, sample_docs: int = 500) -> DataFrame:
@@ -110,6 +113,7 @@ def weakly_labelled_samples(docs: DataFrame, sample_docs: int = 500) -> DataFram
         joined(F.initcap(words), ""),
         joined(F.upper(words), "_"),
         joined(words, "/"),
+        F.concat(F.lit("--"), joined(words, "__"), F.lit("----")),
         F.concat(joined(words, "_"), number),
         F.concat_ws("-", joined(words, "-"), number, F.reverse(number)),
     ]
@@ -183,15 +187,19 @@ def _steps(tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return trigrams[np.arange(offsets[-1]) + 2 * np.repeat(np.arange(len(sizes)), sizes)], offsets
 
 
-def _transitions(trigrams: np.ndarray) -> np.ndarray:
-    """P(character | two before), backing off to one before, and then to its class."""
+def _by_character(trigrams: np.ndarray) -> np.ndarray:
+    """P(character | the two before), backing off to their classes where those are rare."""
+    return _backed_off(trigrams, _by_class(trigrams))
+
+
+def _by_class(trigrams: np.ndarray) -> np.ndarray:
+    """P(class | the two classes before), shared evenly among the characters of the class."""
+    sizes = np.array([len(members) for members in _CLASSES])
+    classes = np.ix_(*[np.repeat(np.arange(len(sizes)), sizes)] * 3)
+    counts = np.zeros([len(sizes)] * 3)
+    np.add.at(counts, classes, trigrams)
+    return (_backed_off(counts, 1 / len(sizes)) / sizes)[classes]
 
-    def backed_off(counts: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
-        return (counts + _BACKOFF * prior) / (counts.sum(axis=-1, keepdims=True) + _BACKOFF)
 
-    members = np.array([[char in group for group in _CLASSES] for char in _ALPHABET], float)
-    bigrams = trigrams.sum(axis=0)
-    class_steps = backed_off(members.T @ bigrams @ members, 1 / len(_CLASSES))
-    by_class = members @ class_steps @ (members / members.sum(axis=0)).T
-    by_character = backed_off(trigrams, backed_off(bigrams, by_class))
-    return (1 - _CLASS_WEIGHT) * by_character + _CLASS_WEIGHT * by_class
+def _backed_off(counts: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
+    return (counts + _BACKOFF * prior) / (counts.sum(axis=-1, keepdims=True) + _BACKOFF)
