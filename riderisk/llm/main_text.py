@@ -29,8 +29,8 @@ FURNITURE_NAMES = frozenset(
 _PUNCTUATION = re.compile("[.,;:!?،؟।、。！，？]")
 # How much of a ratio is left after smoothing has climbed one level above its container.
 _DECAY = 0.3
-# The weight of text outside the article, on a page that marks one.
-_OUTSIDE_ARTICLE = 0.05
+# The weight of text outside a marked article, which without the page's headline may be a teaser.
+_OUTSIDE_ARTICLE = 0.2
 # A path with more of its text in links than this is a list of links.
 _LINK_SHARE = 0.7
 
@@ -131,5 +131,6 @@ def _path_weights(paths: list[TagPath], blocks: list[Block]) -> list[float]:
         not excluded and links < _LINK_SHARE * total
         for excluded, links, total in zip(furniture, linked, chars)
     ]
-    outside = _OUTSIDE_ARTICLE if any(map(min, usable, inside)) else 1.0
+    marked = {path.tag for path, *conditions in zip(paths, usable, inside) if all(conditions)}
+    outside = 0.0 if "h1" in marked else _OUTSIDE_ARTICLE if marked else 1.0
     return [is_usable * (1.0 if is_inside else outside) for is_usable, is_inside in zip(usable, inside)]
