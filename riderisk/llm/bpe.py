@@ -146,9 +146,10 @@ def _pre_tokenise(chunks: DataFrame) -> DataFrame:
             boundaries = []
             for row in batch.to_pylist():
                 lengths = map(len, pattern.findall(row["chunk"]))
-                starts = list(accumulate(lengths, initial=row["offset"]))[:-1]
-                # The last boundary of a cut-off chunk may be inside a contraction such as 'll.
-                boundaries.append(starts if row["reaches_end"] else starts[:-1])
+                *starts, end = accumulate(lengths, initial=row["offset"])
+                # Cutting a contraction such as 'll short makes a boundary before the last letter.
+                is_doubtful = starts[-1] == end - 1 and not row["reaches_end"]
+                boundaries.append(starts[:-1] if is_doubtful else starts)
             yield batch.append_column("boundaries", pa.array(boundaries, pa.list_(pa.int32())))
 
     return chunks.mapInArrow(add_boundaries, f"{chunks.schema.toDDL()}, boundaries array<int>")
