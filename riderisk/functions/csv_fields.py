@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-QUOTED_FIELD = rf'"{_QUOTED_TEXT}"?'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+QUOTED_FIELD = rf'"{QUOTED_TEXT}"?'
 _FIELD = rf"(?:{QUOTED_FIELD})?+[^,]*+"
 
 
@@ -30,7 +30,7 @@ def split_fields(record: str) -> Column:
         WHEN field IN ('', '"', r'""') THEN NULL
         WHEN NOT startswith(field, '"') THEN field
         WHEN locate('"', field, 2) = length(field) THEN substr(field, 2, length(field) - 2)
-        ELSE replace(regexp_extract(field, r'^"({_QUOTED_TEXT})'), r'""', '"')
+        ELSE replace(regexp_extract(field, r'^"({QUOTED_TEXT})'), r'""', '"')
              || regexp_replace(field, r'^{QUOTED_FIELD}', '')
     END)""")
 

@@ -27,8 +27,9 @@ def month_in(path: str) -> Column:
 
 
 def member_month(csv_path: str) -> Column:
-    """The month in a member's path after those of the nested archives around it, or ''."""
-    return F.regexp_extract(csv_path, rf"(?is)^(?:.*\.zip/)?+.*?({_MONTH})", 1)
+    """The month in a member's path after those of the nested archives around it, or 'unknown'."""
+    month = F.regexp_extract(csv_path, rf"(?is)^(?:.*\.zip/)?+.*?({_MONTH})", 1)
+    return F.regexp_replace(month, "^$", UNKNOWN_MONTH)
 
 
 def month_table_name() -> Column:

@@ -6,6 +6,7 @@ A warehouse is a folder with these tables:
 * ``trips_rejected``: the malformed trip lines
 * ``trips``: the typed trip master, by region and month
 * ``collisions_all`` and ``collisions``: all crash reports, and those with a position
+* ``collision_revisions``: the later versions of crash reports that have been merged
 * ``ingest_manifest``: the members that were loaded
 * ``trip_failures`` and ``collision_failures``: the files that could not be, and why
 """
@@ -18,10 +19,9 @@ from riderisk.functions.origin import REGIONS
 from riderisk.plans.concurrency import run_together
 from riderisk.sources import trip_landing
 from riderisk.sources.collision_export import CollisionTables, load_collisions
-from riderisk.sources.harmonize import harmonize
-from riderisk.sources.trip_master import MASTER, read_master, replace_master
+from riderisk.sources.trip_master import MASTER, master_trips, read_master, replace_master
 from riderisk.sources.warehouse import MONTH_PARTITIONS
-from riderisk.storage.files import list_files
+from riderisk.storage.listing import list_files
 
 
 def ingest_trips(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
@@ -53,7 +53,7 @@ def rebuild_masters(spark: SparkSession, warehouse: str) -> None:
 
     Those hold each record once and are already laid out by month, so nothing is shuffled.
     """
-    replace_master(harmonize(trip_landing.read_landed(spark, warehouse)), warehouse)
+    replace_master(master_trips(trip_landing.read_landed(spark, warehouse)), warehouse)
 
 
 def ingest_collisions(spark: SparkSession, source_dir: str, warehouse: str) -> CollisionTables:
@@ -89,7 +89,7 @@ def ingest_all_sources(spark: SparkSession, source_dir: str, warehouse: str) ->
 
 
 def _extend_master(load: trip_landing.TripLoad, warehouse: str) -> None:
-    trips = harmonize(load.records())
+    trips = master_trips(load.records())
     trip_landing.append_once(load, trips, warehouse, MASTER, "record_no", MONTH_PARTITIONS)
 
 

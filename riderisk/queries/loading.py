@@ -59,7 +59,7 @@ FROM trips_raw GROUP BY 1
 
 
 def harmonize_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed record that has a month as a typed trip, whatever its header dialect."""
+    """Every landed record as a typed trip, whatever its header dialect."""
     return harmonize.harmonize(read_table(spark, data_dir, "trips_raw"))
 
 
@@ -88,8 +88,8 @@ WITH cells AS (
   SELECT source_file, csv_path, record_no,
          md5(concat_ws(':', record_no, length(source_file), source_file, csv_path)) AS ride_id,
          if(source_file LIKE 'JC%', 'JC', 'NYC') AS region,
-         regexp_extract(regexp_split_to_array(csv_path, '(?i)[.]zip/')[-1], '20[0-9]{{4}}')
-           AS yyyymm,
+         coalesce(regexp_extract_all(regexp_split_to_array(csv_path, '(?i)[.]zip/')[-1],
+                                     '20[0-9]{{4}}')[1], 'unknown') AS yyyymm,
          {", ".join(f"{_cell(headers)} AS {field}" for field, headers in FIELD_HEADERS.items())}
   FROM trips_raw
 ), typed AS (
@@ -97,7 +97,7 @@ WITH cells AS (
                     {_station_id("start_station_id")}, {_station_id("end_station_id")},
                     {_coordinate("start_lat")}, {_coordinate("start_lng")},
                     {_coordinate("end_lat")}, {_coordinate("end_lng")})
-  FROM cells WHERE yyyymm <> ''
+  FROM cells
 )
 SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_seconds FROM typed
 """
@@ -125,11 +125,11 @@ CLEAN_STATION_IDS_SQL = _per_record("start_station_id, end_station_id")
 
 
 def assign_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ride id that every landed record gets in the master, to trace a trip to its file."""
-    return harmonize_trips(spark, data_dir).select(*RECORD_KEY, "ride_id")
+    """The ride id of every landed record, once each, to trace a trip to its file."""
+    return harmonize_trips(spark, data_dir).select(*RECORD_KEY, "ride_id").distinct()
 
 
-ASSIGN_RIDE_IDS_SQL = _per_record("ride_id")
+ASSIGN_RIDE_IDS_SQL = f"SELECT DISTINCT * FROM ({_per_record('ride_id')})"
 
 
 def trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,12 +143,12 @@ TRIP_DURATION_SQL = _per_record("duration_seconds")
 def consolidate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip masters of both regions, built from the landed records and read back."""
     warehouse = new_folder(spark, "warehouse")
-    trips = harmonize.harmonize_once(read_table(spark, data_dir, "trips_raw"))
-    trip_master.replace_master(trip_master.gather_months(trips), warehouse)
+    trips = trip_master.distinct_master_trips(read_table(spark, data_dir, "trips_raw"))
+    trip_master.replace_master(trips, warehouse)
     return trip_master.read_master(spark, warehouse)
 
 
-CONSOLIDATE_TRIPS_SQL = f"SELECT DISTINCT * FROM ({HARMONIZE_TRIPS_SQL})"
+CONSOLIDATE_TRIPS_SQL = f"SELECT DISTINCT * FROM ({HARMONIZE_TRIPS_SQL}) WHERE yyyymm <> 'unknown'"
 
 
 def append_landed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,8 @@ def append_landed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_folder(spark, "warehouse")
     stored = read_table(spark, data_dir, "trips")
     trip_master.replace_master(trip_master.gather_months(stored), warehouse)
-    delivery = stage(harmonize.harmonize_once(read_table(spark, data_dir, "trips_raw")), "delivery")
+    records = read_table(spark, data_dir, "trips_raw")
+    delivery = stage(trip_master.distinct_master_trips(records), "delivery")
     trip_master.merge_trips(delivery, warehouse)
     trip_master.merge_trips(delivery, warehouse)
     return (

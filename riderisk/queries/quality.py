@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riderisk.analyses import quality
 from riderisk.queries.shared_sql import CRASHES
-from riderisk.sources.warehouse import read_table
+from riderisk.sources.warehouse import read_collisions, read_table
 
 
 def trip_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ FROM (SELECT * EXCLUDE (ride_id) FROM trips) trip GROUP BY region, yyyymm
 
 def collision_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing positions, boroughs and causes, before and after the position filter."""
-    return quality.collision_quality(read_table(spark, data_dir, "collisions_all"))
+    return quality.collision_quality(read_collisions(spark, data_dir))
 
 
 _COLLISION_GAPS = """count(*) AS total_records,

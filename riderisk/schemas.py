@@ -28,7 +28,10 @@ QUARANTINE = """
     expected_fields int, found_fields int, line_bytes binary
 """
 
-FAILURES = "source_file string, csv_path string, error string, failed_at timestamp_ntz"
+FAILURES = """
+    path string, source_file string, entry_path string, reason string, detail string,
+    failed_at timestamp_ntz
+"""
 
 CRASH_FIELDS = """
     crash_date date, crash_second int, borough string, zip_code string,
@@ -40,10 +43,17 @@ COLLISIONS = f"collision_id bigint, {CRASH_FIELDS}"
 
 COLLISION_UPDATES = f"collision_id bigint, exported_at timestamp_ntz, {CRASH_FIELDS}"
 
+COLLISION_REVISIONS = f"{COLLISIONS}, exported_at timestamp_ntz, change string"
+
+ARCHIVE_FILES = "source_file string, published_at timestamp_ntz, file_bytes binary"
+
+EXPORT_FILES = "file_name string, csv_text string"
+
 TABLES = {
     "trips": TRIPS,
     "trips_raw": TRIP_RECORDS,
-    "trip_archives": "source_file string, published_at timestamp_ntz, file_bytes binary",
+    "trip_archives": ARCHIVE_FILES,
+    "bulk_archives": ARCHIVE_FILES,
     "loaded_members": "source_file string, csv_path string, ingested_at timestamp_ntz",
     "ingest_manifest": MANIFEST,
     "trip_failures": FAILURES,
@@ -52,7 +62,8 @@ TABLES = {
     "collisions_all": COLLISIONS,
     "collisions": COLLISIONS,
     "collision_updates": COLLISION_UPDATES,
-    "collision_files": "file_name string, csv_text string",
+    "collision_files": EXPORT_FILES,
+    "bulk_collision_files": EXPORT_FILES,
     "neighborhoods": "zip string, neighborhood string",
     "street_nodes": "node_id bigint, lat double, lng double",
     "street_segments": """

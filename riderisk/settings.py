@@ -22,8 +22,11 @@ class Limit:
 # The largest measured table that is copied to every executor.
 BROADCAST_BYTES = Limit("spark.riderisk.broadcastBytes", 64 << 20)
 
-# The most rows that one task is asked to hold at once, such as the edges of a graph block.
+# The most rows that one task is asked to hold at once, such as those of one key in a join.
 ROWS_PER_TASK = Limit("spark.riderisk.rowsPerTask", 4_000_000)
 
 # The uncompressed bytes of delivered CSV text that one task reads.
 BYTES_PER_TASK = Limit("spark.riderisk.bytesPerTask", 128 << 20)
+
+# The state stores of a streaming aggregate. A stream keeps the number that it first started with.
+STATE_PARTITIONS = Limit("spark.riderisk.statePartitions", 16)

@@ -11,7 +11,7 @@ from functools import lru_cache, partial
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -23,11 +23,13 @@ MEMBER_KEY = ["source_file", "csv_path"]
 # What a desktop archiver leaves in a ZIP besides the data.
 JUNK_MARKERS = ("__MACOSX", "/._", ".DS_Store")
 
-# The ways in which a missing, damaged, encrypted or unsupported file fails to be read.
-READ_ERRORS = (
+# The ways in which a damaged, encrypted or unsupported file fails to be read. A fault of the store
+# is a ``StorageError``, and none of these.
+DAMAGE_ERRORS = (
     OSError,
     EOFError,
     ValueError,
+    OverflowError,
     RuntimeError,
     zipfile.BadZipFile,
     zlib.error,
@@ -37,7 +39,6 @@ READ_ERRORS = (
 
 _SMALLEST_ZIP_BYTES = 22
 _IN_MEMORY_BYTES = 64 << 20
-_READ_AHEAD_BYTES = 256 << 10
 
 _MEMBERS = pa.schema(
     {
@@ -45,6 +46,7 @@ _MEMBERS = pa.schema(
         "source_file": pa.string(),
         "entries": pa.list_(pa.string()),
         "size_bytes": pa.int64(),
+        "reason": pa.string(),
         "error": pa.string(),
     }
 )
@@ -59,8 +61,9 @@ def list_members(files: DataFrame) -> DataFrame:
     """One row per member of the trip files, with the month table that it belongs in.
 
     A file is a ``source_file`` name with either a ``path`` or its ``file_bytes``. ``entries`` leads
-    from the file through any nested ZIPs to the member. An unreadable ZIP gives a row with an
-    ``error`` instead, and does not affect the others. No member's text is read.
+    from the file through any nested ZIPs to the member. An unreadable ZIP gives a row with a
+    ``reason`` and an ``error`` instead, and does not affect the others. So does each further member
+    under the same ``source_file`` and ``csv_path``. No member's text is read.
     """
     schema = from_arrow_schema(_MEMBERS)
     if "file_bytes" in files.columns:
@@ -68,29 +71,38 @@ def list_members(files: DataFrame) -> DataFrame:
     else:
         tasks = files.sparkSession.sparkContext.defaultParallelism
         members = (
-            # The name identifies a delivery, so a second copy in another subfolder is not taken.
             trip_files(files)
-            .repartition(tasks, "source_file")
-            .groupBy("source_file")
-            .agg(F.expr("min(path) AS path"))
+            .select("path", "source_file")
+            .repartition(tasks, "path")
             .mapInArrow(_list_outer_entries, schema)
             # Nested ZIPs must be unzipped to be listed, so those of one archive are shared out.
             .repartition(tasks, "path", "entries")
             .sortWithinPartitions("path")
             .mapInArrow(_expand_nested_archives, schema)
         )
-    return members.withColumns(
+    named = members.withColumns(
         {
             "csv_path": F.expr("IF(size(entries) = 0, source_file, array_join(entries, '/'))"),
             "region": region_of("source_file"),
             "yyyymm": month_in("coalesce(try_element_at(entries, -1), source_file)"),
         }
     ).withColumn("table_name", month_table_name())
+    namesakes = Window.partitionBy(*MEMBER_KEY).orderBy("error", "path", "entries")
+    is_later = F.row_number().over(namesakes) > 1
+    taken_from = F.concat(F.lit("a member of the same name is in "), F.first("path").over(namesakes))
+    return named.withColumns(
+        {
+            "reason": F.coalesce("reason", F.when(is_later, "duplicate_name")),
+            "error": F.coalesce("error", F.when(is_later, taken_from)),
+        }
+    )
 
 
 def pending_members(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The rows of ``list_members`` that the manifest lacks."""
-    return list_members(files).join(manifest.select(*MEMBER_KEY).distinct(), MEMBER_KEY, "anti")
+    """The rows of ``list_members`` that the manifest lacks, and all those with an error."""
+    loaded = manifest.select(*MEMBER_KEY, F.lit(True).alias("is_loaded")).distinct()
+    members = list_members(files).join(loaded, MEMBER_KEY, "left")
+    return members.where("is_loaded IS NULL OR error IS NOT NULL").drop("is_loaded")
 
 
 @contextmanager
@@ -102,7 +114,7 @@ def member_opener() -> Iterator[Callable[..., BinaryIO]]:
 
     def open_member(path: str, *entries: str) -> BinaryIO:
         if not entries:
-            return io.BufferedReader(open_file(path), _READ_AHEAD_BYTES)
+            return open_file(path)
         return _open_entry(open_archive(path, *entries[:-1]), entries[-1])
 
     @lru_cache(maxsize=3)
@@ -155,7 +167,7 @@ def _expand_nested_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         for batch in batches:
             members = []
             for entry in batch.to_pylist():
-                if entry["entries"] and _is_archive(entry["entries"][-1]):
+                if entry["entries"] and _is_archive(entry["entries"][-1]) and not entry["error"]:
                     open_it = partial(open_member, entry["path"], *entry["entries"])
                     members += _members_of(entry, open_it, nested=True)
                 else:
@@ -167,6 +179,9 @@ def _members_of(file: dict, open_it: Callable[[], BinaryIO], nested: bool) -> It
     """The members of a loose CSV or a ZIP. Without ``nested``, inner ZIPs are listed unopened."""
     try:
         with open_it() as stream:
+            # A nested ZIP that is left in place is read through once, for its checksum.
+            while isinstance(stream, zipfile.ZipExtFile) and stream.read(1 << 20):
+                pass
             file_size = stream.seek(0, io.SEEK_END)
             if not _is_archive(file["source_file"]):
                 yield {**file, "size_bytes": file_size}
@@ -174,15 +189,19 @@ def _members_of(file: dict, open_it: Callable[[], BinaryIO], nested: bool) -> It
             if file_size < _SMALLEST_ZIP_BYTES:
                 raise zipfile.BadZipFile(f"the file has only {file_size} bytes")
             archive = zipfile.ZipFile(stream)
-            for name in filter(_holds_trips, dict.fromkeys(archive.namelist())):
-                size = archive.getinfo(name).file_size
-                entry = {**file, "entries": [*file["entries"], name], "size_bytes": size}
-                if nested and _is_archive(name):
+            for info in archive.infolist():
+                name = info.filename
+                entry = {**file, "entries": [*file["entries"], name], "size_bytes": info.file_size}
+                if not _holds_trips(name):
+                    continue
+                if info is not archive.getinfo(name):
+                    yield {**entry, "reason": "duplicate_name", "error": "a later entry has its name"}
+                elif nested and _is_archive(name):
                     yield from _members_of(entry, partial(_open_entry, archive, name), nested)
                 else:
                     yield entry
-    except READ_ERRORS as error:
-        yield {**file, "error": describe_error(error)}
+    except DAMAGE_ERRORS as error:
+        yield {**file, "reason": "unreadable_zip", "error": describe_error(error)}
 
 
 def _holds_trips(entry: str) -> bool:

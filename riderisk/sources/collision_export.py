@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from riderisk.functions import parsing
 from riderisk.functions.csv_fields import cells_under, split_fields
-from riderisk.operators.joins import lookup_join
 from riderisk.sources.csv_pieces import Workload, read_pieces, with_quote_state
-from riderisk.sources.failures import report_failures
+from riderisk.sources.failures import COLLISION_FAILURES, report_failures
 from riderisk.sources.warehouse import with_position
 from riderisk.storage.scratch import stage
 from riderisk.storage.tables import Table, replace_table
@@ -49,6 +48,9 @@ _PARSERS = {
     "cyclist_killed": parsing.parse_integer,
 }
 
+# Why a file is refused. It gets the first reason that applies anywhere in it.
+_REASONS = ("missing_header", "field_count", "bad_value")
+
 
 @dataclass(frozen=True)
 class CollisionTables:
@@ -64,31 +66,29 @@ def load_collisions(files: DataFrame, warehouse: str) -> CollisionTables:
     Besides the twelve typed columns, the raw table keeps each record's file, header and cells as
     text. Refused files are reported and do not stop the others.
     """
-    records = stage(read_export(files), "collision-records").frame
-    faults = records.where("error IS NOT NULL").groupBy("source_file", "path")
-    refused = stage(faults.agg(F.expr("min(error) AS error")), "refused-files")
-    failures = refused.frame.withColumnRenamed("path", "csv_path")
-    report_failures(failures, warehouse, "collision_failures")
-
-    accepted = lookup_join(records, refused.frame, ["path"], "anti", lookup_bytes=refused.bytes)
-    raw = replace_table(accepted.drop("path", "error"), warehouse, "collisions_all")
+    workload, pieces = _pieces(files)
+    faults = _read_export(workload.spread(pieces, "path")).withColumn("fault", _first_fault())
+    worst = faults.groupBy("path", "source_file").agg(F.expr("min(fault) AS fault"))
+    refused = stage(worst.selectExpr("*", "'' AS entry_path", "fault.*"), "refused-files").frame
+    report_failures(refused, warehouse, COLLISION_FAILURES)
+
+    accepted = _read_export(workload.spread(pieces.join(refused, "path", "anti"), "path"))
+    stored = accepted.select("source_file", *COLUMN_HEADERS, "header_names", "cell_values")
+    raw = replace_table(stored, warehouse, "collisions_all")
     located = with_position(raw.frame).select(*COLUMN_HEADERS)
     clean = replace_table(located, warehouse, "collisions")
     log.info("Collisions: %d crashes with a position", clean.rows)
     return CollisionTables(raw, clean)
 
 
-def read_export(files: DataFrame) -> DataFrame:
-    """Every record of the files, typed, with an ``error`` if it or its file is at fault."""
+def _read_export(pieces: DataFrame) -> DataFrame:
+    """Every record, as text and typed. A fault of the whole file gives a row with an ``error``."""
     required = f"array{tuple(COLUMN_HEADERS.values())}"
-    # An empty file is refused, but a storage fault must not shrink the table: it fails the load.
     blocks = (
-        read_pieces(_pieces(files), multiline=True, reported=(EOFError,))
+        read_pieces(pieces, multiline=True)
         .withColumn("header_names", split_fields("header"))
-        .withColumn(
-            "error",
-            F.expr(f"nvl(error, 'no column ' || get(array_except({required}, header_names), 0))"),
-        )
+        .withColumn("missing", F.expr(f"get(array_except({required}, header_names), 0)"))
+        .withColumn("error", F.expr("nvl(error, 'no column ' || missing)"))
     )
     cells = (
         blocks.selectExpr("*", "explode_outer(records) AS record")
@@ -98,35 +98,38 @@ def read_export(files: DataFrame) -> DataFrame:
     text = cells.withColumns(
         cells_under({f"{column}_text": [header] for column, header in COLUMN_HEADERS.items()})
     )
-    typed = text.withColumns(
+    return text.withColumns(
         {column: _PARSERS.get(column, F.col)(f"{column}_text") for column in COLUMN_HEADERS}
     )
-    kept = ["path", "source_file", *COLUMN_HEADERS, "header_names", "cell_values"]
-    return typed.select(*kept, _first_fault().alias("error"))
 
 
-def _pieces(files: DataFrame) -> DataFrame:
-    listed = stage(files, "export-files").frame
-    total_bytes, largest = listed.selectExpr("nvl(sum(length), 0)", "nvl(max(length), 0)").first()
-    members = listed.selectExpr(
+def _pieces(files: DataFrame) -> tuple[Workload, DataFrame]:
+    total_bytes, largest = files.selectExpr("nvl(sum(length), 0)", "nvl(max(length), 0)").first()
+    members = files.selectExpr(
         "path", "source_file", "length AS size_bytes", "CAST(array() AS ARRAY<STRING>) AS entries"
     )
     workload = Workload.of(files.sparkSession, total_bytes)
-    pieces = workload.spread(workload.split(members), "path")
-    if largest <= workload.task_bytes:
-        return pieces
-    return workload.spread(with_quote_state(pieces), "path")
+    pieces = workload.split(members)
+    if largest > workload.task_bytes:
+        pieces = stage(with_quote_state(workload.spread(pieces, "path")), "pieces").frame
+    return workload, pieces
 
 
 def _first_fault() -> Column:
-    mistyped = " ".join(
-        f"WHEN {column} IS NULL AND {column}_text IS NOT NULL "
-        f"THEN 'bad {COLUMN_HEADERS[column]}: ' || {column}_text"
-        for column in _PARSERS
-    )
-    return F.expr(f"""CASE
-        WHEN error IS NOT NULL THEN error
-        WHEN NOT is_valid_utf8(string(record)) THEN 'a record is not UTF-8'
-        WHEN size(cell_values) <> size(header_names)
-            THEN printf('a record has %d of %d fields', size(cell_values), size(header_names))
-        {mistyped} END""")
+    """A generator that gives a row with ``rank, reason, detail`` for each faulty record only."""
+
+    def fault(reason: str, detail: str) -> str:
+        return f"array(struct({_REASONS.index(reason)} rank, '{reason}' reason, {detail} AS detail))"
+
+    counts = "printf('a record has %d of %d fields', size(cell_values), size(header_names))"
+    cases = {
+        "size_bytes = 0 OR missing IS NOT NULL": fault("missing_header", "error"),
+        "error IS NOT NULL": fault("field_count", "error"),
+        "size(cell_values) <> size(header_names)": fault("field_count", counts),
+        "NOT is_valid_utf8(string(record))": fault("bad_value", "'a record is not UTF-8'"),
+    }
+    for column in _PARSERS:
+        detail = f"'bad {COLUMN_HEADERS[column]}: ' || {column}_text"
+        cases[f"{column} IS NULL AND {column}_text IS NOT NULL"] = fault("bad_value", detail)
+    branches = " ".join(f"WHEN {condition} THEN {result}" for condition, result in cases.items())
+    return F.explode(F.expr(f"CASE {branches} END"))

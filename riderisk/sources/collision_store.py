@@ -1,68 +1,50 @@
-"""A collision table that later exports are merged into.
+"""Merging later exports into the collision table that all analyses read.
 
-The table is partitioned by ranges of ``collision_id``. Ids grow with time and revisions concern
-recent crashes, so a merge rewrites few partitions. A crash that loses its position stays stored
-without one: readers do not see it, and an older version that arrives later cannot bring it back.
-
-A merge that fails while writing leaves the table as it was. Spark then swaps the partitions one by
-one, which is not atomic: after a stop in that last step, create the table anew and merge again.
+A merge only appends the versions that are new to ``collision_revisions``, and readers lay the
+latest of those over ``collisions_all``. So no stored file is ever rewritten: a merge costs as much
+as its updates, and one that stops loses nothing and is finished by running it again. A crash that
+loses its position keeps that version, so that an older one arriving later cannot bring it back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riderisk import schemas
-from riderisk.operators.joins import lookup_join
 from riderisk.operators.versions import latest_versions
-from riderisk.sources.warehouse import with_position
+from riderisk.sources.warehouse import REVISIONS, read_revised, read_table, with_position
 from riderisk.storage.scratch import stage
-from riderisk.storage.tables import read_or_empty, replace_partitions
-
-IDS_PER_RANGE = 1 << 22
-
-# The ranges wrap around, so that scattered ids cannot make a partition each.
-MAX_RANGES = 4096
-
-_TABLE = "collision_store"
-_ID_RANGE = f"int(pmod(collision_id DIV {IDS_PER_RANGE}, {MAX_RANGES})) AS id_range"
-_STORED = f"{schemas.COLLISIONS}, exported_at timestamp_ntz, change string, id_range int"
+from riderisk.storage.tables import append_rows, read_or_empty, replace_table
 
 
 def create_store(collisions: DataFrame, warehouse: str) -> None:
-    """Create or replace the table with the crashes that have a position, each once."""
-    crashes = (
-        with_position(collisions)
-        .distinct()
-        .selectExpr("*", "to_timestamp_ntz(NULL) AS exported_at", "'kept' AS change", _ID_RANGE)
-        .hint("rebalance", "id_range")
-    )
-    replace_partitions(crashes, warehouse, _TABLE, ["id_range"], keep_others=False)
+    """Start a warehouse's collision table from the crashes that have a position, each once."""
+    replace_table(with_position(collisions).distinct(), warehouse, "collisions_all")
 
 
 def read_store(spark: SparkSession, warehouse: str) -> DataFrame:
     """The current crashes. ``change`` says whether each was 'kept', 'updated' or 'inserted'."""
-    return with_position(read_or_empty(spark, warehouse, _TABLE, _STORED)).drop("id_range")
+    return with_position(read_revised(spark, warehouse))
 
 
 def merge_updates(updates: DataFrame, warehouse: str) -> None:
     """Apply the latest version of each crash, unless the table already has it or a later one."""
-    latest = latest_versions(updates, ["collision_id"], "exported_at")
-    offered = stage(latest.selectExpr("*", _ID_RANGE), "latest-updates")
-    ranges = offered.frame.agg(F.collect_set("id_range")).collect()[0][0]
-    stored = read_or_empty(updates.sparkSession, warehouse, _TABLE, _STORED)
-    touched = stored.where(F.col("id_range").isin(ranges))
-    offered_ids = offered.frame.select("collision_id")
-    contested, unaffected = (
-        lookup_join(touched, offered_ids, ["collision_id"], how, lookup_bytes=16 * offered.rows)
-        for how in ("semi", "anti")
+    spark = updates.sparkSession
+    offered = stage(latest_versions(updates, ["collision_id"], "exported_at"), "updates").frame
+    # Ids grow with time and revisions concern recent crashes, so their range skips most files.
+    low, high = offered.selectExpr("min(collision_id)", "max(collision_id)").first()
+    in_range = F.col("collision_id").between(low, high)
+
+    merged = read_or_empty(spark, warehouse, REVISIONS, schemas.COLLISION_REVISIONS).where(in_range)
+    original = with_position(read_table(spark, warehouse, "collisions_all")).where(in_range)
+    known = (
+        merged.selectExpr("collision_id", "exported_at", "false AS was_there")
+        .union(original.selectExpr("collision_id", "NULL", "true"))
+        .groupBy("collision_id")
+        .agg(F.expr("max(exported_at) AS merged_at"), F.expr("bool_or(was_there) AS was_there"))
+    )
+    newer = (
+        offered.join(known, "collision_id", "left")
+        .where("merged_at IS NULL OR exported_at > merged_at")
+        .select(*offered.columns, F.expr("IF(was_there, 'updated', 'inserted') AS change"))
     )
-    revisions = offered.frame.join(
-        contested.selectExpr("collision_id", "change <> 'inserted' AS was_there"),
-        "collision_id",
-        "left",
-    ).withColumn("change", F.expr("IF(was_there, 'updated', 'inserted')"))
-    versions = contested.unionByName(revisions.drop("was_there"))
-    # Inside a struct, the null of a crash that was never updated counts as the oldest version.
-    winners = latest_versions(versions, ["collision_id"], "struct(exported_at)")
-    merged = unaffected.unionByName(winners.hint("rebalance", "id_range"))
-    replace_partitions(merged, warehouse, _TABLE, ["id_range"], keep_others=True)
+    append_rows(newer, warehouse, REVISIONS)

@@ -1,7 +1,8 @@
-"""Reading CSV members in pieces, so that one huge member is spread over many tasks.
+"""Reading CSV members in pieces, so that one huge file is spread over many tasks.
 
 A piece is a byte range. It owns the records that begin after its start and up to its stop, so every
-record has exactly one owner. Python only unzips and finds the ends of records; the records reach
+record has exactly one owner. A zipped member can only be read from its start, and is one piece.
+Python only unzips and finds the ends of records, by the grammar of ``csv_fields``. The records reach
 Spark as raw bytes, and are decoded and split into fields there.
 """
 
@@ -13,26 +14,25 @@ from dataclasses import dataclass
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from riderisk.functions.csv_fields import QUOTED_FIELD
+from riderisk.functions.csv_fields import QUOTED_FIELD, QUOTED_TEXT
 from riderisk.settings import BYTES_PER_TASK
-from riderisk.sources.archives import describe_error, member_opener
-
-ErrorTypes = tuple[type[Exception], ...]
+from riderisk.sources.archives import DAMAGE_ERRORS, describe_error, member_opener
+from riderisk.storage.files import open_file
 
 _BLOCK_BYTES = 1 << 20
 _MIN_TASK_BYTES = 8 << 20
 
-# A piece of a zipped member must unzip all that comes before it. That is much quicker than
-# loading, but with more pieces than this it would take most of the time.
-_MAX_ZIPPED_PIECES = 16
+# A quoted field that is still open after this many bytes is taken to lack its closing quote.
+_MAX_RECORD_BYTES = 64 << 20
 
 _FIELD = rf"(?:{QUOTED_FIELD})?+[^,\n]*+"
 _MULTILINE_RECORD = re.compile(rf"({_FIELD}(?:,{_FIELD})*+)\n?".encode())
+_CLOSING_QUOTES = re.compile(rf'"(?<![^,\n]"){QUOTED_TEXT}("?)'.encode())
 
 _BLOCKS = pa.schema(
     {
@@ -62,8 +62,7 @@ class Workload:
 
     def split(self, members: DataFrame) -> DataFrame:
         """One row per piece, with ``start`` and ``stop``, from ``path, entries, size_bytes``."""
-        wanted = f"greatest(1, ceil(size_bytes / {self.task_bytes}))"
-        count = f"IF(size(entries) = 0, {wanted}, least({wanted}, {_MAX_ZIPPED_PIECES}))"
+        count = f"IF(size(entries) = 0, greatest(1, ceil(size_bytes / {self.task_bytes})), 1)"
         length = f"ceil(size_bytes / {count})"
         return (
             members.withColumn("piece", F.expr(f"explode(sequence(0L, {count} - 1))"))
@@ -81,30 +80,36 @@ class Workload:
 
 
 def with_quote_state(pieces: DataFrame) -> DataFrame:
-    """Add ``in_quotes``: whether an odd number of quotes precedes the piece in its file."""
-    schema = StructType(list(pieces.schema)).add("quotes", "long")
-    quotes_before = "sum(quotes) OVER (PARTITION BY path ORDER BY start) - quotes"
+    """Add ``in_quotes``: whether the first line that begins in a piece continues a quoted field.
+
+    Each piece is scanned for both cases. It then either ends the same way regardless, or keeps or
+    flips the state that it was given, so the last piece of the first kind and the flips since tell.
+    """
+    schema = f"{pieces.schema.toDDL()}, opens boolean, stays_open boolean"
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    settled = F.last(F.expr("IF(opens = stays_open, int(opens) + flips, NULL)"), ignorenulls=True)
     return (
-        pieces.mapInArrow(_count_quotes, schema)
-        .withColumn("in_quotes", F.expr(f"getbit({quotes_before}, 0) = 1"))
-        .drop("quotes")
+        pieces.mapInArrow(_scan_quotes, schema)
+        .withColumn("flips", F.count_if(F.expr("opens AND NOT stays_open")).over(before))
+        .withColumn("in_quotes", (F.col("flips") + F.nvl(settled.over(before), F.lit(0))) % 2 == 1)
+        .drop("opens", "stays_open", "flips")
     )
 
 
-def read_pieces(pieces: DataFrame, *, multiline: bool, reported: ErrorTypes = ()) -> DataFrame:
+def read_pieces(pieces: DataFrame, *, multiline: bool) -> DataFrame:
     """Each piece's columns with its records, in blocks of about a megabyte.
 
     A block has the member's ``header``, its ``records`` without line ends, the number of
     ``records_before`` it in the piece and the number of its ``filled_records``, which are not
     empty. Every piece gives at least one block. With ``multiline``, a line break inside quotes
-    does not end a record. An exception of a ``reported`` type gives a block with an ``error``; any
-    other fails the task, which Spark then retries.
+    does not end a record. An empty or damaged member gives a block with an ``error``. A fault of
+    the store fails the task, which Spark then retries.
     """
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, blocks, held = [], [], 0
-            for owner, block in _read_batch(batch, multiline, reported):
+            for owner, block in _read_batch(batch, multiline):
                 owners.append(owner)
                 blocks.append(block)
                 held += block["bytes"]
@@ -123,15 +128,13 @@ def _with_blocks(pieces: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
     return pa.record_batch(columns, names=pieces.schema.names + _BLOCKS.names)
 
 
-def _read_batch(
-    pieces: pa.RecordBatch, multiline: bool, reported: ErrorTypes
-) -> Iterator[tuple[int, dict]]:
+def _read_batch(pieces: pa.RecordBatch, multiline: bool) -> Iterator[tuple[int, dict]]:
     with member_opener() as open_member:
         for number, piece in enumerate(pieces.to_pylist()):
             try:
                 with open_member(piece["path"], *piece["entries"]) as stream:
                     yield from ((number, block) for block in _read_piece(stream, piece, multiline))
-            except reported as error:
+            except DAMAGE_ERRORS as error:
                 yield number, {"records": [], "error": describe_error(error), "bytes": 0}
 
 
@@ -156,34 +159,44 @@ def _read_piece(stream: BinaryIO, piece: dict, multiline: bool) -> Iterator[dict
 def _owned_text(stream: BinaryIO, piece: dict, multiline: bool) -> Iterator[bytes]:
     """Runs of whole records, from a stream that stands just behind the header."""
     if piece["start"] >= stream.tell():
-        _skip_to_start(stream, piece)
-        _rest_of_record(stream, piece.get("in_quotes", False), multiline)
+        _skip_to_line_after(stream, piece["start"])
+        if piece.get("in_quotes"):
+            _rest_of_record(stream, True, multiline)
     if stream.tell() > piece["stop"]:
         yield b""
     while (remaining := piece["stop"] - stream.tell()) >= 0:
-        text = stream.read(min(remaining, _BLOCK_BYTES))
-        ending = _rest_of_record(stream, multiline and text.count(b'"') % 2 == 1, multiline)
-        yield text + ending
-        if not ending:
+        text = _read_lines(stream, remaining)
+        if multiline and _ends_in_quotes(text, False):
+            text += _rest_of_record(stream, True, multiline)
+        yield text
+        if not text:
             break
 
 
-def _skip_to_start(stream: BinaryIO, piece: dict) -> None:
-    """A ZIP entry is read through, because seeking in one can switch off its checksum."""
-    if not piece["entries"]:
-        stream.seek(piece["start"])
-    while stream.read(min(piece["start"] - stream.tell(), _BLOCK_BYTES)):
-        pass
+def _skip_to_line_after(stream: BinaryIO, position: int) -> None:
+    stream.seek(position)
+    stream.readline()
+
+
+def _read_lines(stream: BinaryIO, remaining: int) -> bytes:
+    """A block of the whole lines that begin within the next ``remaining`` bytes or right after."""
+    return stream.read(min(remaining, _BLOCK_BYTES)) + stream.readline()
+
+
+def _ends_in_quotes(lines: bytes, starts_in_quotes: bool) -> bool:
+    return _CLOSING_QUOTES.findall(b'"' * starts_in_quotes + lines)[-1:] == [b""]
 
 
 def _rest_of_record(stream: BinaryIO, in_quotes: bool, multiline: bool) -> bytes:
-    lines = []
+    """Read from the start of a line to the end of its record."""
+    record = bytearray()
     while line := stream.readline():
-        lines.append(line)
-        in_quotes ^= multiline and line.count(b'"') % 2 == 1
-        if not in_quotes:
+        record += line
+        if not (in_quotes := multiline and _ends_in_quotes(line, in_quotes)):
             break
-    return b"".join(lines)
+        if len(record) > _MAX_RECORD_BYTES:
+            raise ValueError("a quoted field does not end")
+    return bytes(record)
 
 
 def _records(text: bytes, multiline: bool) -> list[bytes]:
@@ -192,17 +205,21 @@ def _records(text: bytes, multiline: bool) -> list[bytes]:
     return text.removesuffix(b"\n").removesuffix(b"\r").replace(b"\r\n", b"\n").split(b"\n")
 
 
-def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column("quotes", pa.array(map(_quotes_in, batch.to_pylist()), "int64"))
-
-
-def _quotes_in(piece: dict) -> int:
-    """No piece follows a file's last one, so that one, and any small file, is not read."""
-    start, stop = piece["start"], piece["stop"]
-    if stop >= piece["size_bytes"]:
-        return 0
-    with member_opener() as open_member, open_member(piece["path"], *piece["entries"]) as stream:
-        stream.seek(start)
-        sizes = (min(_BLOCK_BYTES, stop - at) for at in range(start, stop, _BLOCK_BYTES))
-        return sum(stream.read(size).count(b'"') for size in sizes)
+def _scan_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        opens, stays_open = zip(*map(_end_states, batch.to_pylist()))
+        yield batch.append_column("opens", opens).append_column("stays_open", stays_open)
+
+
+def _end_states(piece: dict) -> list[bool]:
+    """Whether a piece's lines end in quotes, if they start outside and if they start inside."""
+    states = [False, True]
+    # No piece follows a file's last one, so that one, and any small file, is not read.
+    if piece["stop"] < piece["size_bytes"]:
+        with open_file(piece["path"]) as stream:
+            if piece["start"]:
+                _skip_to_line_after(stream, piece["start"])
+            while (left := piece["stop"] - stream.tell()) >= 0 and (text := _read_lines(stream, left)):
+                outcomes = {state: _ends_in_quotes(text, state) for state in set(states)}
+                states = [outcomes[state] for state in states]
+    return states

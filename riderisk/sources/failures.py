@@ -1,21 +1,44 @@
-"""The record of delivered files that could not be loaded."""
+"""The record of delivered files and entries that could not be loaded.
+
+Trip failures have one of these reasons:
+
+* ``unreadable_zip``: an outer or nested ZIP is empty, cut short, no ZIP, or a damaged entry
+* ``damaged_member``: a member cannot be unpacked, or fails its checksum
+* ``empty_member``: a member has no bytes
+* ``duplicate_name``: another delivered member has the same file name and path, and was taken
+
+A collision file gets the first that applies of ``missing_header``, ``field_count`` and ``bad_value``.
+"""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from riderisk import schemas
 from riderisk.functions.wallclock import utc_now
-from riderisk.storage.tables import append_rows
+from riderisk.storage.tables import append_rows, read_or_empty
 
 log = logging.getLogger(__name__)
 
+TRIP_FAILURES = "trip_failures"
+COLLISION_FAILURES = "collision_failures"
+
 _LOGGED = 20
 
 
 def report_failures(failures: DataFrame, warehouse: str, table: str) -> None:
-    """Append all ``source_file, csv_path, error`` rows to a table, and log the first few."""
-    described = failures.select("source_file", "csv_path", "error")
+    """Append all the failures to a table, and log the first few."""
+    described = failures.select("path", "source_file", "entry_path", "reason", "detail")
     if examples := described.take(_LOGGED):
         append_rows(described.withColumn("failed_at", utc_now()), warehouse, table)
-        listing = "".join(f"\n  {file} [{member}]: {error}" for file, member, error in examples)
+        listing = "".join(f"\n  {row.path} [{row.entry_path}]: {row.detail}" for row in examples)
         log.warning("Some files were not loaded; the table %s lists them all:%s", table, listing)
+
+
+def read_failures(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every failure of every load so far. ``entry_path`` is '' for an outer ZIP or a collision file."""
+    trips, collisions = (
+        read_or_empty(spark, warehouse, table, schemas.FAILURES)
+        for table in (TRIP_FAILURES, COLLISION_FAILURES)
+    )
+    return trips.union(collisions)

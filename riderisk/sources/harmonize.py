@@ -34,7 +34,7 @@ def harmonize(records: DataFrame) -> DataFrame:
     """One trip per record, in the master's schema. It is a projection and needs no shuffle.
 
     Every record is read by its own header, and a field that is absent or not of its type becomes
-    null. Records whose path names no month are left out.
+    null. The month of a record whose path names none is 'unknown'.
     """
     text = records.select(
         *RECORD_KEY,
@@ -43,7 +43,7 @@ def harmonize(records: DataFrame) -> DataFrame:
         member_month("csv_path").alias("yyyymm"),
         *[cell.alias(field) for field, cell in cells_under(FIELD_HEADERS).items()],
     )
-    typed = text.where("yyyymm <> ''").withColumns(
+    typed = text.withColumns(
         {
             **{field: parse_time(f"trim({field})") for field in _TIMES},
             **{field: clean_station_id(field) for field in _STATION_IDS},
@@ -53,14 +53,6 @@ def harmonize(records: DataFrame) -> DataFrame:
     return typed.withColumn("duration_seconds", elapsed_seconds("started_at", "ended_at"))
 
 
-def harmonize_once(records: DataFrame) -> DataFrame:
-    """``harmonize`` for records from a loader that may have landed some of them twice.
-
-    Copies of a record give equal trips, and are merged within each task before the shuffle.
-    """
-    return harmonize(records).distinct()
-
-
 def header_drift(records: DataFrame) -> DataFrame:
     """Each header layout's members and records, and the fields it lacks or states twice.
 

@@ -1,9 +1,9 @@
 """Landing trip members in month tables exactly once, with a manifest and a quarantine.
 
-A load has three steps. ``prepare_load`` reads the pending members once without keeping their
-records: it finds the members that cannot be read to the end and the malformed lines, and numbers
-the lines. ``land_records`` then writes the records of the sound members straight to their months,
-with no shuffle and no staging copy. ``record_load`` enters them in the manifest, last.
+A load has three steps. ``prepare_load`` unzips each pending member once, into staged blocks of lines.
+From those it finds the members that could not be read to the end and the malformed lines, and
+numbers the lines. ``land_records`` then writes the records of the sound members to their months,
+with no shuffle. ``record_load`` enters them in the manifest, last.
 
 A run that stops before the last step is simply repeated: what it left behind is found and skipped.
 Only one load may write to a warehouse at a time.
@@ -20,31 +20,32 @@ from riderisk.functions.csv_fields import field_count, split_fields
 from riderisk.functions.origin import month_table_name
 from riderisk.functions.wallclock import utc_now
 from riderisk.operators.joins import lookup_join
-from riderisk.sources.archives import MEMBER_KEY, READ_ERRORS, pending_members
+from riderisk.sources.archives import MEMBER_KEY, pending_members
 from riderisk.sources.csv_pieces import Workload, read_pieces
-from riderisk.sources.failures import report_failures
+from riderisk.sources.failures import TRIP_FAILURES, report_failures
 from riderisk.sources.warehouse import MONTH_PARTITIONS, in_months
 from riderisk.storage.scratch import stage
 from riderisk.storage.tables import Table, append_rows, read_if_present, read_or_empty
 
-_PIECE = [*MEMBER_KEY, *MONTH_PARTITIONS, "table_name", "path", "entries", "start", "stop"]
+_PIECE_KEY = [*MEMBER_KEY, "start"]
+_PIECE = [*_PIECE_KEY, "table_name", "path", "size_bytes"]
 
 
 @dataclass(frozen=True)
 class TripLoad:
-    """Members that have been ``checked``, and the ``pieces`` of those that are sound."""
+    """The ``blocks`` of members that have been ``checked``, and the ``pieces`` of the sound ones."""
 
+    blocks: DataFrame
     checked: Table
     pieces: DataFrame
     rejected: DataFrame
     failures: DataFrame
     table_names: list[str]
-    workload: Workload
 
     def records(self) -> DataFrame:
         """The well-formed records, with each month in as few tasks as its size allows."""
-        by_month = self.workload.spread(self.pieces, "table_name")
-        blocks = read_pieces(by_month, multiline=False)
+        sound = self.pieces.select(*_PIECE_KEY, "lines_before")
+        blocks = lookup_join(self.blocks, sound, _PIECE_KEY, "inner", lookup_bytes=self.checked.bytes)
         # Filtering inside the generator splits each line once; a ``where`` would split it again.
         cells_if_sound = F.filter(
             F.array(split_fields("line")), lambda cells: F.size(cells) == F.size("header_names")
@@ -94,25 +95,30 @@ def month_table_sizes(spark: SparkSession, warehouse: str) -> DataFrame:
 def prepare_load(files: DataFrame, manifest: DataFrame) -> TripLoad:
     """Check the members of ``files`` (``path, source_file``) that the manifest lacks."""
     listed = stage(pending_members(files, manifest), "members").frame
-    members = listed.where("error IS NULL").drop("error")
+    members = listed.where("error IS NULL").drop("reason", "error")
     table_names, total_bytes = members.selectExpr(
         "collect_set(table_name)", "coalesce(sum(size_bytes), 0)"
     ).collect()[0]
 
     workload = Workload.of(files.sparkSession, total_bytes)
-    unchecked = workload.spread(workload.split(members), *MEMBER_KEY)
-    findings = stage(_findings(unchecked), "findings").frame
+    by_month = workload.spread(workload.split(members), "table_name")
+    blocks = stage(read_pieces(by_month, multiline=False), "blocks", large_rows=True).frame
+    findings = stage(_findings(blocks), "findings").frame
     checked = stage(_piece_totals(findings), "pieces")
     pieces = checked.frame.where("error IS NULL").drop("error")
     rejected = (
         findings.where("reason IS NOT NULL")
-        .join(pieces.select(*MEMBER_KEY, "start", "lines_before"), [*MEMBER_KEY, "start"])
+        .join(pieces.select(*_PIECE_KEY, "lines_before"), _PIECE_KEY)
         .withColumn("line_no", F.expr("1 + lines_before + line_in_piece"))
         .select(*MEMBER_KEY, "line_no", "reason", "expected_fields", "found_fields", "line_bytes")
     )
-    outcomes = listed.unionByName(checked.frame.where("start = 0"), allowMissingColumns=True)
-    failures = outcomes.where("error IS NOT NULL")
-    return TripLoad(checked, pieces, rejected, failures, table_names, workload)
+    unlisted = listed.withColumn("entry_path", F.array_join("entries", "/"))
+    unread = checked.frame.where("start = 0").selectExpr(
+        "*", "csv_path AS entry_path", "IF(size_bytes = 0, 'empty_member', 'damaged_member') AS reason"
+    )
+    outcomes = unlisted.unionByName(unread, allowMissingColumns=True)
+    failures = outcomes.where("error IS NOT NULL").withColumnRenamed("error", "detail")
+    return TripLoad(blocks, checked, pieces, rejected, failures, table_names)
 
 
 def land_records(load: TripLoad, warehouse: str) -> None:
@@ -127,7 +133,7 @@ def quarantine_rejected(load: TripLoad, warehouse: str) -> None:
 
 def report_unreadable(load: TripLoad, warehouse: str) -> None:
     """Append the archives and members that could not be read to ``trip_failures``."""
-    report_failures(load.failures, warehouse, "trip_failures")
+    report_failures(load.failures, warehouse, TRIP_FAILURES)
 
 
 def record_load(load: TripLoad, warehouse: str) -> None:
@@ -175,9 +181,9 @@ def _lines(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _findings(pieces: DataFrame) -> DataFrame:
+def _findings(blocks: DataFrame) -> DataFrame:
     """The malformed lines, and the first row of every block, which carries the block's counts."""
-    blocks = read_pieces(pieces, multiline=False, reported=READ_ERRORS).withColumns(
+    blocks = blocks.withColumns(
         {"block_lines": F.size("records"), "expected_fields": field_count("header")}
     )
     is_malformed = "line <> '' AND NOT found_fields <=> expected_fields"

@@ -1,11 +1,15 @@
 """The stored trip masters: one table partitioned by region, and within each region by month."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riderisk import schemas
-from riderisk.functions.origin import month_table_name
+from riderisk.functions.origin import UNKNOWN_MONTH, month_table_name
+from riderisk.settings import ROWS_PER_TASK
+from riderisk.sources.harmonize import harmonize
 from riderisk.sources.warehouse import MONTH_PARTITIONS, in_months
 from riderisk.storage.tables import Table, append_rows, read_or_empty, replace_partitions
 
@@ -20,6 +24,22 @@ def read_master(spark: SparkSession, warehouse: str) -> DataFrame:
     return in_declared_order.fillna("", MONTH_PARTITIONS)
 
 
+def master_trips(records: DataFrame) -> DataFrame:
+    """The harmonized records that belong in the master: those with a month."""
+    return harmonize(records).where(F.col("yyyymm") != UNKNOWN_MONTH)
+
+
+def distinct_master_trips(records: DataFrame) -> DataFrame:
+    """``master_trips`` for records that a retried loader may have landed twice.
+
+    One shuffle both brings copies together and lays the trips out by month for writing. Months are
+    cut into enough buckets for one that has a third of all records.
+    """
+    buckets = math.ceil(records.count() / 3 / ROWS_PER_TASK.get(records.sparkSession)) or 1
+    bucketed = master_trips(records).withColumn("bucket", F.expr(f"pmod(hash(ride_id), {buckets})"))
+    return bucketed.repartition(*MONTH_PARTITIONS, "bucket").distinct().drop("bucket")
+
+
 def gather_months(trips: DataFrame) -> DataFrame:
     """Bring each month's trips together for writing. A large month is split over several tasks."""
     return trips.hint("rebalance", *MONTH_PARTITIONS)

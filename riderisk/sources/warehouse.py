@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riderisk.functions.origin import CITY_REGION, month_table_name
-from riderisk.schemas import TABLES
-from riderisk.storage.tables import read_or_empty, table_path
+from riderisk.operators.versions import latest_versions
+from riderisk.schemas import COLLISION_REVISIONS, TABLES
+from riderisk.storage.tables import read_if_present, read_or_empty, table_path
 
 MONTH_PARTITIONS = ["region", "yyyymm"]
+REVISIONS = "collision_revisions"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,9 +24,26 @@ def read_trips(spark: SparkSession, folder: str, region: str = CITY_REGION) -> D
     return trips.where(trips["region"] == region)
 
 
+def read_revised(spark: SparkSession, folder: str) -> DataFrame:
+    """The crash reports with any merged revisions in place, and ``exported_at`` and ``change``."""
+    original = read_table(spark, folder, "collisions_all").selectExpr(
+        "*", "to_timestamp_ntz(NULL) AS exported_at", "'kept' AS change"
+    )
+    revisions = read_if_present(spark, folder, REVISIONS, COLLISION_REVISIONS)
+    if revisions is None:
+        return original
+    latest = latest_versions(revisions, ["collision_id"], "exported_at")
+    return original.join(revisions, "collision_id", "anti").unionByName(latest)
+
+
+def read_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the current version of all crash reports."""
+    return read_revised(spark, folder).drop("exported_at", "change")
+
+
 def read_crashes(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the crash reports that have a position."""
-    return with_position(read_table(spark, folder, "collisions_all"))
+    """Read the current crash reports that have a position."""
+    return with_position(read_collisions(spark, folder))
 
 
 def read_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:

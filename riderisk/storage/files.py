@@ -1,37 +1,27 @@
-"""Listing and opening delivered files from executors.
+"""Opening delivered files from executors.
 
 Spark's ``binaryFile`` source hides empty files and holds a whole file in one row, which rules out
 archives above 2 GB. So only paths go through Spark, and tasks open the files with random access.
 """
 
+import io
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 from urllib.parse import quote
 
-import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-
-_LISTING = "path string, source_file string, length long, is_folder boolean"
+from pyspark.sql import SparkSession
 
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_READ_AHEAD_BYTES = 256 << 10
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in a folder and below it: ``path, source_file, length``.
 
-    One task lists the top level; its subfolders are then walked in parallel.
-    """
-    filesystem, path = hadoop_path(spark, folder)
-    root = spark.sql("SELECT ? AS path", args=[filesystem.makeQualified(path).toString()])
-    return (
-        root.mapInArrow(_list_top_level, _LISTING)
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(_walk_subfolders, _LISTING)
-        .where("NOT is_folder")
-        .drop("is_folder")
-    )
+class StorageError(Exception):
+    """The store failed, which says nothing about the file. The task should fail and be retried."""
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -51,34 +41,49 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     )
 
 
-def open_file(path: str) -> pa.NativeFile:
-    """Open a file for reading at any position."""
-    filesystem, inner = locate(path)
-    return filesystem.open_input_file(inner)
-
-
-def _list_top_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            yield _listing(folder, recursive=False)
-
-
-def _walk_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch
-        for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
-            yield _listing(folder, recursive=True)
-
-
-def _listing(folder: str, recursive: bool) -> pa.RecordBatch:
-    folder = folder.rstrip("/")
-    filesystem, inner = locate(folder)
-    found = filesystem.get_file_info(fs.FileSelector(inner, recursive=recursive))
-    return pa.record_batch(
-        {
-            "path": pa.array([folder + item.path.removeprefix(inner) for item in found], "string"),
-            "source_file": pa.array([item.base_name for item in found], "string"),
-            "length": pa.array([item.size for item in found], "int64"),
-            "is_folder": pa.array([item.type == fs.FileType.Directory for item in found], "bool"),
-        }
-    )
+def open_file(path: str) -> BinaryIO:
+    """Open a file for reading at any position. Any fault of the store is a ``StorageError``."""
+    return io.BufferedReader(_StoredFile(path), _READ_AHEAD_BYTES)
+
+
+class _StoredFile(io.RawIOBase):
+    """Seeks without asking the store, so that a wild offset in a damaged file is not its fault."""
+
+    def __init__(self, path: str):
+        self._path, self._position = path, 0
+        with self._asking_store():
+            filesystem, inner = locate(path)
+            self._file = filesystem.open_input_file(inner)
+            self._size = self._file.size()
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("the position is before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        with self._asking_store():
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file = None
+        super().close()
+
+    @contextmanager
+    def _asking_store(self) -> Iterator[None]:
+        try:
+            yield
+        except (OSError, ValueError, RuntimeError) as error:
+            raise StorageError(f"{self._path}: {error!r}") from error

@@ -20,6 +20,12 @@ from riderisk.storage.tables import Table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
+
 _scope_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
@@ -41,9 +47,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def stage(frame: DataFrame, label: str) -> ScratchTable:
-    """Compute ``frame`` once, now, into a fresh scratch table."""
-    return _write(frame, new_folder(frame.sparkSession, label))
+def stage(frame: DataFrame, label: str, *, large_rows: bool = False) -> ScratchTable:
+    """Compute ``frame`` once, now, into a fresh scratch table.
+
+    With ``large_rows`` it gets small row groups, so that many tasks can share what one wrote.
+    """
+    options = _SMALL_ROW_GROUPS if large_rows else {}
+    return _write(frame, new_folder(frame.sparkSession, label), **options)
 
 
 def supersede(previous: ScratchTable | None, frame: DataFrame, label: str) -> ScratchTable:
@@ -86,8 +96,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, folder)
 
 
-def _write(frame: DataFrame, own_folder: str) -> ScratchTable:
-    frame.write.parquet(own_folder)
+def _write(frame: DataFrame, own_folder: str, **options: int) -> ScratchTable:
+    frame.write.options(**options).parquet(own_folder)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(own_folder)
     return ScratchTable(stored, own_folder)
 

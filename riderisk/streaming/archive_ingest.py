@@ -2,17 +2,25 @@
 
 The stream carries only the names of new files. Each batch is an ordinary load that also appends its
 trips to the master, so the warehouse ends up as a batch ingestion would have left it.
+
+Spark's file stream passes over empty files and names that start with '.' or '_'. So every trigger,
+even one that brings no name, also lists the inbox for those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riderisk.plans.ingestion import load_trip_files
+from riderisk.sources.archives import trip_files
 from riderisk.sources.trip_master import month_summary, read_master
-from riderisk.storage.scratch import scratch_scope
+from riderisk.storage.listing import list_files
+from riderisk.storage.scratch import scratch_scope, stage
+from riderisk.storage.tables import append_rows, read_or_empty
 from riderisk.streaming.running import read_arrivals, start_stream
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_HIDDEN_SEEN = "hidden_files_seen"
 
 
 def start(
@@ -24,20 +32,36 @@ def start(
 ) -> StreamingQuery:
     """Load the trip files that appear in ``inbox`` or below it.
 
-    As with any Spark file stream, a file must appear whole, for instance by being renamed into
-    place, and is not seen while it is empty or its name starts with '.' or '_'. A file that fails
-    stays out of the manifest, so the next batch ingestion tries it again.
+    A file must appear whole, for instance by being renamed into place from a name with another
+    ending. A file that fails stays out of the manifest, so the next batch ingestion tries it again.
     """
     arrivals = read_arrivals(spark, inbox, _FILE_COLUMNS, "binaryFile", files_per_batch)
-    files = arrivals.selectExpr("path", "substring_index(path, '/', -1) AS source_file")
+    names = arrivals.selectExpr("substring_index(path, '/', -1) AS source_file")
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1).selectExpr("''")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            load_trip_files(batch, warehouse, extend_master=True)
+            _load_arrivals(batch, inbox, warehouse)
 
-    return start_stream(files, handle, warehouse, "archive_ingest", every)
+    return start_stream(names.union(ticks), handle, warehouse, "archive_arrivals", every)
 
 
 def read(spark: SparkSession, warehouse: str) -> DataFrame:
     """The master so far, summarized per region and month."""
     return month_summary(read_master(spark, warehouse))
+
+
+def _load_arrivals(names: DataFrame, inbox: str, warehouse: str) -> None:
+    """Load the announced files and the new hidden ones, along with any others of their names."""
+    spark = names.sparkSession
+    listed = trip_files(list_files(spark, inbox))
+    seen = read_or_empty(spark, warehouse, _HIDDEN_SEEN, "path string, length long")
+    lengths = seen.groupBy("path").agg(F.collect_set("length").alias("seen_lengths"))
+    is_new = "nvl(NOT array_contains(seen_lengths, length), length = 0 OR path RLIKE '/[._]')"
+    hidden = stage(listed.join(lengths, "path", "left").where(is_new), "hidden-files").frame
+    arrived = names.union(hidden.select("source_file"))
+    files = stage(listed.join(arrived, "source_file", "semi"), "arrivals").frame
+    if not files.isEmpty():
+        load_trip_files(files, warehouse, extend_master=True)
+    if not hidden.isEmpty():
+        append_rows(hidden.select("path", "length"), warehouse, _HIDDEN_SEEN)

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riderisk.functions.wallclock import month_start
-from riderisk.operators.joins import lookup_join
 from riderisk.operators.versions import latest_versions
 from riderisk.storage.scratch import scratch_scope, stage
-from riderisk.streaming.live_table import LiveTable
+from riderisk.streaming.live_table import LiveTable, LiveWriter
 from riderisk.streaming.running import start_stream
 
 _MEASURES = ("crash_count", "injuries", "deaths")
@@ -30,10 +29,13 @@ VERSIONS = LiveTable(
 
 def start(updates: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Apply a stream of whole crash records, versioned by ``exported_at``, to ``output_dir``."""
+    versions, totals = LiveWriter(VERSIONS, output_dir), LiveWriter(TOTALS, output_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            apply_batch(batch, output_dir, batch_id)
+            newer, revised = _changes(batch, output_dir, batch_id)
+            versions.write(newer, batch_id)
+            totals.write(revised, batch_id)
 
     return start_stream(updates, handle, output_dir, TOTALS.name, every)
 
@@ -43,8 +45,8 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
     return TOTALS.read(spark, output_dir).where("crash_count > 0")
 
 
-def apply_batch(updates: DataFrame, output_dir: str, batch_id: int) -> None:
-    """Count the versions in ``updates`` that are newer than the counted ones, in their place."""
+def _changes(updates: DataFrame, output_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The versions in ``updates`` that are newer than the counted ones, and the totals they move."""
     spark, earlier = updates.sparkSession, f"batch_id < {batch_id}"
     latest = latest_versions(_shares(updates), VERSIONS.key, "exported_at")
     offered = stage(latest, "versions").frame
@@ -54,9 +56,8 @@ def apply_batch(updates: DataFrame, output_dir: str, batch_id: int) -> None:
     )
     is_newer = "replaced IS NULL OR exported_at > replaced.exported_at"
     newer = stage(compared.where(is_newer), "revisions").frame
-    VERSIONS.write(newer.drop("replaced"), output_dir, batch_id)
     totals = TOTALS.latest(TOTALS.history(spark, output_dir).where(earlier))
-    TOTALS.write(_revised_totals(totals, newer), output_dir, batch_id)
+    return newer.drop("replaced"), _revised_totals(totals, newer)
 
 
 def _shares(updates: DataFrame) -> DataFrame:
@@ -74,10 +75,9 @@ def _shares(updates: DataFrame) -> DataFrame:
 
 def _counted_versions(history: DataFrame, offered: DataFrame) -> DataFrame:
     """Ids grow with time and revisions concern recent crashes, so their range skips most files."""
-    ids = offered.select("collision_id")
-    count, low, high = ids.selectExpr("count(*)", "min(collision_id)", "max(collision_id)").first()
+    low, high = offered.selectExpr("min(collision_id)", "max(collision_id)").first()
     in_range = history.where(F.col("collision_id").between(low, high))
-    return VERSIONS.latest(lookup_join(in_range, ids, ids.columns, "semi", lookup_bytes=16 * count))
+    return VERSIONS.latest(in_range.join(offered, "collision_id", "semi"))
 
 
 def _revised_totals(totals: DataFrame, newer: DataFrame) -> DataFrame:

@@ -5,21 +5,23 @@ a reader takes the latest row of each key. A batch therefore costs only as much
 nothing is ever overwritten. If a batch runs again after a stop, it appends the same rows again,
 which a reader cannot tell from the first ones.
 
-So that reads do not grow with the age of the stream, the batches form generations, one partition
-each. A generation's first batch also copies all other keys into it. Only the last two generations
-are read, and older ones can be expired.
+So that reads do not grow with the age of the stream, the batches form generations, one folder
+each. A generation's first batch also copies all other keys into it. Only the files of the last two
+are listed and read. A running stream deletes the older generations that it began itself; those that
+earlier runs left are never read again, and can be deleted at any time.
 """
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riderisk.operators.versions import latest_versions
-from riderisk.storage.tables import append_rows, read_or_empty
+from riderisk.storage.files import hadoop_path
+from riderisk.storage.tables import empty_frame, table_path
 
-_GENERATION_IN_PATH = re.compile(r"/generation=(\d+)/[^/]+$")
+# One more generation is kept than is read, for readers that are still under way.
+_KEPT_GENERATIONS = 3
 
 
 @dataclass(frozen=True)
@@ -31,23 +33,23 @@ class LiveTable:
     key: Sequence[str]
     generation_batches: int = 50
 
-    def write(self, changes: DataFrame, output_dir: str, batch_id: int) -> None:
-        """Store the new values of the keys that a batch changed; batch -1 holds starting values."""
-        generation, place = divmod(max(batch_id, 0), self.generation_batches)
-        rows = changes.selectExpr("*", f"{batch_id:d}L AS batch_id")
-        if generation and not place:
-            earlier = self.history(changes.sparkSession, output_dir).where(f"batch_id < {batch_id}")
-            rows = rows.unionByName(latest_versions(earlier, self.key, "batch_id"))
-        stamped = rows.selectExpr("*", f"{generation} AS generation")
-        append_rows(stamped, output_dir, self.name, ["generation"])
+    def folder(self, output_dir: str, generation: int) -> str:
+        """Where a generation's files lie."""
+        return f"{table_path(output_dir, self.name)}/generation={generation}"
+
+    def generations(self, spark: SparkSession, output_dir: str) -> list[int]:
+        """The stored generations, oldest first."""
+        filesystem, root = hadoop_path(spark, table_path(output_dir, self.name))
+        children = filesystem.listStatus(root) if filesystem.exists(root) else []
+        names = [child.getPath().getName().partition("=") for child in children]
+        return sorted(int(number) for label, _, number in names if label == "generation")
 
     def history(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The recent values of every key, each with its ``batch_id``."""
-        schema = f"{self.schema}, batch_id bigint, generation int"
-        stored = read_or_empty(spark, output_dir, self.name, schema)
-        generations = [int(_GENERATION_IN_PATH.search(path)[1]) for path in stored.inputFiles()]
+        schema = f"{self.schema}, batch_id bigint"
         # A stop may have cut the newest generation's first batch short; the one before is whole.
-        return stored.where(f"generation >= {max(generations, default=0) - 1}").drop("generation")
+        recent = [self.folder(output_dir, each) for each in self.generations(spark, output_dir)[-2:]]
+        return spark.read.schema(schema).parquet(*recent) if recent else empty_frame(spark, schema)
 
     def latest(self, history: DataFrame) -> DataFrame:
         """The last value of each key in some part of the ``history``."""
@@ -56,3 +58,27 @@ class LiveTable:
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The current result."""
         return self.latest(self.history(spark, output_dir))
+
+
+@dataclass
+class LiveWriter:
+    """Writes a live table for one run of a stream."""
+
+    table: LiveTable
+    output_dir: str
+    _begun: list[int] = field(default_factory=list)
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the new values of the keys that a batch changed; batch -1 holds starting values."""
+        spark, table = changes.sparkSession, self.table
+        generation, place = divmod(max(batch_id, 0), table.generation_batches)
+        rows = changes.selectExpr("*", f"{batch_id:d}L AS batch_id")
+        if generation and not place:
+            earlier = table.history(spark, self.output_dir).where(f"batch_id < {batch_id}")
+            rows = rows.unionByName(latest_versions(earlier, table.key, "batch_id"))
+        if generation not in table.generations(spark, self.output_dir):
+            self._begun.append(generation)
+        rows.write.parquet(table.folder(self.output_dir, generation), mode="append")
+        while len(self._begun) > _KEPT_GENERATIONS:
+            filesystem, path = hadoop_path(spark, table.folder(self.output_dir, self._begun.pop(0)))
+            filesystem.delete(path, True)

@@ -1,13 +1,13 @@
 """Reading arriving files as a stream, and starting a stream so that it can be resumed."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riderisk.streaming.live_table import LiveTable
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from riderisk.settings import STATE_PARTITIONS
+from riderisk.streaming.live_table import LiveTable, LiveWriter
 
 
 def read_arrivals(
@@ -50,23 +50,25 @@ def start_stream(
 
 
 def keep_current(
-    table: LiveTable, totals: DataFrame, output_dir: str, every: str | None, cores_per_store: int
+    table: LiveTable, totals: DataFrame, output_dir: str, every: str | None
 ) -> StreamingQuery:
     """Write the rows of a streaming aggregate to a live table as they change.
 
-    A stream keeps a state store for each shuffle partition that it first started with, and commits
-    all of them in every batch. A session tuned for scanning trips has far too many for these small
-    states, so the stream is started with one for every ``cores_per_store`` cores.
+    A stream keeps a state store for each shuffle partition, and commits all of them in every batch.
+    A session tuned for scanning trips has far too many for these small states. So the stream runs
+    in a copy of the caller's session that has ``spark.riderisk.statePartitions``.
     """
-
-    def write(changes: DataFrame, batch_id: int) -> None:
-        table.write(changes, output_dir, batch_id)
-
     spark = totals.sparkSession
-    stores = max(1, spark.sparkContext.defaultParallelism // cores_per_store)
-    session_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, str(stores))
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS.get(spark))
+
+    view = f"{table.name}_{uuid.uuid4().hex}"
+    totals.createGlobalTempView(view)
     try:
-        return start_stream(totals, write, output_dir, table.name, every)
+        moved = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return start_stream(moved, LiveWriter(table, output_dir).write, output_dir, table.name, every)
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, session_partitions)
+        spark.catalog.dropGlobalTempView(view)

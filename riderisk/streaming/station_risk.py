@@ -7,7 +7,7 @@ from riderisk.analyses.stations import CATCHMENT_DEGREES, station_stats
 from riderisk.functions.risk import casualty_totals, liability, risk_index
 from riderisk.operators.spatial import points_near
 from riderisk.storage.tables import reuse_or_create_table
-from riderisk.streaming.live_table import LiveTable
+from riderisk.streaming.live_table import LiveTable, LiveWriter
 from riderisk.streaming.running import keep_current
 
 RISK = LiveTable(
@@ -37,8 +37,8 @@ def start(
         unharmed = stations.frame.selectExpr(
             "name", "trip_count", "0L AS crash_count", "0L AS injuries", "0L AS deaths"
         )
-        RISK.write(_scored(unharmed), output_dir, batch_id=-1)
-    return keep_current(RISK, _scored(totals), output_dir, every, cores_per_store=4)
+        LiveWriter(RISK, output_dir).write(_scored(unharmed), batch_id=-1)
+    return keep_current(RISK, _scored(totals), output_dir, every)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import io
 import math
 import re
 import zipfile
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Iterator
 from datetime import date, datetime
@@ -111,24 +112,36 @@ def least_kmeans_cost(points: np.ndarray, k: int, starts: int = 300) -> float:
     return least
 
 
+def contents(source_file: str, content: bytes) -> Iterator[tuple[str, str, bytes | None]]:
+    """``(path, own name, text)`` of each member, and of each unreadable ZIP. Damage gives None."""
+
+    def unpack(archive_bytes: bytes | None, path: str, own_name: str) -> Iterator[tuple]:
+        if not zipfile.is_zipfile(io.BytesIO(archive_bytes or b"")):
+            yield path.removesuffix("/"), own_name, None
+            return
+        archive = zipfile.ZipFile(io.BytesIO(archive_bytes))
+        for name in archive.namelist():
+            if re.search(r"__MACOSX|/\._|\.DS_Store", name):
+                continue
+            try:
+                data = archive.read(name)
+            except (zipfile.BadZipFile, zlib.error, EOFError):
+                data = None
+            if name.lower().endswith(".zip"):
+                yield from unpack(data, f"{path}{name}/", name)
+            if name.lower().endswith(".csv"):
+                yield path + name, name, data
+
+    found = {".zip": unpack(content, "", source_file), ".csv": [(source_file, source_file, content)]}
+    return iter(found.get(source_file[-4:], []))
+
+
 def members(source_file: str, content: bytes) -> Iterator[tuple[str, str, bytes]]:
-    """``(csv_path, table_name, text)`` of each member of a delivered file."""
-
-    def unpack(archive_bytes: bytes, prefix: str) -> Iterator[tuple[str, str, bytes]]:
-        if zipfile.is_zipfile(io.BytesIO(archive_bytes)):
-            archive = zipfile.ZipFile(io.BytesIO(archive_bytes))
-            for name in archive.namelist():
-                if re.search(r"__MACOSX|/\._|\.DS_Store", name):
-                    continue
-                if name.lower().endswith(".zip"):
-                    yield from unpack(archive.read(name), f"{prefix}{name}/")
-                if name.lower().endswith(".csv"):
-                    yield prefix + name, name, archive.read(name)
-
-    found = {".zip": unpack(content, ""), ".csv": [(source_file, source_file, content)]}
-    for csv_path, own_path, text in found.get(source_file[-4:], []):
+    """``(csv_path, table_name, text)`` of each undamaged member of a delivered file."""
+    for csv_path, own_path, text in contents(source_file, content):
         month = (re.findall(r"20\d{4}", own_path) or ["unknown"])[0]
-        yield csv_path, f"{'JC' if source_file[:2] == 'JC' else 'NYC'}_{month}", text
+        if text is not None:
+            yield csv_path, f"{'JC' if source_file[:2] == 'JC' else 'NYC'}_{month}", text
 
 
 def fields(line: str) -> list[str | None]:
@@ -170,3 +183,13 @@ def read_strictly(text: str) -> list[tuple]:
         return [tuple(to(cell) if cell else None for to, cell in zip(types, row)) for row in cells]
     except (KeyError, ValueError):
         return []
+
+
+def refusal(text: str) -> str | None:
+    """Why a collision export page is refused, if it is."""
+    header, *lines = list(csv.reader(io.StringIO(text, newline=""))) or [[]]
+    if not set(header) >= set(COLUMN_HEADERS.values()):
+        return "missing_header"
+    if any(len(line) != len(header) for line in lines):
+        return "field_count"
+    return "bad_value" if lines and not read_strictly(text) else None

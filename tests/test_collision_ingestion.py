@@ -16,13 +16,13 @@ from tests.support import assert_rows, files_under, frame, make_crashes, rows_of
 
 def test_each_file_is_read_by_its_own_header_and_refused_whole(spark, tmp_path):
     other_forms = {"CRASH DATE": "2021-09-21", "CRASH TIME": "09:35:00"}
-    # Made up for the test: one fault in each of these files.
+    # Made up for the test: faults in each of these files.
     faulty = {
         "resent/a.csv": b"",
         "no-id.csv": collision_csv([], headers=list(CRASH)[:-1]),
         "bad-date.csv": collision_csv([{}, {"CRASH DATE": "02/30/2021"}]),
         "bad-count.csv": collision_csv([{}, {"NUMBER OF CYCLIST KILLED": "1.0", "LATITUDE": ""}]),
-        "short.csv": collision_csv([{}]) + b"09/21/2021,9:35\n",
+        "short.csv": collision_csv([{"LATITUDE": "north"}]) + b"09/21/2021,9:35\n",
         "not-utf8.csv": collision_csv([{}]).replace(b"ELM", b"\xff"),
     }
     sound = {
@@ -37,14 +37,14 @@ def test_each_file_is_read_by_its_own_header_and_refused_whole(spark, tmp_path):
     assert_rows(tables.clean.frame, [crash, crash])
     assert rows_of(tables.raw.frame, "source_file") == [("a.csv",), ("a.csv",), ("b.csv",)]
     reported = read_table(spark, str(tmp_path), "collision_failures")
-    assert dict(rows_of(reported, "source_file", "error")) == {
-        "a.csv": "EOFError: the file is empty",
-        "no-id.csv": "no column COLLISION_ID",
-        "bad-date.csv": "bad CRASH DATE: 02/30/2021",
-        "bad-count.csv": "bad NUMBER OF CYCLIST KILLED: 1.0",
-        "short.csv": "a record has 2 of 13 fields",
-        "not-utf8.csv": "a record is not UTF-8",
-    }
+    assert rows_of(reported, "source_file", "reason", "detail") == [
+        ("a.csv", "missing_header", "EOFError: the file is empty"),
+        ("bad-count.csv", "bad_value", "bad NUMBER OF CYCLIST KILLED: 1.0"),
+        ("bad-date.csv", "bad_value", "bad CRASH DATE: 02/30/2021"),
+        ("no-id.csv", "missing_header", "no column COLLISION_ID"),
+        ("not-utf8.csv", "bad_value", "a record is not UTF-8"),
+        ("short.csv", "field_count", "a record has 2 of 13 fields"),
+    ]
 
 
 def test_a_file_that_cannot_be_opened_fails_the_load_and_keeps_the_old_tables(spark, tmp_path):
@@ -64,6 +64,16 @@ def test_a_large_export_is_split_despite_line_breaks_in_fields(spark, tmp_path,
     assert rows_of(tables.clean.frame, "collision_id", "on_street") == list(streets.items())
 
 
+@pytest.mark.parametrize("task_bytes", [BYTES_PER_TASK.default, 300_000])
+def test_an_inch_mark_does_not_get_a_large_file_refused(spark, tmp_path, set_limit, task_bytes):
+    set_limit(BYTES_PER_TASK, task_bytes)
+    changes = [{"VEHICLE TYPE CODE 1": "26_ BIKE"}, *({"COLLISION_ID": n} for n in range(20_000))]
+    export = collision_csv(changes).replace(b"26_", b'26"')
+    tables = ingest_collisions(spark, deliver(tmp_path / "in", {"all.csv": export}), str(tmp_path))
+    assert tables.clean.rows == len(changes)
+    assert_rows(tables.clean.frame, brute_force.read_strictly(export.decode()))
+
+
 def test_the_sample_export_loads_record_for_record(spark, tmp_path, data_dir):
     pages = dict(sql_rows("SELECT file_name, csv_text FROM collision_files", data_dir))
     source = deliver(tmp_path / "in", {name: text.encode() for name, text in pages.items()})
@@ -82,17 +92,19 @@ def test_updates_insert_replace_and_remove_in_any_order_and_only_once(spark, tmp
         collision_store.merge_updates(make_crashes(spark, rows, schemas.COLLISION_UPDATES), path)
         return rows_of(collision_store.read_store(spark, path), "collision_id", "borough", "change")
 
-    path, far, farther = str(tmp_path), *(n * collision_store.IDS_PER_RANGE for n in (1, 2))
+    path, far, farther = str(tmp_path), 1 << 22, 1 << 40
     first = [{"collision_id": number, "borough": "first"} for number in (1, 1, 2, far, farther)]
     unplaced = {"collision_id": 3, "latitude": None}
     collision_store.create_store(make_crashes(spark, [*first, unplaced]), path)
-    untouched_files = files_under(tmp_path / "collision_store.parquet/id_range=2")
+    first_files = files_under(tmp_path)
 
     versions = [(2, 9, {}), (2, 9, {}), (2, 5, {"borough": "stale"}), (3, 5, {"borough": "placed"})]
     versions += [(far, 5, {"longitude": None}), (-4, 5, {"latitude": None})]
     expected = [(1, "first", "kept"), (2, None, "updated"), (3, "placed", "inserted")]
     expected += [(farther, "first", "kept")]
     assert merge(*versions) == expected
+    merged_files = files_under(tmp_path)
     assert merge(*versions) == expected
     assert merge((far, 1, {"borough": "before removal"}), (2, 1, {"borough": "stale"})) == expected
-    assert files_under(tmp_path / "collision_store.parquet/id_range=2") == untouched_files
+    assert first_files < merged_files <= files_under(tmp_path)
+    assert sql_rows("SELECT count(*) FROM collision_revisions", tmp_path) == [(4,)]

@@ -1,7 +1,8 @@
-"""The graph algorithms give the same answers in one block as in many."""
+"""The graph algorithms give the same answers whether their joins broadcast or shuffle."""
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -10,12 +11,13 @@ from riderisk.operators.graph.pagerank import pagerank
 from riderisk.operators.graph.paths import least_costs
 from riderisk.operators.graph.routing import edge_loads, path_costs
 from riderisk.operators.graph.structure import build_graph
-from riderisk.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from riderisk.settings import BROADCAST_BYTES
+from riderisk.storage.scratch import CHECKPOINT_SETTING
 from riderisk.storage.tables import Table
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of
 
-one_block_or_many = pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK.default, 50])
+either_join = pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, -1])
 
 
 def random_links(nodes: range, count: int, seed: int) -> list[tuple[int, int]]:
@@ -35,37 +37,46 @@ def groups_of(labelled) -> set[frozenset]:
     return set(map(frozenset, groups.values()))
 
 
-@one_block_or_many
-def test_connected_components(spark, set_limit, rows_per_task):
-    set_limit(ROWS_PER_TASK, rows_per_task)
+@either_join
+def test_connected_components(spark, set_limit, broadcast_bytes):
+    set_limit(BROADCAST_BYTES, broadcast_bytes)
     hub = [(500, spoke) for spoke in range(501, 560)]
     links = chain(range(100, 190)) + random_links(range(60), 40, 1) + hub + [(999, 999)] * 2
     found = connected_components(build_graph(frame(spark, "source int, target int", links)))
     assert groups_of(found) == brute_force.linked_groups(links)
 
 
-@one_block_or_many
-def test_strong_components(spark, set_limit, rows_per_task):
-    set_limit(ROWS_PER_TASK, rows_per_task)
+@either_join
+def test_strong_components(spark, set_limit, broadcast_bytes):
+    set_limit(BROADCAST_BYTES, broadcast_bytes)
     two_towns = random_links(range(12), 55, 1) + random_links(range(20, 30), 30, 2) + [(3, 25)]
     depots = [(40, 0), (29, 41), (41, 42), (42, 41), (43, 43)]
     ring = [*chain(range(100, 140)), (139, 100), (139, 140)]
-    links = [(*link, "big") for link in two_towns + depots] + [(*link, "small") for link in ring]
-    graph = build_graph(frame(spark, "source int, target int, part string", links))
-    expected = brute_force.mutual_groups(link[:2] for link in links)
-    assert groups_of(strong_components(graph)) == expected
+    links = two_towns + depots + ring
+    graph = build_graph(frame(spark, "source int, target int", links))
+    assert groups_of(strong_components(graph)) == brute_force.mutual_groups(links)
+
 
+def test_a_graph_is_spread_over_tasks_and_passed_steps_are_deleted(spark):
+    links = [(*link, 1) for link in random_links(range(200), 900, 5)]
+    graph = build_graph(frame(spark, "source int, target int, cost long", links))
+    assert len(graph.edges.frame.inputFiles()) == spark.sparkContext.defaultParallelism
+    scratch = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(scratch.iterdir())
+    connected_components(graph)
+    least_costs(graph.edges.frame, frame(spark, "search long, node long, cost long", [(0, 0, 0)]))
+    assert len(set(scratch.iterdir()) - before) == 2
 
-@one_block_or_many
-def test_least_costs_prefer_fewer_hops_among_equal_costs(spark, set_limit, rows_per_task):
-    set_limit(ROWS_PER_TASK, rows_per_task)
+
+@either_join
+def test_least_costs_prefer_fewer_hops_among_equal_costs(spark, set_limit, broadcast_bytes):
+    set_limit(BROADCAST_BYTES, broadcast_bytes)
     price = random.Random(4).randrange
     edges = [(*link, price(3)) for link in random_links(range(30), 110, 3)]
     origins = [0, 7, 777]
     found = least_costs(
-        Table(frame(spark, "src long, dst long, cost long", edges)),
+        frame(spark, "src long, dst long, cost long", edges),
         frame(spark, "search long, node long, cost long", [(node, node, 0) for node in origins]),
-        searches=len(origins),
     )
     expected = [
         (origin, node, *best)
@@ -75,7 +86,7 @@ def test_least_costs_prefer_fewer_hops_among_equal_costs(spark, set_limit, rows_
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, -1])
+@either_join
 def test_routing_on_a_grid_full_of_ties(spark, set_limit, broadcast_bytes):
     set_limit(BROADCAST_BYTES, broadcast_bytes)
     chance = random.Random(6)
@@ -95,11 +106,11 @@ def test_routing_on_a_grid_full_of_ties(spark, set_limit, broadcast_bytes):
 
 
 @pytest.mark.parametrize(
-    ("rows_per_task", "damping", "tolerance"),
-    [(ROWS_PER_TASK.default, 0.85, 1e-12), (30, 0.2, 1e-5)],
+    ("broadcast_bytes", "damping", "tolerance"),
+    [(BROADCAST_BYTES.default, 0.85, 1e-12), (-1, 0.2, 1e-5)],
 )
-def test_pagerank_with_dead_ends_and_islands(spark, set_limit, rows_per_task, damping, tolerance):
-    set_limit(ROWS_PER_TASK, rows_per_task)
+def test_pagerank_with_dead_ends_and_islands(spark, set_limit, broadcast_bytes, damping, tolerance):
+    set_limit(BROADCAST_BYTES, broadcast_bytes)
     weights = Counter(random_links(range(15), 80, 8) + [(3, 20), (30, 31), (31, 30), (40, 40)])
     links = [(*ends, weight) for ends, weight in weights.items()]
     graph = build_graph(frame(spark, "source int, target int, weight long", links))

@@ -6,8 +6,9 @@ import pytest
 
 from riderisk.analyses import routes, stations
 from riderisk.catalog import named_queries
-from riderisk.settings import BROADCAST_BYTES
-from riderisk.sources.warehouse import read_crashes, read_trips
+from riderisk.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from riderisk.sources.trip_master import distinct_master_trips
+from riderisk.sources.warehouse import read_crashes, read_table, read_trips
 
 
 @pytest.fixture
@@ -40,7 +41,9 @@ def test_stations_over_the_limit_are_not_broadcast(spark, data_dir, plan_of, set
     assert not shuffle_keys(plan_of(query.run(spark, data_dir)))
     set_limit(BROADCAST_BYTES, 1000)
     plan = plan_of(query.run(spark, data_dir))
-    assert "Broadcast" not in plan and "_salt" in plan
+    assert "Broadcast" not in plan and "_salt" not in plan
+    set_limit(ROWS_PER_TASK, 1000)
+    assert "_salt" in plan_of(query.run(spark, data_dir))
 
 
 def test_a_scan_reads_only_the_columns_and_region_it_needs(spark, data_dir, plan_of):
@@ -54,6 +57,11 @@ def test_harmonizing_needs_neither_a_shuffle_nor_python(spark, data_dir, plan_of
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_consolidating_shuffles_the_trips_once(spark, data_dir, plan_of):
+    plan = plan_of(distinct_master_trips(read_table(spark, data_dir, "trips_raw")))
+    assert plan.count("Exchange") == 1 and shuffle_keys(plan) == {"region"}
+
+
 def test_harmonizing_generates_no_method_too_long_to_compile(spark, data_dir, plan_of):
     code = plan_of(named_queries()["harmonize_trips"].run(spark, data_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -109,16 +109,18 @@ def test_nearest_place_anywhere_on_the_globe(spark, set_limit, broadcast_bytes):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_lookup_join_equals_a_plain_join(spark, how):
+def test_a_salted_lookup_join_equals_a_plain_join(spark, set_limit, how):
+    set_limit(ROWS_PER_TASK, 10)
     facts = spark.range(0, 60, numPartitions=6).selectExpr("IF(id < 40, 1, nullif(id, 59)) AS key")
     lookup = frame(spark, "key long, label string", [(1, "hot"), (45, "cold"), (None, "null")])
     salted = lookup_join(facts, lookup, ["key"], how, lookup_bytes=1 << 40)
     assert_rows(salted, facts.join(lookup, "key", how).collect())
 
 
-def test_a_salted_lookup_join_spreads_a_hot_key(spark, set_conf):
+def test_a_salted_lookup_join_spreads_a_hot_key(spark, set_conf, set_limit):
+    set_limit(ROWS_PER_TASK, 50)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    facts = spark.range(0, 3200, numPartitions=32).selectExpr("least(id, 0) AS key")
+    facts = spark.range(0, 3200, numPartitions=1).selectExpr("id", "least(id, 0) AS key")
     joined = lookup_join(facts, spark.range(2).toDF("key"), ["key"], "left", lookup_bytes=1 << 40)
     largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest <= 3200 / 3

@@ -4,8 +4,12 @@ import os
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
+
 from riderisk import cli, schemas
-from riderisk.plans.ingestion import rebuild_masters
+from riderisk.plans.ingestion import ingest_trips, rebuild_masters
+from riderisk.settings import STATE_PARTITIONS
+from riderisk.sources.failures import read_failures
 from riderisk.sources.trip_landing import read_landed, read_manifest
 from riderisk.sources.trip_master import read_master
 from riderisk.storage.tables import replace_table
@@ -16,7 +20,7 @@ from riderisk.streaming import (
     station_demand,
     station_risk,
 )
-from riderisk.streaming.live_table import LiveTable
+from riderisk.streaming.live_table import LiveTable, LiveWriter
 from riderisk.streaming.running import read_arrivals
 from tests.deliveries import deliver, trip_csv, zipped
 from tests.support import NOON, assert_rows, frame, make_crashes, make_trips, rows_of
@@ -35,11 +39,20 @@ def test_a_live_table_carries_quiet_keys_into_each_generation(spark, tmp_path):
     table = LiveTable("counts", "name string, n long", ["name"], generation_batches=2)
     batches = {0: [(None, 1), ("busy", 0)], 1: [("busy", 1)], 2: [], 3: [], 4: [("busy", None)]}
     for batch_id in [*batches, 4]:
-        table.write(frame(spark, table.schema, batches[batch_id]), str(tmp_path), batch_id)
+        LiveWriter(table, str(tmp_path)).write(frame(spark, table.schema, batches[batch_id]), batch_id)
     assert_rows(table.read(spark, str(tmp_path)), [(None, 1), ("busy", None)])
     assert ("busy", 0, 0) not in rows_of(table.history(spark, str(tmp_path)))
 
 
+def test_a_running_writer_keeps_only_its_last_generations(spark, tmp_path):
+    table = LiveTable("counts", "name string, n long", ["name"], generation_batches=1)
+    writer = LiveWriter(table, str(tmp_path))
+    for batch_id in range(7):
+        writer.write(frame(spark, table.schema, [(str(batch_id), batch_id)]), batch_id)
+    assert table.generations(spark, str(tmp_path)) == [4, 5, 6]
+    assert_rows(table.read(spark, str(tmp_path)), [(str(n), n) for n in range(7)])
+
+
 def test_station_demand(spark, tmp_path):
     inbox, output = str(tmp_path / "inbox"), tmp_path / "output"
 
@@ -57,8 +70,12 @@ def test_station_demand(spark, tmp_path):
     )
 
 
-def test_a_running_stream_updates_its_table_after_each_batch(spark, tmp_path, set_conf):
+def test_a_running_stream_updates_its_table_after_each_batch(
+    spark, tmp_path, set_conf, set_limit, monkeypatch
+):
     set_conf("spark.sql.shuffle.partitions", "999")
+    set_limit(STATE_PARTITIONS, 3)
+    monkeypatch.setattr(spark.conf, "set", lambda *_: pytest.fail("The session was changed."))
     inbox, output = deliver(tmp_path / "inbox", {}), str(tmp_path / "output")
     stream = station_demand.start(read_arrivals(spark, inbox, schemas.TRIPS), output, "0 seconds")
     try:
@@ -69,7 +86,7 @@ def test_a_running_stream_updates_its_table_after_each_batch(spark, tmp_path, se
     finally:
         stream.stop()
     state_stores = list(Path(output).glob("_checkpoints/*/state/0/[0-9]*"))
-    assert len(state_stores) == spark.sparkContext.defaultParallelism
+    assert len(state_stores) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "999"
 
 
@@ -162,3 +179,15 @@ def test_archives_reach_the_master_once_despite_a_stop_before_the_manifest(
     streamed = rows_of(read_master(spark, str(warehouse)))
     rebuild_masters(spark, str(warehouse))
     assert rows_of(read_master(spark, str(warehouse))) == streamed
+
+
+def test_hidden_and_empty_files_end_up_as_in_a_batch_load(spark, tmp_path):
+    inbox, streamed, loaded = tmp_path / "inbox", str(tmp_path / "a"), str(tmp_path / "b")
+    unseen_by_spark = {"_202101.csv": trip_csv(1), ".202102.csv": trip_csv(2), "empty.zip": b""}
+    for files in ({"202103.csv": trip_csv(3)}, unseen_by_spark, {}):
+        archive_ingest.start(spark, deliver(inbox, files), streamed).awaitTermination()
+    ingest_trips(spark, str(inbox), loaded)
+    rebuild_masters(spark, loaded)
+    for read in (read_manifest, read_master, read_failures):
+        ours, theirs = (read(spark, at).drop("ingested_at", "failed_at") for at in (streamed, loaded))
+        assert rows_of(ours) == rows_of(theirs) != []

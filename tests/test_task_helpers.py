@@ -3,27 +3,25 @@
 import csv
 import io
 import math
-import zipfile
-from collections import defaultdict
+from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riderisk.operators.box_counts import _TASK_KEYS, _count_shard
-from riderisk.operators.graph.components import _connect_block, _finish_part
-from riderisk.operators.graph.paths import _relax_block
-from riderisk.sources.csv_pieces import _read_piece
+from riderisk.operators.graph.routing import _UNREACHED, _Network
+from riderisk.sources import csv_pieces
+from riderisk.storage import listing
 from tests import brute_force
-from tests.deliveries import trip_csv, zipped
+from tests.deliveries import deliver
 
 repeatable = settings(max_examples=200, derandomize=True, database=None, deadline=None)
 
 nodes = st.integers(-3, 8)
 degrees = st.integers(-4, 12).map(float)
 weights = st.integers(1, 9)
-links = st.lists(st.tuples(nodes, nodes), min_size=1, max_size=20)
 
 
 def table(rows: list[tuple], **types: str) -> pa.Table:
@@ -31,11 +29,16 @@ def table(rows: list[tuple], **types: str) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(types, row)) for row in rows], schema)
 
 
-def groups_of(labels: pa.Table) -> set[frozenset]:
-    groups = defaultdict(set)
-    for row in labels.to_pylist():
-        groups[row["component"]].add(row["node"])
-    return set(map(frozenset, groups.values()))
+def records_in_pieces(text: bytes, pieces: int, block_bytes: int) -> list[list[str]]:
+    """The fields of the records after the header, read piece by piece as tasks would."""
+    length, records, in_quotes = math.ceil(len(text) / pieces), [], False
+    with patch.multiple(csv_pieces, _BLOCK_BYTES=block_bytes, open_file=lambda _: io.BytesIO(text)):
+        for start in range(0, length * pieces, length):
+            piece = {"path": "", "start": start, "stop": start + length, "size_bytes": len(text)}
+            blocks = csv_pieces._read_piece(io.BytesIO(text), {**piece, "in_quotes": in_quotes}, True)
+            records += [record.decode() for block in blocks for record in block["records"] if record]
+            in_quotes = csv_pieces._end_states(piece)[in_quotes]
+    return [next(csv.reader([record])) for record in records]
 
 
 @repeatable
@@ -52,59 +55,39 @@ def test_a_shard_counts_the_weight_in_each_box(sites, boxes):
 
 
 @repeatable
-@given(links)
-def test_a_block_connects_its_nodes_under_their_lowest_priority(ends):
-    columns = dict.fromkeys(["src", "dst", "src_priority", "dst_priority"], "int64")
-    labels = _connect_block(table([(a, b, -a, -b) for a, b in ends], **columns))
-    assert groups_of(labels) == brute_force.linked_groups(ends)
-    assert set(labels["component"].to_pylist()) == set(map(max, groups_of(labels)))
+@given(st.lists(st.tuples(nodes, nodes, st.integers(0, 3)), max_size=40), st.sets(nodes, min_size=1))
+def test_a_network_finds_the_cheapest_paths(edges, origins):
+    starts = np.array(list(origins))
+    network = _Network.of(table(edges, src="int64", dst="int64", cost="int64"), starts)
+    for origin, costs in zip(origins, network.costs_from(network.nodes.searchsorted(starts))):
+        expected = brute_force.cheapest_paths(brute_force.by_tail(edges), origin)
+        found = {node: cost for node, cost in zip(network.nodes, costs) if cost < _UNREACHED}
+        assert found == {node: cost for node, (cost, _) in expected.items()}
 
 
 @repeatable
-@given(links)
-def test_a_part_splits_into_its_strong_components(ends):
-    labels = _finish_part(table(ends, src="int64", dst="int64"))
-    assert groups_of(labels) == brute_force.mutual_groups(ends)
+@given(st.lists(st.tuples(*[st.text('a,"\r\n', max_size=5)] * 2), min_size=1), st.integers(1, 12))
+def test_pieces_of_any_size_hand_back_each_written_record_once(rows, pieces):
+    written = io.StringIO()
+    csv.writer(written).writerows(rows)
+    assert list(map(tuple, records_in_pieces(written.getvalue().encode(), pieces, 7))) == rows[1:]
 
 
-def test_a_very_long_cycle_needs_no_recursion():
-    ring = [(node, (node + 1) % 50_000) for node in range(50_000)]
-    assert len(groups_of(_finish_part(table(ring, src="int64", dst="int64")))) == 1
+@settings(repeatable, max_examples=1000)
+@given(st.text('a,"\n', min_size=1, max_size=60), st.integers(1, 12), st.integers(1, 9))
+def test_stray_quotes_are_read_as_the_csv_module_reads_them(text, pieces, block_bytes):
+    _, *expected = csv.reader(io.StringIO(text, newline=""))
+    assert records_in_pieces(text.encode(), pieces, block_bytes) == list(filter(None, expected))
 
 
-@repeatable
-@given(st.lists(st.tuples(nodes, nodes, st.integers(0, 3)), max_size=40), st.sets(nodes))
-def test_a_block_finds_the_cheapest_and_then_shortest_paths(edges, origins):
-    columns = dict.fromkeys(["search", "node", "cost", "hops"], "int64")
-    starts = table([(origin, origin, 0, 0) for origin in origins], **columns)
-    found = _relax_block(starts, table(edges, src="int64", dst="int64", cost="int64"))
-    assert {tuple(row.values()) for row in found.to_pylist()} == {
-        (origin, node, *best)
-        for origin in origins
-        for node, best in brute_force.cheapest_paths(brute_force.by_tail(edges), origin).items()
-    }
+def test_an_inch_mark_does_not_make_a_task_hold_the_rest_of_the_file():
+    text = b'a,b\n1,26" BIKE\n' + b"2,SEDAN\n" * 500_000
+    blocks = csv_pieces._read_piece(io.BytesIO(text), {"start": 0, "stop": len(text)}, True)
+    assert max(block["bytes"] for block in blocks) < csv_pieces._BLOCK_BYTES + 100
 
 
-@repeatable
-@given(st.lists(st.tuples(*[st.text('a,"\r\n', max_size=5)] * 2), min_size=1), st.integers(1, 12))
-def test_pieces_of_any_size_hand_back_each_written_record_once(rows, pieces):
-    written = io.StringIO()
-    csv.writer(written).writerows(rows)
-    text, records = written.getvalue().encode(), []
-    length = math.ceil(len(text) / pieces)
-    for start in range(0, length * pieces, length):
-        in_quotes = text[:start].count(b'"') % 2 == 1
-        piece = {"entries": [], "start": start, "stop": start + length, "in_quotes": in_quotes}
-        for block in _read_piece(io.BytesIO(text), piece, multiline=True):
-            records += [record.decode() for record in block["records"] if record]
-    assert [tuple(fields) for fields in csv.reader(records)] == rows[1:]
-
-
-def test_the_last_piece_of_an_uncompressed_entry_still_verifies_its_checksum():
-    text = trip_csv(1, "first") + trip_csv(5000)
-    # Made up for the test: an archive damaged near its start.
-    damaged = zipped({"202106.csv": text}, zipfile.ZIP_STORED).replace(b"first", b"worst")
-    last_piece = {"entries": ["202106.csv"], "start": len(text) // 2, "stop": len(text)}
-    stream = zipfile.ZipFile(io.BytesIO(damaged)).open("202106.csv")
-    with pytest.raises(zipfile.BadZipFile, match="CRC"):
-        list(_read_piece(stream, last_piece, multiline=False))
+def test_a_large_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "_BATCH_ROWS", 4)
+    folder = deliver(tmp_path, {f"{number}.csv": b"" for number in range(9)} | {"below/x": b""})
+    batches = listing._list_folders([pa.record_batch({"path": [folder]})])
+    assert list(map(len, batches)) == [4, 4, 2]

@@ -1,14 +1,17 @@
+import io
+import zipfile
 from collections import Counter
 
 import pytest
 
 from riderisk import schemas
-from riderisk.plans.ingestion import ingest_trips
+from riderisk.plans.ingestion import ingest_trips, load_trip_files
 from riderisk.queries import loading
 from riderisk.settings import BYTES_PER_TASK
 from riderisk.sources import archives, csv_pieces, trip_landing
+from riderisk.sources.failures import read_failures
 from riderisk.sources.warehouse import read_table
-from riderisk.storage.files import list_files
+from riderisk.storage.listing import list_files
 from tests import brute_force
 from tests.deliveries import TRIP_HEADER, deliver, trip_csv, zipped
 from tests.support import assert_rows, frame, rows_of, sql_rows
@@ -89,12 +92,12 @@ def test_sound_members_load_once_and_failed_ones_stay_pending(spark, tmp_path, s
     set_limit(BYTES_PER_TASK, 900)
     source, warehouse = deliver(tmp_path / "in", DELIVERY), str(tmp_path / "warehouse")
     assert_rows(ingest_trips(spark, source, warehouse).drop("ingested_at"), MANIFEST)
-    assert rows_of(read_table(spark, warehouse, "trip_failures"), "source_file", "csv_path") == [
-        ("2020-trips.zip", "202005-empty.csv"),
-        ("2020-trips.zip", "broken.zip"),
-        ("_cut.zip", "_cut.zip"),
-        ("corrupted.zip", "202105.csv"),
-        ("empty.zip", "empty.zip"),
+    assert rows_of(read_failures(spark, warehouse), "source_file", "entry_path", "reason") == [
+        ("2020-trips.zip", "202005-empty.csv", "empty_member"),
+        ("2020-trips.zip", "broken.zip", "unreadable_zip"),
+        ("_cut.zip", "", "unreadable_zip"),
+        ("corrupted.zip", "202105.csv", "damaged_member"),
+        ("empty.zip", "", "unreadable_zip"),
     ]
 
     deliver(tmp_path / "in", {"empty.zip": zipped({"202108.csv": trip_csv(4)})})
@@ -124,24 +127,76 @@ def test_members_split_over_many_tasks_keep_their_line_numbers(
 
 @pytest.mark.parametrize("multiline", [False, True])
 def test_every_record_has_one_owner_wherever_the_pieces_are_cut(spark, tmp_path, multiline):
-    text = b'h,"i\n"\n1,2\n\n"a\n""\nb",3\r\n4,"5"\n'
-    path = f"{deliver(tmp_path, {'member.csv': text})}/member.csv"
+    text = b'h,"i\n"\n1,2"\n\n"a\n""\nb",3\r\n4,"5"\n'
+    lengths = range(1, len(text) + 1)
+    folder = deliver(tmp_path, {str(length): text for length in lengths})
     cuts = [
-        (length, path, [], start, start + length, multiline and text[:start].count(b'"') % 2 == 1)
-        for length in range(1, len(text) + 1)
+        (length, f"{folder}/{length}", [], len(text), start, start + length)
+        for length in lengths
         for start in range(0, len(text), length)
     ]
-    location = "path string, entries array<string>, start int, stop int"
-    pieces = frame(spark, f"length int, {location}, in_quotes boolean", cuts)
+    location = "path string, entries array<string>, size_bytes int, start int, stop int"
+    pieces = frame(spark, f"length int, {location}", cuts)
+    pieces = csv_pieces.with_quote_state(pieces) if multiline else pieces
     blocks = csv_pieces.read_pieces(pieces, multiline=multiline)
-    found = {length: [] for length in range(1, len(text) + 1)}
+    found = {length: [] for length in lengths}
     for length, _, records in rows_of(blocks, "length", "start", "records"):
         found[length] += filter(None, records)
     middle = [b'"a\n""\nb",3'] if multiline else [b'"a', b'""', b'b",3']
-    expected = [*([] if multiline else [b'"']), b"1,2", *middle, b'4,"5"']
+    expected = [*([] if multiline else [b'"']), b'1,2"', *middle, b'4,"5"']
     assert found == dict.fromkeys(found, expected)
 
 
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_a_second_archive_or_entry_of_the_same_name_is_loaded_or_reported(spark, tmp_path):
+    twice = io.BytesIO(zipped({"202103.csv": trip_csv(1)}))
+    with zipfile.ZipFile(twice, "a") as archive:
+        archive.writestr("202103.csv", trip_csv(5))
+    files = {
+        "2021/trips.zip": zipped({"202101.csv": trip_csv(1), "both.csv": trip_csv(2)}),
+        "2022/trips.zip": zipped({"202201.csv": trip_csv(3), "both.csv": trip_csv(4)}),
+        "twice.zip": twice.getvalue(),
+    }
+    manifest = ingest_trips(spark, deliver(tmp_path / "in", files), str(tmp_path))
+    loaded = [("202101.csv", 1), ("202103.csv", 5), ("202201.csv", 3), ("both.csv", 2)]
+    assert rows_of(manifest, "csv_path", "row_count") == loaded
+    assert rows_of(read_failures(spark, str(tmp_path)), "path", "entry_path", "reason") == [
+        (f"file:{tmp_path}/in/2022/trips.zip", "both.csv", "duplicate_name"),
+        (f"file:{tmp_path}/in/twice.zip", "202103.csv", "duplicate_name"),
+    ]
+
+
+def test_a_fault_of_the_store_fails_the_load_instead_of_blaming_the_file(spark, tmp_path):
+    files = frame(spark, "path string, source_file string", [(f"{tmp_path}/gone.zip", "gone.zip")])
+    with pytest.raises(Exception, match="StorageError"):
+        load_trip_files(files, str(tmp_path))
+
+
+def test_a_large_nested_zip_is_checked_although_it_is_left_in_place(spark, monkeypatch):
+    monkeypatch.setattr(archives, "_IN_MEMORY_BYTES", 0)
+    inner = zipped({"notes.txt": b"tail" * 5000, "202101.csv": trip_csv(1)}, 0)
+    # Made up for the test: damage in a part of the inner ZIP that no member needs.
+    outer = zipped({"inner.zip": inner}, 0).replace(b"tail", b"fail", 1)
+    files = frame(spark, "source_file string, file_bytes binary", [("a.zip", outer)])
+    assert rows_of(archives.list_members(files), "csv_path", "reason") == [
+        ("inner.zip", "unreadable_zip")
+    ]
+
+
+def test_each_member_is_unzipped_once(spark, tmp_path, set_limit, monkeypatch):
+    set_limit(BYTES_PER_TASK, 500)
+    passes, read_piece = spark.sparkContext.accumulator(0), csv_pieces._read_piece
+
+    def counted(*arguments):
+        passes.add(1)
+        return read_piece(*arguments)
+
+    monkeypatch.setattr(csv_pieces, "_read_piece", counted)
+    files = {"a.zip": zipped({"202101.csv": trip_csv(50), "202102.csv": MESSY})}
+    load_trip_files(list_files(spark, deliver(tmp_path / "in", files)), str(tmp_path), True)
+    assert passes.value == 2
+
+
 def test_a_run_stopped_before_the_manifest_write_doubles_and_loses_nothing(spark, tmp_path):
     files = {"202101.csv": MESSY, "202102.csv": trip_csv(6), "202103.csv": trip_csv(2)}
     source, warehouse = deliver(tmp_path / "in", files), str(tmp_path)

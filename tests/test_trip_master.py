@@ -3,10 +3,11 @@ from datetime import datetime
 from pyspark.sql.types import StructType
 
 from riderisk import schemas
+from riderisk.queries import loading
 from riderisk.sources import trip_master
-from riderisk.sources.harmonize import FIELD_HEADERS, harmonize, harmonize_once, header_drift
+from riderisk.sources.harmonize import FIELD_HEADERS, harmonize, header_drift
 from riderisk.storage.scratch import stage
-from tests.support import assert_rows, files_under, frame, make_trips, rows_of
+from tests.support import assert_rows, files_under, frame, make_trips, rows_of, sql_rows
 
 CELLS = [" 1/2/2016 0:01 ", "2016-01-02 00:00:59.5", " Elm ", "72.0", "", "JC013"]
 CELLS += [" 40.5 ", "-74", "NULL", None, "Subscriber"]
@@ -40,6 +41,19 @@ def test_the_first_header_present_wins_even_with_a_null_cell(spark):
     ]
 
 
+def test_a_record_without_a_month_is_harmonized_but_stays_out_of_the_master(spark):
+    undated = frame(spark, schemas.TRIP_RECORDS, [("202101.zip", "202102.zip/trips.csv", 1, [], [])])
+    assert rows_of(harmonize(undated), "yyyymm") == [("unknown",)]
+    assert trip_master.master_trips(undated).isEmpty()
+
+
+def test_every_sample_record_gets_one_ride_id(spark, data_dir):
+    keys = sql_rows("SELECT DISTINCT source_file, csv_path, record_no FROM trips_raw", data_dir)
+    found = rows_of(loading.assign_ride_ids(spark, data_dir))
+    assert [row[:3] for row in found] == sorted(keys)
+    assert len({row[3] for row in found}) == len(keys)
+
+
 def test_header_drift_counts_copies_once_and_names_the_gaps(spark):
     modern = list(FIELD_HEADERS)
     drifted = [None, "starttime", *modern[:-3]]
@@ -61,7 +75,8 @@ def test_a_merge_adds_each_record_once_and_rewrites_no_file(spark, tmp_path):
     stored_files = files_under(tmp_path)
     for numbers in ([1, 1, 2], [1, 2], [2, 3]):
         delivery = landed(spark, *[(number, list(FIELD_HEADERS), CELLS) for number in numbers])
-        trip_master.merge_trips(stage(harmonize_once(delivery), "delivery"), warehouse)
+        trips = stage(trip_master.distinct_master_trips(delivery), "delivery")
+        trip_master.merge_trips(trips, warehouse)
 
     assert rows_of(trip_master.read_master(spark, warehouse), "yyyymm", "record_no") == [
         *[("201601", number) for number in (None, 1, 2, 3)],
