@@ -1,5 +1,6 @@
 """Estimates with known error bounds, each from one scan and mergeable sketches of fixed size."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from riderisk.functions.categories import rider_segment
 from riderisk.functions.wallclock import month_start
 from riderisk.storage.scratch import stage
 
+log = logging.getLogger(__name__)
+
 # A frequent-items sketch that tracks this many routes has 2^17 slots, so a count is off by at
 # most 3.5 / 2^17 of all trips: less than one in 37,000.
 _TRACKED_ROUTES = 90_000
@@ -63,7 +66,8 @@ def busiest_routes(trips: DataFrame, count: int = NETWORK_SIZE) -> DataFrame:
     """The busiest routes by a frequent-items sketch: ``source, target, est_volume``.
 
     The sketch only names routes that stand out from its error. If fewer than ``count`` do, as when
-    traffic is nearly even, the routes are counted exactly instead.
+    traffic is nearly even, the routes are counted exactly in a second scan, and that is logged.
+    No second scan is needed if the routes named account for every trip.
     """
     # The sketch takes one text per item; the length in front tells the two names apart again.
     route = "length(start_station_name) || ':' || start_station_name || end_station_name"
@@ -71,23 +75,32 @@ def busiest_routes(trips: DataFrame, count: int = NETWORK_SIZE) -> DataFrame:
         located_route_trips(trips)
         .selectExpr(f"{route} AS route", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS part")
         .groupBy("part")
-        .agg(F.expr(f"approx_top_k_accumulate(route, {_TRACKED_ROUTES}) AS sketch"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(route, {_TRACKED_ROUTES}) AS sketch"),
+            F.expr("count(*) AS trips"),
+        )
     )
     # Combining no sketches is an error; under a key, an empty partition combines nothing.
     estimates = (
         sketches.groupBy(F.lit(True))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ROUTES}) AS sketch"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {count})) AS (route, est_volume)")
-        .selectExpr("split(route, ':', 2) AS parts", "est_volume")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ROUTES}) AS sketch"),
+            F.expr("sum(trips) AS trips"),
+        )
+        .selectExpr("trips", f"inline(approx_top_k_estimate(sketch, {count})) (route, est_volume)")
+        .withColumn("parts", F.split("route", ":", 2))
         .selectExpr(
             "left(parts[1], int(parts[0])) AS source",
             "substr(parts[1], int(parts[0]) + 1) AS target",
             "est_volume",
+            "trips",
         )
     )
-    found = stage(estimates, "route-estimates")
-    if found.rows == count:
-        return found.frame
+    found = stage(estimates, "route-estimates").frame
+    named, has_all = found.selectExpr("count(*)", "sum(est_volume) = max(trips)").first()
+    if named == count or has_all:
+        return found.drop("trips")
+    log.warning("Only %d routes stand out in the sketch; counting the busiest exactly", named)
     return top_routes(trips, count).selectExpr("source", "target", "volume AS est_volume")
 
 

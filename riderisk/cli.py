@@ -11,11 +11,15 @@ from riderisk.functions.origin import CITY_REGION, REGIONS
 from riderisk.plans.adhoc import run_sql
 from riderisk.plans.exploration import write_exploration_report
 from riderisk.plans.ingestion import ingest_all_sources
-from riderisk.plans.risk_analysis import run_risk_analysis
+from riderisk.plans.rebuild import rebuild_from_deliveries
+from riderisk.plans.refresh import refresh_station_risk
+from riderisk.plans.risk_analysis import BASE_SCENARIO, Scenario, run_risk_analysis
 from riderisk.schemas import TABLES
 from riderisk.session import build_session
-from riderisk.sources.warehouse import read_crashes, read_neighborhoods, read_table, read_trips
+from riderisk.sources.failures import read_failures
+from riderisk.sources.warehouse import read_collisions, read_crashes, read_neighborhoods, read_trips
 from riderisk.storage.scratch import scratch_scope
+from riderisk.storage.tables import read_or_empty
 from riderisk.streaming import (
     archive_ingest,
     casualty_revisions,
@@ -36,6 +40,15 @@ _FOLDERS = {
     "live": "folder for the stream's result and progress",
     "warehouse": "folder of the stored tables",
     "output": "folder for the results; earlier results in it are replaced",
+    "changes": "folder with new landed records as 'trips_raw', revisions as 'collision_updates'",
+}
+
+_SCENARIO_OPTIONS = {
+    "n_clusters": "number of insurance tiers",
+    "injury_cost": "expected claim per cyclist injured, in dollars",
+    "death_cost": "expected claim per cyclist killed, in dollars",
+    "top_n": "number of riskiest routes to report",
+    "min_volume": "fewest trips that a route of the network needs",
 }
 
 
@@ -75,6 +88,12 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, "source", "warehouse")
     analyze = add("analyze", _analyze, "warehouse", "output")
     analyze.add_argument("--reuse-network", action="store_true", help="keep a stored route network")
+    for analysis in (analyze, add("rebuild", _rebuild, "source", "output")):
+        for name, meaning in _SCENARIO_OPTIONS.items():
+            flag, default = f"--{name.replace('_', '-')}", getattr(BASE_SCENARIO, name)
+            analysis.add_argument(flag, type=int, default=default, help=f"{meaning} ({default})")
+    add("refresh", _refresh, "changes", "warehouse")
+    add("failures", _failures, "warehouse")
     for report in (analyze, add("explore", _explore, "warehouse", "output")):
         report.add_argument("--region", choices=REGIONS, default=CITY_REGION)
     add("query", _query, "warehouse").add_argument("name", choices=named_queries(), metavar="name")
@@ -99,14 +118,38 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the station index, tiers, classifier, watchlist and route reports."""
     trips = read_trips(spark, options.warehouse, options.region)
     crashes = read_crashes(spark, options.warehouse)
-    return run_risk_analysis(trips, crashes, options.output, options.reuse_network)
+    scenario = _scenario(options)
+    return run_risk_analysis(trips, crashes, options.output, options.reuse_network, scenario)
+
+
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Ingest the delivered files and analyse them in one go."""
+    return rebuild_from_deliveries(spark, options.source, options.output, _scenario(options))
+
+
+def _scenario(options: argparse.Namespace) -> Scenario:
+    return Scenario(**{name: getattr(options, name) for name in _SCENARIO_OPTIONS})
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge new trips and revised crashes, and show how the stations' risk moved."""
+    records, updates = (
+        read_or_empty(spark, options.changes, name, TABLES[name])
+        for name in ("trips_raw", "collision_updates")
+    )
+    return refresh_station_risk(records, updates, options.warehouse)
+
+
+def _failures(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the files and entries that could not be loaded, and why."""
+    return read_failures(spark, options.warehouse)
 
 
 def _explore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the tables behind all exploratory charts."""
     return write_exploration_report(
         read_trips(spark, options.warehouse, options.region),
-        read_table(spark, options.warehouse, "collisions_all"),
+        read_collisions(spark, options.warehouse),
         read_neighborhoods(spark, options.warehouse),
         options.output,
     )
@@ -118,7 +161,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL over NYC_MASTER, JC_MASTER and collisions."""
+    """Run Spark SQL over NYC_MASTER, JC_MASTER, collisions and failures."""
     return run_sql(spark, options.warehouse, options.statement)
 
 

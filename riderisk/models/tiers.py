@@ -12,6 +12,7 @@ from riderisk.operators.sampling import DEFAULT_SEED
 from riderisk.storage.tables import Table, empty_frame
 
 TIER_COUNT = 4
+WATCHLIST_SIZE = 10
 FEATURES = ("trip_count", "risk_index")
 
 _AS_POINT = ("*", "z_trip_count AS x", "z_risk_index AS y")
@@ -58,7 +59,10 @@ def insurance_tiers(index: Table, tiers: int = TIER_COUNT, seed: int = DEFAULT_S
 
 
 def liability_watchlist(
-    tiered: DataFrame, count: int = 10, injury_cost: int = INJURY_COST, death_cost: int = DEATH_COST
+    tiered: DataFrame,
+    count: int = WATCHLIST_SIZE,
+    injury_cost: int = INJURY_COST,
+    death_cost: int = DEATH_COST,
 ) -> DataFrame:
     """The stations with the highest estimated liability, numbered by ``position``."""
     priced = tiered.select(
@@ -108,7 +112,7 @@ def tier_count_selection(
     between = "sum(size * (pow(mean[0], 2) + pow(mean[1], 2)))"
     return (
         cluster_profiles(points, models)
-        .groupBy("k")
+        .groupBy(F.expr("model AS k"))
         .agg(
             F.expr("sum(size) AS stations"),
             F.expr("sum(cost) AS cost"),

@@ -1,10 +1,12 @@
 """K-means on two standardized features, with many starts and cluster counts sharing each scan.
 
-Spark ML fits one start for one count at a time, at dozens of jobs each. Here the points are first
-reduced to the weighted cells of a fine grid. Every start runs on those cells in a task of its own.
-The best start for each count is then refined on the points themselves, all counts in one pass.
+Spark ML fits one start for one count at a time, at dozens of jobs each. Here each start draws its
+first centres, in a task of its own, from the weighted cells of a fine grid. All starts of all counts
+are then refined on the points themselves, in the same passes, and compared by their cost there.
 """
 
+import json
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from riderisk.operators.sampling import DEFAULT_SEED
 
+log = logging.getLogger(__name__)
+
 Centres = list[tuple[float, float]]
 
 _MAX_PASSES = 300
@@ -25,31 +29,41 @@ def fit_kmeans(
     """The sorted centres for each number of clusters, from the columns ``x`` and ``y``.
 
     No cluster is empty, so there are fewer centres only where there are fewer distinct points.
-    Without points the result is empty.
+    Without points the result is empty. Starts that still move after 300 passes are logged, and
+    compete as they are then.
     """
-    models = _best_starts(points, list(counts), starts, seed)
-    unsettled = dict(models)
+    trials = dict(enumerate(_first_centres(points, list(counts), starts, seed)))
+    moving, costs = list(trials), {}
     for _ in range(_MAX_PASSES):
-        if not unsettled:
+        if not moving:
             break
-        clusters = cluster_profiles(points, unsettled).collect()
-        moved = {k: _recentred([row for row in clusters if row.k == k], k) for k in unsettled}
-        unsettled = {k: moved[k] for k in moved if not _same_centres(moved[k], models[k])}
-        models |= unsettled
-    return models
+        profiles = cluster_profiles(points, {trial: trials[trial][1] for trial in moving}).collect()
+        for trial in list(moving):
+            clusters, (k, centres) = [row for row in profiles if row.model == trial], trials[trial]
+            # Rounding keeps the order of summation from deciding between equally good starts.
+            costs[trial] = float(f"{sum(cluster.cost for cluster in clusters):.10g}")
+            if _same_centres(moved := _recentred(clusters, k), centres):
+                moving.remove(trial)
+            else:
+                trials[trial] = k, moved
+    if moving:
+        log.warning("K-means: %d starts had not settled after %d passes", len(moving), _MAX_PASSES)
+    return dict(trials[trial] for trial in sorted(trials, key=costs.get, reverse=True))
 
 
 def nearest_centre(centres: Centres) -> Column:
     """The position in ``centres`` of the one nearest to ``x, y``."""
-    return F.expr(f"{_nearest(centres)}.cluster")
+    return _nearest(_constant(centres, "array<array<double>>"))["cluster"]
 
 
 def cluster_profiles(points: DataFrame, models: Mapping[int, Centres]) -> DataFrame:
-    """Per model ``k`` and ``cluster``: ``size``, ``mean``, ``cost`` and ``farthest`` point."""
-    choices = ", ".join(f"{k}, {_nearest(centres)}" for k, centres in models.items())
+    """Per ``model`` and ``cluster``: ``size``, ``mean``, ``cost`` and ``farthest`` point."""
+    listed = [{"model": model, "centres": centres} for model, centres in models.items()]
+    each_model = F.inline(_constant(listed, "array<struct<model int, centres array<array<double>>>>"))
     return (
-        points.selectExpr("x", "y", f"stack({len(models)}, {choices}) AS (k, nearest)")
-        .groupBy("k", "nearest.cluster")
+        points.select("x", "y", each_model)
+        .withColumn("nearest", _nearest(F.col("centres")))
+        .groupBy("model", "nearest.cluster")
         .agg(
             F.expr("count(*) AS size"),
             F.expr("array(avg(x), avg(y)) AS mean"),
@@ -59,12 +73,17 @@ def cluster_profiles(points: DataFrame, models: Mapping[int, Centres]) -> DataFr
     )
 
 
-def _nearest(centres: Centres) -> str:
-    options = ", ".join(
-        f"struct(pow(x - ({x!r}D), 2) + pow(y - ({y!r}D), 2) AS distance, {cluster} AS cluster)"
-        for cluster, (x, y) in enumerate(centres)
-    )
-    return f"array_min(array({options}))"
+def _constant(value: list, sql_type: str) -> Column:
+    """One literal for all the centres, so that every pass can reuse the same generated code."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
+def _nearest(centres: Column) -> Column:
+    def option(centre: Column, cluster: Column) -> Column:
+        distance = (F.col("x") - centre[0]) ** 2 + (F.col("y") - centre[1]) ** 2
+        return F.struct(distance.alias("distance"), cluster.alias("cluster"))
+
+    return F.array_min(F.transform(centres, option))
 
 
 def _recentred(clusters: Sequence[Row], k: int) -> Centres:
@@ -81,9 +100,10 @@ def _same_centres(first: Centres, second: Centres) -> bool:
     return len(first) == len(second) and np.allclose(first, second, rtol=0, atol=1e-6)
 
 
-def _best_starts(
+def _first_centres(
     points: DataFrame, counts: list[int], starts: int, seed: int
-) -> dict[int, Centres]:
+) -> list[tuple[int, Centres]]:
+    """The count and centres of every start. Starts that came out equal need refining only once."""
     # Cells are 1/256 of a deviation wide at the mean and widen in proportion farther out. As no
     # standardized value exceeds sqrt(n), even 10^12 points fill under 1,100 cells on each axis.
     cells = points.groupBy(
@@ -95,11 +115,11 @@ def _best_starts(
         .selectExpr("*", f"{seed:d} AS seed", f"explode(sequence(1, {starts})) AS start")
         .repartition(tasks, "k", "start")
         .groupBy("k", "start")
-        .applyInArrow(_run_start, "k long, cost double, centres array<array<double>>")
+        .applyInArrow(_run_start, "k long, centres array<array<double>>")
         .collect()
     )
-    worst_first = sorted(trials, key=lambda trial: (trial.cost, trial.centres), reverse=True)
-    return {trial.k: sorted(map(tuple, trial.centres)) for trial in worst_first}
+    distinct = {(trial.k, tuple(sorted(map(tuple, trial.centres)))) for trial in trials}
+    return [(k, list(centres)) for k, centres in sorted(distinct)]
 
 
 def _run_start(cells: pa.Table) -> pa.Table:
@@ -114,9 +134,8 @@ def _run_start(cells: pa.Table) -> pa.Table:
         previous, centres = centres, (member_weights * points).sum(1) / member_weights.sum(1)
         if np.array_equal(previous, centres):
             break
-    cost = (_squared_distances(centres, points).min(axis=0) * weights).sum()
     pairs = [[centre.real, centre.imag] for centre in centres]
-    return pa.Table.from_pylist([{"k": k, "cost": cost, "centres": pairs}])
+    return pa.Table.from_pylist([{"k": k, "centres": pairs}])
 
 
 def _spread_out_centres(

@@ -67,9 +67,8 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, box_limit: int) -> Data
         f"WHEN {span} <= {_MAX_CELL_SPAN} * {size} THEN {size}" for size in NESTED_CELL_SIZES
     )
     filed = boxes.withColumn("cell_size", F.expr(f"CASE {choices} END"))
-    probes = points.withColumn(
-        "cell_size", F.expr(f"explode(array({', '.join(NESTED_CELL_SIZES)}))")
-    )
+    sizes_in_use = filed.agg(F.collect_set("cell_size")).first()[0]
+    probes = points.withColumn("cell_size", F.explode(F.lit(sizes_in_use).cast("array<double>")))
     candidates = lookup_join(
         _in_own_cell(probes, "cell_size"),
         _in_covered_cells(filed, "cell_size"),

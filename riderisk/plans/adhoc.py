@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riderisk.functions.origin import REGIONS
+from riderisk.sources.failures import read_failures
 from riderisk.sources.warehouse import read_crashes, read_trips
 
 
 def register_masters(spark: SparkSession, data_dir: str) -> None:
-    """Offer the views ``NYC_MASTER``, ``JC_MASTER`` and ``collisions`` to this session's SQL."""
+    """Offer the views ``NYC_MASTER``, ``JC_MASTER``, ``collisions`` and ``failures`` to SQL."""
     for region in REGIONS:
         read_trips(spark, data_dir, region).createOrReplaceTempView(f"{region}_MASTER")
     read_crashes(spark, data_dir).createOrReplaceTempView("collisions")
+    read_failures(spark, data_dir).createOrReplaceTempView("failures")
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:

@@ -1,67 +1,137 @@
 """The risk analysis: station index, tiers, classifier, watchlist, route network and reports."""
 
 import logging
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riderisk.analyses import routes
+from riderisk.analyses.stations import safety_index
+from riderisk.functions.risk import DEATH_COST, INJURY_COST
 from riderisk.models.classifier import classification_report, train_risk_classifier
-from riderisk.models.tiers import insurance_tiers
+from riderisk.models.tiers import TIER_COUNT, insurance_tiers
 from riderisk.plans.concurrency import run_together
-from riderisk.plans.route_network import export_riskiest_routes, store_route_network
-from riderisk.plans.station_index import export_watchlist, store_station_index
+from riderisk.plans.route_network import export_riskiest_routes, store_route_network, write_network
+from riderisk.plans.station_index import STATION_INDEX, export_watchlist, store_station_index
+from riderisk.storage.scratch import stage
 from riderisk.storage.tables import Table, replace_table
 
 log = logging.getLogger(__name__)
 
+Outputs = dict[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class Scenario:
+    """The choices behind an analysis: tiers, claim costs, routes reported and least route volume."""
+
+    n_clusters: int = TIER_COUNT
+    injury_cost: int = INJURY_COST
+    top_n: int = 25
+    min_volume: int = 0
+    death_cost: int = DEATH_COST
+
+    def __post_init__(self):
+        if self.n_clusters < 1 or self.top_n < 0:
+            raise ValueError("n_clusters must be at least 1, and top_n at least 0.")
+
+
+BASE_SCENARIO = Scenario()
+
 
 def run_risk_analysis(
-    trips: DataFrame, crashes: DataFrame, output_dir: str, reuse_network: bool = False
+    trips: DataFrame,
+    crashes: DataFrame,
+    output_dir: str,
+    reuse_network: bool = False,
+    scenario: Scenario = BASE_SCENARIO,
 ) -> DataFrame:
-    """Write every output to ``output_dir``, replacing earlier ones, and describe the main seven.
+    """Run ``write_analysis`` and describe its outputs by their rows and the trips behind those."""
+    outputs = write_analysis(trips, crashes, output_dir, reuse_network, scenario)
+    return reduce(DataFrame.union, map(_describe, outputs, outputs.values()))
+
+
+def write_analysis(
+    trips: DataFrame,
+    crashes: DataFrame,
+    output_dir: str,
+    reuse_network: bool = False,
+    scenario: Scenario = BASE_SCENARIO,
+) -> Outputs:
+    """Write every output to ``output_dir``, replacing earlier ones, and return the main seven.
 
     The station outputs share one index and one tiering, and the route outputs one network, so they
-    agree with each other. ``trips_covered`` is the number of trips behind an output's rows.
+    agree with each other. A reused network keeps the ``min_volume`` that it was built with.
     """
-    station_outputs, route_outputs = run_together(
-        trips.sparkSession,
-        lambda: _station_outputs(trips, crashes, output_dir),
-        lambda: _route_outputs(trips, crashes, output_dir, reuse_network),
-    )
-    descriptions = [*_describe(station_outputs, "trip_count"), *_describe(route_outputs, "volume")]
-    return reduce(DataFrame.union, descriptions)
+
+    def station_outputs() -> Outputs:
+        index = store_station_index(trips, crashes, output_dir)
+        return _station_outputs(index, partial(_predictions, index), output_dir, scenario)
+
+    def route_outputs() -> Outputs:
+        network = store_route_network(trips, crashes, output_dir, reuse_network, scenario.min_volume)
+        return _route_outputs(network.edges, output_dir, scenario)
+
+    of_stations, of_routes = run_together(trips.sparkSession, station_outputs, route_outputs)
+    return of_stations | of_routes
 
 
-def _station_outputs(trips: DataFrame, crashes: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    index = store_station_index(trips, crashes, output_dir)
-    tier_outputs, predictions = run_together(
-        trips.sparkSession,
-        lambda: _tier_outputs(index, output_dir),
-        lambda: _classifier_output(index, output_dir),
+def compare_scenarios(
+    trips: DataFrame, crashes: DataFrame, output_dir: str, scenarios: Mapping[str, Scenario]
+) -> DataFrame:
+    """Write each scenario's outputs to the subfolder of its name, and give one row about each.
+
+    What no scenario changes is computed once, so more scenarios need no more scans of the trips.
+    """
+    spark = trips.sparkSession
+
+    def shared_station_results() -> tuple[Table, DataFrame]:
+        index = stage(safety_index(trips, crashes), "station-index")
+        return index, stage(_predictions(index), "predictions").frame
+
+    (index, predictions), network = run_together(
+        spark, shared_station_results, lambda: stage(routes.route_network(trips, crashes), "routes")
     )
-    return {"station_safety_index": index.frame, **tier_outputs, "risk_classifier": predictions}
+
+    def write(name: str, scenario: Scenario) -> DataFrame:
+        folder = f"{output_dir}/{name}"
+        own_index = replace_table(index.frame, folder, STATION_INDEX)
+        edges = write_network(network.frame.where(F.col("volume") >= scenario.min_volume), folder).edges
+        outputs = _station_outputs(own_index, lambda: predictions, folder, scenario)
+        return _summarize(name, outputs | _route_outputs(edges, folder, scenario))
+
+    summaries = run_together(spark, *[partial(write, *named) for named in scenarios.items()])
+    return reduce(DataFrame.union, summaries)
 
 
-def _tier_outputs(index: Table, output_dir: str) -> dict[str, DataFrame]:
-    tiered = _write(insurance_tiers(index), output_dir, "insurance_tiers")
-    return {"insurance_tiers": tiered, "liability_watchlist": export_watchlist(tiered, output_dir)}
+def _predictions(index: Table) -> DataFrame:
+    return train_risk_classifier(index).predictions
 
 
-def _classifier_output(index: Table, output_dir: str) -> DataFrame:
-    predictions = _write(train_risk_classifier(index).predictions, output_dir, "risk_classifier")
-    _report(classification_report(predictions), output_dir, "classification_report")
-    return predictions
+def _station_outputs(
+    index: Table, predict: Callable[[], DataFrame], output_dir: str, scenario: Scenario
+) -> Outputs:
+    def tier_outputs() -> Outputs:
+        tiered = _write(insurance_tiers(index, scenario.n_clusters), output_dir, "insurance_tiers")
+        watchlist = export_watchlist(tiered, output_dir, scenario.injury_cost, scenario.death_cost)
+        return {"insurance_tiers": tiered, "liability_watchlist": watchlist}
 
+    def classifier_output() -> DataFrame:
+        predictions = _write(predict(), output_dir, "risk_classifier")
+        _report(classification_report(predictions), output_dir, "classification_report")
+        return predictions
 
-def _route_outputs(
-    trips: DataFrame, crashes: DataFrame, output_dir: str, reuse_network: bool
-) -> dict[str, DataFrame]:
-    edges = store_route_network(trips, crashes, output_dir, reuse_network).edges
+    of_tiers, predictions = run_together(index.frame.sparkSession, tier_outputs, classifier_output)
+    return {STATION_INDEX: index.frame, **of_tiers, "risk_classifier": predictions}
+
+
+def _route_outputs(edges: DataFrame, output_dir: str, scenario: Scenario) -> Outputs:
     _report(routes.network_summary(edges), output_dir, "network_summary")
     _write(routes.risk_map_points(edges), output_dir, "route_origins")
-    riskiest = export_riskiest_routes(edges, output_dir)
+    riskiest = export_riskiest_routes(edges, output_dir, scenario.top_n)
     _log_rows("riskiest_routes", routes.for_display(riskiest))
     return {
         "route_risk_graph": edges,
@@ -83,12 +153,28 @@ def _log_rows(name: str, short_report: DataFrame) -> None:
         log.info("%s:\n%s", name, short_report.toPandas().to_string(index=False))
 
 
-def _describe(outputs: Mapping[str, DataFrame], trips_column: str) -> list[DataFrame]:
-    return [
-        output.selectExpr(
-            f"'{name}' AS output_name",
-            "count(*) AS row_count",
-            f"coalesce(sum({trips_column}), 0) AS trips_covered",
-        )
-        for name, output in outputs.items()
+def _describe(name: str, output: DataFrame) -> DataFrame:
+    trips_column = "volume" if "volume" in output.columns else "trip_count"
+    return output.selectExpr(
+        f"'{name}' AS output_name",
+        "count(*) AS row_count",
+        f"coalesce(sum({trips_column}), 0) AS trips_covered",
+    )
+
+
+def _summarize(name: str, outputs: Outputs) -> DataFrame:
+    parts = [
+        outputs["insurance_tiers"].select("insurance_tier"),
+        outputs["liability_watchlist"].select("est_liability"),
+        outputs["route_risk_graph"].select("volume"),
+        outputs["riskiest_routes"].select("path_accidents"),
     ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(
+        F.lit(name).alias("scenario"),
+        F.expr("int(count(DISTINCT insurance_tier)) AS tiers"),
+        F.expr("coalesce(sum(est_liability), 0) AS watchlist_liability"),
+        F.expr("count(volume) AS routes"),
+        F.expr("coalesce(sum(volume), 0) AS route_volume"),
+        F.expr("count(path_accidents) AS reported_routes"),
+        F.expr("coalesce(sum(path_accidents), 0) AS reported_accidents"),
+    )

@@ -38,15 +38,20 @@ class RouteNetwork:
 
 
 def store_route_network(
-    trips: DataFrame, crashes: DataFrame, output_dir: str, reuse: bool = False
+    trips: DataFrame, crashes: DataFrame, output_dir: str, reuse: bool = False, min_volume: int = 0
 ) -> RouteNetwork:
-    """Build the network and store it as an edge and a vertex table.
+    """Build and store the network of those busiest routes that have at least ``min_volume`` trips.
 
     With ``reuse``, a stored network is returned instead, provided that all of it can be read.
     """
     if reuse and (stored := _read_network(trips.sparkSession, output_dir)):
         return stored
-    edges = replace_table(routes.route_network(trips, crashes), output_dir, EDGES).frame
+    return write_network(routes.route_network(trips, crashes, min_volume=min_volume), output_dir)
+
+
+def write_network(scored_routes: DataFrame, output_dir: str) -> RouteNetwork:
+    """Store routes as an edge and a vertex table."""
+    edges = replace_table(scored_routes, output_dir, EDGES).frame
     vertices = replace_table(routes.route_vertices(edges), output_dir, VERTICES).frame
     return RouteNetwork(edges, vertices)
 

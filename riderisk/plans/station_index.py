@@ -5,22 +5,28 @@ import logging
 from pyspark.sql import DataFrame
 
 from riderisk.analyses.stations import safety_index
+from riderisk.functions.risk import DEATH_COST, INJURY_COST
 from riderisk.models.tiers import liability_watchlist
 from riderisk.storage.scratch import stage
 from riderisk.storage.tables import Table, export_ranking, replace_table
 
 log = logging.getLogger(__name__)
 
+STATION_INDEX = "station_safety_index"
+
 
 def store_station_index(trips: DataFrame, crashes: DataFrame, output_dir: str) -> Table:
     """Create or replace the ``station_safety_index`` table in ``output_dir``."""
-    index = replace_table(safety_index(trips, crashes), output_dir, "station_safety_index")
+    index = replace_table(safety_index(trips, crashes), output_dir, STATION_INDEX)
     log.info("Station index: %d stations", index.rows)
     return index
 
 
-def export_watchlist(tiered: DataFrame, output_dir: str) -> DataFrame:
+def export_watchlist(
+    tiered: DataFrame, output_dir: str, injury_cost: int = INJURY_COST, death_cost: int = DEATH_COST
+) -> DataFrame:
     """Write the stations with the highest liability as CSV, and return them."""
-    watchlist = stage(liability_watchlist(tiered), "watchlist").frame
+    costliest = liability_watchlist(tiered, injury_cost=injury_cost, death_cost=death_cost)
+    watchlist = stage(costliest, "watchlist").frame
     export_ranking(watchlist, output_dir, "liability_watchlist")
     return watchlist

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riderisk.analyses import exposure
+from riderisk.analyses import claims, exposure
 from riderisk.plans.adhoc import run_sql
 from riderisk.queries.crashes import GROUPED_CRASHES, HOURLY_CRASHES_SQL
 from riderisk.queries.demand import HOURLY_DEMAND_SQL, MONTHLY_VOLUME_SQL
@@ -169,3 +169,22 @@ FROM (SELECT year(started_at) AS yr, count(*) FILTER (region = 'NYC') AS nyc,
 FULL JOIN (SELECT year(crash_date) AS yr, count(*) AS reports FROM {CRASHES} GROUP BY yr) USING (yr)
 WHERE yr IS NOT NULL
 """
+
+
+def crash_trip_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each crash with cyclist casualties, the trips then under way and those covering the spot."""
+    return claims.crash_trip_exposure(read_trips(spark, data_dir), read_crashes(spark, data_dir))
+
+
+CRASH_TRIP_EXPOSURE_SQL = f"""
+SELECT collision_id, crashed_at, est_liability, count(ride_id) AS trips_under_way,
+       count(*) FILTER (sign(latitude - start_lat) * sign(latitude - end_lat) <= 0
+                    AND sign(longitude - start_lng) * sign(longitude - end_lng) <= 0) AS trips_passing
+FROM (SELECT DISTINCT collision_id, latitude, longitude,
+             crash_date + to_seconds(crash_second) AS crashed_at,
+             35000::BIGINT * coalesce(cyclist_injured, 0)
+               + 500000::BIGINT * coalesce(cyclist_killed, 0) AS est_liability
+      FROM {CRASHES} WHERE (cyclist_injured > 0 OR cyclist_killed > 0) AND crashed_at IS NOT NULL)
+LEFT JOIN {CITY_TRIPS} ON crashed_at BETWEEN started_at AND ended_at
+GROUP BY collision_id, crashed_at, est_liability
+"""

@@ -1,11 +1,27 @@
-"""Queries that run a whole report and describe what it wrote."""
+"""Queries that run a whole job and describe what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riderisk.plans import exploration, risk_analysis
-from riderisk.sources.warehouse import read_crashes, read_neighborhoods, read_table, read_trips
+from riderisk.plans import exploration, refresh, risk_analysis
+from riderisk.plans.risk_analysis import BASE_SCENARIO, Scenario
+from riderisk.queries.loading import CONSOLIDATE_TRIPS_SQL, UPSERT_COLLISIONS_SQL
+from riderisk.queries.stations import LIABILITY, STATION_SAFETY_INDEX_SQL
+from riderisk.sources import collision_store, trip_master
+from riderisk.sources.warehouse import (
+    read_collisions,
+    read_crashes,
+    read_neighborhoods,
+    read_table,
+    read_trips,
+)
 from riderisk.storage.scratch import new_folder
 
+SCENARIOS = {
+    "base": BASE_SCENARIO,
+    "coarse": Scenario(n_clusters=3, injury_cost=20_000, top_n=10, min_volume=500),
+    "fine": Scenario(n_clusters=6, injury_cost=70_000, top_n=50, min_volume=10),
+}
+
 
 def run_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station index, tiers, classifier, watchlist, route network and reports in one run."""
@@ -13,11 +29,46 @@ def run_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_analysis.run_risk_analysis(trips, crashes, new_folder(spark, "risk-analysis"))
 
 
+def risk_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk analysis under its usual, a coarser and a finer set of choices, side by side."""
+    trips, crashes = read_trips(spark, data_dir), read_crashes(spark, data_dir)
+    return risk_analysis.compare_scenarios(trips, crashes, new_folder(spark, "scenarios"), SCENARIOS)
+
+
+def refresh_station_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station risk before and after new trips and crash revisions are merged into a copy."""
+    warehouse = new_folder(spark, "warehouse")
+    trips = trip_master.gather_months(read_table(spark, data_dir, "trips"))
+    trip_master.replace_master(trips, warehouse)
+    collision_store.create_store(read_table(spark, data_dir, "collisions_all"), warehouse)
+    records, updates = (read_table(spark, data_dir, name) for name in ("trips_raw", "collision_updates"))
+    return refresh.refresh_station_risk(records, updates, warehouse)
+
+
+_RANKED_STATIONS = f"""
+SELECT name, trip_count, crash_count, injuries, deaths, risk_index, est_liability,
+       if(place <= 10, place, NULL)::INT AS watchlist_position
+FROM (SELECT *, {LIABILITY} AS est_liability,
+             row_number() OVER (ORDER BY {LIABILITY} DESC, name) AS place
+      FROM ({STATION_SAFETY_INDEX_SQL}))
+"""
+
+REFRESH_STATION_RISK_SQL = f"""
+WITH merged_trips AS (SELECT * FROM trips UNION ALL BY NAME ({CONSOLIDATE_TRIPS_SQL})),
+     merged_crashes AS ({UPSERT_COLLISIONS_SQL})
+SELECT later.*, earlier.risk_index AS previous_risk_index,
+       earlier.est_liability AS previous_liability, earlier.watchlist_position AS previous_position
+FROM (WITH trips AS (FROM merged_trips), collisions_all AS (FROM merged_crashes)
+      {_RANKED_STATIONS}) later
+LEFT JOIN ({_RANKED_STATIONS}) earlier USING (name)
+"""
+
+
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables behind all trip, collision and combined exploratory analyses in one run."""
     return exploration.write_exploration_report(
         read_trips(spark, data_dir),
-        read_table(spark, data_dir, "collisions_all"),
+        read_collisions(spark, data_dir),
         read_neighborhoods(spark, data_dir),
         new_folder(spark, "exploration"),
     )

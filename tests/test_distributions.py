@@ -187,9 +187,15 @@ def test_busiest_routes_stand_out_of_more_routes_than_the_sketch_holds(spark, se
         assert volumes[source] >= volumes.most_common(50)[-1][1] - 2 * error
 
 
-def test_busiest_routes_are_all_there_when_none_stands_out(spark):
+def test_busiest_routes_are_all_there_when_none_stands_out(spark, caplog):
     found = rows_of(estimates.busiest_routes(routes_numbered(spark, 400_000, "id"), count=50))
     assert len(set(found)) == 50 and all(abs(estimate - 1) <= 20 for _, _, estimate in found)
+    assert "counting the busiest exactly" in caplog.text
+
+
+def test_a_sketch_that_holds_every_route_needs_no_second_scan(spark, caplog):
+    assert estimates.busiest_routes(routes_numbered(spark, 900, "id % 7")).count() == 7
+    assert "exactly" not in caplog.text
 
 
 def test_estimates_of_a_few_odd_trips_are_exact(spark):

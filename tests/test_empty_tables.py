@@ -8,6 +8,7 @@ from tests.support import rows_of
 # The queries that describe tables or state a test have rows even then.
 FIXED_ROWS = {
     "run_risk_analysis": 7,
+    "risk_scenarios": 3,
     "exploration_report": 32,
     "collision_quality": 2,
     "actuarial_statistics": 1,

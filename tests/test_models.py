@@ -8,6 +8,7 @@ import pytest
 from riderisk.analyses.streets import street_features
 from riderisk.models import classifier, tiers
 from riderisk.models.crash_counts import fit_crash_counts
+from riderisk.operators import kmeans
 from riderisk.operators.poisson import fit_poisson, fitted_mean
 from riderisk.queries import models as model_queries
 from riderisk.queries.stations import STATION_SAFETY_INDEX_SQL, stored_index
@@ -89,6 +90,17 @@ def test_tier_counts_stop_at_the_number_of_distinct_stations(spark):
     assert_rows(tiers.tier_count_selection(index), expected)
 
 
+def test_all_starts_are_refined_and_judged_on_the_points(spark, monkeypatch, caplog):
+    points = frame(spark, "x double, y double", [(x, y) for x in (0, 1, 9, 10) for y in (0, 1)])
+    stuck, poor_at_first = [(5.0, 0.0), (5.0, 1.0)], [(-99.0, 0.5), (100.0, 0.5)]
+    monkeypatch.setattr(kmeans, "_first_centres", lambda *_: [(2, stuck), (2, poor_at_first)])
+    assert kmeans.fit_kmeans(points, [2]) == {2: [(0.5, 0.5), (9.5, 0.5)]}
+    assert "settled" not in caplog.text
+    monkeypatch.setattr(kmeans, "_MAX_PASSES", 1)
+    kmeans.fit_kmeans(points, [2])
+    assert "1 starts had not settled" in caplog.text
+
+
 def test_the_watchlist_has_the_costliest_sample_stations(spark, data_dir):
     expected = sql_rows(
         f"""SELECT name, 35000 * injuries + 500000 * deaths AS cost

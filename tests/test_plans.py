@@ -2,20 +2,25 @@
 
 import csv
 import re
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
-from riderisk import cli
+from riderisk import cli, schemas
 from riderisk.catalog import named_queries
 from riderisk.plans.exploration import write_exploration_report
 from riderisk.plans.ingestion import ingest_all_sources
-from riderisk.plans.risk_analysis import run_risk_analysis
+from riderisk.plans.refresh import refresh_station_risk
+from riderisk.plans.risk_analysis import Scenario, compare_scenarios, run_risk_analysis
 from riderisk.plans.route_network import store_route_network
+from riderisk.sources.collision_store import create_store
+from riderisk.sources.trip_master import replace_master
 from riderisk.sources.warehouse import read_crashes, read_neighborhoods, read_table, read_trips
+from riderisk.storage.tables import replace_table
 from tests.deliveries import collision_csv, deliver, trip_csv, zipped
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    frame,
     make_crashes,
     make_trips,
     rows_of,
@@ -106,6 +111,54 @@ def test_a_second_risk_analysis_replaces_the_first_and_needs_no_classifier(spark
     assert (route["source"], route["s_lat"], route["path_accidents"]) == (name, "40.75", "1")
 
 
+def three_stations(spark):
+    """Stations with 1, 2 and 4 trips on one route each, and one injury near them all."""
+    trips = make_trips(spark, [{"start_station_name": name} for name in "ABBCCCC"])
+    return trips, make_crashes(spark, [{"cyclist_injured": 1}])
+
+
+def test_the_command_line_passes_the_choices_of_an_analysis_on(spark, tmp_path):
+    for name, table in zip(("trips", "collisions_all"), three_stations(spark)):
+        replace_table(table, str(tmp_path), name)
+    choices = "--n-clusters 2 --injury-cost 70 --top-n 1 --min-volume 2".split()
+    cli.main(["analyze", str(tmp_path), str(tmp_path / "out"), *choices])
+    tiers = sql_rows("SELECT count(DISTINCT insurance_tier) FROM insurance_tiers", tmp_path / "out")
+    assert tiers == [(2,)]
+    watchlist = read_report(tmp_path / "out/liability_watchlist.csv")
+    assert [row["est_liability"] for row in watchlist] == ["70"] * 3
+    assert [row["source"] for row in read_report(tmp_path / "out/riskiest_routes.csv")] == ["B"]
+
+
+def test_each_scenario_has_outputs_of_its_own(spark, tmp_path):
+    scenarios = {"usual": Scenario(), "it's": Scenario(2, 70, 1, 2), "bare": Scenario(1, 0, 5, 9)}
+    assert_rows(
+        compare_scenarios(*three_stations(spark), str(tmp_path), scenarios),
+        [("usual", 3, 105_000, 3, 7, 3, 3), ("it's", 2, 210, 2, 6, 1, 1), ("bare", 1, 0, 0, 0, 0, 0)],
+    )
+    assert [len(read_report(tmp_path / name / "riskiest_routes.csv")) for name in scenarios] == [3, 1, 0]
+
+
+def test_a_refresh_reaches_every_analysis_and_can_be_repeated(spark, tmp_path):
+    warehouse, changes = str(tmp_path / "warehouse"), str(tmp_path / "changes")
+    replace_master(make_trips(spark, [{}]), warehouse)
+    create_store(make_crashes(spark, [{"cyclist_injured": 1}]), warehouse)
+    landed = [("a.zip", "202107.csv", n, ["start_station_name"], [name]) for n, name in enumerate("AN")]
+    revision = {"exported_at": datetime(2023, 4, 1), "cyclist_killed": 1}
+    records = replace_table(frame(spark, schemas.TRIP_RECORDS, landed), changes, "trips_raw").frame
+    updates = make_crashes(spark, [revision], schemas.COLLISION_UPDATES)
+    replace_table(updates, changes, "collision_updates")
+
+    scores = [("A", 2, 1, 0, 1, 50000.0, 500_000, 1), ("N", 1, 0, 0, 0, 0.0, 0, 2)]
+    assert_rows(
+        refresh_station_risk(records, updates, warehouse),
+        [(*scores[0], 30000.0, 35_000, 1), (*scores[1], None, None, None)],
+    )
+    cli.main(["refresh", changes, warehouse, "--save", str(tmp_path / "again")])
+    assert_rows(spark.read.parquet(str(tmp_path / "again")), [(*row, *row[5:]) for row in scores])
+    index = named_queries()["station_safety_index"].run(spark, warehouse)
+    assert rows_of(index, "name", "deaths") == [("A", 1), ("N", 0)]
+
+
 def test_a_stored_network_is_reused_on_request_unless_it_is_unreadable(spark, tmp_path):
     def volume_after(trips: int, reuse: bool) -> list[tuple]:
         inputs = make_trips(spark, [{}] * trips), make_crashes(spark, [{}])
