@@ -1,4 +1,4 @@
-"""Screening crashes for possible claims: how many trips were under way, and how many near the spot."""
+"""Screening crashes for possible claims: the trips that were under way, and those near the spot."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ _SPACE_CELLS = (0.01, 0.04, 0.32, float("inf"))
 _CELL = ["time_size", "space_size", "time_cell", "cell_row", "cell_col"]
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-# Running totals restart after this many seconds, about 12 days. All years have under 310,000 periods.
+# Running totals restart after this many seconds. The years 1 to 9999 have under 310,000 periods.
 _PERIOD_SECONDS = 1 << 20
 
 
@@ -111,7 +111,8 @@ def _passing(spans: DataFrame, casualties: Table) -> DataFrame:
         probes = probes.withColumn(cell, F.expr(f"floor({point} / {size})"))
         inside.append(f"{point} BETWEEN {low} AND {high}")
 
-    probe_bytes = casualties.rows * len(_TIME_CELLS) * len(_SPACE_CELLS) * 8 * (len(probes.columns) + 1)
+    grids = len(_TIME_CELLS) * len(_SPACE_CELLS)
+    probe_bytes = casualties.rows * grids * 8 * (len(probes.columns) + 1)
     return (
         lookup_join(cells, probes, _CELL, "inner", lookup_bytes=probe_bytes)
         .where(" AND ".join(inside))

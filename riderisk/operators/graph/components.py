@@ -18,10 +18,10 @@ def connected_components(graph: Graph) -> DataFrame:
 
 
 def smallest_linked(links: DataFrame) -> Table:
-    """``node, component``: the smallest node that ``src, dst`` links lead to, if not the node itself.
+    """``node, component``: the smallest node that ``src, dst`` links lead to, unless it is itself.
 
     This alternates the large-star and small-star steps of Kiveris and others (2014), which turn
-    any graph, even a long chain, into stars in few rounds and never add to its edges.
+    any graph, even a long chain, into stars in few steps and never add to its edges.
     """
     downwards = links.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
     edges = stage(spread(downwards.where("src > dst").distinct()), "edges")
@@ -52,8 +52,9 @@ def strong_components(graph: Graph) -> DataFrame:
             colours = _colours(edges.frame)
             settled.append(colours.where("upstream = downstream").select("node", "upstream"))
             unsettled = Table(colours.where("upstream <> downstream"))
-            alike = with_end_values(edges.frame, unsettled, "colour").where("src_colour = dst_colour")
-            edges = supersede(edges, alike.select("src", "dst"), "edges")
+            coloured = with_end_values(edges.frame, unsettled, "colour")
+            alike = coloured.where("src_colour = dst_colour").select("src", "dst")
+            edges = supersede(edges, alike, "edges")
         return reduce(DataFrame.union, settled)
 
     return _labelled(graph, stage_result(spark, "components", settle).frame)
@@ -78,7 +79,7 @@ def _with_lowest(edges: DataFrame, end: str, edge_bytes: int) -> DataFrame:
 
 
 def _colours(edges: DataFrame) -> DataFrame:
-    """``node, upstream, downstream, colour``, searched forwards on even numbers, backwards on odd."""
+    """``node, upstream, downstream, colour``; even numbers search forwards, odd ones backwards."""
     both_ways = edges.selectExpr(
         "stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)", "0L AS cost"
     )

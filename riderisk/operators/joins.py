@@ -33,9 +33,12 @@ def salted_join(
     """A shuffle join in which each hot key is spread over as many tasks as its rows need.
 
     The keys of ``facts`` are counted first. Only the lookup rows of hot keys are repeated.
-    ``rows_per_task`` replaces the session's limit where the joined rows are large.
+    ``rows_per_task`` replaces the session's limit where the joined rows are large. A stream cannot
+    be counted ahead, and is joined unsalted, one bounded batch at a time.
     """
     keys = list(on)
+    if facts.isStreaming:
+        return facts.join(lookup.hint("merge"), keys, how)
     limit = rows_per_task or ROWS_PER_TASK.get(facts.sparkSession)
     needed = F.ceil(F.count("*") / limit).alias("_salts")
     counted = facts.groupBy(*keys).agg(needed).where("_salts > 1")

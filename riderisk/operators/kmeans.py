@@ -1,8 +1,8 @@
 """K-means on two standardized features, with many starts and cluster counts sharing each scan.
 
 Spark ML fits one start for one count at a time, at dozens of jobs each. Here each start draws its
-first centres, in a task of its own, from the weighted cells of a fine grid. All starts of all counts
-are then refined on the points themselves, in the same passes, and compared by their cost there.
+first centres, in a task of its own, from the weighted cells of a fine grid. All starts are then
+refined on the points themselves, in the same passes, and compared by their cost there.
 """
 
 import json
@@ -59,9 +59,9 @@ def nearest_centre(centres: Centres) -> Column:
 def cluster_profiles(points: DataFrame, models: Mapping[int, Centres]) -> DataFrame:
     """Per ``model`` and ``cluster``: ``size``, ``mean``, ``cost`` and ``farthest`` point."""
     listed = [{"model": model, "centres": centres} for model, centres in models.items()]
-    each_model = F.inline(_constant(listed, "array<struct<model int, centres array<array<double>>>>"))
+    all_models = _constant(listed, "array<struct<model int, centres array<array<double>>>>")
     return (
-        points.select("x", "y", each_model)
+        points.select("x", "y", F.inline(all_models))
         .withColumn("nearest", _nearest(F.col("centres")))
         .groupBy("model", "nearest.cluster")
         .agg(

@@ -13,7 +13,7 @@ _STATION = ["name", "lat", "lng", "trip_count", "crash_count", "injuries", "deat
 def rebuild_from_deliveries(
     spark: SparkSession, source_dir: str, output_dir: str, scenario: Scenario = BASE_SCENARIO
 ) -> DataFrame:
-    """Ingest ``source_dir`` into ``warehouse`` and analyse that into ``analysis``, under ``output_dir``.
+    """Ingest ``source_dir`` and analyse it, into ``warehouse`` and ``analysis`` of ``output_dir``.
 
     Files that fail are reported and add nothing. A second run skips the members that are loaded.
     Returns each station with its tier, its place on the watchlist, if any, and the network's routes

@@ -20,7 +20,7 @@ _SCORES = """
 
 
 def refresh_station_risk(records: DataFrame, updates: DataFrame, warehouse: str) -> DataFrame:
-    """Merge landed trip records and crash revisions into a warehouse, and replace its station index.
+    """Merge landed trip records and crash revisions into a warehouse, and score its stations anew.
 
     Returns each station's scores beside those of the stored index, which is built first if there is
     none. The merges only append what is missing, so after a stop the refresh is simply run again.

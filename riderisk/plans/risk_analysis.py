@@ -26,7 +26,7 @@ Outputs = dict[str, DataFrame]
 
 @dataclass(frozen=True)
 class Scenario:
-    """The choices behind an analysis: tiers, claim costs, routes reported and least route volume."""
+    """The choices behind an analysis: tiers, claim costs, routes reported, least route volume."""
 
     n_clusters: int = TIER_COUNT
     injury_cost: int = INJURY_COST
@@ -72,8 +72,8 @@ def write_analysis(
         return _station_outputs(index, partial(_predictions, index), output_dir, scenario)
 
     def route_outputs() -> Outputs:
-        network = store_route_network(trips, crashes, output_dir, reuse_network, scenario.min_volume)
-        return _route_outputs(network.edges, output_dir, scenario)
+        stored = store_route_network(trips, crashes, output_dir, reuse_network, scenario.min_volume)
+        return _route_outputs(stored.edges, output_dir, scenario)
 
     of_stations, of_routes = run_together(trips.sparkSession, station_outputs, route_outputs)
     return of_stations | of_routes
@@ -99,7 +99,8 @@ def compare_scenarios(
     def write(name: str, scenario: Scenario) -> DataFrame:
         folder = f"{output_dir}/{name}"
         own_index = replace_table(index.frame, folder, STATION_INDEX)
-        edges = write_network(network.frame.where(F.col("volume") >= scenario.min_volume), folder).edges
+        busy_enough = network.frame.where(F.col("volume") >= scenario.min_volume)
+        edges = write_network(busy_enough, folder).edges
         outputs = _station_outputs(own_index, lambda: predictions, folder, scenario)
         return _summarize(name, outputs | _route_outputs(edges, folder, scenario))
 

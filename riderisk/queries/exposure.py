@@ -172,14 +172,15 @@ WHERE yr IS NOT NULL
 
 
 def crash_trip_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each crash with cyclist casualties, the trips then under way and those covering the spot."""
+    """Each crash with cyclist casualties, the trips then under way, and those covering the spot."""
     return claims.crash_trip_exposure(read_trips(spark, data_dir), read_crashes(spark, data_dir))
 
 
 CRASH_TRIP_EXPOSURE_SQL = f"""
 SELECT collision_id, crashed_at, est_liability, count(ride_id) AS trips_under_way,
        count(*) FILTER (sign(latitude - start_lat) * sign(latitude - end_lat) <= 0
-                    AND sign(longitude - start_lng) * sign(longitude - end_lng) <= 0) AS trips_passing
+                    AND sign(longitude - start_lng) * sign(longitude - end_lng) <= 0)
+         AS trips_passing
 FROM (SELECT DISTINCT collision_id, latitude, longitude,
              crash_date + to_seconds(crash_second) AS crashed_at,
              35000::BIGINT * coalesce(cyclist_injured, 0)

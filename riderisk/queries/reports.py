@@ -32,7 +32,8 @@ def run_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk analysis under its usual, a coarser and a finer set of choices, side by side."""
     trips, crashes = read_trips(spark, data_dir), read_crashes(spark, data_dir)
-    return risk_analysis.compare_scenarios(trips, crashes, new_folder(spark, "scenarios"), SCENARIOS)
+    output_dir = new_folder(spark, "scenarios")
+    return risk_analysis.compare_scenarios(trips, crashes, output_dir, SCENARIOS)
 
 
 def refresh_station_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,8 @@ def refresh_station_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = trip_master.gather_months(read_table(spark, data_dir, "trips"))
     trip_master.replace_master(trips, warehouse)
     collision_store.create_store(read_table(spark, data_dir, "collisions_all"), warehouse)
-    records, updates = (read_table(spark, data_dir, name) for name in ("trips_raw", "collision_updates"))
+    records = read_table(spark, data_dir, "trips_raw")
+    updates = read_table(spark, data_dir, "collision_updates")
     return refresh.refresh_station_risk(records, updates, warehouse)
 
 

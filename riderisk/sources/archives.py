@@ -89,7 +89,7 @@ def list_members(files: DataFrame) -> DataFrame:
     ).withColumn("table_name", month_table_name())
     namesakes = Window.partitionBy(*MEMBER_KEY).orderBy("error", "path", "entries")
     is_later = F.row_number().over(namesakes) > 1
-    taken_from = F.concat(F.lit("a member of the same name is in "), F.first("path").over(namesakes))
+    taken_from = F.concat(F.lit("a member of that name is in "), F.first("path").over(namesakes))
     return named.withColumns(
         {
             "reason": F.coalesce("reason", F.when(is_later, "duplicate_name")),
@@ -195,7 +195,7 @@ def _members_of(file: dict, open_it: Callable[[], BinaryIO], nested: bool) -> It
                 if not _holds_trips(name):
                     continue
                 if info is not archive.getinfo(name):
-                    yield {**entry, "reason": "duplicate_name", "error": "a later entry has its name"}
+                    yield {**entry, "reason": "duplicate_name", "error": "it is in the ZIP again"}
                 elif nested and _is_archive(name):
                     yield from _members_of(entry, partial(_open_entry, archive, name), nested)
                 else:

@@ -119,7 +119,8 @@ def _first_fault() -> Column:
     """A generator that gives a row with ``rank, reason, detail`` for each faulty record only."""
 
     def fault(reason: str, detail: str) -> str:
-        return f"array(struct({_REASONS.index(reason)} rank, '{reason}' reason, {detail} AS detail))"
+        rank = _REASONS.index(reason)
+        return f"array(struct({rank} AS rank, '{reason}' AS reason, {detail} AS detail))"
 
     counts = "printf('a record has %d of %d fields', size(cell_values), size(header_names))"
     cases = {

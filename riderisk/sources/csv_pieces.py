@@ -2,8 +2,8 @@
 
 A piece is a byte range. It owns the records that begin after its start and up to its stop, so every
 record has exactly one owner. A zipped member can only be read from its start, and is one piece.
-Python only unzips and finds the ends of records, by the grammar of ``csv_fields``. The records reach
-Spark as raw bytes, and are decoded and split into fields there.
+Python only unzips and finds the ends of records, by the grammar of ``csv_fields``. The records
+reach Spark as raw bytes, and are decoded and split into fields there.
 """
 
 import codecs
@@ -215,11 +215,11 @@ def _end_states(piece: dict) -> list[bool]:
     """Whether a piece's lines end in quotes, if they start outside and if they start inside."""
     states = [False, True]
     # No piece follows a file's last one, so that one, and any small file, is not read.
-    if piece["stop"] < piece["size_bytes"]:
+    if (stop := piece["stop"]) < piece["size_bytes"]:
         with open_file(piece["path"]) as stream:
             if piece["start"]:
                 _skip_to_line_after(stream, piece["start"])
-            while (left := piece["stop"] - stream.tell()) >= 0 and (text := _read_lines(stream, left)):
+            while stream.tell() <= stop and (text := _read_lines(stream, stop - stream.tell())):
                 outcomes = {state: _ends_in_quotes(text, state) for state in set(states)}
                 states = [outcomes[state] for state in states]
     return states

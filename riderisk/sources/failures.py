@@ -7,7 +7,7 @@ Trip failures have one of these reasons:
 * ``empty_member``: a member has no bytes
 * ``duplicate_name``: another delivered member has the same file name and path, and was taken
 
-A collision file gets the first that applies of ``missing_header``, ``field_count`` and ``bad_value``.
+A collision file gets the first that applies of ``missing_header``, ``field_count``, ``bad_value``.
 """
 
 import logging
@@ -36,7 +36,7 @@ def report_failures(failures: DataFrame, warehouse: str, table: str) -> None:
 
 
 def read_failures(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Every failure of every load so far. ``entry_path`` is '' for an outer ZIP or a collision file."""
+    """The failures of all loads so far. ``entry_path`` is '' for outer ZIPs and collision files."""
     trips, collisions = (
         read_or_empty(spark, warehouse, table, schemas.FAILURES)
         for table in (TRIP_FAILURES, COLLISION_FAILURES)

@@ -1,9 +1,9 @@
 """Landing trip members in month tables exactly once, with a manifest and a quarantine.
 
-A load has three steps. ``prepare_load`` unzips each pending member once, into staged blocks of lines.
-From those it finds the members that could not be read to the end and the malformed lines, and
-numbers the lines. ``land_records`` then writes the records of the sound members to their months,
-with no shuffle. ``record_load`` enters them in the manifest, last.
+A load has three steps. ``prepare_load`` unzips each pending member once, into staged blocks of
+lines. From those it finds the members that could not be read to the end and the malformed lines,
+and numbers the lines. ``land_records`` then writes the records of the sound members to their
+months, with no shuffle. ``record_load`` enters them in the manifest, last.
 
 A run that stops before the last step is simply repeated: what it left behind is found and skipped.
 Only one load may write to a warehouse at a time.
@@ -33,7 +33,7 @@ _PIECE = [*_PIECE_KEY, "table_name", "path", "size_bytes"]
 
 @dataclass(frozen=True)
 class TripLoad:
-    """The ``blocks`` of members that have been ``checked``, and the ``pieces`` of the sound ones."""
+    """The ``blocks`` of members that were ``checked``, and the ``pieces`` of the sound ones."""
 
     blocks: DataFrame
     checked: Table
@@ -44,8 +44,8 @@ class TripLoad:
 
     def records(self) -> DataFrame:
         """The well-formed records, with each month in as few tasks as its size allows."""
-        sound = self.pieces.select(*_PIECE_KEY, "lines_before")
-        blocks = lookup_join(self.blocks, sound, _PIECE_KEY, "inner", lookup_bytes=self.checked.bytes)
+        sound, size = self.pieces.select(*_PIECE_KEY, "lines_before"), self.checked.bytes
+        blocks = lookup_join(self.blocks, sound, _PIECE_KEY, "inner", lookup_bytes=size)
         # Filtering inside the generator splits each line once; a ``where`` would split it again.
         cells_if_sound = F.filter(
             F.array(split_fields("line")), lambda cells: F.size(cells) == F.size("header_names")
@@ -114,7 +114,9 @@ def prepare_load(files: DataFrame, manifest: DataFrame) -> TripLoad:
     )
     unlisted = listed.withColumn("entry_path", F.array_join("entries", "/"))
     unread = checked.frame.where("start = 0").selectExpr(
-        "*", "csv_path AS entry_path", "IF(size_bytes = 0, 'empty_member', 'damaged_member') AS reason"
+        "*",
+        "csv_path AS entry_path",
+        "IF(size_bytes = 0, 'empty_member', 'damaged_member') AS reason",
     )
     outcomes = unlisted.unionByName(unread, allowMissingColumns=True)
     failures = outcomes.where("error IS NOT NULL").withColumnRenamed("error", "detail")

@@ -46,7 +46,7 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _changes(updates: DataFrame, output_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """The versions in ``updates`` that are newer than the counted ones, and the totals they move."""
+    """The versions in ``updates`` that are newer than the counted ones, and the revised totals."""
     spark, earlier = updates.sparkSession, f"batch_id < {batch_id}"
     latest = latest_versions(_shares(updates), VERSIONS.key, "exported_at")
     offered = stage(latest, "versions").frame

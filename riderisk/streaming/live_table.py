@@ -48,7 +48,7 @@ class LiveTable:
         """The recent values of every key, each with its ``batch_id``."""
         schema = f"{self.schema}, batch_id bigint"
         # A stop may have cut the newest generation's first batch short; the one before is whole.
-        recent = [self.folder(output_dir, each) for each in self.generations(spark, output_dir)[-2:]]
+        recent = [self.folder(output_dir, n) for n in self.generations(spark, output_dir)[-2:]]
         return spark.read.schema(schema).parquet(*recent) if recent else empty_frame(spark, schema)
 
     def latest(self, history: DataFrame) -> DataFrame:

@@ -69,6 +69,7 @@ def keep_current(
     totals.createGlobalTempView(view)
     try:
         moved = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-        return start_stream(moved, LiveWriter(table, output_dir).write, output_dir, table.name, every)
+        writer = LiveWriter(table, output_dir)
+        return start_stream(moved, writer.write, output_dir, table.name, every)
     finally:
         spark.catalog.dropGlobalTempView(view)

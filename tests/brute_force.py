@@ -132,7 +132,8 @@ def contents(source_file: str, content: bytes) -> Iterator[tuple[str, str, bytes
             if name.lower().endswith(".csv"):
                 yield path + name, name, data
 
-    found = {".zip": unpack(content, "", source_file), ".csv": [(source_file, source_file, content)]}
+    loose = [(source_file, source_file, content)]
+    found = {".zip": unpack(content, "", source_file), ".csv": loose}
     return iter(found.get(source_file[-4:], []))
 
 

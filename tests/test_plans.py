@@ -131,18 +131,20 @@ def test_the_command_line_passes_the_choices_of_an_analysis_on(spark, tmp_path):
 
 def test_each_scenario_has_outputs_of_its_own(spark, tmp_path):
     scenarios = {"usual": Scenario(), "it's": Scenario(2, 70, 1, 2), "bare": Scenario(1, 0, 5, 9)}
-    assert_rows(
-        compare_scenarios(*three_stations(spark), str(tmp_path), scenarios),
-        [("usual", 3, 105_000, 3, 7, 3, 3), ("it's", 2, 210, 2, 6, 1, 1), ("bare", 1, 0, 0, 0, 0, 0)],
-    )
-    assert [len(read_report(tmp_path / name / "riskiest_routes.csv")) for name in scenarios] == [3, 1, 0]
+    assert rows_of(compare_scenarios(*three_stations(spark), str(tmp_path), scenarios)) == [
+        ("bare", 1, 0, 0, 0, 0, 0),
+        ("it's", 2, 210, 2, 6, 1, 1),
+        ("usual", 3, 105_000, 3, 7, 3, 3),
+    ]
+    reports = [read_report(tmp_path / name / "riskiest_routes.csv") for name in scenarios]
+    assert list(map(len, reports)) == [3, 1, 0]
 
 
 def test_a_refresh_reaches_every_analysis_and_can_be_repeated(spark, tmp_path):
     warehouse, changes = str(tmp_path / "warehouse"), str(tmp_path / "changes")
     replace_master(make_trips(spark, [{}]), warehouse)
     create_store(make_crashes(spark, [{"cyclist_injured": 1}]), warehouse)
-    landed = [("a.zip", "202107.csv", n, ["start_station_name"], [name]) for n, name in enumerate("AN")]
+    landed = [("a.zip", "202107.csv", n, ["start_station_name"], [s]) for n, s in enumerate("AN")]
     revision = {"exported_at": datetime(2023, 4, 1), "cyclist_killed": 1}
     records = replace_table(frame(spark, schemas.TRIP_RECORDS, landed), changes, "trips_raw").frame
     updates = make_crashes(spark, [revision], schemas.COLLISION_UPDATES)

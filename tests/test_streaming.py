@@ -39,7 +39,8 @@ def test_a_live_table_carries_quiet_keys_into_each_generation(spark, tmp_path):
     table = LiveTable("counts", "name string, n long", ["name"], generation_batches=2)
     batches = {0: [(None, 1), ("busy", 0)], 1: [("busy", 1)], 2: [], 3: [], 4: [("busy", None)]}
     for batch_id in [*batches, 4]:
-        LiveWriter(table, str(tmp_path)).write(frame(spark, table.schema, batches[batch_id]), batch_id)
+        changes = frame(spark, table.schema, batches[batch_id])
+        LiveWriter(table, str(tmp_path)).write(changes, batch_id)
     assert_rows(table.read(spark, str(tmp_path)), [(None, 1), ("busy", None)])
     assert ("busy", 0, 0) not in rows_of(table.history(spark, str(tmp_path)))
 
@@ -189,5 +190,5 @@ def test_hidden_and_empty_files_end_up_as_in_a_batch_load(spark, tmp_path):
     ingest_trips(spark, str(inbox), loaded)
     rebuild_masters(spark, loaded)
     for read in (read_manifest, read_master, read_failures):
-        ours, theirs = (read(spark, at).drop("ingested_at", "failed_at") for at in (streamed, loaded))
-        assert rows_of(ours) == rows_of(theirs) != []
+        tables = [read(spark, at).drop("ingested_at", "failed_at") for at in (streamed, loaded)]
+        assert rows_of(tables[0]) == rows_of(tables[1]) != []

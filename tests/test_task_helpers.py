@@ -35,8 +35,9 @@ def records_in_pieces(text: bytes, pieces: int, block_bytes: int) -> list[list[s
     with patch.multiple(csv_pieces, _BLOCK_BYTES=block_bytes, open_file=lambda _: io.BytesIO(text)):
         for start in range(0, length * pieces, length):
             piece = {"path": "", "start": start, "stop": start + length, "size_bytes": len(text)}
-            blocks = csv_pieces._read_piece(io.BytesIO(text), {**piece, "in_quotes": in_quotes}, True)
-            records += [record.decode() for block in blocks for record in block["records"] if record]
+            piece["in_quotes"] = in_quotes
+            for block in csv_pieces._read_piece(io.BytesIO(text), piece, multiline=True):
+                records += [record.decode() for record in block["records"] if record]
             in_quotes = csv_pieces._end_states(piece)[in_quotes]
     return [next(csv.reader([record])) for record in records]
 
@@ -55,7 +56,9 @@ def test_a_shard_counts_the_weight_in_each_box(sites, boxes):
 
 
 @repeatable
-@given(st.lists(st.tuples(nodes, nodes, st.integers(0, 3)), max_size=40), st.sets(nodes, min_size=1))
+@given(
+    st.lists(st.tuples(nodes, nodes, st.integers(0, 3)), max_size=40), st.sets(nodes, min_size=1)
+)
 def test_a_network_finds_the_cheapest_paths(edges, origins):
     starts = np.array(list(origins))
     network = _Network.of(table(edges, src="int64", dst="int64", cost="int64"), starts)

@@ -42,7 +42,7 @@ def test_the_first_header_present_wins_even_with_a_null_cell(spark):
 
 
 def test_a_record_without_a_month_is_harmonized_but_stays_out_of_the_master(spark):
-    undated = frame(spark, schemas.TRIP_RECORDS, [("202101.zip", "202102.zip/trips.csv", 1, [], [])])
+    undated = frame(spark, schemas.TRIP_RECORDS, [("202101.zip", "202102.zip/a.csv", 1, [], [])])
     assert rows_of(harmonize(undated), "yyyymm") == [("unknown",)]
     assert trip_master.master_trips(undated).isEmpty()
 
