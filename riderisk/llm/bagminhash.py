@@ -62,8 +62,8 @@ def _unit_steps(
 ) -> tuple[np.ndarray, ...]:
     """The element, seed and first point of each step that has a point before the horizon.
 
-    The hierarchy starts from the ranges (0, 1], (1, 2], (2, 4], (4, 8] and so on. On a split, a coin
-    decides which half had the point, and the other half waits on from then.
+    The hierarchy starts from the ranges (0, 1], (1, 2], (2, 4], (4, 8] and so on. On a split, a
+    coin decides which half had the point, and the other half waits on from then.
     """
     levels = np.frexp(weights - 1)[1] + 1
     element = np.repeat(np.arange(len(elements)), levels)
@@ -97,7 +97,8 @@ def _place_points(
         np.cumsum(times, axis=0, out=times)
         low_bits = draws - (draws >> _COMPONENT_BITS << _COMPONENT_BITS)
         component = (low_bits * np.uint64(components) >> _COMPONENT_BITS).view(np.int64)
-        np.minimum.at(earliest.reshape(-1), (bag * components + component).ravel(), times[:-1].ravel())
+        cells = (bag * components + component).ravel()
+        np.minimum.at(earliest.reshape(-1), cells, times[:-1].ravel())
         running = np.flatnonzero(times[-1] <= horizon[bag])
         bag, seed, time, drawn = bag[running], seed[running], times[-1][running], drawn + count
 

@@ -5,7 +5,7 @@ space of ``latent``. Where one is close, the words around it are aligned with th
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -49,7 +49,7 @@ class LeakSettings:
     ``min_share_with_answer`` while the answer is there too, or if ``quote_words`` words in a row
     are the same. Without an ``answer_column``, an item's last three words stand in for the answer.
 
-    The benchmark is taken in blocks of about ``block_bytes``, each with three passes over the corpus.
+    The benchmark is taken in blocks of about ``block_bytes``, each costing three corpus scans.
     """
 
     rank: int = 128
@@ -110,13 +110,13 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -
     items = benchmark.select(
         F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")
     ).distinct()
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + F.coalesce(F.octet_length("answer"), F.lit(0))
-    blocks = math.ceil((items.agg(F.sum(size + 8)).first()[0] or 1) / settings.block_bytes)
+    size = F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))
+    blocks = math.ceil((items.agg(size).first()[0] or 1) / settings.block_bytes)
 
     found = [docs.sparkSession.createDataFrame(_LEAKS.empty_table())]
     for block in range(blocks):
         in_block = items.where(F.pmod(F.hash("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        if parsed := _parse_items(in_block.sort_by([("item_id", "ascending"), ("text", "ascending")])):
+        if parsed := _parse_items(in_block.sort_by([(key, "ascending") for key in items.columns])):
             found.append(stage(_search(rows, parsed, settings), "leaks").frame)
 
     evidence = F.max(F.struct("lcs_share", "has_answer", "cosine")).alias("best")
@@ -211,7 +211,8 @@ def _judge(item: _Item, region: list[int], settings: LeakSettings) -> tuple[floa
         return set(zip(*(words[skip:] for skip in range(length))))
 
     shared = common_subsequence(item.words, region)
-    share, has_answer = shared / len(item.words), tuple(item.answer) in runs(region, len(item.answer))
+    share = shared / len(item.words)
+    has_answer = tuple(item.answer) in runs(region, len(item.answer))
     needed = settings.min_share_with_answer if has_answer else settings.min_share
     quote = settings.quote_words
     if share >= needed or (shared >= quote and runs(item.words, quote) & runs(region, quote)):

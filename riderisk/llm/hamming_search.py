@@ -1,8 +1,8 @@
 """Exact nearest neighbours of binary codes, by incremental multi-index hashing.
 
 A code is cut into 16-bit segments, each with a table of its own. A query probes the tables in turn
-at radius 0, then 1, and so on. After table ``s`` of ``m`` at radius ``r``, an unseen code differs in
-more than ``m * r + s`` bits, so the search stops once its k-th distance is within that.
+at radius 0, then 1, and so on. After table ``s`` of ``m`` at radius ``r``, an unseen code differs
+in more than ``m * r + s`` bits, so the search stops once its k-th distance is within that.
 
 Codes are dealt into shards by id, and queries into blocks. Each task searches one shard for one
 block, and the shards' answers are merged.

@@ -133,7 +133,8 @@ class _Reader:
             self.close("head")
         if tag not in _EMBEDDED and not self._embedded:
             self.end_block()
-        if tag in _ENDS_PARAGRAPH and (self._stack[-1][0] == "p" or self._stack[-1][0] in _HEADINGS):
+        innermost, _ = self._stack[-1]
+        if tag in _ENDS_PARAGRAPH and (innermost == "p" or innermost in _HEADINGS):
             self._pop()
         while self._stack[-1][0] in _ENDS_SIBLINGS.get(tag, ()):
             self._pop()

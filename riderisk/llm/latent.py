@@ -98,7 +98,7 @@ def fit_space(docs: DataFrame, queries: Passages, rank: int) -> LatentSpace:
 def _sketch_corpus(
     docs: DataFrame, column_of: np.ndarray, terms: int, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The IDF of each term, and the sums of all rows with random signs into ``width`` random bins."""
+    """Each term's IDF, and all rows summed with random signs into ``width`` random bins."""
     frequency_slots, passage_slot = terms * width, terms * (width + 1)
 
     def increments(batches: Iterable[pa.RecordBatch]):

@@ -217,7 +217,7 @@ def _list_entries(
 
 
 def _filter_pairs(entries: DataFrame, threshold: Fraction, quota: int) -> DataFrame:
-    """Each seeker's earliest ``quota`` candidates in a block, and a null one if there may be more."""
+    """Each seeker's earliest ``quota`` candidates in a block, and a null if there may be more."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(batches, "list_key", rows=1 << 15):
@@ -268,8 +268,8 @@ def _plausible_pairs(
         fits = np.flatnonzero((turn[other] < turn[line]) & (size[line] <= longest[other]))
         line, other = line[fits], other[fits]
         # Each word that only one set has flips at most one bit.
-        flipped = sum(np.bitwise_count(bits[line] ^ bits[other]).astype(int) for bits in (low, high))
-        close = flipped * whole <= (size[line] + size[other]) * (whole - 2 * share)
+        flipped = sum(np.bitwise_count(part[line] ^ part[other]) for part in (low, high))
+        close = flipped <= (size[line] + size[other]) * (whole - 2 * share) // whole
         yield line[close], other[close]
 
 

@@ -96,7 +96,7 @@ def _smooth(paths: list[TagPath], ratios: list[float]) -> list[float]:
 
 
 def _continues_container(paths: list[TagPath], path: TagPath) -> bool:
-    """Whether an element only structures the text around it, like a list or a part of an article."""
+    """Whether an element only structures the text around it, like a list or an article's part."""
     return path.tag in ("blockquote", "dl", "ol", "ul") or paths[path.parent].tag == "article"
 
 
@@ -133,4 +133,4 @@ def _path_weights(paths: list[TagPath], blocks: list[Block]) -> list[float]:
     ]
     marked = {path.tag for path, *conditions in zip(paths, usable, inside) if all(conditions)}
     outside = 0.0 if "h1" in marked else _OUTSIDE_ARTICLE if marked else 1.0
-    return [is_usable * (1.0 if is_inside else outside) for is_usable, is_inside in zip(usable, inside)]
+    return [counts * (1.0 if is_inside else outside) for counts, is_inside in zip(usable, inside)]

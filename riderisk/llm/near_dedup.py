@@ -83,7 +83,8 @@ def _classes(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     text = F.min_by("text", F.xxhash64("text")).alias("text")
     suspects = stage(wanted.groupBy("doc_id").agg(text), "suspects").frame
     release_shuffles(spark)
-    classes = smallest_linked(copy_links.union(_verified(_pivot_pairs(members), suspects, settings)))
+    pivot_links = _verified(_pivot_pairs(members), suspects, settings)
+    classes = smallest_linked(copy_links.union(pivot_links))
 
     others = _with_class(members.where("doc_id <> pivot").drop("pivot"), classes)
     tiles = _tiles(others, settings.tile_documents).join(suspects, "doc_id")
@@ -150,7 +151,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: NearDuplicateSetting
             rows = np.arange(len(batch))
             yield batch.select(["src", "dst"]).filter(test.passes(rows, rows + len(batch)))
 
-    with_pivot = salted_join(pairs, texts.toDF("dst", "other"), ["dst"], "inner", rows_per_task=1024)
+    pivots = texts.toDF("dst", "other")
+    with_pivot = salted_join(pairs, pivots, ["dst"], "inner", rows_per_task=1024)
     return with_pivot.join(texts.toDF("src", "text"), "src").mapInArrow(verify, _LINKS)
 
 

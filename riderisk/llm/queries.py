@@ -73,8 +73,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = records.selectExpr("record_id AS refers_to", "page_id AS target", "size AS full")
     revisited = records.select("refers_to").distinct()
     targets = stage(responses.join(revisited, "refers_to", "left_semi").distinct(), "targets")
-    resolved = lookup_join(records, targets.frame, ["refers_to"], "left", lookup_bytes=targets.bytes)
-    return resolved.select(
+    joined = lookup_join(records, targets.frame, ["refers_to"], "left", lookup_bytes=targets.bytes)
+    return joined.select(
         "page_id",
         F.coalesce("size", "full").alias("payload_bytes"),
         "payload_digest",

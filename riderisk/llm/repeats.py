@@ -27,6 +27,7 @@ from riderisk.operators.joins import lookup_join
 from riderisk.storage.scratch import release_shuffles, stage, stage_result
 
 _SEGMENT_WINDOWS = 2048
+_SEGMENT_RANGES = "string_id long, start long, end long"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -121,7 +122,8 @@ def _suspect_segments(texts: DataFrame, size: int) -> DataFrame:
     def fingerprint(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = arrays.flat_bytes(batch["bytes"])
         anchors = find_anchors(data, offsets, reach, size)
-        at, text, first, last = (part[anchors.first_window <= anchors.last_window] for part in anchors)
+        owns_any = anchors.first_window <= anchors.last_window
+        at, text, first, last = (part[owns_any] for part in anchors)
         # These bytes lie in every window that the anchor owns.
         marks = arrays.hash_slices(data, at, at + size - reach + 1).view(np.int64)
         keys = {name: batch[name].take(text) for name in KEY}
@@ -219,7 +221,8 @@ def _compare_bytes(alignments: DataFrame, segments: DataFrame, size: int) -> Dat
         ours, theirs = (np.frombuffer(pair[side], np.uint8) for side in ("bytes", "other_bytes"))
         for shift in pair["shifts"]:
             first, last = max(0, -shift), min(len(ours), len(theirs) - shift)
-            starts, ends = arrays.true_runs(ours[first:last] == theirs[first + shift : last + shift])
+            is_equal = ours[first:last] == theirs[first + shift : last + shift]
+            starts, ends = arrays.true_runs(is_equal)
             for run in np.flatnonzero(ends - starts >= size).tolist():
                 start, end = first + starts[run], first + ends[run] - size + 1
                 yield pair["string_id"], start, end
@@ -232,8 +235,7 @@ def _compare_bytes(alignments: DataFrame, segments: DataFrame, size: int) -> Dat
         segments.toDF("other_id", "other_bytes"), "other_id"
     )
     return pairs.mapInArrow(
-        lambda batches: map(compare, arrays.small_batches(batches, "bytes")),
-        "string_id long, start long, end long",
+        lambda batches: map(compare, arrays.small_batches(batches, "bytes")), _SEGMENT_RANGES
     )
 
 
@@ -277,7 +279,7 @@ def _count_doubtful(
         owners.groupBy("string_id")
         .agg(_ranges("windows"))
         .join(_lone_windows(owners, segments, size), "string_id", "left")
-        .mapInArrow(lambda batches: map(without_lone, batches), "string_id long, start long, end long")
+        .mapInArrow(lambda batches: map(without_lone, batches), _SEGMENT_RANGES)
     )
 
 
@@ -292,7 +294,8 @@ def _lone_windows(owners: DataFrame, segments: DataFrame, size: int) -> DataFram
         data, offsets = arrays.flat_bytes(batch["bytes"])
         contexts, row = batch["contexts"].flatten(), batch["contexts"].value_parent_indices()
         first, end, core, copies = (field.to_numpy() for field in contexts.flatten())
-        row, start = np.repeat(row.to_numpy(), end - first), arrays.expand_ranges(first, end - first)
+        row = np.repeat(row.to_numpy(), end - first)
+        start = arrays.expand_ranges(first, end - first)
         at = offsets[row] + start
         return pa.record_batch(
             {
@@ -317,7 +320,7 @@ def _lone_windows(owners: DataFrame, segments: DataFrame, size: int) -> DataFram
             "core long, window long, copies long, string_id long, start long",
         )
     )
-    counted = windows.groupBy("core", "window").agg(
-        F.sum("copies").alias("copies"), *(F.min(name).alias(name) for name in ("string_id", "start"))
-    )
-    return counted.where("copies = 1").groupBy("string_id").agg(F.collect_list("start").alias("lone"))
+    location = [F.min(name).alias(name) for name in ("string_id", "start")]
+    counted = windows.groupBy("core", "window").agg(F.sum("copies").alias("copies"), *location)
+    lone = counted.where("copies = 1")
+    return lone.groupBy("string_id").agg(F.collect_list("start").alias("lone"))

@@ -114,8 +114,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     wanted_bytes = index.agg(F.sum("length")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, wanted_bytes // _READ_BYTES_PER_TASK)
-    places = index.select("bundle", "frame", "offset", "length").repartition(tasks, "bundle", "frame")
-    return places.sortWithinPartitions(*places.columns).mapInArrow(read, RECORD_SCHEMA)
+    place = ["bundle", "frame", "offset", "length"]
+    by_frame = index.select(*place).repartition(tasks, "bundle", "frame")
+    return by_frame.sortWithinPartitions(*place).mapInArrow(read, RECORD_SCHEMA)
 
 
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -132,8 +133,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .groupBy("content")
         .agg(F.max("record").alias("response"), F.count("*").alias("copies"))
     )
-    responses = stage(shared.where("copies > 1").drop("copies"), "responses")
-    planned = lookup_join(records, responses.frame, ["content"], "left", lookup_bytes=responses.bytes)
+    stored = stage(shared.where("copies > 1").drop("copies"), "responses")
+    planned = lookup_join(records, stored.frame, ["content"], "left", lookup_bytes=stored.bytes)
     revisited = F.when(F.col("response.record_id") != F.col("record_id"), F.col("response"))
     return planned.select("record_id", "page_id", "url", "payload", revisited.alias("response"))
 

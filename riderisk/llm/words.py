@@ -11,7 +11,7 @@ from riderisk.llm.arrays import expand_ranges, flat_bytes, hash_slices, true_run
 
 
 class Words(NamedTuple):
-    """The words of some texts. Text ``t`` has the words from ``first[t]`` up to ``first[t + 1]``."""
+    """The words of some texts. Text ``t`` has those from ``first[t]`` up to ``first[t + 1]``."""
 
     data: np.ndarray  # The lower-cased texts in UTF-8, each followed by a line feed.
     text_offsets: np.ndarray

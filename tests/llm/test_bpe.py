@@ -9,8 +9,8 @@ from riderisk.llm.vocabulary import SPLIT_PATTERN, load_vocabulary
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows, frame
 
-FRAGMENTS = ["'ll", "'s", "'", "l", " ", "   ", "\n", " \n", "\x1c", "\xa0", "!", "42", "é", "😀", "漢"]
-FRAGMENTS += ["word", " the", "<|endoftext|>", "a" * 70, " " * 45, "9" * 30]
+FRAGMENTS = ["'ll", "'s", "'", "l", " ", "   ", "\n", " \n", "\x1c", "\xa0", "!", "42", "é"]
+FRAGMENTS += ["😀", "漢", "word", " the", "<|endoftext|>", "a" * 70, " " * 45, "9" * 30]
 
 
 @pytest.fixture(scope="module")
@@ -53,5 +53,5 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, expected_ids):
 def test_decoding_gives_raw_bytes_or_null(spark, vocabulary):
     half_a_character = vocabulary.ranks[b"\xc3"]
     lists = [None, [half_a_character], [], [1, None], [-1], [len(vocabulary.ranks)]]
-    decoded = decode(frame(spark, "doc_id long, token_ids array<int>", enumerate(lists)), vocabulary)
-    assert_rows(decoded, enumerate([None, b"\xc3", b"", None, None, None]))
+    encoded = frame(spark, "doc_id long, token_ids array<int>", enumerate(lists))
+    assert_rows(decode(encoded, vocabulary), enumerate([None, b"\xc3", b"", None, None, None]))

@@ -28,7 +28,8 @@ def test_the_leading_directions_separate_topics(spark):
     topics = [[f"{name}{number}" for number in range(30)] for name in "xyz"]
     texts = [" ".join(chance.sample(topics[number % 3], 10)) for number in range(150)]
     space = fit_space(documents(spark, enumerate(texts)), cut_passages(pa.array(texts[:60]))[0], 3)
-    vectors = space.project(cut_passages(pa.array(["x1 x2 x3 x4", "x5 x6 x7 x8", "y1 y2 y3 y4"]))[0])
+    probes, _ = cut_passages(pa.array(["x1 x2 x3 x4", "x5 x6 x7 x8", "y1 y2 y3 y4"]))
+    vectors = space.project(probes)
     first, same_topic, other_topic = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     assert first @ same_topic > 0.9 and abs(first @ other_topic) < 0.2
 
@@ -36,14 +37,15 @@ def test_the_leading_directions_separate_topics(spark):
 def test_quotes_and_paraphrases_are_found_and_clean_texts_are_not(spark):
     chance = random.Random(8)
     items = [prose(chance, chance.randint(10, 90)) for _ in range(400)]
-    planted = [edited(chance, item, number % 2 * len(item) // 5) for number, item in enumerate(items)]
+    planted = [edited(chance, item, n % 2 * len(item) // 5) for n, item in enumerate(items)]
     shuffled = [chance.sample(item, len(item)) for item in items if len(item) > 40]
     texts = [
-        " ".join(prose(chance, chance.randint(0, 200)) + part + prose(chance, chance.randint(0, 50)))
-        for part in planted + shuffled + [[]] * 100
+        " ".join(prose(chance, chance.randint(0, 200)) + it + prose(chance, chance.randint(0, 50)))
+        for it in planted + shuffled + [[]] * 100
     ]
     benchmark = frame(spark, ITEMS, [(n, " ".join(item).title()) for n, item in enumerate(items)])
-    found = find_leaks(documents(spark, enumerate(texts)), benchmark, LeakSettings(block_bytes=90_000))
+    in_two_blocks = LeakSettings(block_bytes=90_000)
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark, in_two_blocks)
     expected = [(number, [number] * (number < len(items))) for number in range(len(texts))]
     assert_rows(found.select("doc_id", "leaks.item_id"), expected)
 

@@ -33,7 +33,8 @@ def test_the_search_equals_a_scan(spark, width):
 
 
 def test_odd_rows(spark):
-    rows = [(1, b"ab"), (1, b"ab"), (2, b"\x9e\x9d"), (3, b"abc"), (4, None), (5, b""), (None, b"ab")]
+    rows = [(1, b"ab"), (1, b"ab"), (2, b"\x9e\x9d"), (3, b"abc")]
+    rows += [(4, None), (5, b""), (None, b"ab")]
     codes = frame(spark, CODES, rows).withColumns({"shard": F.lit("x"), "rank": F.lit("x")})
     assert_rows(nearest_codes(codes, codes), by_scanning(rows, rows, 10))
     assert nearest_codes(codes.limit(0), codes).isEmpty()

@@ -47,7 +47,10 @@ def test_inline_markup_references_and_white_space():
     assert main_text(page) == "A bold, linked <p> &amp; 1 < 2 é!\nNext\nOpen\nEnd"
 
 
-@given(st.lists(st.sampled_from([*"<>/\"= x&#;", "<p>", "</p>", "<svg>", "<!--", "<head>", "<td>"])))
+SCRAPS = [*'<>/"= x&#;', "<p>", "</p>", "<svg>", "<!--", "<head>", "<td>"]
+
+
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(line == " ".join(line.split()) != "" for line in text.split("\n"))

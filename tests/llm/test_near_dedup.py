@@ -77,7 +77,8 @@ def test_classes_equal_those_of_all_pairs(spark, settings):
 def test_odd_rows(spark):
     long_text = " ".join(prose(random.Random(3), 150_000))
     rows = [
-        *enumerate([None, "", "!!!", "???", "Two words", "two, WORDS", long_text, long_text + " x"]),
+        *enumerate([None, "", "!!!", "???", "Two words", "two, WORDS"]),
+        *[(6, long_text), (7, long_text + " x")],
         *[(8, "a repeated row"), (8, "a repeated row"), (9, "one text"), (9, "or another")],
         *[(None, "two words"), (None, None)],
     ]

@@ -50,7 +50,8 @@ def test_secret_digests(spark, data_dir, docs):
 
 
 def test_every_verbatim_benchmark_item_is_retrieved(spark, data_dir, docs):
-    items = {row["item_id"]: " ".join(words_of(row["text"])) for row in table(data_dir, "benchmark")}
+    benchmark = table(data_dir, "benchmark")
+    items = {row["item_id"]: " ".join(words_of(row["text"])) for row in benchmark}
     texts = {doc_id: " ".join(words_of(doc["text"])) for doc_id, doc in docs.items()}
     expected = [(n, sorted(i for i in items if items[i] in text)) for n, text in texts.items()]
     assert any(leaks for _, leaks in expected)
@@ -73,7 +74,7 @@ def test_tokens_decode_to_the_texts(spark, data_dir, docs):
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    story, item, other = (" ".join(f"{stem}{'e' * n}" for n in range(60)) for stem in ("t", "h", "n"))
+    story, item, other = (" ".join(stem + "e" * n for n in range(60)) for stem in "thn")
     rewrapped = re.sub(r"((?:\S+ ){19}\S+) ", "\\1\n", story)
     rows = [
         (1, f"{story}\nthe end", "aa"),

@@ -78,4 +78,5 @@ def test_revisits_and_odd_rows(spark, tmp_path, set_limit, broadcast_bytes):
 
 
 def test_no_rows(spark, tmp_path):
-    assert read_records(write_archive(frame(spark, PAGES, []), str(tmp_path)), str(tmp_path)).isEmpty()
+    index = write_archive(frame(spark, PAGES, []), str(tmp_path))
+    assert read_records(index, str(tmp_path)).isEmpty()
