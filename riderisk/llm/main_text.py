@@ -31,6 +31,9 @@ _PUNCTUATION = re.compile("[.,;:!?،؟।、。！，？]")
 _DECAY = 0.3
 # The weight of text outside a marked article, which without the page's headline may be a teaser.
 _OUTSIDE_ARTICLE = 0.2
+# The weight of text outside the container that the headline shares with a fair part of all text.
+_AWAY_FROM_HEADLINE = 0.5
+_FAIR_PART = 0.2
 # A path with more of its text in links than this is a list of links.
 _LINK_SHARE = 0.7
 
@@ -73,7 +76,12 @@ def main_text(page: str, threshold: float = 0.2) -> str:
 
     fused = [a * b for a, b in zip(smoothed_ratios(lengths), smoothed_ratios(marks))]
     cut = threshold * max(fused)
-    return "\n".join(text for path, text, _ in blocks if weights[path] and fused[path] >= cut)
+    # The headline often stands a level above the paragraphs, and is too short to pass by itself.
+    is_content = [
+        weight > 0 and (score >= cut or (path.tag == "h1" and weight == 1))
+        for path, weight, score in zip(paths, weights, fused)
+    ]
+    return "\n".join(block.text for block in blocks if is_content[block.path])
 
 
 def _smooth(paths: list[TagPath], ratios: list[float]) -> list[float]:
@@ -102,35 +110,57 @@ def _continues_container(paths: list[TagPath], path: TagPath) -> bool:
 
 def _path_weights(paths: list[TagPath], blocks: list[Block]) -> list[float]:
     """What the markup itself says of each path: 0 for furniture and links, 1 for an article."""
-    chars, linked = [0] * len(paths), [0] * len(paths)
+    chars, plain = [0] * len(paths), [0] * len(paths)
     for block in blocks:
         chars[block.path] += len(block.text)
-        linked[block.path] += block.link_chars
+        plain[block.path] += len(block.text) - block.link_chars
+    in_article = _inherited(paths, [path.tag in ("article", "main") for path in paths])
+    usable = [
+        0 if excluded or own <= (1 - _LINK_SHARE) * total else own
+        for excluded, own, total in zip(_furniture(paths, plain, in_article), plain, chars)
+    ]
+    marked = {path.tag for path, size, inside in zip(paths, usable, in_article) if size and inside}
+    outside = 0.0 if "h1" in marked else _OUTSIDE_ARTICLE if marked else 1.0
+    return [
+        bool(size) * (1.0 if inside else outside) * (1.0 if near else _AWAY_FROM_HEADLINE)
+        for size, inside, near in zip(usable, in_article, _near_headline(paths, usable))
+    ]
 
-    # A wrapper around the article may be named for what lies beside it, as in "has-sidebar".
-    wraps_article = [path.tag in ("main", "h1") for path in paths]
-    for number in range(len(paths) - 1, 0, -1):
-        wraps_article[paths[number].parent] |= wraps_article[number]
-    below = [total - links for total, links in zip(chars, linked)]
-    for number in range(len(paths) - 1, 0, -1):
-        below[paths[number].parent] += below[number]
 
-    furniture, inside = [False] * len(paths), [False] * len(paths)
-    for number, path in enumerate(paths[1:], start=1):
-        is_wrapper = path.tag in ("html", "body") or (
-            wraps_article[number] and 2 * below[number] > below[0]
-        )
-        is_header = (path.tag == "header" or "header" in path.names) and not inside[path.parent]
+def _furniture(paths: list[TagPath], sizes: list[int], in_article: list[bool]) -> list[bool]:
+    headlines = _gathered(paths, [path.tag in ("main", "h1") for path in paths])
+    below = _gathered(paths, sizes)
+
+    def is_furniture(number: int, path: TagPath) -> bool:
+        # A wrapper around the article may be named for what lies beside it, as in "has-sidebar".
+        wraps = path.tag in ("html", "body") or (headlines[number] and 2 * below[number] > below[0])
+        is_header = "header" in (path.tag, *path.names) and not in_article[path.parent]
         is_named = is_header or path.tag == "form" or not FURNITURE_NAMES.isdisjoint(path.names)
-        furniture[number] = (
-            furniture[path.parent] or path.tag in FURNITURE_TAGS or (is_named and not is_wrapper)
-        )
-        inside[number] = inside[path.parent] or path.tag in ("article", "main")
+        return path.tag in FURNITURE_TAGS or (is_named and not wraps)
 
-    usable = [
-        not excluded and links < _LINK_SHARE * total
-        for excluded, links, total in zip(furniture, linked, chars)
-    ]
-    marked = {path.tag for path, *conditions in zip(paths, usable, inside) if all(conditions)}
-    outside = 0.0 if "h1" in marked else _OUTSIDE_ARTICLE if marked else 1.0
-    return [counts * (1.0 if is_inside else outside) for counts, is_inside in zip(usable, inside)]
+    return _inherited(paths, [is_furniture(*each) for each in enumerate(paths)])
+
+
+def _near_headline(paths: list[TagPath], sizes: list[int]) -> list[bool]:
+    """The paths in the container of the first headline and its text; all, if there is none."""
+    below = _gathered(paths, [size * (path.tag != "h1") for path, size in zip(paths, sizes)])
+    container = next((n for n, path in enumerate(paths) if path.tag == "h1" and sizes[n]), 0)
+    while below[container] < _FAIR_PART * below[0]:
+        container = paths[container].parent
+    return _inherited(paths, [number == container for number in range(len(paths))])
+
+
+def _gathered(paths: list[TagPath], values: list[int]) -> list[int]:
+    """Each path's value together with those of all the paths below it."""
+    totals = list(values)
+    for number in range(len(paths) - 1, 0, -1):
+        totals[paths[number].parent] += totals[number]
+    return totals
+
+
+def _inherited(paths: list[TagPath], flags: list[bool]) -> list[bool]:
+    """Whether each path or any above it is flagged."""
+    flags = list(flags)
+    for number, path in enumerate(paths):
+        flags[number] = flags[number] or flags[path.parent]
+    return flags

@@ -29,6 +29,8 @@ LINKS = "<ul>" + "<li><a href='/x'>Some other story, with a long title.</a>" * 9
             <div class=c>{BODY}</div><div class=d><p>© Example Ltd.</p></div>""",
         f"<table><tr><td class=l>{LINKS}<td class=r>{BODY}<tr><td>Imprint</table>",
         f"<form><div class='with-sidebar'>{BODY}<div class=sidebar>Hello.</div></div></form>",
+        f"<div class=a>{BODY}</div><div class=b>" + "<div><p>Well, so they say. Is it?</div>" * 4,
+        "<div>" + BODY.replace("</h1>", "</h1><div>"),
         f"<head><meta charset=utf-8>{BODY}",
     ],
 )
