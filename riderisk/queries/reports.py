@@ -57,12 +57,13 @@ FROM (SELECT *, {LIABILITY} AS est_liability,
 
 REFRESH_STATION_RISK_SQL = f"""
 WITH merged_trips AS (SELECT * FROM trips UNION ALL BY NAME ({CONSOLIDATE_TRIPS_SQL})),
+     first_crashes AS (SELECT DISTINCT * FROM collisions_all),
      merged_crashes AS ({UPSERT_COLLISIONS_SQL})
 SELECT later.*, earlier.risk_index AS previous_risk_index,
        earlier.est_liability AS previous_liability, earlier.watchlist_position AS previous_position
 FROM (WITH trips AS (FROM merged_trips), collisions_all AS (FROM merged_crashes)
       {_RANKED_STATIONS}) later
-LEFT JOIN ({_RANKED_STATIONS}) earlier USING (name)
+LEFT JOIN (WITH collisions_all AS (FROM first_crashes) {_RANKED_STATIONS}) earlier USING (name)
 """
 
 
