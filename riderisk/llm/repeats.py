@@ -2,8 +2,8 @@
 
 A *window* is ``min_bytes`` bytes of one text. The job finds exactly those that occur twice:
 
-1. Fingerprints at sparse anchors set aside the text in which no window can repeat, as most cannot.
-   The rest is cut into short segments.
+1. One of several equal texts stands for all. Fingerprints at sparse anchors then set aside the text
+   in which no window can repeat, as most cannot. The rest is cut into short segments.
 2. Each segment becomes a string of phrases, from one anchor to the next. Copies have the same
    phrases, so the suffix array of ``suffix_array`` needs one suffix per phrase and not per byte.
 3. Suffixes that are adjacent in the array and start alike have their bytes compared, forwards and
@@ -81,7 +81,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 def _repeated_windows(texts: DataFrame, size: int) -> DataFrame:
     """Per document key, the ranges of starts of repeated ``windows``."""
     spark = texts.sparkSession
-    segments = stage_result(spark, "segments", lambda: _suspect_segments(texts, size)).frame
+    copies = stage_result(spark, "copies", lambda: _whole_copies(texts, size))
+    later = copies.frame.where("is_later").select(*KEY)
+    distinct = lookup_join(texts, later, KEY, "anti", lookup_bytes=copies.bytes)
+    segments = stage_result(spark, "segments", lambda: _suspect_segments(distinct, size)).frame
     release_shuffles(spark)
     contents = segments.select("string_id", "bytes")
     phrases = stage(_phrases(contents, size), "phrases").frame
@@ -94,11 +97,23 @@ def _repeated_windows(texts: DataFrame, size: int) -> DataFrame:
         matched.unionByName(counted)
         .join(segments.drop("bytes"), "string_id")
         .selectExpr(*KEY, "offset + start AS start", "offset + end AS end")
+        .unionByName(copies.frame.drop("is_later"))
         .groupBy(*KEY)
         .agg(_ranges("windows"))
     )
 
 
+def _whole_copies(texts: DataFrame, size: int) -> DataFrame:
+    """All the windows of each text that equals another, with ``is_later`` for all but one."""
+    end, digest = F.length("bytes") - size + 1, F.unhex(F.sha2("bytes", 256))
+    whole = texts.where(end > 0).select(*KEY, end.alias("end"), digest.alias("digest"))
+    digests = stage(whole, "digests").frame
+    groups = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("size"))
+    shared = stage(groups.where("size > 1"), "shared-digests")
+    copies = lookup_join(digests, shared.frame, ["digest"], "inner", lookup_bytes=shared.bytes)
+    return copies.selectExpr(*KEY, "0 AS start", "end", "doc > first AS is_later")
+
+
 def _ranges(name: str) -> Column:
     return F.sort_array(F.collect_set(F.struct("start", "end"))).alias(name)
 
