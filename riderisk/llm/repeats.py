@@ -183,7 +183,7 @@ def _phrases(segments: DataFrame, size: int) -> DataFrame:
     ends before them. Suffixes with equal cores are therefore neighbours in the suffix array.
     ``context`` names the bytes of all the owned windows.
     """
-    reach = size // 5
+    reach = size // 4
     decisive = reach + GRAM_BYTES
 
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -219,9 +219,11 @@ def _phrases(segments: DataFrame, size: int) -> DataFrame:
 
 def _adjacent_alignments(phrases: DataFrame) -> DataFrame:
     """The pairs of segments with adjacent suffixes that start alike, and the ``shifts`` between."""
-    ranked = suffix_ranks(phrases.select("string_id", "position", "symbol", "at", "core"))
-    neighbours = with_preceding(ranked, ["string_id", "at", "core"]).where("core = preceding.core")
-    pair = F.sort_array(F.array(F.struct("string_id", "at", "core"), "preceding"))
+    # Sixteen bits of the core are enough to choose the neighbours whose bytes are worth comparing.
+    symbols = phrases.selectExpr("string_id", "position", "symbol", "at", "core & 65535 AS tag")
+    ranked = with_preceding(suffix_ranks(symbols), ["string_id", "at", "tag"])
+    neighbours = ranked.where("tag = preceding.tag")
+    pair = F.sort_array(F.array(F.struct("string_id", "at", "tag"), "preceding"))
     return (
         neighbours.select(pair[0].alias("one"), pair[1].alias("other"))
         .groupBy("one.string_id", F.col("other.string_id").alias("other_id"))
