@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riderisk.llm.arrays import whole_groups
-from riderisk.storage.scratch import release_shuffles, stage
+from riderisk.storage.scratch import release_shuffles, stage, stage_result
 
 _PLACE = ["string_id", "position"]
 _TRIPLE = ["symbol", "symbol_1", "symbol_2"]
@@ -54,6 +54,13 @@ def with_preceding(ranked: DataFrame, columns: list[str]) -> DataFrame:
 
 def _rank(symbols: DataFrame, stride: int) -> DataFrame:
     spark = symbols.sparkSession
+    suffixes = stage_result(spark, "suffixes", lambda: _with_sample_ranks(symbols, stride))
+    release_shuffles(spark)
+    return _merge(suffixes.frame, suffixes.frame.count(), symbols.columns)
+
+
+def _with_sample_ranks(symbols: DataFrame, stride: int) -> DataFrame:
+    """Add to each suffix the ``_COMPARED`` symbols and sample ranks at and just after its start."""
     along = Window.partitionBy("string_id", F.col("position") % stride).orderBy("position")
 
     def ahead(column: str, steps: int) -> Column:
@@ -73,24 +80,20 @@ def _rank(symbols: DataFrame, stride: int) -> DataFrame:
     sampled = triples.frame.where("phase > 0").select(*_PLACE, *_TRIPLE)
     in_order = sampled.select(*_TRIPLE).distinct().orderBy(*_TRIPLE)
     names = stage(in_order.withColumn("name", F.monotonically_increasing_id()), "triple-names")
-    release_shuffles(spark)
+    release_shuffles(symbols.sparkSession)
     named = sampled.join(names.frame, _TRIPLE).select(*_PLACE, "name")
     if names.rows < sampled.count():
         named = _rank(named.toDF(*_PLACE, "symbol"), 3 * stride).select(*_PLACE, "rank")
 
-    suffixes = stage(
-        triples.frame.drop("symbol_2")
+    following = {"symbol_1": ("symbol", 1), "rank_1": ("rank_0", 1), "rank_2": ("rank_0", 2)}
+    return (
+        triples.frame.drop("symbol_1", "symbol_2")
         .unionByName(named.toDF(*_PLACE, "rank_0"), allowMissingColumns=True)
         .repartition("string_id")
         .transform(_combine_rows)
-        .withColumns({"rank_1": ahead("rank_0", 1), "rank_2": ahead("rank_0", 2)})
-        .fillna(0, ["rank_0"]),
-        "suffixes",
+        .withColumns({name: ahead(*source) for name, source in following.items()})
+        .fillna(0, ["rank_0"])
     )
-    triples.discard()
-    names.discard()
-    release_shuffles(spark)
-    return _merge(suffixes.frame, suffixes.frame.count(), symbols.columns)
 
 
 def _combine_rows(rows: DataFrame) -> DataFrame:
