@@ -6,10 +6,11 @@ A *window* is ``min_bytes`` bytes of one text. The job finds exactly those that
    in which no window can repeat, as most cannot. The rest is cut into short segments.
 2. Each segment becomes a string of phrases, from one anchor to the next. Copies have the same
    phrases, so the suffix array of ``suffix_array`` needs one suffix per phrase and not per byte.
+   Runs of the same phrases, as in a word repeated over and over, are left out of the string.
 3. Suffixes that are adjacent in the array and start alike have their bytes compared, forwards and
    backwards. That gives the repeats, with their exact ends.
 4. Where three or more suffixes start alike, two that are not adjacent may agree a few bytes further
-   to the left. There the windows that are still in doubt are counted.
+   to the left. There, and in the runs, the windows that are still in doubt are counted.
 """
 
 from collections.abc import Iterator
@@ -180,8 +181,9 @@ def _phrases(segments: DataFrame, size: int) -> DataFrame:
 
     ``symbol`` names the bytes up to and including those that make the next anchor one. ``core``
     names as many whole phrases as surely lie in each owned window, and is null if the segment
-    ends before them. Suffixes with equal cores are therefore neighbours in the suffix array.
-    ``context`` names the bytes of all the owned windows.
+    ends before them. Suffixes with equal cores are therefore neighbours in the suffix array, unless
+    the core ``has_run``. Phrases that are in no other core have no ``position`` in the string, and
+    leave the symbol 0 in their place. ``context`` names the bytes of all the owned windows.
     """
     reach = size // 4
     decisive = reach + GRAM_BYTES
@@ -191,17 +193,28 @@ def _phrases(segments: DataFrame, size: int) -> DataFrame:
         at, text, first, last = find_anchors(data, offsets, reach, size)
         origin, limit = offsets[text], offsets[text + 1]
         anchor_ends = np.append(at, len(data)) + decisive
-        core_ends = anchor_ends[at.searchsorted(at + size - 2 * reach - decisive + 2)]
+        after_core = at.searchsorted(at + size - 2 * reach - decisive + 2)
+        core_ends = anchor_ends[after_core]
 
         def named(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             hashes = arrays.hash_slices(data, starts, np.minimum(ends, limit))
             return (hashes >> np.uint64(1)).view(np.int64)
 
+        symbol = named(at, anchor_ends[1:])
+        # Periodic text has one or two anchors per period.
+        echoes = arrays.offsets_of(symbol == np.roll(symbol, -2))
+        has_run = echoes[np.maximum(after_core - 2, 0)] > echoes[:-1]
+        needed_until = np.maximum.accumulate(np.where(has_run | (core_ends > limit), 0, after_core))
+        is_needed = np.arange(len(at)) < needed_until
+        stays = is_needed | arrays.run_heads(is_needed)
+        staying_before = arrays.offsets_of(stays)
+        position = staying_before[:-1] - staying_before[text.searchsorted(text)]
         return pa.record_batch(
             {
                 "string_id": batch["string_id"].take(text),
-                "position": arrays.place_in_run(arrays.run_heads(text)),
-                "symbol": named(at, anchor_ends[1:]),
+                "position": pa.array(position, mask=~stays),
+                "symbol": symbol * is_needed,
+                "has_run": has_run,
                 "at": at - origin,
                 "core": pa.array(named(at, core_ends), mask=core_ends > limit),
                 "start": first - origin,
@@ -212,15 +225,17 @@ def _phrases(segments: DataFrame, size: int) -> DataFrame:
 
     return segments.mapInArrow(
         lambda batches: map(split, arrays.small_batches(batches, "bytes")),
-        "string_id long, position long, symbol long, at long, core long, start long, end long,"
-        " context long",
+        "string_id long, position long, symbol long, has_run boolean, at long, core long,"
+        " start long, end long, context long",
     )
 
 
 def _adjacent_alignments(phrases: DataFrame) -> DataFrame:
     """The pairs of segments with adjacent suffixes that start alike, and the ``shifts`` between."""
     # Sixteen bits of the core are enough to choose the neighbours whose bytes are worth comparing.
-    symbols = phrases.selectExpr("string_id", "position", "symbol", "at", "core & 65535 AS tag")
+    symbols = phrases.where("position IS NOT NULL").selectExpr(
+        "string_id", "position", "symbol", "at", "core & 65535 AS tag"
+    )
     ranked = with_preceding(suffix_ranks(symbols), ["string_id", "at", "tag"])
     neighbours = ranked.where("tag = preceding.tag")
     pair = F.sort_array(F.array(F.struct("string_id", "at", "tag"), "preceding"))
@@ -264,7 +279,7 @@ def _range_batch(ranges: list[tuple[int, int, int]]) -> pa.RecordBatch:
 def _count_doubtful(
     phrases: DataFrame, matched: DataFrame, segments: DataFrame, size: int
 ) -> DataFrame:
-    """The repeated windows of those cores that have three suffixes and an unmatched window."""
+    """The repeated windows of the cores that have an unmatched window and uncompared suffixes."""
     is_matched = F.exists(
         "matches", lambda match: (match.start <= F.col("start")) & (match.end >= F.col("end"))
     )
@@ -273,7 +288,7 @@ def _count_doubtful(
         phrases.where("core IS NOT NULL")
         .join(matched.groupBy("string_id").agg(_ranges("matches")), "string_id", "left")
         .groupBy("core")
-        .agg(((F.count("*") > 2) & F.bool_or(is_open)).alias("in_doubt"))
+        .agg((F.expr("count(*) > IF(any(has_run), 1, 2)") & F.bool_or(is_open)).alias("in_doubt"))
     )
     doubtful = stage(cores.where("in_doubt").select("core"), "doubtful-cores")
     release_shuffles(phrases.sparkSession)

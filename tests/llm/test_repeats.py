@@ -69,6 +69,8 @@ def test_repeats_have_exact_ends(spark):
     base = prose(chance, 900)
     texts += [" ".join(edited(chance, base, 60)) for _ in range(4)]
     texts += ["z" * 50, "y" * 51, "xw" * 40, noise(3000)]
+    stutters = [f"{word} " for word in prose(chance, 150) for _ in range(chance.randint(1, 3))]
+    texts += [noise(3) + word * chance.randint(2, 12) + noise(9) for word in stutters]
     rows = list(enumerate(texts))
     assert found_by_job(spark, rows, 50) == by_counting_windows(rows, 50)
 
