@@ -13,7 +13,7 @@ A *window* is ``min_bytes`` bytes of one text. The job finds exactly those that
    to the left. There, and in the runs, the windows that are still in doubt are counted.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,6 @@ from riderisk.storage.scratch import release_shuffles, stage, stage_result
 
 _SEGMENT_WINDOWS = 2048
 _SEGMENT_RANGES = "string_id long, start long, end long"
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -57,19 +56,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     release_shuffles(docs.sparkSession)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, removed, kept = [], [], []
-        for text, windows in zip(batch["bytes"].to_pylist(), batch["windows"].to_pylist()):
-            spans = _covered(windows or [], min_bytes)
-            edges = [0, *(edge for span in spans for edge in span), len(text)]
-            sizes.append(len(text))
-            removed.append(spans)
-            kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
+        data, offsets = arrays.flat_bytes(batch["bytes"])
+        row, start, end = _covered(batch["windows"], min_bytes)
+        first_span = row.searchsorted(np.arange(len(offsets)))
+        kept = np.delete(data, arrays.expand_ranges(offsets[row] + start, end - start))
+        kept_offsets = offsets - arrays.offsets_of(end - start)[first_span]
+        spans = pa.StructArray.from_arrays([start, end], ["start", "end"])
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "n_bytes": sizes,
-                "removed": pa.array(removed, pa.list_(_SPAN)),
-                "kept": kept,
+                "n_bytes": np.diff(offsets),
+                "removed": arrays.list_array(first_span, spans),
+                "kept": _slices(kept, kept_offsets[:-1], kept_offsets[1:]),
             }
         )
 
@@ -119,16 +117,22 @@ def _ranges(name: str) -> Column:
     return F.sort_array(F.collect_set(F.struct("start", "end"))).alias(name)
 
 
-def _covered(windows: list[dict], size: int) -> list[tuple[int, int]]:
-    """The maximal runs of bytes under ascending ranges of window starts."""
-    runs: list[tuple[int, int]] = []
-    for window in windows:
-        start, end = window["start"], window["end"] + size - 1
-        if runs and start <= runs[-1][1]:
-            runs[-1] = runs[-1][0], max(runs[-1][1], end)
-        else:
-            runs.append((start, end))
-    return runs
+def _flatten(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """For each struct of a list column, its row and then its fields."""
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+    return row, *(field.to_numpy() for field in lists.flatten().flatten())
+
+
+def _covered(windows: pa.ListArray, size: int) -> tuple[np.ndarray, ...]:
+    """The row, start and end of each maximal run of bytes under ascending ranges of windows."""
+    row, start, end = _flatten(windows)
+    reached = np.maximum.accumulate(row << 32 | end + size - 1)
+    opens = (row << 32 | start) > np.append(-1, reached)[:-1]
+    return row[opens], start[opens], reached[np.roll(opens, -1)] & 0xFFFFFFFF
+
+
+def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.array([data[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary())
 
 
 def _suspect_segments(texts: DataFrame, size: int) -> DataFrame:
@@ -147,17 +151,15 @@ def _suspect_segments(texts: DataFrame, size: int) -> DataFrame:
         return pa.record_batch({**keys, **starts, "mark": marks})
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, offsets, contents = [], [], []
-        for row, document in enumerate(batch.to_pylist()):
-            for start, end in _covered(document["windows"], size):
-                for offset in range(start, end - size + 1, _SEGMENT_WINDOWS):
-                    rows.append(row)
-                    offsets.append(offset)
-                    contents.append(
-                        document["bytes"][offset : min(offset + _SEGMENT_WINDOWS + size - 1, end)]
-                    )
-        keys = {name: batch[name].take(rows) for name in KEY}
-        return pa.record_batch({**keys, "offset": offsets, "bytes": contents})
+        data, offsets = arrays.flat_bytes(batch["bytes"])
+        row, start, end = _covered(batch["windows"], size)
+        parts = (end - start - size) // _SEGMENT_WINDOWS + 1
+        row, start, end = (np.repeat(each, parts) for each in (row, start, end))
+        start += _SEGMENT_WINDOWS * arrays.expand_ranges(np.zeros_like(parts), parts)
+        end = np.minimum(start + _SEGMENT_WINDOWS + size - 1, end)
+        keys = {name: batch[name].take(row) for name in KEY}
+        contents = _slices(data, offsets[row] + start, offsets[row] + end)
+        return pa.record_batch({**keys, "offset": start, "bytes": contents})
 
     marked = stage(
         texts.mapInArrow(
@@ -261,7 +263,8 @@ def _compare_bytes(alignments: DataFrame, segments: DataFrame, size: int) -> Dat
                 yield pair["other_id"], start + shift, end + shift
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return _range_batch([match for pair in batch.to_pylist() for match in matches(pair)])
+        found = [match for pair in batch.to_pylist() for match in matches(pair)]
+        return _range_batch(*np.array(found, np.int64).reshape(-1, 3).T)
 
     pairs = alignments.join(segments, "string_id").join(
         segments.toDF("other_id", "other_bytes"), "other_id"
@@ -271,9 +274,8 @@ def _compare_bytes(alignments: DataFrame, segments: DataFrame, size: int) -> Dat
     )
 
 
-def _range_batch(ranges: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    columns = np.array(ranges, np.int64).reshape(-1, 3).T
-    return pa.record_batch(dict(zip(["string_id", "start", "end"], columns)))
+def _range_batch(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), ["string_id", "start", "end"])
 
 
 def _count_doubtful(
@@ -296,22 +298,22 @@ def _count_doubtful(
         phrases.where("start < end"), doubtful.frame, ["core"], "semi", lookup_bytes=doubtful.bytes
     )
 
-    def without_lone(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ranges = []
-        for row in range(len(batch)):
-            repeats = np.zeros(_SEGMENT_WINDOWS, bool)
-            for window in batch["windows"][row].as_py():
-                repeats[window["start"] : window["end"]] = True
-            repeats[batch["lone"][row].as_py() or []] = False
-            string_id = batch["string_id"][row].as_py()
-            ranges += [(string_id, *run) for run in zip(*arrays.true_runs(repeats))]
-        return _range_batch(ranges)
+    def without_lone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = _SEGMENT_WINDOWS + 1
+        for batch in (big.slice(at, 256) for big in batches for at in range(0, len(big), 256)):
+            repeats = np.zeros(len(batch) * width, bool)
+            row, start, end = _flatten(batch["windows"])
+            repeats[arrays.expand_ranges(row * width + start, end - start)] = True
+            row, start = _flatten(batch["lone"])
+            repeats[row * width + start] = False
+            start, end = arrays.true_runs(repeats)
+            yield _range_batch(batch["string_id"].take(start // width), start % width, end % width)
 
     return (
         owners.groupBy("string_id")
         .agg(_ranges("windows"))
         .join(_lone_windows(owners, segments, size), "string_id", "left")
-        .mapInArrow(lambda batches: map(without_lone, batches), _SEGMENT_RANGES)
+        .mapInArrow(without_lone, _SEGMENT_RANGES)
     )
 
 
@@ -324,9 +326,8 @@ def _lone_windows(owners: DataFrame, segments: DataFrame, size: int) -> DataFram
 
     def spell_out(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = arrays.flat_bytes(batch["bytes"])
-        contexts, row = batch["contexts"].flatten(), batch["contexts"].value_parent_indices()
-        first, end, core, copies = (field.to_numpy() for field in contexts.flatten())
-        row = np.repeat(row.to_numpy(), end - first)
+        row, first, end, core, copies = _flatten(batch["contexts"])
+        row = np.repeat(row, end - first)
         start = arrays.expand_ranges(first, end - first)
         at = offsets[row] + start
         return pa.record_batch(
@@ -355,4 +356,4 @@ def _lone_windows(owners: DataFrame, segments: DataFrame, size: int) -> DataFram
     location = [F.min(name).alias(name) for name in ("string_id", "start")]
     counted = windows.groupBy("core", "window").agg(F.sum("copies").alias("copies"), *location)
     lone = counted.where("copies = 1")
-    return lone.groupBy("string_id").agg(F.collect_list("start").alias("lone"))
+    return lone.groupBy("string_id").agg(F.collect_list(F.struct("start")).alias("lone"))
