@@ -76,6 +76,8 @@ def release_shuffles(spark: SparkSession) -> None:
 
     It does so when their plans are garbage-collected, which can otherwise take half an hour.
     """
+    # Listeners hold on to the plan of the last query until another one has run.
+    spark.range(1, numPartitions=1).collect()
     spark._jvm.System.gc()
 
 
