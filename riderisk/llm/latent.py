@@ -91,7 +91,10 @@ def fit_space(docs: DataFrame, queries: Passages, rank: int) -> LatentSpace:
     basis = LatentSpace(column_of, (idf * directions).astype(np.float32))
     query_rows = basis.project(queries) / lengths
     gram = corpus_scale**2 * _corpus_gram(docs, basis) + query_rows.T @ query_rows
-    leading = np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :rank]
+    squares, rotation = np.linalg.eigh(gram)
+    # Dividing by the singular values keeps what all passages share from making them all close.
+    # Directions weaker than a single query row are not blown up.
+    leading = (rotation / np.sqrt(np.maximum(squares, 1)))[:, ::-1][:, :rank]
     return LatentSpace(column_of, (basis.vectors @ leading).astype(np.float32))
 
 
