@@ -21,6 +21,9 @@ from riderisk.llm.vocabulary import SPLIT_PATTERN, PieceEncoder, Vocabulary, spe
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 128
 
+# Each different pre-token is merged once in this much text.
+_BATCH_BYTES = 4 << 20
+
 # What identifies a text among the chunks; ``copies`` counts the rows that are equal in the rest.
 _TEXT_KEY = ["doc_id", "text_hash", "copies"]
 
@@ -90,12 +93,12 @@ def _encode(
 ) -> DataFrame:
     if not 8 <= overlap <= size:
         raise ValueError("Chunks must overlap by at least 8 characters and at most their size.")
+    encoder = PieceEncoder(vocabulary)
 
     def encode_single_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pattern, encoder = regex.compile(SPLIT_PATTERN), PieceEncoder(vocabulary)
-        for batch in small_batches(batches):
-            texts = batch["text"].to_pylist()
-            yield result(batch, [encoder.pack(pattern.findall(text)) for text in texts])
+        pattern = regex.compile(SPLIT_PATTERN)
+        for batch in small_batches(batches, budget=_BATCH_BYTES):
+            yield result(batch, encoder.pack(map(pattern.findall, batch["text"].to_pylist())))
 
     def join_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +111,7 @@ def _encode(
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     is_single = F.octet_length("text") <= size
     chunks = _pre_tokenise(_cut_chunks(texts.where(~is_single), size, overlap))
-    stretches = _encode_stretches(_stitch(chunks, size, overlap), vocabulary)
+    stretches = _encode_stretches(_stitch(chunks, size, overlap), encoder)
     in_order = F.sort_array(F.collect_list(F.struct("start", "packed")))["packed"]
     stitched = stretches.groupBy(*_TEXT_KEY).agg(in_order.alias("parts"))
     repeated = stitched.select("doc_id", "parts", F.explode(F.sequence(F.lit(1), "copies")))
@@ -127,8 +130,9 @@ def _cut_chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
                 offsets = np.arange(0, len(text), size)
                 chunks = [text[offset : offset + size + overlap] for offset in offsets]
                 keys = batch.drop_columns("text").take([row] * len(offsets))
+                reaches_end = offsets + size + overlap >= len(text)
                 yield pa.record_batch(
-                    [*keys.columns, offsets, pa.array(chunks), offsets + size + overlap >= len(text)],
+                    [*keys.columns, offsets, pa.array(chunks), reaches_end],
                     [*keys.column_names, "offset", "chunk", "reaches_end"],
                 )
 
@@ -189,18 +193,17 @@ def _stitch(chunks: DataFrame, size: int, overlap: int) -> DataFrame:
     )
 
 
-def _encode_stretches(stretches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _encode_stretches(stretches: DataFrame, encoder: PieceEncoder) -> DataFrame:
     """Encode the stretches of a text in parallel: its key, ``start, packed``."""
 
+    def pieces(start: pa.Scalar, stretch: str, boundaries: pa.ListScalar) -> list[str]:
+        cuts = [0, *(boundaries.values.to_numpy() - start.as_py()).tolist(), len(stretch)]
+        return [stretch[first:last] for first, last in pairwise(cuts) if first < last]
+
     def encode_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(vocabulary)
-        for batch in small_batches(batches, "stretch"):
-            packed = []
-            for start, stretch, boundaries in zip(
-                batch["start"].to_pylist(), batch["stretch"].to_pylist(), batch["boundaries"]
-            ):
-                cuts = np.union1d(boundaries.values.to_numpy() - start, [0, len(stretch)])
-                packed.append(encoder.pack(stretch[a:b] for a, b in pairwise(cuts.tolist())))
+        for batch in small_batches(batches, "stretch", _BATCH_BYTES):
+            texts = batch["stretch"].to_pylist()
+            packed = encoder.pack(map(pieces, batch["start"], texts, batch["boundaries"]))
             keys = batch.select([*_TEXT_KEY, "start"])
             yield keys.append_column("packed", pa.array(packed, pa.binary()))
 

@@ -1,24 +1,25 @@
-"""A byte-level BPE vocabulary: merging one pre-token into ids, and turning ids back into bytes."""
+"""A byte-level BPE vocabulary: merging pre-tokens into ids, and turning ids back into bytes."""
 
 import base64
 import heapq
 import os
-import struct
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from riderisk.llm.arrays import expand_ranges, flat_bytes, offsets_of
+
 # The pre-token pattern that goes with the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-_NO_MERGE = 1 << 32
-_CACHED_PIECES = 500_000
-# Up to this many bytes, rescanning a piece for its best pair is faster than keeping a heap.
-_SHORT_PIECE = 64
+_NO_MERGE = np.iinfo(np.int32).max
+# Pieces up to this many bytes are merged side by side. Longer ones, which are rare, use a heap.
+_SHORT_PIECE = 48
 
 
 class Vocabulary(NamedTuple):
@@ -53,48 +54,83 @@ def spell(token_ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
     return pc.if_else(token_ids.is_valid(), joined, None)
 
 
-class PieceEncoder(dict):
-    """Encodes pre-tokens, remembering a bounded number of the short ones."""
+class PieceEncoder:
+    """Keeps joining the two neighbours in a piece that make the lowest rank, the leftmost first."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._ranks = vocabulary.ranks
-
-    def pack(self, pieces: Iterable[str]) -> bytes:
-        """The ids of all the pieces, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, pieces))
-
-    def __missing__(self, piece: str) -> bytes:
-        raw, ranks = piece.encode(), self._ranks
-        is_short = len(raw) <= _SHORT_PIECE
-        merge = _merge_by_scan if is_short else _merge_by_heap
-        tokens = [raw] if raw in ranks else merge(raw, ranks)
-        packed = struct.pack(f"<{len(tokens)}I", *map(ranks.__getitem__, tokens))
-        if is_short:
-            if len(self) >= _CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
-
-
-def _merge_by_scan(raw: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """Keep joining the two neighbours that make the lowest rank, the leftmost first."""
-    rank_of = ranks.get
-    tokens = [raw[at : at + 1] for at in range(len(raw))]
-    merges = [rank_of(raw[at : at + 2], _NO_MERGE) for at in range(len(raw) - 1)]
-    while merges and (best := min(merges)) != _NO_MERGE:
-        at = merges.index(best)
-        merged = tokens[at] = tokens[at] + tokens.pop(at + 1)
-        del merges[at]
-        if at:
-            merges[at - 1] = rank_of(tokens[at - 1] + merged, _NO_MERGE)
-        if at < len(merges):
-            merges[at] = rank_of(merged + tokens[at + 1], _NO_MERGE)
-    return tokens
+        self._ranks = ranks = vocabulary.ranks
+        self._spellings = vocabulary.spellings()
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        merges = {
+            ranks[token[:cut]] * len(self._spellings) + ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self._pairs = pd.Index(list(merges), np.int64)
+        self._merged = np.array([*merges.values(), _NO_MERGE], np.int32)
+
+    def pack(self, texts: Iterable[list[str]]) -> list[bytes]:
+        """For the pre-tokens of each text, their ids as little-endian unsigned 32-bit integers."""
+        pieces = [pa.array(text, pa.string()) for text in texts]
+        encoded = pa.concat_arrays(pieces).cast(pa.binary()).dictionary_encode()
+        ids, starts, sizes = self._encode(encoded.dictionary)
+        kinds = encoded.indices.to_numpy()
+        ids = ids[expand_ranges(starts[kinds], sizes[kinds])]
+        ends = offsets_of(sizes[kinds])[np.cumsum([len(text) for text in pieces])]
+        return [part.tobytes() for part in np.split(ids, ends[:-1])]
+
+    def _encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of distinct pieces, with where each piece's ids start and how many there are."""
+        data, offsets = flat_bytes(pieces)
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        ids, sizes = np.zeros(len(data), "<u4"), np.ones(len(pieces), np.int64)
+        whole = pc.index_in(pieces, self._spellings).fill_null(-1).to_numpy()
+        ids[starts], lengths[whole >= 0] = whole, 0
+        for piece in np.flatnonzero(lengths > _SHORT_PIECE):
+            tokens = _merge_by_heap(pieces[piece].as_py(), self._ranks)
+            sizes[piece] = len(tokens)
+            ids[starts[piece] :][: len(tokens)] = [self._ranks[token] for token in tokens]
+        for finished, rows in self._merge_side_by_side(data, starts, lengths):
+            sizes[finished] = rows.shape[1]
+            ids[starts[finished, None] + np.arange(rows.shape[1])] = rows
+        return ids, starts, sizes
+
+    def _merge_side_by_side(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pieces of one width are rows of a matrix. After one merge each, the next shorter join."""
+        pieces = np.zeros(0, np.int64)
+        ids = np.zeros((0, _SHORT_PIECE), np.int32)
+        ranks = np.zeros((0, _SHORT_PIECE - 1), np.int32)
+        for width in range(_SHORT_PIECE, 1, -1):
+            joining = np.flatnonzero(lengths == width)
+            fresh = self._byte_ids[data[starts[joining, None] + np.arange(width)]]
+            pieces, ids = np.append(pieces, joining), np.vstack([ids, fresh])
+            ranks = np.vstack([ranks, self._rank_of(fresh[:, :-1], fresh[:, 1:])])
+            at = ranks.argmin(axis=1)
+            merged = ranks[np.arange(len(at)), at]
+            goes_on = merged != _NO_MERGE
+            yield pieces[~goes_on], ids[~goes_on]
+
+            before = np.arange(width - 1) < at[:, None]
+            ids = np.where(before, ids[:, :-1], ids[:, 1:]).compress(goes_on, axis=0)
+            ranks = np.where(before[:, :-1], ranks[:, :-1], ranks[:, 1:]).compress(goes_on, axis=0)
+            pieces, at = pieces[goes_on], at[goes_on]
+            ids[np.arange(len(at)), at] = merged[goes_on]
+            for pair in (at - 1, at):
+                row = np.flatnonzero((pair >= 0) & (pair < width - 2))
+                left = pair[row]
+                ranks[row, left] = self._rank_of(ids[row, left], ids[row, left + 1])
+        yield pieces, ids
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) * len(self._spellings) + right
+        return self._merged[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
 
 
 def _merge_by_heap(raw: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """The same merges in O(n log n), over a linked list of token boundaries."""
+    """The tokens of one piece in O(n log n), over a linked list of their boundaries."""
     size = len(raw)
     following, preceding = list(range(1, size + 2)), list(range(-1, size))
     offers: list[tuple[int, int, int, int]] = []
