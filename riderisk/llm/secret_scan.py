@@ -99,8 +99,11 @@ def weakly_labelled_samples(docs: DataFrame, sample_docs: int = 500) -> DataFram
     and joined in the usual styles of identifiers. Random ones are digests in the usual alphabets
     of keys.
     """
-    texts = docs.select(F.xxhash64("text").alias("draw"), "text").where("text IS NOT NULL")
-    chosen = texts.orderBy("draw").limit(sample_docs).repartition("draw")
+    draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
+    texts = docs.select(draw.alias("draw"), "text").where("text IS NOT NULL")
+    # Thinning first keeps every task from sending a full sample of its own.
+    thinned = texts.where(F.col("draw") * docs.count() <= 2 * sample_docs)
+    chosen = thinned.orderBy("draw").limit(sample_docs).repartition("draw")
     phrase = F.lit(r"\b[a-z]{2,24} [a-z]{2,24} [a-z]{2,24}\b")
     phrases = chosen.select(F.explode(F.regexp_extract_all(F.lower("text"), phrase, 0)).alias("p"))
 
