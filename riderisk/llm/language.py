@@ -109,7 +109,8 @@ def identify_languages(
 
     ``spans`` are the stretches of one language, in code points with exclusive ends. ``lang_pred``
     is the language with the most words in them; ties go to the first in sort order. ``score`` is
-    its share of the words times its probability given those words.
+    its share of the words times its probability given those words. Words in a script that no
+    learned language uses count for none, so a text of only those scores 0.
 
     A text that is null or has no letter, like any text under a model without languages, is
     ``und`` with score 0 and no spans. Each row is judged alone, whatever its id, so repeated rows
@@ -128,7 +129,8 @@ def identify_languages(
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose score in ``identify_languages`` is high enough.
 
-    By default this rejects texts without letters and those in which no language has a majority.
+    By default this rejects texts without letters and those in which no learned language has a
+    majority, such as texts in another script.
     """
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +180,7 @@ def _batches_for(model: LanguageModel, batches: Iterable[pa.RecordBatch]):
 
 def _label_texts(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> dict:
     words = _letter_words(texts if model.languages else pa.nulls(len(texts)))
-    scores = _word_scores(words, model)
+    scores, has_candidate = _word_scores(words, model)
     heads, language = viterbi_spans(scores, words.first, switch_penalty)
     sizes = np.diff(heads, append=len(scores))
     first_span = np.searchsorted(heads, words.first)
@@ -186,8 +188,9 @@ def _label_texts(texts: pa.Array, model: LanguageModel, switch_penalty: float) -
 
     names = pa.array([*model.languages, UNDETERMINED])
     held = np.zeros((len(texts), len(names)))
-    np.add.at(held, (text, language), sizes)
-    winner = np.where(held.any(axis=1), held.argmax(axis=1), len(model.languages))
+    np.add.at(held, (text, language), np.add.reduceat(has_candidate, heads, dtype=np.int64))
+    lengths = np.diff(words.first)
+    winner = np.where(lengths > 0, held.argmax(axis=1), len(model.languages))
     evidence, won = np.zeros((len(texts), len(model.languages))), language == winner[text]
     np.add.at(evidence, text[won], np.add.reduceat(scores, heads, dtype=np.float64)[won])
     odds = np.exp(evidence - evidence.max(axis=1, keepdims=True, initial=-np.inf)).sum(axis=1)
@@ -206,13 +209,13 @@ def _label_texts(texts: pa.Array, model: LanguageModel, switch_penalty: float) -
     )
     return {
         "lang_pred": names.take(winner),
-        "score": held.max(axis=1) / np.maximum(held.sum(axis=1) * odds, 1),
+        "score": held.max(axis=1) / np.maximum(lengths * odds, 1),
         "spans": arrays.list_array(first_span, spans),
     }
 
 
-def _word_scores(words: Words, model: LanguageModel) -> np.ndarray:
-    """Each word's log-likelihood in each language, relative to its best candidate."""
+def _word_scores(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's log-likelihoods relative to its best candidate, and whether it has one."""
     starts, ends, word_kinds = _distinct(words)
     by_byte = sum(
         model.log_probabilities.take(grams, axis=0) for grams in _grams(words.data, starts, ends)
@@ -221,8 +224,9 @@ def _word_scores(words: Words, model: LanguageModel) -> np.ndarray:
     candidates = model.written_in[_scripts(words.data, starts)]
     best = scores.max(axis=1, keepdims=True, where=candidates, initial=-np.inf)
     scores = np.where(candidates, np.maximum(scores - best, -_WORD_EVIDENCE), _RULED_OUT)
-    scores[~candidates.any(axis=1)] = 0
-    return scores.take(word_kinds, axis=0)
+    has_candidate = candidates.any(axis=1)
+    scores[~has_candidate] = 0
+    return scores.take(word_kinds, axis=0), has_candidate[word_kinds]
 
 
 def _letter_words(texts: pa.Array) -> Words:

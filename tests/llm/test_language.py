@@ -63,13 +63,25 @@ def test_odd_rows(spark, model):
     assert_rows(
         identify_languages(docs, model).drop("spans"),
         [(n, "und", 0) for n in range(3)]
-        + [(3, "aa", 0.25), (4, "cc", 1), (5, "bb", 0.5), (None, "dd", 1), (None, "dd", 1)],
+        + [(3, "aa", 0), (4, "cc", 1), (5, "bb", 0.5), (None, "dd", 1), (None, "dd", 1)],
     )
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(None,), (None,), (4,), (5,)]
 
 
+@pytest.mark.parametrize("languages", [["bb"], ["bb", "cc"]])
+def test_an_unlearned_script_is_rejected_however_few_the_languages(spark, languages):
+    rows = [(text_in(language, 2000, seed=99), language) for language in languages]
+    narrow = train_language_model(frame(spark, LABELLED, rows))
+    greek = "αλφα βητα γαμμα "
+    texts = [greek * 10, greek * 10 + text_in("bb", 10), greek + text_in("bb", 27)]
+    docs = documents(spark, list(enumerate(texts)))
+    scores = identify_languages(docs, narrow).select("doc_id", "score")
+    assert_rows(scores, [(0, 0), (1, 0.25), (2, 0.9)])
+    assert rows_of(keep_identified(docs, narrow), "doc_id") == [(2,)]
+
+
 def test_nothing_to_learn_or_to_label(spark, model):
     untrained = train_language_model(frame(spark, LABELLED, []))
     assert_rows(identify_languages(documents(spark, [(1, "text")]), untrained), [(1, "und", 0, [])])
