@@ -1,4 +1,4 @@
-"""Reading a page, however malformed, as blocks of text under root-to-leaf tag paths."""
+"""Reading a page, however malformed, as blocks of text in a tree of elements."""
 
 import html
 import re
@@ -14,10 +14,10 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title")
 _METADATA = frozenset(["base", "link", "meta", "template", *_RAW_TEXT])
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 # Controls and media that may stand in the middle of a sentence.
 _EMBEDDED = frozenset("audio button canvas input label object select svg template video".split())
-_ENDS_PARAGRAPH = _HEADINGS | frozenset(
+_ENDS_PARAGRAPH = HEADINGS | frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure"
     " footer form header hr li main menu nav ol p pre section table td th tr ul".split()
 )
@@ -40,13 +40,14 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+_TITLE = re.compile(r"<title\b[^<>]*+>([^<]*+)", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
-class TagPath(NamedTuple):
-    """The last step of a path. ``names`` are the words of its class, id and role."""
+class Element(NamedTuple):
+    """A block-level element. ``names`` are the words of its class, id and role."""
 
     parent: int
     tag: str
@@ -56,13 +57,25 @@ class TagPath(NamedTuple):
 class Block(NamedTuple):
     """A run of text that no block-level tag interrupts; inline markup is folded into it."""
 
-    path: int
+    element: int
     text: str
     link_chars: int
 
+    @property
+    def plain_chars(self) -> int:
+        return len(self.text) - self.link_chars
 
-def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
-    """The page's distinct tag paths, parents first, and its blocks in order. Path 0 is the root."""
+
+class Page(NamedTuple):
+    """Elements and blocks are in page order, so parents come first. Element 0 is the root."""
+
+    title: str
+    elements: list[Element]
+    blocks: list[Block]
+
+
+def read_page(page: str) -> Page:
+    """Parse any string; what is not markup is text."""
     reader = _Reader()
     for text, closes, tag, attributes in _tokens(page):
         if text:
@@ -72,7 +85,12 @@ def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
         elif tag:
             reader.open(tag, attributes)
     reader.end_block()
-    return list(reader.paths), reader.blocks
+    title = _decoded(found[1]) if (found := _TITLE.search(page)) else ""
+    return Page(" ".join(title.split()), reader.elements, reader.blocks)
+
+
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -105,7 +123,7 @@ class _Reader:
     """Keeps the stack of open block elements and gathers text under it."""
 
     def __init__(self):
-        self.paths = {TagPath(0, "", frozenset()): 0}
+        self.elements = [Element(0, "", frozenset())]
         self.blocks: list[Block] = []
         self._stack = [("", 0)]
         self._open = Counter()
@@ -119,8 +137,7 @@ class _Reader:
             return
         if self._stack[-1][0] == "head" and not text.isspace():
             self._pop()
-        if "&" in text:
-            text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
+        text = _decoded(text)
         self._texts.append(text)
         if self._in_link:
             self._link_chars += len(text.strip())
@@ -134,13 +151,13 @@ class _Reader:
         if tag not in _EMBEDDED and not self._embedded:
             self.end_block()
         innermost, _ = self._stack[-1]
-        if tag in _ENDS_PARAGRAPH and (innermost == "p" or innermost in _HEADINGS):
+        if tag in _ENDS_PARAGRAPH and (innermost == "p" or innermost in HEADINGS):
             self._pop()
         while self._stack[-1][0] in _ENDS_SIBLINGS.get(tag, ()):
             self._pop()
         if tag not in _VOID and (tag in _ENDS_PARAGRAPH or not attributes.endswith("/")):
-            path = TagPath(self._stack[-1][1], tag, _names(attributes))
-            self._stack.append((tag, self.paths.setdefault(path, len(self.paths))))
+            self.elements.append(Element(self._stack[-1][1], tag, _names(attributes)))
+            self._stack.append((tag, len(self.elements) - 1))
             self._open[tag] += 1
             self._embedded += tag in _EMBEDDED
 

@@ -9,35 +9,32 @@ beside it. Their product is held against that of the page's best path.
 import re
 from collections.abc import Iterable, Iterator
 from math import sqrt
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.llm.arrays import small_batches
-from riderisk.llm.html_blocks import Block, TagPath, read_blocks
-
-# Elements, and words in class, id or role, with which pages mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog fieldset footer head menu nav".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright disclaimer footer invisible"
-    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
-    " replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
+from riderisk.llm.html_blocks import Element, read_page
+from riderisk.llm.page_regions import PAGE_TAGS, find_regions
 
 _PUNCTUATION = re.compile("[.,;:!?،؟।、。！，？]")
 # How much of a ratio is left after smoothing has climbed one level above its container.
 _DECAY = 0.3
-# The weight of text outside a marked article, which without the page's headline may be a teaser.
-_OUTSIDE_ARTICLE = 0.2
-# The weight of text outside the container that the headline shares with a fair part of all text.
-_AWAY_FROM_HEADLINE = 0.5
-_FAIR_PART = 0.2
 # A path with more of its text in links than this is a list of links.
 _LINK_SHARE = 0.7
 
 
+class TagPath(NamedTuple):
+    """The last step of a path. Like elements in regions of different weight do not share one."""
+
+    parent: int
+    tag: str
+    names: frozenset[str]
+    weight: float
+
+
 def extract_main_text(pages: DataFrame, threshold: float = 0.2) -> DataFrame:
     """The article of each row's whole ``html``: ``page_id, url, text``.
 
@@ -58,13 +55,20 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.2) -> DataFrame:
 
 def main_text(page: str, threshold: float = 0.2) -> str:
     """The content blocks of one page."""
-    paths, blocks = read_blocks(page)
-    weights = _path_weights(paths, blocks)
-    lengths, marks, counts = ([0.0] * len(paths) for _ in range(3))
-    for block in blocks:
-        lengths[block.path] += len(block.text) - block.link_chars
-        marks[block.path] += len(_PUNCTUATION.findall(block.text))
-        counts[block.path] += 1
+    parsed = read_page(page)
+    regions = find_regions(parsed)
+    paths, path_of = _tag_paths(parsed.elements, regions.weights)
+    lengths, linked, marks, counts = ([0.0] * len(paths) for _ in range(4))
+    for block in parsed.blocks:
+        path = path_of[block.element]
+        lengths[path] += block.plain_chars
+        linked[path] += block.link_chars
+        marks[path] += len(_PUNCTUATION.findall(block.text))
+        counts[path] += 1
+    weights = [
+        path.weight * (links < _LINK_SHARE * (links + plain))
+        for path, links, plain in zip(paths, linked, lengths)
+    ]
 
     def smoothed_ratios(totals: list[float]) -> list[float]:
         # Dividing by the root of the count lets many paragraphs outweigh one long notice.
@@ -76,12 +80,23 @@ def main_text(page: str, threshold: float = 0.2) -> str:
 
     fused = [a * b for a, b in zip(smoothed_ratios(lengths), smoothed_ratios(marks))]
     cut = threshold * max(fused)
+    is_content = [weight > 0 and score >= cut for weight, score in zip(weights, fused)]
     # The headline often stands a level above the paragraphs, and is too short to pass by itself.
-    is_content = [
-        weight > 0 and (score >= cut or (path.tag == "h1" and weight == 1))
-        for path, weight, score in zip(paths, weights, fused)
-    ]
-    return "\n".join(block.text for block in blocks if is_content[block.path])
+    return "\n".join(
+        block.text
+        for block in parsed.blocks
+        if is_content[path_of[block.element]] or block.element == regions.headline
+    )
+
+
+def _tag_paths(elements: list[Element], weights: list[float]) -> tuple[list[TagPath], list[int]]:
+    """The distinct root-to-leaf paths, parents first, and the number of each element's path."""
+    paths: dict[TagPath, int] = {}
+    path_of: list[int] = []
+    for (parent, tag, names), weight in zip(elements, weights):
+        path = TagPath(path_of[parent] if path_of else 0, tag, names, weight)
+        path_of.append(paths.setdefault(path, len(paths)))
+    return list(paths), path_of
 
 
 def _smooth(paths: list[TagPath], ratios: list[float]) -> list[float]:
@@ -97,7 +112,7 @@ def _smooth(paths: list[TagPath], ratios: list[float]) -> list[float]:
         lent[path.parent] = max(lent[path.parent], ratios[number], passed_on)
     smoothed = [max(pair) for pair in zip(ratios, lent)]
     for number, path in enumerate(paths[1:], start=1):
-        is_layout = paths[path.parent].tag in ("", "html", "body") and path.tag in ("div", "table")
+        is_layout = paths[path.parent].tag in PAGE_TAGS and path.tag in ("div", "table")
         inherited = smoothed[path.parent] * (_DECAY if is_layout else 1.0)
         smoothed[number] = max(smoothed[number], inherited)
     return smoothed
@@ -105,62 +120,6 @@ def _smooth(paths: list[TagPath], ratios: list[float]) -> list[float]:
 
 def _continues_container(paths: list[TagPath], path: TagPath) -> bool:
     """Whether an element only structures the text around it, like a list or an article's part."""
-    return path.tag in ("blockquote", "dl", "ol", "ul") or paths[path.parent].tag == "article"
-
-
-def _path_weights(paths: list[TagPath], blocks: list[Block]) -> list[float]:
-    """What the markup itself says of each path: 0 for furniture and links, 1 for an article."""
-    chars, plain = [0] * len(paths), [0] * len(paths)
-    for block in blocks:
-        chars[block.path] += len(block.text)
-        plain[block.path] += len(block.text) - block.link_chars
-    in_article = _inherited(paths, [path.tag in ("article", "main") for path in paths])
-    usable = [
-        0 if excluded or own <= (1 - _LINK_SHARE) * total else own
-        for excluded, own, total in zip(_furniture(paths, plain, in_article), plain, chars)
-    ]
-    marked = {path.tag for path, size, inside in zip(paths, usable, in_article) if size and inside}
-    outside = 0.0 if "h1" in marked else _OUTSIDE_ARTICLE if marked else 1.0
-    return [
-        bool(size) * (1.0 if inside else outside) * (1.0 if near else _AWAY_FROM_HEADLINE)
-        for size, inside, near in zip(usable, in_article, _near_headline(paths, usable))
-    ]
-
-
-def _furniture(paths: list[TagPath], sizes: list[int], in_article: list[bool]) -> list[bool]:
-    headlines = _gathered(paths, [path.tag in ("main", "h1") for path in paths])
-    below = _gathered(paths, sizes)
-
-    def is_furniture(number: int, path: TagPath) -> bool:
-        # A wrapper around the article may be named for what lies beside it, as in "has-sidebar".
-        wraps = path.tag in ("html", "body") or (headlines[number] and 2 * below[number] > below[0])
-        is_header = "header" in (path.tag, *path.names) and not in_article[path.parent]
-        is_named = is_header or path.tag == "form" or not FURNITURE_NAMES.isdisjoint(path.names)
-        return path.tag in FURNITURE_TAGS or (is_named and not wraps)
-
-    return _inherited(paths, [is_furniture(*each) for each in enumerate(paths)])
-
-
-def _near_headline(paths: list[TagPath], sizes: list[int]) -> list[bool]:
-    """The paths in the container of the first headline and its text; all, if there is none."""
-    below = _gathered(paths, [size * (path.tag != "h1") for path, size in zip(paths, sizes)])
-    container = next((n for n, path in enumerate(paths) if path.tag == "h1" and sizes[n]), 0)
-    while below[container] < _FAIR_PART * below[0]:
-        container = paths[container].parent
-    return _inherited(paths, [number == container for number in range(len(paths))])
-
-
-def _gathered(paths: list[TagPath], values: list[int]) -> list[int]:
-    """Each path's value together with those of all the paths below it."""
-    totals = list(values)
-    for number in range(len(paths) - 1, 0, -1):
-        totals[paths[number].parent] += totals[number]
-    return totals
-
-
-def _inherited(paths: list[TagPath], flags: list[bool]) -> list[bool]:
-    """Whether each path or any above it is flagged."""
-    flags = list(flags)
-    for number, path in enumerate(paths):
-        flags[number] = flags[number] or flags[path.parent]
-    return flags
+    parent = paths[path.parent]
+    is_part = path.tag == "section" and parent.weight == 1 and parent.tag not in PAGE_TAGS
+    return is_part or path.tag in ("blockquote", "dl", "ol", "ul") or parent.tag == "article"

@@ -1,7 +1,10 @@
 """The pages in this file, with their reader comments, are made up for the tests."""
 
+import re
+from itertools import product
+
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riderisk.llm.main_text import extract_main_text, main_text
@@ -38,6 +41,57 @@ def test_the_article_is_found_in_different_layouts(page):
     assert main_text(page) == ARTICLE
 
 
+FRAMES = [
+    "<article>{story}</article>{thread}{side}",
+    "<article>{story}{thread}</article>{side}",
+    "<main><div class=post>{story}</div>{thread}</main>{side}",
+    "<div class=page><div class=post>{story}</div>{thread}{side}</div>",
+    "<div class=post>{story}</div>{thread}{side}",
+    "<table><tr><td>{side}<td><div class=post>{story}</div>{thread}</table>",
+]
+THREADS = [
+    "",
+    "<h3>5 Comments</h3><ol>" + f"<li><p>{NOISE}</li>" * 5 + "</ol>",
+    f"<div class=comment><b>Sam</b><p>{NOISE}</p><a href=#>Reply</a></div>" * 5,
+]
+
+
+@pytest.mark.parametrize("frame", FRAMES)
+def test_class_names_are_not_needed_even_if_comments_outweigh_the_article(frame):
+    side = f"<div class=sidebar><h3>About</h3><p>{SECOND}</p>{LINKS}</div>"
+    for thread, level in product(THREADS, ["h1", "h2"]):
+        story, thread = BODY.replace("h1", level), f"<div class=comments>{thread}</div>"
+        page = f"""<title>A new lane | Site</title><body><div class=cookie><p>{NOISE}</div>
+            {frame.format(story=story, thread=thread, side=side)}
+            <div class=footer><p>&copy; Example Ltd. {NOISE}</div>"""
+        assert main_text(page) == main_text(re.sub(r" class=\w+", "", page)) == ARTICLE
+
+
+def test_a_linked_headline_in_a_header_is_known_by_the_title():
+    page = f"""<title>Site: A new lane</title><div><h1>Site</h1><p>All the news, daily.</div>
+        <div><div class=post-header><h2><a href=/1>A new lane</a></h2></div><p>{FIRST}</div>"""
+    assert main_text(page) == f"A new lane\n{FIRST}"
+
+
+@pytest.mark.parametrize(
+    "rest",
+    [
+        f"<h2>Comments</h2><p>{SECOND}</p><ul><li>One</li></ul>",
+        "<div>" + f"<div><div>Step</div><p>{SECOND}</p></div>" * 3 + "</div>",
+        f"<section><h2>Part</h2><p>{SECOND}</p></section>" * 3,
+        "</div><div>" + f"<p>{SECOND}</p>" * 3,
+    ],
+)
+def test_parts_of_an_article_are_not_taken_for_comments_or_side_boxes(rest):
+    page = f"<div><div><h1>A new lane</h1><p>{FIRST}</p>{rest}</div></div>"
+    assert main_text(page) == re.sub(r"(<[^>]*>)+", "\n", page).strip()
+
+
+def test_a_headline_needs_no_text():
+    assert main_text(f"<div>{NOISE}</div><article><h1>Hi</h1><p>there</article>") == "Hi\nthere"
+    assert main_text("<h1>Hi</h1>") == "Hi"
+
+
 def test_a_short_article_beats_a_long_notice():
     page = f"<div>{NOISE}</div><article><header><h1>Hi</h1></header><p>Yes.</p></article>"
     assert main_text(page) == "Hi\nYes."
@@ -50,8 +104,10 @@ def test_inline_markup_references_and_white_space():
 
 
 SCRAPS = [*'<>/"= x&#;', "<p>", "</p>", "<svg>", "<!--", "<head>", "<td>"]
+SCRAPS += ["<h1>Hi", "<h2>Comments</h2>", "<div>", "</div>", "<article>", "<main>", "<li>", "So."]
 
 
+@settings(max_examples=500)
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
