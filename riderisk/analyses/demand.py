@@ -31,9 +31,13 @@ def hourly_rollup(trips: DataFrame) -> DataFrame:
     return count_trips(trips, F.expr(f"{clock_hour} AS started_at"), "member_casual", name=_WEIGHT)
 
 
-def station_pair_rollup(trips: DataFrame) -> DataFrame:
-    """Trips counted per pair of station names, to stand in for them in the two top lists."""
-    return count_trips(trips, "start_station_name", "end_station_name", name=_WEIGHT)
+def station_pair_rollup(trips: DataFrame, *measures: Column) -> DataFrame:
+    """Trips counted per pair of station names, to stand in for them in the two top lists.
+
+    Other analyses can have their ``measures`` aggregated in the same scan.
+    """
+    pairs = trips.groupBy("start_station_name", "end_station_name")
+    return pairs.agg(F.expr(f"count(*) AS {_WEIGHT}"), *measures)
 
 
 def monthly_volume(trips: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ MIN_KM, MAX_KM = 0.1, 15.0
 _MAX_LEVEL = 49
 
 _MAPPABLE = f"abs(start_lat) < {MERCATOR_MAX_LATITUDE} AND start_lng IS NOT NULL"
+_LOCATED = f"{_MAPPABLE} AND start_lat <> 0 AND start_lng <> 0"
 
 
 def with_minutes(trips: DataFrame) -> DataFrame:
@@ -91,10 +92,25 @@ def distance_letter_values(trips: DataFrame) -> DataFrame:
     )
 
 
-def pickup_hexbins(trips: DataFrame, across: int = 100) -> DataFrame:
-    """Pickups per map hexagon. A zero coordinate is a fault that would stretch the map."""
-    located = trips.where(f"{_MAPPABLE} AND start_lat <> 0 AND start_lng <> 0")
-    hexagons = hexagon_counts(located, "start_lat", "start_lng", across)
+def pickup_corners() -> Column:
+    """An aggregate: two opposite ``corners`` of the box around the pickups of a group of trips."""
+
+    def corner(extreme: str) -> Column:
+        axes = ("start_lat", "start_lng")
+        return F.struct(*(F.expr(f"{extreme}(IF({_LOCATED}, {a}, NULL)) AS {a}") for a in axes))
+
+    return F.array(corner("min"), corner("max")).alias("corners")
+
+
+def pickup_hexbins(
+    trips: DataFrame, across: int = 100, rollup: DataFrame | None = None
+) -> DataFrame:
+    """Pickups per map hexagon. A zero coordinate is a fault that would stretch the map.
+
+    Given a ``rollup`` of the same trips with their ``pickup_corners``, they are scanned only once.
+    """
+    outline = None if rollup is None else rollup.select(F.inline("corners"))
+    hexagons = hexagon_counts(trips.where(_LOCATED), "start_lat", "start_lng", across, outline)
     return hexagons.withColumnRenamed("points", "pickups")
 
 

@@ -40,19 +40,29 @@ def station_slices(trips: DataFrame, *by: Column) -> tuple[DataFrame, Table]:
     sums = (
         trips.where("start_station_name IS NOT NULL")
         .groupBy(F.expr("start_station_name AS name"), *by)
-        .agg(
-            F.expr("count(*) AS trip_count"),
-            F.expr("struct(sum(start_lat) AS total, count(start_lat) AS known) AS lat"),
-            F.expr("struct(sum(start_lng) AS total, count(start_lng) AS known) AS lng"),
-        )
+        .agg(*start_sums())
     )
     slices = stage(sums, "station-slices").frame
-    stations = slices.groupBy("name").agg(
+    return slices.drop("lat", "lng"), stage(stats_of_slices(slices), "stations")
+
+
+def start_sums() -> list[Column]:
+    """Aggregates over any slice of a station's trips, which ``stats_of_slices`` can merge."""
+    return [
+        F.expr("count(*) AS trip_count"),
+        F.expr("struct(sum(start_lat) AS total, count(start_lat) AS known) AS lat"),
+        F.expr("struct(sum(start_lng) AS total, count(start_lng) AS known) AS lng"),
+    ]
+
+
+def stats_of_slices(slices: DataFrame) -> DataFrame:
+    """``station_stats`` from rows of a station's ``name`` and ``start_sums``."""
+    named = slices.where("name IS NOT NULL")
+    return named.groupBy("name").agg(
         settled_degrees("try_divide(sum(lat.total), sum(lat.known))").alias("lat"),
         settled_degrees("try_divide(sum(lng.total), sum(lng.known))").alias("lng"),
         F.expr("sum(trip_count) AS trip_count"),
     )
-    return slices.drop("lat", "lng"), stage(stations, "stations")
 
 
 def station_collisions(

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from riderisk.functions.geo import mercator_x, mercator_y
 
 
-def hexagon_counts(points: DataFrame, lat: str, lng: str, across: int) -> DataFrame:
+def hexagon_counts(
+    points: DataFrame, lat: str, lng: str, across: int, outline: DataFrame | None = None
+) -> DataFrame:
     """Count points per hexagon, with ``across`` hexagons over the width of their extent.
 
     Hexagon centres lie on two interleaved rectangular lattices, and a point takes the nearer of
     its centre in each. ``hex_col`` and ``hex_row`` count half steps. Empty hexagons have no row.
+    An ``outline``, which is any smaller set of points with the same extent, saves one scan.
     """
     down = int(across / math.sqrt(3))
-    left, right, bottom, top = _extent(points, lat, lng)
+    left, right, bottom, top = _extent(points if outline is None else outline, lat, lng)
     width, height = right - left, top - bottom
     scaled = points.select(mercator_x(lng).alias("x"), mercator_y(lat).alias("y")).selectExpr(
         f"coalesce(try_divide(x - ({left!r}D), {width!r}D) * {across}, 0) AS u",

@@ -1,7 +1,8 @@
 """The tables behind all exploratory charts, refreshed in one run.
 
-The trips are the bulk of the data. Three small rollups of them serve fifteen of the analyses, so
-they are scanned a handful of times rather than once per table.
+The trips are the bulk of the data. Three small rollups of them serve most of the analyses, so
+they are scanned six times rather than once per table: the exact distance quantiles take two more
+scans, and the hexagons one.
 """
 
 from collections.abc import Callable
@@ -29,14 +30,15 @@ def write_exploration_report(
     """
     spark = trips.sparkSession
     crashes = with_position(collisions)
+    positions = [*stations.start_sums(), rides.pickup_corners()]
     by_hour, by_pair, durations = run_together(
         spark,
         lambda: stage(demand.hourly_rollup(trips), "trips-by-hour").frame,
-        lambda: stage(demand.station_pair_rollup(trips), "trips-by-pair").frame,
+        lambda: stage(demand.station_pair_rollup(trips, *positions), "trips-by-pair").frame,
         lambda: stage(rides.duration_counts(trips), "trips-by-duration").frame,
     )
     sections = {
-        "risk": _risk_section(trips, by_hour, crashes),
+        "risk": _risk_section(by_hour, by_pair, crashes),
         "trips": _trip_section(trips, by_hour, by_pair, durations),
         "collisions": _collision_section(by_hour, collisions, neighborhoods),
     }
@@ -54,7 +56,7 @@ def _trip_section(
 ) -> Section:
     return _named(
         partial(rides.distance_letter_values, trips),
-        partial(rides.pickup_hexbins, trips),
+        partial(rides.pickup_hexbins, trips, rollup=by_pair),
         partial(rides.duration_histogram, durations),
         partial(rides.duration_density, durations),
         partial(demand.monthly_volume, by_hour),
@@ -91,9 +93,11 @@ def _collision_section(
     )
 
 
-def _risk_section(trips: DataFrame, by_hour: DataFrame, crashes: DataFrame) -> Section:
+def _risk_section(by_hour: DataFrame, by_pair: DataFrame, crashes: DataFrame) -> Section:
     def borough_exposure_gap() -> DataFrame:
-        return stations.borough_exposure_gap(stations.safety_index(trips, crashes))
+        stats = stations.stats_of_slices(by_pair.withColumnRenamed("start_station_name", "name"))
+        index = stations.score_stations(stage(stats, "stations"), crashes)
+        return stations.borough_exposure_gap(index)
 
     return _named(
         partial(borough_exposure_gap),
