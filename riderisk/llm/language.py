@@ -210,7 +210,7 @@ def _label_texts(texts: pa.Array, model: LanguageModel, switch_penalty: float) -
     return {
         "lang_pred": names.take(winner),
         # Rounded, so that exactly half of the words is not a hair short of one half.
-        "score": np.round(held.max(axis=1) / np.maximum(lengths * odds, 1), 4),
+        "score": np.round(held.max(axis=1) / np.maximum(lengths * odds, 1), 6),
         "spans": arrays.list_array(first_span, spans),
     }
 
