@@ -84,8 +84,8 @@ def test_region_and_month_come_from_the_paths(spark):
     months = {
         "2016-trips/201604-1.csv": "201604",
         "201901.zip/201902.ZIP/20190399.csv": "201903",
-        "201901.zip/leftovers.csv": "",
-        "199901.csv": "",
+        "201901.zip/leftovers.csv": "unknown",
+        "199901.csv": "unknown",
     }
     assert_maps(spark, origin.member_month("text"), months)
 
