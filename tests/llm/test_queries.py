@@ -41,7 +41,7 @@ def test_secret_digests(spark, data_dir, docs):
     expected = []
     for doc_id, doc in docs.items():
         values = re.finditer(r'(?i)token = "([0-9a-z]{8,})', doc["text"])
-        spans = [(*match.span(1), "assign") for match in values]
+        spans = [(*match.span(), "assign") for match in values]
         spans += [(*match.span(), "hex") for match in re.finditer("[0-9a-f]{32,}", doc["text"])]
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(spans))
         expected.append((doc_id, sha256(listed), listed))
@@ -49,6 +49,22 @@ def test_secret_digests(spark, data_dir, docs):
     assert_rows(found.select("doc_id", "base_sha256", "spans"), expected)
 
 
+def test_assignments_are_listed_from_their_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        (None, (0, 0, 0), ""),
+        ("password = 1234567", (0, 0, 0), ""),
+        ("😀é my_PassWd': '12345678'", (1, 0, 0), "assign:6:24"),
+        ("secret=token=abc", (1, 0, 0), "assign:0:16"),
+        ("apikey:AKIA" + "TEST" * 3, (1, 1, 0), "assign:0:23,access:7:23"),
+        ("a" * 31 + "api_key=" + "f" * 32, (1, 0, 2), "hex:0:32,assign:31:71,hex:39:71"),
+    ]
+    docs = documents(spark, [(doc_id, case[0]) for doc_id, case in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, *counts, sha256(spans), spans) for n, (_, counts, spans) in enumerate(cases)]
+    assert_rows(queries.secret_findings(spark, str(tmp_path)).drop("n_random"), expected)
+
+
 def test_every_verbatim_benchmark_item_is_retrieved(spark, data_dir, docs):
     benchmark = table(data_dir, "benchmark")
     items = {row["item_id"]: " ".join(words_of(row["text"])) for row in benchmark}
