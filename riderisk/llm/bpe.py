token_digests: stitch chunks in the task that reads the text

Symptom: BPE encoding shuffled 0.94 times its input, though only the texts longer than one chunk, an eighth of the bytes, were moved.
Evidence: On 0.51 GB those texts crossed four shuffles of 68, 154, 153 and 105 MB. The middle two carried the text with every pre-token boundary, to find one seam per chunk.
Fix: Find each seam from the ends of its two chunks, where the text is read. A text of up to 16 chunks is encoded there too, within the same batch size; a longer one is dealt out and gathered in two shuffles. Chunk size, overlap and ids are unchanged, and nothing is broadcast.
Effect: at 0.6 GB of input CPU 423 -> 343 s, shuffle 0.35 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 2299 -> 2096 s, shuffle 3.65 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 42 -> 52 s, peak JVM execution memory of a task 101 -> 0 MB; with hot keys, at 0.6 GB of input CPU 159 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,17 +2,20 @@
 
 A text is cut into chunks that overlap, and each is pre-tokenised by itself. A chunk may start in
 the middle of a pre-token, but the pattern never looks back: from the first boundary that it shares
-with the chunk before, both agree. The chunks are stitched there, and the pieces encoded. A text
-of one chunk has nothing to stitch and needs no shuffle.
+with the chunk before, both agree. The chunks are stitched there, and the pieces encoded.
+
+A seam depends only on the ends of two chunks, so the task that reads a text finds its seams. It
+also encodes the chunks, unless they are so many that dealing them out is worth a shuffle.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, pairwise
+from itertools import chain, islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riderisk.llm.arrays import flat_bytes, list_array, small_batches
@@ -24,6 +27,11 @@ OVERLAP_CHARS = 128
 # Each different pre-token is merged once in this much text.
 _BATCH_BYTES = 4 << 20
 
+# A text of up to this many chunks is a small part of one batch, and is encoded where it is read.
+_LOCAL_CHUNKS = 16
+
+_SPLIT = regex.compile(SPLIT_PATTERN)
+
 # What identifies a text among the chunks; ``copies`` counts the rows that are equal in the rest.
 _TEXT_KEY = ["doc_id", "text_hash", "copies"]
 
@@ -31,6 +39,14 @@ _TEXT_KEY = ["doc_id", "text_hash", "copies"]
 _Finish = Callable[[pa.Array], dict[str, pa.Array | np.ndarray]]
 
 
+class _Stretch(NamedTuple):
+    """The ``length`` characters between two seams. ``chunk`` has them and the overlap after."""
+
+    start: int
+    length: int
+    chunk: str
+
+
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -94,11 +110,15 @@ def _encode(
     if not 8 <= overlap <= size:
         raise ValueError("Chunks must overlap by at least 8 characters and at most their size.")
     encoder = PieceEncoder(vocabulary)
+    local_bytes = _LOCAL_CHUNKS * size
 
-    def encode_single_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pattern = regex.compile(SPLIT_PATTERN)
-        for batch in small_batches(batches, budget=_BATCH_BYTES):
-            yield result(batch, encoder.pack(map(pattern.findall, batch["text"].to_pylist())))
+    def encode_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A batch exceeds its budget by up to one text, so the budget leaves room for that.
+        for batch in small_batches(batches, budget=max(_BATCH_BYTES - local_bytes, size)):
+            stitched = [_stitch(text, size, overlap) for text in batch["text"].to_pylist()]
+            pieces = (_pre_tokenise(each.chunk, each.length) for each in chain(*stitched))
+            parts = iter(encoder.pack(pieces))
+            yield result(batch, [b"".join(islice(parts, len(own))) for own in stitched])
 
     def join_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,106 +129,79 @@ def _encode(
         return pa.record_batch({"doc_id": batch["doc_id"], **finish(pa.array(packed, pa.binary()))})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    is_single = F.octet_length("text") <= size
-    chunks = _pre_tokenise(_cut_chunks(texts.where(~is_single), size, overlap))
-    stretches = _encode_stretches(_stitch(chunks, size, overlap), encoder)
+    is_local = F.octet_length("text") <= local_bytes
+    stretches = _encode_stretches(_cut_chunks(texts.where(~is_local), size, overlap), encoder)
     in_order = F.sort_array(F.collect_list(F.struct("start", "packed")))["packed"]
     stitched = stretches.groupBy(*_TEXT_KEY).agg(in_order.alias("parts"))
     repeated = stitched.select("doc_id", "parts", F.explode(F.sequence(F.lit(1), "copies")))
 
     schema = f"doc_id long, {columns}"
-    singles = texts.where(is_single).mapInArrow(encode_single_chunks, schema)
-    return singles.unionByName(repeated.mapInArrow(join_stretches, schema))
+    local = texts.where(is_local).mapInArrow(encode_in_place, schema)
+    return local.unionByName(repeated.mapInArrow(join_stretches, schema))
 
 
 def _cut_chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
-    """Deal the chunks out over the cluster: the text's key, ``offset, chunk, reaches_end``."""
+    """Deal the stitched chunks out over the cluster: the text's key, ``start, length, chunk``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in enumerate(map(pa.StringScalar.as_py, batch["text"].cast("string"))):
-                offsets = np.arange(0, len(text), size)
-                chunks = [text[offset : offset + size + overlap] for offset in offsets]
-                keys = batch.drop_columns("text").take([row] * len(offsets))
-                reaches_end = offsets + size + overlap >= len(text)
+                starts, lengths, chunks = zip(*_stitch(text, size, overlap), strict=True)
+                keys = batch.drop_columns("text").take([row] * len(starts))
                 yield pa.record_batch(
-                    [*keys.columns, offsets, pa.array(chunks), reaches_end],
-                    [*keys.column_names, "offset", "chunk", "reaches_end"],
+                    [*keys.columns, pa.array(starts), pa.array(lengths), pa.array(chunks)],
+                    [*keys.column_names, "start", "length", "chunk"],
                 )
 
-    schema = "doc_id long, text_hash long, offset long, chunk string, reaches_end boolean"
+    schema = "doc_id long, text_hash long, start long, length long, chunk string"
     chunks = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(cut, schema)
     return chunks.groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
 
 
-def _pre_tokenise(chunks: DataFrame) -> DataFrame:
-    """Add ``boundaries``: where, in the whole text, the chunk's pre-tokens start."""
+def _stitch(text: str, size: int, overlap: int) -> list[_Stretch]:
+    """Stretches of whole pre-tokens, which end at the first boundary that two chunks share.
 
-    def add_boundaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pattern = regex.compile(SPLIT_PATTERN)
-        for batch in small_batches(batches, "chunk"):
-            boundaries = []
-            for row in batch.to_pylist():
-                lengths = map(len, pattern.findall(row["chunk"]))
-                *starts, end = accumulate(lengths, initial=row["offset"])
-                # Cutting a contraction such as 'll short makes a boundary before the last letter.
-                is_doubtful = starts[-1] == end - 1 and not row["reaches_end"]
-                boundaries.append(starts[:-1] if is_doubtful else starts)
-            yield batch.append_column("boundaries", pa.array(boundaries, pa.list_(pa.int32())))
+    The pattern is in step four characters after any start, so a chunk's tail is enough to tell its
+    last boundaries. Two chunks without a common one overlap inside one long pre-token, and stay in
+    the same stretch.
+    """
+    seams = [0]
+    for offset in range(size, len(text), size):
+        tail = _boundaries(text, offset - overlap, offset + overlap)
+        head = _boundaries(text, offset, offset + overlap)
+        if shared := tail & head:
+            seams.append(min(shared))
+    return [
+        _Stretch(start, end - start, text[start : end + overlap])
+        for start, end in pairwise([*seams, len(text)])
+    ]
 
-    return chunks.mapInArrow(add_boundaries, f"{chunks.schema.toDDL()}, boundaries array<int>")
 
+def _boundaries(text: str, start: int, end: int) -> set[int]:
+    """Where, in the whole text, pre-tokens start if this part of it is split by itself."""
+    # Cutting a contraction such as 'll short makes a boundary before the last letter.
+    return {piece.start() for piece in _SPLIT.finditer(text, start, end)} - {end - 1}
 
-def _stitch(chunks: DataFrame, size: int, overlap: int) -> DataFrame:
-    """Stretches of whole pre-tokens: the text's key, ``start, stretch, boundaries``.
 
-    Two chunks without a common boundary overlap inside one long pre-token. They hand over in the
-    middle of the overlap and stay in the same stretch.
-    """
-    along = Window.partitionBy(*_TEXT_KEY).orderBy("offset")
-    offset = F.col("offset")
-    head = F.slice("boundaries", 1, overlap)
-    tail = F.filter(F.slice(F.reverse("boundaries"), 1, overlap), lambda at: at >= offset + size)
-    seam = F.when(offset == 0, 0).otherwise(
-        F.array_min(F.array_intersect(head, F.lag(tail).over(along)))
-    )
-    owned = (
-        chunks.withColumn("seam", seam)
-        .withColumn("own_start", F.coalesce("seam", offset + overlap // 2))
-        .withColumn("own_end", F.coalesce(F.lead("own_start").over(along), offset + size + overlap))
-        .withColumn("start", F.max("seam").over(along))
-    )
-    own_start, own_end = F.col("own_start"), F.col("own_end")
-    part = F.struct(
-        offset,
-        F.substr("chunk", own_start - offset + 1, own_end - own_start).alias("text"),
-        F.filter("boundaries", lambda at: (at >= own_start) & (at < own_end)).alias("boundaries"),
-    )
-    parts = owned.groupBy(*_TEXT_KEY, "start").agg(F.sort_array(F.collect_list(part)).alias("p"))
-    return parts.select(
-        *_TEXT_KEY,
-        "start",
-        F.array_join("p.text", "").alias("stretch"),
-        F.flatten("p.boundaries").alias("boundaries"),
-    )
+def _pre_tokenise(chunk: str, length: int) -> list[str]:
+    """The pre-tokens of the first ``length`` characters. The pattern looks ahead into the rest."""
+    pieces, surplus = _SPLIT.findall(chunk), len(chunk) - length
+    while surplus > 0:
+        surplus -= len(pieces.pop())
+    return pieces
 
 
 def _encode_stretches(stretches: DataFrame, encoder: PieceEncoder) -> DataFrame:
     """Encode the stretches of a text in parallel: its key, ``start, packed``."""
 
-    def pieces(start: pa.Scalar, stretch: str, boundaries: pa.ListScalar) -> list[str]:
-        cuts = [0, *(boundaries.values.to_numpy() - start.as_py()).tolist(), len(stretch)]
-        return [stretch[first:last] for first, last in pairwise(cuts) if first < last]
-
     def encode_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "stretch", _BATCH_BYTES):
-            texts = batch["stretch"].to_pylist()
-            packed = encoder.pack(map(pieces, batch["start"], texts, batch["boundaries"]))
+        for batch in small_batches(batches, "chunk", _BATCH_BYTES):
+            pieces = map(_pre_tokenise, batch["chunk"].to_pylist(), batch["length"].to_pylist())
             keys = batch.select([*_TEXT_KEY, "start"])
-            yield keys.append_column("packed", pa.array(packed, pa.binary()))
+            yield keys.append_column("packed", pa.array(encoder.pack(pieces), pa.binary()))
 
-    schema = "doc_id long, text_hash long, copies long, start int, packed binary"
-    return stretches.repartition(*_TEXT_KEY, "start").mapInArrow(encode_pieces, schema)
+    schema = "doc_id long, text_hash long, copies long, start long, packed binary"
+    return stretches.mapInArrow(encode_pieces, schema)
 
 
 def _unpack(packed: pa.Array) -> tuple[np.ndarray, pa.ListArray]:

@@ -1,10 +1,11 @@
 import random
+import re
 import struct
 
 import pytest
 import tiktoken
 
-from riderisk.llm.bpe import decode, encode, round_trip
+from riderisk.llm.bpe import CHUNK_CHARS, decode, encode, round_trip
 from riderisk.llm.vocabulary import SPLIT_PATTERN, load_vocabulary
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows, frame
@@ -26,6 +27,19 @@ def expected_ids(vocabulary):
     return lambda text: library.encode_ordinary(text or "")
 
 
+@pytest.fixture
+def shuffled_rows(capsys):
+    """Run a query, and list how many rows went through each of its shuffles that had any."""
+
+    def run(result) -> list[int]:
+        result.collect()
+        result.explain("formatted")
+        stages = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+        return [int(rows) for rows in map(float, stages) if rows]
+
+    return run
+
+
 @pytest.mark.parametrize(("size", "overlap"), [(8, 8), (23, 9), (32_768, 128)])
 def test_ids_do_not_depend_on_the_chunks(spark, vocabulary, expected_ids, size, overlap):
     chance = random.Random(12)
@@ -50,6 +64,26 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, expected_ids):
     assert encode(documents(spark, []), vocabulary).isEmpty()
 
 
+def test_a_text_of_a_few_chunks_is_not_shuffled(spark, vocabulary, shuffled_rows):
+    docs = documents(spark, [(1, "word " * CHUNK_CHARS), (2, "word")])
+    assert shuffled_rows(round_trip(docs, vocabulary)) == []
+
+
+def test_a_text_of_many_chunks_is_dealt_out_and_gathered_once(spark, vocabulary, shuffled_rows):
+    docs = documents(spark, [(1, "word " * (4 * CHUNK_CHARS)), (2, "word")])
+    gathered, dealt_out = shuffled_rows(round_trip(docs, vocabulary))
+    assert gathered <= dealt_out == 20
+
+
+@pytest.mark.parametrize("length", [8, 9, 127, 128, 129, 1000])
+def test_odd_rows_give_the_same_ids_in_place_and_dealt_out(spark, vocabulary, expected_ids, length):
+    units = ["a", " ", "a\n\nb", "we'll ", "!'re", "😀 漢"]
+    texts = [None, "", *((unit * length)[:length] for unit in units)]
+    rows = [(doc_id, text) for doc_id in (None, None, 1, 1, 2) for text in texts]
+    expected = [(doc_id, len(expected_ids(text)), expected_ids(text)) for doc_id, text in rows]
+    assert_rows(encode(documents(spark, rows), vocabulary, 8, 8), expected)
+
+
 def test_decoding_gives_raw_bytes_or_null(spark, vocabulary):
     half_a_character = vocabulary.ranks[b"\xc3"]
     lists = [None, [half_a_character], [], [1, None], [-1], [len(vocabulary.ranks)]]
